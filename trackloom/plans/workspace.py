@@ -1,0 +1,56 @@
+"""Where the jobs keep their state and their output."""
+
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
+
+from trackloom.records.rejects import REJECTS
+from trackloom.schemas import ANSWER, FEATURE_RECORDS, TITLES
+from trackloom.sources.dated_folders import DatedFolders
+from trackloom.sources.scratch import scratch_folder
+from trackloom.sources.versioned import VersionedTable
+
+
+@dataclass(frozen=True)
+class Workspace:
+    """One folder on a file system that all executors share."""
+
+    spark: SparkSession
+    root: str
+
+    @classmethod
+    def at(cls, spark: SparkSession, root: str | None) -> "Workspace":
+        """The workspace in `root`, or else a new one that lasts as long as the application."""
+        return cls(spark, root or scratch_folder(spark, "workspace"))
+
+    def path(self, name: str) -> str:
+        """A folder of the workspace."""
+        return f"{self.root}/{name}"
+
+    @property
+    def title_state(self) -> VersionedTable:
+        """Each known track's title, with the crawl days that added the track and that set the title."""
+        return VersionedTable(self.spark, self.path("state/titles"), f"{TITLES}, added_on date, titled_on date")
+
+    @property
+    def landed_answers(self) -> DatedFolders:
+        """Per run, the feature answer of every known track, and whether that run discovered the track."""
+        return DatedFolders(self.spark, self.path("raw/answers"), f"id string, is_new boolean, answer struct<{ANSWER}>")
+
+    @property
+    def landed_records(self) -> DatedFolders:
+        """The raw feature records by run date."""
+        return DatedFolders(self.spark, self.path("raw/records"), FEATURE_RECORDS)
+
+    def store(self, rows: DataFrame, name: str) -> DataFrame:
+        """Replace the Parquet folder `name` with `rows` and continue from there."""
+        rows.write.parquet(self.path(name), mode="overwrite")
+        return self.spark.read.schema(rows.schema).parquet(self.path(name))
+
+    def quarantine(self, rejects: DataFrame, step: str) -> None:
+        """Keep the rows that a step could not use, replacing those of its last run."""
+        rejects.write.parquet(self.path(f"rejects/{step}"), mode="overwrite")
+
+    def rejects(self, step: str) -> DataFrame:
+        """What a step has quarantined."""
+        return self.spark.read.schema(REJECTS).parquet(self.path(f"rejects/{step}"))
