@@ -16,6 +16,11 @@ def crawl_day() -> Column:
     return F.expr("date(crawled_at) AS crawl_day")
 
 
+def since_start_of(day: date, timestamp: str) -> Column:
+    """True if the timestamp lies on `day` or after it."""
+    return F.expr(f"{timestamp} >= TIMESTAMP_NTZ '{day.isoformat()}'")
+
+
 def until_end_of(day: date, timestamp: str) -> Column:
     """True if the timestamp lies on `day` or before it."""
     return F.expr(f"{timestamp} < TIMESTAMP_NTZ '{day.isoformat()}' + INTERVAL 1 DAY")

@@ -68,6 +68,7 @@ def typed_field(value: str, name: str, data_type: str) -> Column:
 
     A plain cast would turn the text "0.5" or `true` into a number, and a number into a text.
     """
-    kind = f"schema_of_variant(variant_get({value}, '$.{name}'))"
-    fits = f"{kind} = 'STRING'" if data_type == "string" else f"{kind} NOT IN ('STRING', 'BOOLEAN')"
-    return F.expr(f"if({fits}, try_variant_get({value}, '$.{name}', '{data_type}'), NULL) AS {name}")
+    text = f"to_json(variant_get({value}, '$.{name}'))"
+    if data_type != "string":
+        return F.expr(f"try_cast({text} AS {data_type}) AS {name}")
+    return F.expr(f"""if(startswith({text}, '"'), variant_get({value}, '$.{name}', 'string'), NULL) AS {name}""")

@@ -3,25 +3,28 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from trackloom.operators.skew import spread_join
+from trackloom.operators.skew import HotKeys
 
 
-def join_as_of(events: DataFrame, versions: DataFrame, key: str, day: str) -> DataFrame:
+def join_as_of(
+    events: DataFrame, versions: DataFrame, key: str, day: str, sample_from: DataFrame | None = None
+) -> DataFrame:
     """Add to each event the other columns of its key's latest version on or before its day.
 
-    `versions` has at most one row per key and day; events without a version get nulls. The lookup is
-    made once per distinct key and day, so however many events a key has, its timeline holds at most
-    two rows for each day of the calendar.
+    `versions` has at most one row per key and day; events without a version get nulls. Both are sorted
+    into one timeline per key, so no event is paired with more than one version. The events of a hot
+    key are dealt to several timelines that each get all of its versions. Hot keys are looked for in
+    `sample_from`, by default the events.
     """
+    hot = HotKeys.find(events if sample_from is None else sample_from, [key])
     payload = [name for name in versions.columns if name not in (key, day)]
-    changes = versions.select(key, day, F.struct(*payload).alias("_version"))
-    timeline = changes.unionByName(events.select(key, day).distinct(), allowMissingColumns=True)
+    changes = versions.where(F.isnotnull(key)).select(key, day, F.struct(*payload).alias("_version"))
+    timeline = hot.split(events).unionByName(hot.replicate(changes), allowMissingColumns=True)
 
-    is_lookup = F.isnull("_version")
-    until_now = Window.partitionBy(key).orderBy(day, is_lookup).rowsBetween(Window.unboundedPreceding, 0)
-    in_force = (
+    is_event = F.isnull("_version")
+    until_now = Window.partitionBy(*hot.salted_keys).orderBy(day, is_event).rowsBetween(Window.unboundedPreceding, 0)
+    return (
         timeline.withColumn("_in_force", F.last("_version", ignorenulls=True).over(until_now))
-        .where(is_lookup)
-        .select(key, day, "_in_force.*")
+        .where(is_event)
+        .select(*events.columns, "_in_force.*")
     )
-    return spread_join(events, in_force, [key, day], "left")

@@ -18,9 +18,9 @@ def sending_along(edges: DataFrame, sender: str) -> Iterator[Callable[[DataFrame
     result before leaving the block, which frees the cache.
     """
     hot = HotKeys.find(edges, [sender])
-    placed = hot.split(edges).repartition(*hot.join_columns).sortWithinPartitions(*hot.join_columns).persist()
+    placed = hot.split(edges).repartition(*hot.salted_keys).sortWithinPartitions(*hot.salted_keys).persist()
     try:
-        yield lambda messages: placed.join(hot.replicate(messages), hot.join_columns)
+        yield lambda messages: placed.join(hot.replicate(messages), hot.salted_keys)
     finally:
         placed.unpersist()
 

@@ -1,8 +1,8 @@
 """Joins that deal the rows of a hot key to many tasks.
 
 A placeholder track id, a hit, or a chart that is polled all day can hold a large share of a table.
-Salts are hashes of row content, so a task that is retried sends every row where it went before.
-Rows that are exact copies share a salt; those are left to adaptive execution's skew handling.
+A salt is a hash of a row's content and of the partition that it comes from. That spreads even exact
+copies, and it doesn't depend on row order, so a retried task sends every row where it went before.
 """
 
 import math
@@ -51,15 +51,15 @@ class HotKeys:
         return cls(keys, {key: min(math.ceil(hits / piece_hits), most_pieces) for key, hits in heaviest})
 
     @property
-    def join_columns(self) -> list[str]:
-        """The columns on which the results of `split` and `replicate` are joined."""
+    def salted_keys(self) -> list[str]:
+        """The columns that bring the results of `split` and `replicate` together."""
         return [*self.keys, "_salt"] if self.pieces else list(self.keys)
 
     def split(self, many: DataFrame) -> DataFrame:
-        """Assign each row to one piece of its key."""
+        """Assign each row to one piece of its key. All columns go into the salt, so drop unused ones first."""
         if not self.pieces:
             return many
-        return many.selectExpr("*", f"int(pmod(xxhash64(*), {self._piece_count()})) AS _salt")
+        return many.selectExpr("*", f"int(pmod(xxhash64(spark_partition_id(), *), {self._piece_count()})) AS _salt")
 
     def replicate(self, few: DataFrame) -> DataFrame:
         """Repeat each row for every piece of its key."""
@@ -81,16 +81,21 @@ def _will_be_broadcast(rows: DataFrame) -> bool:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= threshold
 
 
-def spread_join(many: DataFrame, few: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+def spread_join(
+    many: DataFrame, few: DataFrame, keys: Sequence[str], how: str = "inner", sample_from: DataFrame | None = None
+) -> DataFrame:
     """An inner or left join of `many`, whose keys may be hot, with `few`, which has few rows per key.
 
-    Unless `few` is small enough for Spark to broadcast, the keys of `many` are sampled first, so
-    `many` should be cheap to compute or materialized. The keys have the same types on both sides.
+    Unless `few` is small enough for Spark to broadcast, the keys of `many` are sampled first. Where
+    `many` is costly to compute, `sample_from` names a table upstream of it with the same hot keys.
+    The keys have the same types on both sides.
     """
     if how not in ("inner", "left"):
         raise ValueError(f"a {how} join would repeat the unmatched rows of the replicated side")
-    hot = HotKeys(keys, {}) if _will_be_broadcast(few) else HotKeys.find(many, keys)
-    return hot.split(many).join(hot.replicate(few), hot.join_columns, how).drop("_salt")
+    if _will_be_broadcast(few):
+        return many.join(few, list(keys), how)
+    hot = HotKeys.find(many if sample_from is None else sample_from, keys)
+    return hot.split(many).join(hot.replicate(few), hot.salted_keys, how).drop("_salt")
 
 
 def tiled_join(left: DataFrame, right: DataFrame, key: str, size: str) -> DataFrame:

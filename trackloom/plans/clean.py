@@ -9,19 +9,21 @@ from trackloom.operators.ranking import latest_by
 from trackloom.operators.skew import spread_join, use_all_cores
 from trackloom.plans.workspace import Workspace
 from trackloom.records.features import latest_records
-from trackloom.records.keyed import all_entries, judged_feature_entries, with_answer_fields
-from trackloom.records.rejects import landed_rejects
-from trackloom.schemas import ANSWER, FEATURE_RECORDS, FEATURES, LINK_FIELDS, TITLES
-from trackloom.session import run_together
+from trackloom.records.keyed import all_entries, feature_entries, feature_records
+from trackloom.records.rejects import feature_entry_rejects, file_rejects
+from trackloom.schemas import FEATURE_RECORDS, LINK_FIELDS, TITLES
+from trackloom.session import in_background, run_together
 from trackloom.sources.files import read_json, write_json
+from trackloom.sources.scratch import materialize
 from trackloom.sources.tables import read_tables
 
 
 def clean_records(titles: DataFrame, records: DataFrame, keys: Sequence[str] = ("id",)) -> DataFrame:
     """All `records` that have a row in `titles`, with that row's columns in front and no link fields."""
     records = records.drop(*LINK_FIELDS).where("id IS NOT NULL")
-    own_columns = [name for name in records.columns if name not in keys]
-    return spread_join(records, titles, keys).selectExpr(*titles.columns, *own_columns)
+    own_columns = [records[f"`{name.replace('`', '``')}`"] for name in records.columns if name not in titles.columns]
+    joined = spread_join(records.select(*keys, *own_columns), titles, keys)
+    return joined.select(*titles.columns, *own_columns)
 
 
 def clean_latest_records(titles: DataFrame, records: DataFrame) -> DataFrame:
@@ -29,53 +31,64 @@ def clean_latest_records(titles: DataFrame, records: DataFrame) -> DataFrame:
     return titles.select("id", "title").join(latest_records(records), "id")
 
 
-def titles_per_run(title_files: DataFrame) -> DataFrame:
+def clean_record_files(
+    spark: SparkSession,
+    folder: str,
+    title_schema: str = TITLES,
+    record_schema: str | None = FEATURE_RECORDS,
+    keys: Sequence[str] = ("id",),
+) -> DataFrame:
+    """Clean the JSON records in `folder`/titles and `folder`/features into `folder`/cleaned, and read that back.
+
+    Without a `record_schema` it is inferred, so fields that this library doesn't know are kept too.
+    """
+    titles = read_json(spark, f"{folder}/titles", title_schema)
+    records = read_json(spark, f"{folder}/features", record_schema)
+    cleaned = clean_records(titles, records, keys)
+    write_json(cleaned, f"{folder}/cleaned")
+    return read_json(spark, f"{folder}/cleaned", cleaned.schema)
+
+
+def _dated(files: DataFrame) -> DataFrame:
+    return files.select(day_token("run_date").alias("ds"), "file_id", "body")
+
+
+def _titles_per_run(title_files: DataFrame) -> DataFrame:
     """One title record per run and key. A later file, then a later place in the text, wins."""
-    entries = all_entries(title_files.select(day_token("run_date").alias("ds"), "file_id", "body"))
-    final = latest_by(entries, ["ds", "entry_key"], ["file_id", "position"])
+    final = latest_by(all_entries(title_files), ["ds", "entry_key"], ["file_id", "position"])
     return final.selectExpr("ds", "entry_key AS id", "value AS title")
 
 
-def features_per_run(feature_files: DataFrame) -> DataFrame:
+def _features_per_run(entries: DataFrame) -> DataFrame:
     """One feature record per run and key, unless the key's last entry in that run is no object."""
-    files = feature_files.select(day_token("run_date").alias("ds"), "file_id", "body")
-    entries = with_answer_fields(judged_feature_entries(files).where("entry_key IS NOT NULL"))
-    final = latest_by(entries.drop("value", "bad_body"), ["ds", "entry_key"], ["file_id"])
-    return final.where("outcome = 'record'").selectExpr("ds", "id", *FEATURES, *LINK_FIELDS)
-
-
-def clean_record_files(
-    workspace: Workspace, title_schema: str = TITLES, record_schema: str = FEATURE_RECORDS, keys: Sequence[str] = ("id",)
-) -> DataFrame:
-    """Clean the JSON records in the workspace's `records` folders into `cleaned`, and read that back."""
-    titles = read_json(workspace.spark, workspace.path("records/titles"), title_schema)
-    records = read_json(workspace.spark, workspace.path("records/features"), record_schema)
-    cleaned = clean_records(titles, records, keys)
-    write_json(cleaned, workspace.path("cleaned"))
-    return read_json(workspace.spark, workspace.path("cleaned"), cleaned.schema)
+    final = latest_by(entries.where("entry_key IS NOT NULL").drop("raw_text"), ["ds", "entry_key"], ["file_id"])
+    return feature_records(final).drop("file_id", "entry_key")
 
 
 def clean_keyed_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Turn keyed title and feature files into records, quarantine what is bad, and clean them run by run."""
     workspace = Workspace.at(spark, out_dir)
-    title_files, feature_files = read_tables(spark, data_dir, "title_files", "feature_files")
-    rejects = landed_rejects({"title_files": title_files, "feature_files": feature_files})
-    run_together(
-        spark,
-        lambda: write_json(titles_per_run(title_files), workspace.path("records/titles")),
-        lambda: write_json(features_per_run(use_all_cores(feature_files)), workspace.path("records/features")),
-        lambda: workspace.quarantine(rejects, "clean"),
-    )
-    return clean_record_files(workspace, f"ds string, {TITLES}", f"ds string, {ANSWER}", keys=["ds", "id"])
+    folder = workspace.path("keyed_records")
+    title_files, feature_files = map(_dated, read_tables(spark, data_dir, "title_files", "feature_files"))
+    with in_background(spark) as start:
+        titles = _titles_per_run(title_files)
+        start(write_json, titles, f"{folder}/titles")
+        # Parsing is the costly part, so it is done once for the records and the rejects.
+        entries = materialize(feature_entries(use_all_cores(feature_files)))
+        records = _features_per_run(entries)
+        start(write_json, records, f"{folder}/features")
+        rejects = feature_entry_rejects(entries).unionByName(file_rejects(title_files, "title_files"))
+        workspace.quarantine(rejects, "clean")
+    return clean_record_files(spark, folder, titles.schema.toDDL(), records.schema.toDDL(), keys=["ds", "id"])
 
 
 def clean_track_records(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Land the titles and the feature records of all runs as JSON, and clean them into the model's input."""
-    workspace = Workspace.at(spark, out_dir)
+    folder = Workspace.at(spark, out_dir).path("records")
     titles, records = read_tables(spark, data_dir, "track_titles", "audio_features")
     run_together(
         spark,
-        lambda: write_json(titles, workspace.path("records/titles")),
-        lambda: write_json(records, workspace.path("records/features")),
+        lambda: write_json(titles, f"{folder}/titles"),
+        lambda: write_json(records, f"{folder}/features"),
     )
-    return clean_record_files(workspace)
+    return clean_record_files(spark, folder)

@@ -2,23 +2,20 @@
 
 from dataclasses import dataclass
 from datetime import date
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from trackloom.functions.dates import crawl_day, day_token, until_end_of
+from trackloom.functions.dates import crawl_day
 from trackloom.plans.title_state import crawled_titles, current_titles, update_title_state
 from trackloom.plans.workspace import Workspace
 from trackloom.records.crawl_lists import listed_pages
-from trackloom.records.features import with_latest_answers
+from trackloom.records.features import latest_answers
 from trackloom.records.keyed import KEYED_TABLES, all_entries
 from trackloom.records.rejects import landed_rejects, page_rejects
 from trackloom.schemas import ANSWER, FEATURES, PLAYLIST_PAGES
 from trackloom.session import run_together
 from trackloom.sources.files import read_json, write_json
 from trackloom.sources.keyed_files import read_keyed_files, write_keyed_files
-from trackloom.sources.scratch import materialize
 from trackloom.sources.tables import read_table, read_tables
 
 
@@ -42,73 +39,25 @@ class Crawl:
         return sorted(row.crawl_day for row in self.pages.select(crawl_day()).distinct().collect())
 
 
-def merge_pages(workspace: Workspace, listed: DataFrame, seed: DataFrame | None, step: str = "crawl") -> DataFrame:
-    """Merge the titles of `listed_pages` into the state, quarantine their bad items, and return the state.
+def merge_pages(workspace: Workspace, pages: DataFrame, crawl_lists: DataFrame, seed: DataFrame | None) -> DataFrame:
+    """Merge the titles of the listed playlists into the state, quarantine their bad items, and return the state.
 
     Of the playlists crawled on one day, the one listed later has the last word.
     """
+    listed = listed_pages(pages, crawl_lists)
     state, _ = run_together(
         workspace.spark,
         lambda: update_title_state(workspace, crawled_titles(listed, "first_listing"), seed),
-        lambda: workspace.quarantine(page_rejects(listed), step),
+        lambda: workspace.quarantine(page_rejects(listed), "crawl"),
     )
     return state
 
 
-def land_answers(workspace: Workspace, state: DataFrame, responses: DataFrame, run_date: date) -> None:
-    """Replace the run's folder with the latest answer, or null, of every track in `state`."""
-    tracks = state.selectExpr("id", f"added_on <=> DATE '{run_date}' AS is_new")
-    workspace.landed_answers.replace_day(with_latest_answers(tracks, responses), run_date)
-
-
-def _merge_day(workspace: Workspace, crawl: Crawl, listed: DataFrame, day: date) -> DataFrame:
-    return merge_pages(workspace, listed, crawl.seed_titles, step=f"ingest/day={day}")
-
-
-def _land_day(workspace: Workspace, crawl: Crawl, state: DataFrame, day: date) -> None:
-    known = state.where(f"added_on IS NULL OR added_on <= DATE '{day}'")
-    land_answers(workspace, known, crawl.responses.where(until_end_of(day, "fetched_at")), day)
-
-
-def ingest_day(workspace: Workspace, crawl: Crawl, run_date: date) -> None:
-    """Merge one day's pages into the state and land the answers known by the end of that day.
-
-    Any day can be run again; that replaces its own folder and no other.
-    """
-    pages = crawl.pages.where(f"date(crawled_at) = DATE '{run_date}'")
-    state = _merge_day(workspace, crawl, listed_pages(pages, crawl.crawl_lists), run_date)
-    _land_day(workspace, crawl, state, run_date)
-
-
-def ingest_open_days(workspace: Workspace, crawl: Crawl) -> list[date]:
-    """Do the work of `ingest_day` for every crawled day that has not been landed, and return these days.
-
-    The pages are sorted into days once, so that no run scans those of another. Only the merges have
-    to follow one another. A day counts as done once it is landed, and merging it again is harmless,
-    so after a stop this carries on from the stored state.
-    """
-    days = sorted(set(crawl.days()) - workspace.landed_answers.finished_days())
-    if not days:
-        return days
-    open_pages = crawl.pages.select("*", crawl_day()).where(F.col("crawl_day").isin(days))
-    listed = materialize(listed_pages(open_pages, crawl.crawl_lists), partition_by=["crawl_day"])
-    states = {day: _merge_day(workspace, crawl, listed.where(f"crawl_day = DATE '{day}'"), day) for day in days}
-    run_together(workspace.spark, *[partial(_land_day, workspace, crawl, states[day], day) for day in days])
-    return days
-
-
-def summarize_runs(workspace: Workspace) -> DataFrame:
-    """Per finished run, how many tracks it landed, how many were new and how many have features."""
-    landing = workspace.landed_answers
-    counts = landing.read().groupBy("ds").agg(
-        F.expr("count(*) AS tracks"),
-        F.expr("count_if(is_new) AS new_tracks"),
-        F.expr("count_if(answer IS NOT NULL) AS with_features"),
-        F.expr("count_if(answer IS NULL) AS null_entries"),
-    )
-    days = F.lit(sorted(landing.finished_days())).cast("array<date>")
-    runs = workspace.spark.range(1, numPartitions=1).select(F.explode(days).alias("day"))
-    return runs.select(day_token("day").alias("ds")).join(counts, "ds", "left").fillna(0)
+def land_answers(workspace: Workspace, state: DataFrame, answers: DataFrame, run_date: date) -> None:
+    """Replace the run's folder with one entry per track known by that date: its row in `answers`, or null."""
+    tracks = state.where(f"added_on IS NULL OR added_on <= DATE '{run_date}'")
+    entries = tracks.join(answers, "id", "left").selectExpr("id", "added_on", "answer IS NOT NULL AS found", "answer")
+    workspace.landed_answers.replace_day(entries, run_date)
 
 
 def crawl_track_titles(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -118,7 +67,7 @@ def crawl_track_titles(spark: SparkSession, data_dir: str, out_dir: str | None =
     write_json(pages, workspace.path("raw/playlist_pages"))
     landed = read_json(spark, workspace.path("raw/playlist_pages"), PLAYLIST_PAGES)
     seed = read_table(spark, data_dir, "track_titles", missing_ok=True)
-    return merge_pages(workspace, listed_pages(landed, crawl_lists), seed).select("id", "title")
+    return merge_pages(workspace, landed, crawl_lists, seed).select("id", "title")
 
 
 def fetch_audio_features(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -126,21 +75,14 @@ def fetch_audio_features(spark: SparkSession, data_dir: str, out_dir: str | None
     workspace = Workspace.at(spark, out_dir)
     seed, responses = read_tables(spark, data_dir, "track_titles", "feature_responses")
     tracks, path = current_titles(workspace, seed).select("id"), workspace.path("keyed/features")
-    write_keyed_files(with_latest_answers(tracks, responses), "id", "answer", path, entries=tracks.count())
-    return (
-        all_entries(read_keyed_files(spark, path))
-        .selectExpr("entry_key AS id", "value IS NOT NULL AS found", f"from_json(value, '{ANSWER}') AS answer")
-        .selectExpr("id", "found", "answer.id AS answer_id", *[f"answer.{name}" for name in FEATURES])
+    answered = tracks.join(latest_answers(responses), "id", "left")
+    write_keyed_files(answered, "id", "answer", path, entries=tracks.count())
+    features = [f"value.{name}" for name in FEATURES]
+    return all_entries(read_keyed_files(spark, path), f"struct<{ANSWER}>").selectExpr(
+        "entry_key AS id", "value IS NOT NULL AS found", "value.id AS answer_id", *features
     )
 
 
-def daily_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Run the ingest for every crawled day that is still open, and count what each run landed."""
-    workspace = Workspace.at(spark, out_dir)
-    ingest_open_days(workspace, Crawl.read(spark, data_dir))
-    return summarize_runs(workspace)
-
-
 def ingest_rejects(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Collect every bad file, feature entry and playlist item in one table, with its reason."""
     workspace = Workspace.at(spark, out_dir)

@@ -1,5 +1,7 @@
 """The title state: one title for every track ever crawled. Titles are overwritten, ids never leave."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from trackloom.operators.ranking import latest_by
@@ -21,14 +23,15 @@ def current_titles(workspace: Workspace, seed: DataFrame | None = None) -> DataF
     return seed.selectExpr("id", "title", "date(NULL) AS added_on", "date(NULL) AS titled_on")
 
 
-def crawled_titles(pages: DataFrame, playlist_order: str | None = None) -> DataFrame:
-    """A batch for the state: the title of each track's last sighting in `pages`.
+def crawled_titles(pages: DataFrame, playlist_order: str | None = None, per: Sequence[str] = ()) -> DataFrame:
+    """A batch for the state, or one for each value of `per`: the title of each track's last sighting.
 
     Within a day, the column `playlist_order`, if given, counts before the time of the crawl.
     """
     order = [playlist_order, *ITEM_ORDER] if playlist_order else ITEM_ORDER
-    dated = sightings(pages).selectExpr("id", "title", "date(crawled_at) AS titled_on", *order)
-    return latest_by(dated, ["id"], ["titled_on", *order], added_on="min(titled_on)").selectExpr(*_STATE_COLUMNS)
+    dated = sightings(pages).selectExpr("id", *per, "title", "date(crawled_at) AS titled_on", *order)
+    last = latest_by(dated, ["id", *per], ["titled_on", *order], added_on="min(titled_on)")
+    return last.selectExpr(*_STATE_COLUMNS, *per)
 
 
 def upsert_titles(state: DataFrame, batch: DataFrame) -> DataFrame:
@@ -102,6 +105,7 @@ def rebuild_title_state(spark: SparkSession, data_dir: str, out_dir: str | None
 def export_keyed_titles(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the title state as keyed JSON files for the crawlers, and read back which file has which id."""
     workspace = Workspace.at(spark, out_dir)
-    titles, path = current_titles(workspace, read_table(spark, data_dir, "track_titles")), workspace.path("keyed/titles")
+    titles = current_titles(workspace, read_table(spark, data_dir, "track_titles", missing_ok=True))
+    path = workspace.path("keyed/titles")
     write_keyed_files(titles, "id", "title", path, entries=titles.count())
     return title_records(read_keyed_files(spark, path)).select("id", "title", "file_name")

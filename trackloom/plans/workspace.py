@@ -34,8 +34,14 @@ class Workspace:
 
     @property
     def landed_answers(self) -> DatedFolders:
-        """Per run, the feature answer of every known track, and whether that run discovered the track."""
-        return DatedFolders(self.spark, self.path("raw/answers"), f"id string, is_new boolean, answer struct<{ANSWER}>")
+        """Per run, the feature answer of every known track, with the day that added the track to the state."""
+        schema = f"id string, added_on date, found boolean, answer struct<{ANSWER}>"
+        return DatedFolders(self.spark, self.path("raw/answers"), schema)
+
+    @property
+    def ingest_rejects(self) -> DatedFolders:
+        """Per daily run, the failed calls and unusable items of its pages."""
+        return DatedFolders(self.spark, self.path("rejects/ingest"), REJECTS)
 
     @property
     def landed_records(self) -> DatedFolders:

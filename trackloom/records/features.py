@@ -1,5 +1,7 @@
 """Choose among a track's many feature records and lookup answers."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from trackloom.functions.features import all_present
@@ -41,10 +43,20 @@ def answers(responses: DataFrame) -> DataFrame:
     return responses.selectExpr("track_id AS id", *RESPONSE_ORDER, "get(results, 0) AS answer")
 
 
-def with_latest_answers(tracks: DataFrame, responses: DataFrame) -> DataFrame:
-    """Add the `answer` of each distinct track's latest lookup; null if that failed or there is none."""
-    latest = latest_by(answers(responses), ["id"], RESPONSE_ORDER)
-    return tracks.join(latest.select("id", "answer"), "id", "left")
+def latest_answers(responses: DataFrame) -> DataFrame:
+    """The `answer` of each asked track's latest lookup; null if that one failed or found nothing."""
+    return latest_by(answers(responses), ["id"], RESPONSE_ORDER).select("id", "answer")
+
+
+def answer_history(responses: DataFrame, since: date) -> DataFrame:
+    """The `latest_answers` at the end of every day from `since` on.
+
+    An answer holds from `valid_from` until the day before `valid_to`, which is null for the last one.
+    """
+    dated = answers(responses).selectExpr("*", f"greatest(date(fetched_at), DATE '{since}') AS valid_from")
+    return latest_by(dated, ["id", "valid_from"], RESPONSE_ORDER).selectExpr(
+        "id", "answer", "valid_from", "lead(valid_from) OVER (PARTITION BY id ORDER BY valid_from) AS valid_to"
+    )
 
 
 def answer_records(answered: DataFrame) -> DataFrame:

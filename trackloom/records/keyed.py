@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from trackloom.functions.json_text import json_shape, parse_object, typed_field, value_kind
 from trackloom.operators.skew import use_all_cores
-from trackloom.schemas import FEATURE_TYPES, FEATURES, LINK_FIELDS
+from trackloom.schemas import FEATURE_TYPES, LINK_FIELDS
 from trackloom.sources.tables import read_table
 
 KEYED_TABLES = ("crawl_lists", "title_files", "feature_files")
@@ -20,9 +20,9 @@ def _file_columns(files: DataFrame) -> list[str]:
     return [name for name in files.columns if name != "body"]
 
 
-def all_entries(files: DataFrame) -> DataFrame:
-    """Every entry of the files that are objects, as `position`, `entry_key` and the text `value`."""
-    entries = F.posexplode(parse_object("body")).alias("position", "entry_key", "value")
+def all_entries(files: DataFrame, value_type: str = "string") -> DataFrame:
+    """Every entry of the files that are objects, as `position`, `entry_key` and `value`."""
+    entries = F.posexplode(parse_object("body", value_type)).alias("position", "entry_key", "value")
     return files.select(*_file_columns(files), entries)
 
 
@@ -55,14 +55,20 @@ def title_records(files: DataFrame) -> DataFrame:
     return entries.selectExpr(*_file_columns(files), "entry_key AS id", "value AS title")
 
 
-def judged_feature_entries(files: DataFrame) -> DataFrame:
-    """The `final_entries` of keyed feature files, each with its `outcome`.
-
-    The outcome is 'record' for an object, 'null_entry' or 'not_object' for other values, and
-    'bad_file' or 'empty_file' for the row of a file without entries.
-    """
+def _variant_entries(files: DataFrame) -> DataFrame:
+    """The `final_entries` with values that keep their JSON kind, so that "0.5" and 0.5 stay apart."""
     # Otherwise a field that is repeated deep inside one entry would make its whole file unreadable.
     files.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    return final_entries(files, "variant")
+
+
+def feature_entries(files: DataFrame) -> DataFrame:
+    """Per keyed feature file and key, the last entry's `outcome` and its typed fields.
+
+    The outcome is 'record' for an object, whose own id takes the place of its key. It is 'null_entry'
+    or 'not_object' for other values, and 'bad_file' or 'empty_file' for the one row of a file without
+    entries; these keep their `raw_text` instead.
+    """
     outcome = """
         CASE
             WHEN bad_body IS NOT NULL THEN 'bad_file'
@@ -71,20 +77,20 @@ def judged_feature_entries(files: DataFrame) -> DataFrame:
             WHEN try_cast(value AS struct<id: variant>) IS NULL THEN 'not_object'
             ELSE 'record'
         END AS outcome"""
-    return final_entries(files, "variant").selectExpr("*", outcome)
-
-
-def with_answer_fields(entries: DataFrame) -> DataFrame:
-    """Add the typed `id`, features and link fields. An object's own id takes the place of its key."""
+    raw_text = F.expr("if(outcome = 'record', NULL, coalesce(bad_body, to_json(value), 'null')) AS raw_text")
     types = {"id": "string", **FEATURE_TYPES, **dict.fromkeys(LINK_FIELDS, "string")}
-    typed = entries.select("*", *[typed_field("value", name, kind) for name, kind in types.items()])
-    return typed.withColumn("id", F.coalesce("id", "entry_key"))
+    fields = [typed_field("value", name, kind) for name, kind in types.items()]
+    return (
+        _variant_entries(files)
+        .selectExpr("*", outcome)
+        .select(*_file_columns(files), "entry_key", "outcome", raw_text, *fields)
+        .withColumn("id", F.coalesce("id", "entry_key"))
+    )
 
 
-def feature_records(files: DataFrame) -> DataFrame:
-    """One typed record per file and key of keyed feature files whose last entry is an object."""
-    records = with_answer_fields(judged_feature_entries(files).where("outcome = 'record'"))
-    return records.selectExpr(*_file_columns(files), "entry_key", "id", *FEATURES, *LINK_FIELDS)
+def feature_records(entries: DataFrame) -> DataFrame:
+    """The `feature_entries` that are records."""
+    return entries.where("outcome = 'record'").drop("outcome", "raw_text")
 
 
 def file_shapes(files: DataFrame) -> DataFrame:
@@ -99,7 +105,7 @@ def file_shapes(files: DataFrame) -> DataFrame:
 def observed_fields(files: DataFrame) -> DataFrame:
     """Every top-level field of the feature records, with how often it occurs and the type that fits it."""
     fields = (
-        judged_feature_entries(files)
+        _variant_entries(files)
         .selectExpr("explode(try_cast(value AS map<string, variant>)) AS (field_name, field)")
         .select("field_name", value_kind("field").alias("kind"))
     )
@@ -130,7 +136,7 @@ def keyed_titles_to_records(spark: SparkSession, data_dir: str) -> DataFrame:
 def keyed_features_to_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn each keyed feature file into typed records without the link fields."""
     files = use_all_cores(read_table(spark, data_dir, "feature_files").select("file_id", "body"))
-    return feature_records(files).drop(*LINK_FIELDS)
+    return feature_records(feature_entries(files)).drop(*LINK_FIELDS)
 
 
 def keyed_file_shape_check(spark: SparkSession, data_dir: str) -> DataFrame:

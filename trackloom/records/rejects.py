@@ -6,22 +6,24 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trackloom.records.keyed import bad_files, judged_feature_entries
+from trackloom.records.keyed import bad_files, feature_entries
 
 REJECTS = "source string, source_id bigint, entry_key string, reason string, raw_text string"
 
 
-def page_rejects(pages: DataFrame) -> DataFrame:
-    """Failed calls, and items without a track or without an id. Copies of a page count once."""
-    items = pages.selectExpr("page_id", "items IS NULL AS failed", "posexplode_outer(items) AS (item_index, item)")
+def page_rejects(pages: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Failed calls, and items without a track or an id, plus the `keep` columns. Copies of a page count once."""
+    reason = "CASE WHEN failed THEN 'failed_call' WHEN item.track IS NULL THEN 'null_track' ELSE 'null_id' END"
     return (
-        items.where("failed OR (item_index IS NOT NULL AND item.track.id IS NULL)")
+        pages.selectExpr("page_id", *keep, "items IS NULL AS failed", "posexplode_outer(items) AS (item_index, item)")
+        .where("failed OR (item_index IS NOT NULL AND item.track.id IS NULL)")
         .selectExpr(
             "'playlist_pages' AS source",
             "page_id AS source_id",
             "coalesce(string(item_index), '') AS entry_key",
-            "CASE WHEN failed THEN 'failed_call' WHEN item.track IS NULL THEN 'null_track' ELSE 'null_id' END AS reason",
+            f"{reason} AS reason",
             "coalesce(to_json(item, map('ignoreNullFields', 'false')), 'null') AS raw_text",
+            *keep,
         )
         .distinct()
     )
@@ -35,13 +37,13 @@ def file_rejects(files: DataFrame, source: str) -> DataFrame:
 
 
 def feature_entry_rejects(entries: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """The bad files and null or non-object values among `judged_feature_entries`, plus the `keep` columns."""
+    """The bad files and null or non-object values among `feature_entries`, plus the `keep` columns."""
     return entries.where("outcome IN ('bad_file', 'null_entry', 'not_object')").selectExpr(
         "'feature_files' AS source",
         "file_id AS source_id",
         "coalesce(entry_key, '') AS entry_key",
         "outcome AS reason",
-        "coalesce(bad_body, to_json(value), 'null') AS raw_text",
+        "raw_text",
         *keep,
     )
 
@@ -64,7 +66,7 @@ def landed_rejects(tables: Mapping[str, DataFrame]) -> DataFrame:
         if name == "playlist_pages":
             return page_rejects(tables[name])
         if name == "feature_files":
-            return feature_entry_rejects(judged_feature_entries(tables[name]))
+            return feature_entry_rejects(feature_entries(tables[name]))
         return file_rejects(tables[name], name)
 
     return reduce(DataFrame.unionByName, map(rejects_of, tables))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from trackloom.functions.dates import crawl_day
 from trackloom.operators.as_of import join_as_of
 from trackloom.records.features import daily_records
-from trackloom.records.playlists import last_crawls, last_titles, placements, tracks_of_crawls
+from trackloom.records.playlists import last_crawls, last_titles, placements, sighted_ids, tracks_of_crawls
 from trackloom.sources.tables import read_table, read_tables
 
 PLAYLIST_SOUND = ("danceability", "energy", "valence", "tempo")
@@ -77,7 +77,7 @@ def sound_per_day(pages: DataFrame, records: DataFrame) -> DataFrame:
     """Per playlist and day, the mean sound of its tracks by the features known on that day."""
     versions = daily_records(records).selectExpr("id", "run_date AS crawl_day", "record_id", *PLAYLIST_SOUND)
     return (
-        join_as_of(placements(pages), versions, "id", "crawl_day")
+        join_as_of(placements(pages), versions, "id", "crawl_day", sample_from=sighted_ids(pages))
         .groupBy("playlist_id", "crawl_day")
         .agg(
             F.expr("count(*) AS tracks"),

@@ -23,14 +23,13 @@ def _calls(responses: DataFrame) -> DataFrame:
 
 def daily_outcomes(responses: DataFrame) -> DataFrame:
     """Per day, the calls by outcome, and those that asked for a track which an earlier call had found."""
-    calls = _calls(responses)
     first_found = (
         responses.where("get(results, 0) IS NOT NULL")
         .groupBy("track_id")
         .agg(F.expr("min(struct(fetched_at, response_id)) AS first_found"))
     )
     return (
-        spread_join(calls, first_found, ["track_id"], "left")
+        spread_join(_calls(responses), first_found, ["track_id"], "left", sample_from=responses)
         .groupBy(F.expr("date(fetched_at) AS fetch_day"))
         .agg(
             F.expr("count(*) AS calls"),

@@ -1,7 +1,8 @@
 """The Spark session, and running independent actions side by side on it."""
 
-from collections.abc import Callable, Mapping
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -27,11 +28,42 @@ def build_session(app_name: str = "trackloom", settings: Mapping[str, str] | Non
     return SparkSession.builder.appName(app_name).config(map=chosen).getOrCreate()
 
 
+@contextmanager
+def default_settings(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
+    """For the length of a block, apply those of the settings that the session has not chosen itself."""
+    unset = [name for name in defaults if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, defaults[name])
+    try:
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)
+
+
+@contextmanager
+def in_background(spark: SparkSession) -> Iterator[Callable[..., Future]]:
+    """Give a function that starts a Spark action with its arguments, without waiting for it.
+
+    Leaving the block waits for all actions. If one has failed, its error is raised then.
+    """
+    started = []
+
+    def start(action: Callable[..., Any], *arguments: Any) -> Future:
+        started.append(pool.submit(inheritable_thread_target(spark)(action), *arguments))
+        return started[-1]
+
+    with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
+        yield start
+    for action in started:
+        action.result()
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions at once, so that one's stragglers don't idle the cluster.
 
     Returns their results in order. If one fails, its error is raised once the others have ended.
     """
-    with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+    with in_background(spark) as start:
+        running = [start(action) for action in actions]
     return [future.result() for future in running]

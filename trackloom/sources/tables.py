@@ -1,6 +1,9 @@
 """The input tables. A data folder holds each as `<name>.parquet`, which is a file or a folder."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from trackloom.schemas import TABLES
 from trackloom.sources.filesystem import exists
@@ -15,6 +18,12 @@ def empty_table(spark: SparkSession, schema: str) -> DataFrame:
     return spark.createDataFrame([], schema).where("false")
 
 
+def listed_values(spark: SparkSession, values: Sequence, column: str, data_type: str = "string") -> DataFrame:
+    """One row per value. A report is joined to this so that it also shows the values that have no data."""
+    array = F.lit(list(values)).cast(f"array<{data_type}>")
+    return spark.range(1, numPartitions=1).select(F.explode(array).alias(column))
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str, missing_ok: bool = False) -> DataFrame:
     """Read an input table with its pinned schema. A missing one is an error unless `missing_ok`."""
     path = f"{data_dir}/{name}.parquet"
