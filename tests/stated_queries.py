@@ -4,7 +4,7 @@ from trackloom.discovery import companions, graph, overlap, relinks, sound, sugg
 from trackloom.discovery import sql as discovery_sql
 from trackloom.models import evaluation, importing, inputs, popularity, scoring, validation
 from trackloom.models import sql as models_sql
-from trackloom.plans import catalog_run, clean, daily_merge, ingest, publish, score, title_state
+from trackloom.plans import catalog_run, clean, daily_merge, daily_runs, ingest, publish, score, title_state
 from trackloom.plans import sql as plans_sql
 from trackloom.records import crawl_lists, features, keyed, playlists
 from trackloom.records import sql as records_sql
@@ -16,7 +16,7 @@ from trackloom.streaming import sql as streaming_sql
 STATED_QUERIES = {
     ingest.crawl_track_titles: plans_sql.CRAWLED_TITLE_STATE_SQL,
     ingest.fetch_audio_features: plans_sql.FETCHED_FEATURES_SQL,
-    ingest.daily_ingest: plans_sql.INGEST_RUNS_SQL,
+    daily_runs.daily_ingest: plans_sql.INGEST_RUNS_SQL,
     ingest.ingest_rejects: plans_sql.REJECT_REASONS_SQL,
     title_state.title_state_changes: plans_sql.TITLE_CHANGES_SQL,
     title_state.rebuild_title_state: plans_sql.REBUILT_TITLE_STATE_SQL,

@@ -15,8 +15,7 @@ from trackloom.plans.publish import GENRE_TABLE, publish_results
 from trackloom.plans.score import unscorable, write_results
 from trackloom.plans.stages import Stage, run_stages
 from trackloom.plans.workspace import Workspace
-from trackloom.records.crawl_lists import listed_pages
-from trackloom.records.features import answer_records
+from trackloom.records.features import answer_records, latest_answers
 from trackloom.schemas import FEATURE_COLUMNS, RESULT, TITLES
 from trackloom.session import run_together
 from trackloom.sources.tables import read_table
@@ -24,8 +23,8 @@ from trackloom.sources.tables import read_table
 
 def _ingest_stage(workspace: Workspace, crawl: Crawl, run_date: date) -> Stage:
     def write(pages: DataFrame, _folder: str) -> None:
-        state = merge_pages(workspace, listed_pages(pages, crawl.crawl_lists), crawl.seed_titles)
-        land_answers(workspace, state, crawl.responses, run_date)
+        state = merge_pages(workspace, pages, crawl.crawl_lists, crawl.seed_titles)
+        land_answers(workspace, state, latest_answers(crawl.responses), run_date)
 
     return Stage("ingest", write, lambda _folder: workspace.landed_answers.read_day(run_date))
 

@@ -6,10 +6,10 @@ from pyspark.sql import functions as F
 from trackloom.operators.ranking import latest_by
 from trackloom.plans.workspace import Workspace
 from trackloom.records.features import RESPONSE_ORDER, answers
-from trackloom.records.keyed import judged_feature_entries, with_answer_fields
+from trackloom.records.keyed import feature_entries, feature_records
 from trackloom.records.playlists import ITEM_ORDER, sightings
 from trackloom.records.rejects import REJECTS, feature_entry_rejects
-from trackloom.schemas import ANSWER, FEATURE_COLUMNS, FEATURES, LINK_FIELDS, TITLES
+from trackloom.schemas import ANSWER, FEATURE_COLUMNS, FEATURES, TITLES
 from trackloom.session import run_together
 from trackloom.sources.dated_folders import DatedFolders
 from trackloom.sources.tables import stream_table
@@ -25,12 +25,10 @@ def feature_files_job(files: DataFrame, folder: str) -> StreamJob:
     seen = DatedFolders(spark, f"{folder}/files", "file_id bigint")
 
     def store(batch: DataFrame, name: str) -> None:
-        with cached(judged_feature_entries(batch)) as entries:
-            typed = with_answer_fields(entries.where("outcome = 'record'"))
-            typed = typed.selectExpr("run_date", "file_id", "entry_key", "id", *FEATURES, *LINK_FIELDS)
+        with cached(feature_entries(batch)) as entries:
             run_together(
                 spark,
-                lambda: records.add_batch(typed, "run_date", name),
+                lambda: records.add_batch(feature_records(entries), "run_date", name),
                 lambda: rejects.add_batch(feature_entry_rejects(entries, keep=["run_date"]), "run_date", name),
                 lambda: seen.add_batch(entries.select("run_date", "file_id").distinct(), "run_date", name),
             )
