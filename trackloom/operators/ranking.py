@@ -6,12 +6,26 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+def top_per_group(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], count: int, rank: str
+) -> DataFrame:
+    """The first `count` rows of each key by `order`, numbered from 1 in the column `rank`.
+
+    Spark applies the limit in every map task too, so only a few rows per task and key are shuffled.
+    """
+    numbered = rows.withColumn(rank, F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
+    return numbered.where(f"{rank} <= {count}")
+
+
 def latest_by(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **aggregates: str) -> DataFrame:
-    """Per key, the whole row that is greatest by `order`; nulls order first.
+    """Per key, the whole row that is greatest by `order`; nulls order first. Rows that tie must be copies.
 
     `aggregates` are SQL aggregates over all of the key's rows, added as columns or replacing those
     of the same name. Each map task sends one row per key, so a hot key costs no more than another.
     """
+    if not aggregates:
+        # Unlike the maximum of a struct, this lets Spark prune the columns that no later step reads.
+        return top_per_group(rows, keys, [F.desc(name) for name in order], 1, "_place").drop("_place")
     taken = {*keys, *order, *aggregates}
     rest = [name for name in rows.columns if name not in taken]
     latest = F.expr(f"max(struct({', '.join([*order, *rest])})) AS _latest")
@@ -19,14 +33,3 @@ def latest_by(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **aggr
     columns = dict.fromkeys([*rows.columns, *aggregates])
     picked = [name if name in keys or name in aggregates else f"_latest.{name}" for name in columns]
     return rows.groupBy(*keys).agg(latest, *extras).selectExpr(*picked)
-
-
-def top_per_group(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], count: int, rank: str
-) -> DataFrame:
-    """The first `count` rows of each key by `order`, numbered from 1 in the column `rank`.
-
-    Spark applies the limit in every map task too, so only a few rows per task and key are shuffled.
-    """
-    numbered = rows.withColumn(rank, F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
-    return numbered.where(f"{rank} <= {count}")

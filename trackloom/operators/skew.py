@@ -14,11 +14,11 @@ from pyspark.sql import functions as F
 
 # A key with more rows than this is split into pieces of about this many rows.
 HOT_KEY_ROWS_SETTING = "spark.trackloom.skew.hotKeyRows"
-DEFAULT_HOT_KEY_ROWS = 100_000
+DEFAULT_HOT_KEY_ROWS = 10_000
 
 # Any key beyond the heaviest thousand has under a thousandth of the rows and is joined unsplit.
 MAX_HOT_KEYS = 1_000
-SAMPLED_ROWS_PER_PIECE = 100
+SAMPLED_ROWS_PER_PIECE = 20
 
 # In a join with many rows per key on both sides, a task takes about this many rows of the left side.
 ROWS_PER_TILE = 256

@@ -17,14 +17,14 @@ from trackloom.plans.stages import Stage, run_stages
 from trackloom.plans.workspace import Workspace
 from trackloom.records.features import answer_records, latest_answers
 from trackloom.schemas import FEATURE_COLUMNS, RESULT, TITLES
-from trackloom.session import run_together
+from trackloom.session import in_background, run_together
 from trackloom.sources.tables import read_table
 
 
 def _ingest_stage(workspace: Workspace, crawl: Crawl, run_date: date) -> Stage:
     def write(pages: DataFrame, _folder: str) -> None:
         state = merge_pages(workspace, pages, crawl.crawl_lists, crawl.seed_titles)
-        land_answers(workspace, state, latest_answers(crawl.responses), run_date)
+        land_answers(workspace, state.join(latest_answers(crawl.responses), "id", "left"), run_date)
 
     return Stage("ingest", write, lambda _folder: workspace.landed_answers.read_day(run_date))
 
@@ -64,9 +64,14 @@ def refresh_stages(workspace: Workspace, titles: DataFrame, forest: Forest, tabl
 
 
 def run_catalog(
-    workspace: Workspace, crawl: Crawl, forest: Forest, run_date: date, run_id: str | None = None, table: str = GENRE_TABLE
+    workspace: Workspace,
+    crawl: Crawl,
+    forest: Forest,
+    run_date: date,
+    run_id: str | None = None,
+    table: str = GENRE_TABLE,
 ) -> DataFrame:
-    """Take everything that has been crawled through to the published table, and return that table.
+    """Take a crawl that ends by `run_date` through to the published table, and return that table.
 
     Calling this again with the same `run_id`, by default the run date, resumes the run. The table
     keeps showing the previous run's files until the new ones are complete.
@@ -84,10 +89,23 @@ def run_catalog(
     return run_stages(crawl.pages, stages, workspace.path(f"runs/{run_id or run_date}"))
 
 
-def genre_catalog_end_to_end(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Run the whole flow with the pre-trained forest, dated by the last crawled day."""
+def genre_catalog_end_to_end(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    run_date: date | None = None,
+    run_id: str | None = None,
+) -> DataFrame:
+    """Ingest, clean, score and publish with the pre-trained forest, and return the published table.
+
+    With a `run_date`, only that day's pages are merged into the stored state, as a daily schedule needs.
+    Without one, everything is, and the run is dated by the last crawled day.
+    """
     workspace, crawl = Workspace.at(spark, out_dir), Crawl.read(spark, data_dir)
-    forest, days = run_together(
-        spark, lambda: import_forest(read_table(spark, data_dir, "forest_nodes"), workspace.path("model")), crawl.days
-    )
-    return run_catalog(workspace, crawl, forest, max(days, default=date.today()))
+    with in_background(spark) as start:
+        forest = start(import_forest, read_table(spark, data_dir, "forest_nodes"), workspace.path("model"))
+        if run_date:
+            crawl = crawl.during([run_date])
+        else:
+            run_date = max(crawl.days(), default=date.today())
+    return run_catalog(workspace, crawl, forest.result(), run_date, run_id)

@@ -1,22 +1,24 @@
 """Keep the genre table current by scoring only each day's records."""
 
+import logging
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from trackloom.functions.features import all_present
 from trackloom.models.forest import Forest, pretrained_forest
-from trackloom.models.scoring import with_genres
 from trackloom.operators.ranking import latest_by
-from trackloom.plans.score import unscorable
+from trackloom.plans.score import score_once
 from trackloom.plans.workspace import Workspace
 from trackloom.records.features import daily_records
+from trackloom.records.rejects import REJECTS
 from trackloom.schemas import RESULT
-from trackloom.session import run_together
-from trackloom.sources.scratch import materialize
+from trackloom.session import in_background
+from trackloom.sources.dated_folders import DatedFolders
 from trackloom.sources.tables import read_tables
 from trackloom.sources.versioned import VersionedTable
 
+log = logging.getLogger(__name__)
+
 
 def _combine_days(rows: DataFrame) -> DataFrame:
     """Repeats and order don't matter to this, so neither do they to the merges."""
@@ -28,32 +30,24 @@ def _genre_table(workspace: Workspace) -> VersionedTable:
     return VersionedTable(workspace.spark, workspace.path("state/genres"), schema, _combine_days)
 
 
-def _titled_daily_records(records: DataFrame, titles: DataFrame) -> DataFrame:
-    return daily_records(records).join(titles.select("id", "title"), "id")
-
-
-def _merge(workspace: Workspace, tracks: DataFrame, forest: Forest, run_date: date) -> None:
-    tracks = tracks.where(f"run_date = DATE '{run_date}'")
-    changes = with_genres(tracks.where(all_present()), forest).selectExpr(
-        "id", "title", "genre", "run_date AS first_run_date", "run_date AS last_run_date", "record_id"
-    )
-    run_together(
-        workspace.spark,
-        lambda: _genre_table(workspace).add(changes),
-        lambda: workspace.quarantine(unscorable(tracks), f"merge/day={run_date}"),
-    )
-
-
-def merge_day(workspace: Workspace, records: DataFrame, titles: DataFrame, forest: Forest, run_date: date) -> None:
-    """Score one run date's records and merge them into the table. Incomplete ones leave their track as it is."""
-    _merge(workspace, _titled_daily_records(records, titles), forest, run_date)
+def merge_rejects(workspace: Workspace) -> DatedFolders:
+    """Per run date, the records that left their track untouched because a feature was null."""
+    return DatedFolders(workspace.spark, workspace.path("rejects/merge"), REJECTS)
 
 
 def merge_days(workspace: Workspace, records: DataFrame, titles: DataFrame, forest: Forest) -> None:
-    """Do the work of `merge_day` for every run date, with one scan of the records and one join."""
-    tracks = materialize(_titled_daily_records(records, titles), partition_by=["run_date"])
-    for (run_date,) in sorted(tracks.select("run_date").distinct().collect()):
-        _merge(workspace, tracks, forest, run_date)
+    """Score each titled track's last record of every run date, and merge the dates into the table in turn.
+
+    A merge writes only its own day's rows, however large the table has become.
+    """
+    tracks = daily_records(records).join(titles.select("id", "title"), "id")
+    results, rejects = score_once(tracks, forest, keep=["record_id"], partition_by=["run_date"])
+    changes = results.selectExpr("*", "run_date AS first_run_date", "run_date AS last_run_date")
+    with in_background(workspace.spark) as start:
+        start(merge_rejects(workspace).replace_days, rejects, "run_date")
+        for (run_date,) in sorted(results.select("run_date").distinct().collect()):
+            log.info("merging the genres of %s", run_date)
+            _genre_table(workspace).add(changes.where(f"run_date = DATE '{run_date}'").drop("run_date"))
 
 
 def merged_genres(workspace: Workspace) -> DataFrame:
@@ -61,9 +55,13 @@ def merged_genres(workspace: Workspace) -> DataFrame:
     return _genre_table(workspace).read().drop("record_id")
 
 
-def merge_genre_table_daily(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Build the genre table one run date at a time instead of rescoring everything."""
+def merge_genre_table_daily(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, run_date: date | None = None
+) -> DataFrame:
+    """Merge one run date, or else each in turn, into the genre table instead of rescoring everything."""
     workspace = Workspace.at(spark, out_dir)
     records, titles = read_tables(spark, data_dir, "audio_features", "track_titles")
+    if run_date:
+        records = records.where(f"run_date = DATE '{run_date}'")
     merge_days(workspace, records, titles, pretrained_forest(spark, data_dir))
     return merged_genres(workspace)

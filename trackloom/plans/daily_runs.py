@@ -1,55 +1,49 @@
 """The daily ingest: one run per day updates the title state and lands every known track's features."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Collection
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trackloom.functions.dates import crawl_day, day_token, since_start_of, until_end_of
-from trackloom.plans.ingest import Crawl, land_answers
-from trackloom.plans.title_state import crawled_titles, update_title_state
+from trackloom.functions.dates import day_token
+from trackloom.plans.ingest import Crawl, land_answers, merge_pages
 from trackloom.plans.workspace import Workspace
-from trackloom.records.crawl_lists import listed_pages
-from trackloom.records.features import answer_history
-from trackloom.records.rejects import page_rejects
-from trackloom.session import in_background, run_together
+from trackloom.records.features import answer_history, answers_on
+from trackloom.session import in_background
 from trackloom.sources.scratch import materialize
 from trackloom.sources.tables import listed_values
 
 log = logging.getLogger(__name__)
 
+# Every landing reads the answers of all the days that are worked off with it, so these are limited.
+DAYS_PER_CATCH_UP = 31
 
-def ingest_days(workspace: Workspace, crawl: Crawl, run_dates: Sequence[date]) -> None:
+
+def _catch_up(workspace: Workspace, crawl: Crawl, days: list[date]) -> None:
+    crawl = crawl.during(days)
+    state = merge_pages(workspace, crawl.pages, crawl.crawl_lists, crawl.seed_titles)
+    history = answer_history(state.select("id", "added_on"), crawl.responses, since=days[0])
+    if len(days) > 1:
+        history = materialize(history)
+    with in_background(workspace.spark) as start:
+        for day in days:
+            log.info("landing the answers of %s", day)
+            start(land_answers, workspace, answers_on(history, day), day)
+
+
+def ingest_days(workspace: Workspace, crawl: Crawl, run_dates: Collection[date]) -> None:
     """Run the ingest for each of the dates, oldest first.
 
     A run merges its day's pages into the stored state, and then lands the answers known by the end of
-    that day. Any date can be run again; that replaces its own folder and no other. The pages and the
-    lookups are reduced once for all dates, and a run's landing overlaps with the next run's merge.
+    that day. Any date can be run again; that replaces its own folder and no other. The state records
+    the day that added each track, so runs that are due together share one merge and one join, and
+    still land exactly what they would have landed one by one.
     """
-    if not run_dates:
-        return
-    spark, first, last = workspace.spark, min(run_dates), max(run_dates)
-    pages = crawl.pages.where(since_start_of(first, "crawled_at") & until_end_of(last, "crawled_at"))
-    pages = pages.select("*", crawl_day()).where(F.col("crawl_day").isin(*run_dates))
-    listed = listed_pages(pages, crawl.crawl_lists)
-    titles = crawled_titles(listed, "first_listing", per=["crawl_day"])
-    answers = answer_history(crawl.responses.where(until_end_of(last, "fetched_at")), since=first)
-
-    with in_background(spark) as start:
-        start(workspace.ingest_rejects.replace_days, page_rejects(listed, keep=["crawl_day"]), "crawl_day")
-        if first < last:
-            titles, answers = run_together(
-                spark, lambda: materialize(titles, partition_by=["crawl_day"]), lambda: materialize(answers)
-            )
-
-    with in_background(spark) as start:
-        for day in sorted(set(run_dates)):
-            log.info("ingesting %s", day)
-            state = update_title_state(workspace, titles.where(f"crawl_day = DATE '{day}'"), crawl.seed_titles)
-            in_force = answers.where(f"valid_from <= DATE '{day}' AND (valid_to IS NULL OR valid_to > DATE '{day}')")
-            start(land_answers, workspace, state, in_force, day)
+    days = sorted(set(run_dates))
+    for first in range(0, len(days), DAYS_PER_CATCH_UP):
+        _catch_up(workspace, crawl, days[first : first + DAYS_PER_CATCH_UP])
 
 
 def ingest_day(workspace: Workspace, crawl: Crawl, run_date: date) -> DataFrame:
@@ -70,10 +64,10 @@ def summarize_runs(workspace: Workspace) -> DataFrame:
         landing.read()
         .groupBy("ds")
         .agg(
-            F.count("*").alias("tracks"),
+            F.expr("count(*) AS tracks"),
             F.count_if(day_token("added_on") == F.col("ds")).alias("new_tracks"),
-            F.count_if("found").alias("with_features"),
-            F.count_if(~F.col("found")).alias("null_entries"),
+            F.expr("count_if(found) AS with_features"),
+            F.expr("count_if(NOT found) AS null_entries"),
         )
     )
     runs = listed_values(workspace.spark, sorted(landing.finished_days()), "day", "date")

@@ -1,14 +1,17 @@
 """Ingest: learn the tracks of the listed playlists, then look up the features of every known track."""
 
-from dataclasses import dataclass
+from collections.abc import Collection
+from dataclasses import dataclass, replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from trackloom.functions.dates import crawl_day
+from trackloom.functions.dates import crawl_day, since_start_of, until_end_of
+from trackloom.operators.skew import spread_join
 from trackloom.plans.title_state import crawled_titles, current_titles, update_title_state
 from trackloom.plans.workspace import Workspace
-from trackloom.records.crawl_lists import listed_pages
+from trackloom.records.crawl_lists import listed_playlists
 from trackloom.records.features import latest_answers
 from trackloom.records.keyed import KEYED_TABLES, all_entries
 from trackloom.records.rejects import landed_rejects, page_rejects
@@ -38,25 +41,50 @@ class Crawl:
         """The days on which any playlist was crawled, oldest first."""
         return sorted(row.crawl_day for row in self.pages.select(crawl_day()).distinct().collect())
 
-
-def merge_pages(workspace: Workspace, pages: DataFrame, crawl_lists: DataFrame, seed: DataFrame | None) -> DataFrame:
+    def during(self, days: Collection[date]) -> "Crawl":
+        """The pages of one or more days, and all lookups up to the end of the last."""
+        # The range reaches the Parquet scan, which the list of days would not.
+        in_range = since_start_of(min(days), "crawled_at") & until_end_of(max(days), "crawled_at")
+        return replace(
+            self,
+            pages=self.pages.where(in_range & F.expr("date(crawled_at)").isin(*days)),
+            responses=self.responses.where(until_end_of(max(days), "fetched_at")),
+        )
+
+
+def merge_pages(
+    workspace: Workspace,
+    pages: DataFrame,
+    crawl_lists: DataFrame,
+    seed: DataFrame | None = None,
+    sample_from: DataFrame | None = None,
+) -> DataFrame:
     """Merge the titles of the listed playlists into the state, quarantine their bad items, and return the state.
 
-    Of the playlists crawled on one day, the one listed later has the last word.
+    Of the playlists crawled on one day, the one listed later has the last word. Playlists with very
+    many pages are looked for in `sample_from`, if there is a copy of the pages that is cheaper to scan.
     """
-    listed = listed_pages(pages, crawl_lists)
-    state, _ = run_together(
-        workspace.spark,
-        lambda: update_title_state(workspace, crawled_titles(listed, "first_listing"), seed),
-        lambda: workspace.quarantine(page_rejects(listed), "crawl"),
-    )
+    listed = listed_playlists(crawl_lists).select("playlist_id", "first_listing")
+
+    def of_listed(rows: DataFrame) -> DataFrame:
+        return spread_join(rows, listed, ["playlist_id"], sample_from=pages if sample_from is None else sample_from)
+
+    def merge_titles() -> DataFrame:
+        batch = crawled_titles(of_listed(pages.drop("landed_at", "total_items")), "first_listing")
+        return update_title_state(workspace, batch, seed)
+
+    def quarantine_items() -> None:
+        rejects = of_listed(page_rejects(pages.select("*", crawl_day()), keep=["playlist_id", "crawl_day"]))
+        workspace.ingest_rejects.replace_days(rejects.drop(*listed.columns), "crawl_day")
+
+    state, _ = run_together(workspace.spark, merge_titles, quarantine_items)
     return state
 
 
-def land_answers(workspace: Workspace, state: DataFrame, answers: DataFrame, run_date: date) -> None:
-    """Replace the run's folder with one entry per track known by that date: its row in `answers`, or null."""
-    tracks = state.where(f"added_on IS NULL OR added_on <= DATE '{run_date}'")
-    entries = tracks.join(answers, "id", "left").selectExpr("id", "added_on", "answer IS NOT NULL AS found", "answer")
+def land_answers(workspace: Workspace, answered: DataFrame, run_date: date) -> None:
+    """Replace the run's folder with the `answer`, or null, of every track that was `added_on` by that date."""
+    known = answered.where(f"added_on IS NULL OR added_on <= DATE '{run_date}'")
+    entries = known.selectExpr("id", "added_on", "answer IS NOT NULL AS found", "answer")
     workspace.landed_answers.replace_day(entries, run_date)
 
 
@@ -67,15 +95,15 @@ def crawl_track_titles(spark: SparkSession, data_dir: str, out_dir: str | None =
     write_json(pages, workspace.path("raw/playlist_pages"))
     landed = read_json(spark, workspace.path("raw/playlist_pages"), PLAYLIST_PAGES)
     seed = read_table(spark, data_dir, "track_titles", missing_ok=True)
-    return merge_pages(workspace, landed, crawl_lists, seed).select("id", "title")
+    return merge_pages(workspace, landed, crawl_lists, seed, sample_from=pages).select("id", "title")
 
 
 def fetch_audio_features(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write keyed files that give every known track its latest answer or null, and read them back."""
     workspace = Workspace.at(spark, out_dir)
-    seed, responses = read_tables(spark, data_dir, "track_titles", "feature_responses")
+    seed = read_table(spark, data_dir, "track_titles", missing_ok=workspace.title_state.exists())
     tracks, path = current_titles(workspace, seed).select("id"), workspace.path("keyed/features")
-    answered = tracks.join(latest_answers(responses), "id", "left")
+    answered = tracks.join(latest_answers(read_table(spark, data_dir, "feature_responses")), "id", "left")
     write_keyed_files(answered, "id", "answer", path, entries=tracks.count())
     features = [f"value.{name}" for name in FEATURES]
     return all_entries(read_keyed_files(spark, path), f"struct<{ANSWER}>").selectExpr(

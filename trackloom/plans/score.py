@@ -1,5 +1,6 @@
 """Score: give cleaned tracks their genre, and write id, title and genre as JSON and CSV."""
 
+from collections.abc import Sequence
 from dataclasses import asdict
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,10 +22,25 @@ from trackloom.sources.scratch import materialize
 from trackloom.sources.tables import read_table, read_tables
 
 
-def unscorable(tracks: DataFrame) -> DataFrame:
-    """The rows with a null feature, as rejects."""
+def unscorable(tracks: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """The rows with a null feature, as rejects plus the `keep` columns."""
     source_id = "record_id" if "record_id" in tracks.columns else "NULL"
-    return row_rejects(tracks.where(~all_present()), "cleaned_records", "null_feature", source_id)
+    return row_rejects(tracks.where(~all_present()), "cleaned_records", "null_feature", source_id, keep)
+
+
+def score_once(
+    tracks: DataFrame, forest: Forest, keep: Sequence[str] = (), partition_by: Sequence[str] = ()
+) -> tuple[DataFrame, DataFrame]:
+    """Score titled tracks in one pass, and return their stored results and rejects.
+
+    Results also have the `keep` columns. Both have those of `partition_by` and are cheap to filter by them.
+    """
+    # Only the rejects take their features along.
+    rejected = F.when(F.isnull("genre"), F.struct(*tracks.columns)).alias("rejected")
+    scored = with_genres(tracks, forest).select("id", "title", "genre", *keep, rejected, *partition_by)
+    scored = materialize(scored, partition_by)
+    rejects = unscorable(scored.where("genre IS NULL").select("rejected.*"), keep=partition_by)
+    return scored.where("genre IS NOT NULL").drop("rejected"), rejects
 
 
 def write_results(results: DataFrame, folder: str) -> None:
@@ -39,23 +55,23 @@ def write_results(results: DataFrame, folder: str) -> None:
 
 def score_tracks(workspace: Workspace, tracks: DataFrame, forest: Forest) -> DataFrame:
     """Write the results of cleaned tracks to the `final` folder, quarantine the rest, and read the JSON back."""
-    scored = materialize(with_genres(tracks, forest))
+    results, rejects = score_once(tracks, forest)
     run_together(
         workspace.spark,
-        lambda: write_results(scored.where("genre IS NOT NULL"), workspace.path("final")),
-        lambda: workspace.quarantine(unscorable(scored.drop("genre")), "score"),
+        lambda: write_results(results, workspace.path("final")),
+        lambda: workspace.quarantine(rejects, "score"),
     )
     return read_json(workspace.spark, workspace.path("final/json"), RESULT)
 
 
 def score_cleaned_files(workspace: Workspace) -> DataFrame:
-    """Score each track's latest record in the workspace's `cleaned` folder with its stored model.
+    """Score each track's latest record among the workspace's cleaned records with its stored model.
 
     Titles come from the title records, which may be newer than the cleaned ones.
     """
     spark = workspace.spark
     titles = read_json(spark, workspace.path("records/titles"), TITLES)
-    cleaned = read_json(spark, workspace.path("cleaned"), CLEANED_RECORDS)
+    cleaned = read_json(spark, workspace.path("records/cleaned"), CLEANED_RECORDS)
     return score_tracks(workspace, clean_latest_records(titles, cleaned), Forest.load(spark, workspace.path("model")))
 
 
@@ -79,7 +95,7 @@ def predict_genres(spark: SparkSession, data_dir: str, out_dir: str | None = Non
         spark,
         lambda: save_model(nodes, workspace.path("model")),
         lambda: write_json(titles, workspace.path("records/titles")),
-        lambda: write_json(clean_latest_records(titles, records), workspace.path("cleaned")),
+        lambda: write_json(clean_latest_records(titles, records), workspace.path("records/cleaned")),
     )
     return score_cleaned_files(workspace)
 

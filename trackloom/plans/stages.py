@@ -1,6 +1,7 @@
 """Run stored stages in order, so that a restart neither repeats finished work nor sees half of any."""
 
 import json
+import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from itertools import count
@@ -10,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from trackloom.sources.files import read_json
 from trackloom.sources.filesystem import create_text, exists, read_text
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Stage:
@@ -43,6 +46,7 @@ def run_stages(rows: DataFrame, stages: Sequence[Stage], run_folder: str) -> Dat
             rows = stage.read(folder)
             entry = {"stage": stage.name, "attempt": attempt, "rows_in": rows_in, "rows_out": rows.count()}
             create_text(spark, ledger_file, json.dumps(entry))
+        log.info("stage %(stage)s, finished by attempt %(attempt)d: %(rows_in)d rows in, %(rows_out)d out", entry)
         previous = entry
     return rows
 

@@ -1,7 +1,5 @@
 """The title state: one title for every track ever crawled. Titles are overwritten, ids never leave."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 
 from trackloom.operators.ranking import latest_by
@@ -23,15 +21,14 @@ def current_titles(workspace: Workspace, seed: DataFrame | None = None) -> DataF
     return seed.selectExpr("id", "title", "date(NULL) AS added_on", "date(NULL) AS titled_on")
 
 
-def crawled_titles(pages: DataFrame, playlist_order: str | None = None, per: Sequence[str] = ()) -> DataFrame:
-    """A batch for the state, or one for each value of `per`: the title of each track's last sighting.
+def crawled_titles(pages: DataFrame, playlist_order: str | None = None) -> DataFrame:
+    """A batch for the state: the title and day of each track's last sighting, and the day of its first.
 
     Within a day, the column `playlist_order`, if given, counts before the time of the crawl.
     """
     order = [playlist_order, *ITEM_ORDER] if playlist_order else ITEM_ORDER
-    dated = sightings(pages).selectExpr("id", *per, "title", "date(crawled_at) AS titled_on", *order)
-    last = latest_by(dated, ["id", *per], ["titled_on", *order], added_on="min(titled_on)")
-    return last.selectExpr(*_STATE_COLUMNS, *per)
+    dated = sightings(pages).selectExpr("id", "title", "date(crawled_at) AS titled_on", *order)
+    return latest_by(dated, ["id"], ["titled_on", *order], added_on="min(titled_on)").selectExpr(*_STATE_COLUMNS)
 
 
 def upsert_titles(state: DataFrame, batch: DataFrame) -> DataFrame:

@@ -40,7 +40,7 @@ class Workspace:
 
     @property
     def ingest_rejects(self) -> DatedFolders:
-        """Per daily run, the failed calls and unusable items of its pages."""
+        """Per crawled day, the failed calls and unusable items of the listed playlists."""
         return DatedFolders(self.spark, self.path("rejects/ingest"), REJECTS)
 
     @property

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from trackloom.operators.ranking import latest_by
 from trackloom.operators.running_totals import with_running_totals
-from trackloom.operators.skew import spread_join
 from trackloom.records.keyed import all_entries
 from trackloom.sources.tables import read_table
 
@@ -21,12 +20,6 @@ def listed_playlists(crawl_lists: DataFrame) -> DataFrame:
     return playlists.selectExpr("entry_key AS playlist_id", "value AS playlist_name", "first_listing", "listings")
 
 
-def listed_pages(pages: DataFrame, crawl_lists: DataFrame) -> DataFrame:
-    """The pages of listed playlists, each with its playlist's `first_listing`."""
-    listed = listed_playlists(crawl_lists).select("playlist_id", "first_listing")
-    return spread_join(pages.drop("landed_at", "total_items"), listed, ["playlist_id"])
-
-
 def crawl_order(crawl_lists: DataFrame) -> DataFrame:
     """The listed playlists with `crawl_rank`, which numbers them from 1 by their first listing."""
     ranked = with_running_totals(listed_playlists(crawl_lists), [], ["first_listing"], crawl_rank="1")

@@ -48,14 +48,17 @@ def feature_entry_rejects(entries: DataFrame, keep: Sequence[str] = ()) -> DataF
     )
 
 
-def row_rejects(rows: DataFrame, source: str, reason: Column | str, source_id: str = "NULL") -> DataFrame:
-    """Whole track rows as rejects, keyed by their `id`. `source_id` names the column that numbers them."""
+def row_rejects(
+    rows: DataFrame, source: str, reason: Column | str, source_id: str = "NULL", keep: Sequence[str] = ()
+) -> DataFrame:
+    """Whole track rows as rejects, plus the `keep` columns. `source_id` names the column that numbers them."""
     return rows.select(
         F.lit(source).alias("source"),
         F.expr(f"bigint({source_id}) AS source_id"),
         F.expr("coalesce(id, '') AS entry_key"),
         F.lit(reason).alias("reason"),
         F.expr("to_json(struct(*), map('ignoreNullFields', 'false')) AS raw_text"),
+        *keep,
     )
 
 

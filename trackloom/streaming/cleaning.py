@@ -1,5 +1,7 @@
 """Streams that turn arriving files and responses into clean records."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,7 +12,7 @@ from trackloom.records.keyed import feature_entries, feature_records
 from trackloom.records.playlists import ITEM_ORDER, sightings
 from trackloom.records.rejects import REJECTS, feature_entry_rejects
 from trackloom.schemas import ANSWER, FEATURE_COLUMNS, FEATURES, TITLES
-from trackloom.session import run_together
+from trackloom.session import in_background
 from trackloom.sources.dated_folders import DatedFolders
 from trackloom.sources.tables import stream_table
 from trackloom.sources.versioned import VersionedTable
@@ -25,13 +27,10 @@ def feature_files_job(files: DataFrame, folder: str) -> StreamJob:
     seen = DatedFolders(spark, f"{folder}/files", "file_id bigint")
 
     def store(batch: DataFrame, name: str) -> None:
-        with cached(feature_entries(batch)) as entries:
-            run_together(
-                spark,
-                lambda: records.add_batch(feature_records(entries), "run_date", name),
-                lambda: rejects.add_batch(feature_entry_rejects(entries, keep=["run_date"]), "run_date", name),
-                lambda: seen.add_batch(entries.select("run_date", "file_id").distinct(), "run_date", name),
-            )
+        with cached(feature_entries(batch)) as entries, in_background(spark) as start:
+            start(seen.add_batch, batch.drop("body"), "run_date", name)
+            records.add_batch(feature_records(entries), "run_date", name)
+            rejects.add_batch(feature_entry_rejects(entries, keep=["run_date"]), "run_date", name)
 
     def result() -> DataFrame:
         return (
@@ -59,7 +58,8 @@ def clean_join_job(pages: DataFrame, responses: DataFrame, folder: str) -> Strea
     feed one aggregation instead, whose state is a single title and a single answer per track.
     """
     schema = f"{TITLES}, {FEATURE_COLUMNS}, batch string"
-    cleaned = VersionedTable(pages.sparkSession, f"{folder}/cleaned", schema, lambda rows: latest_by(rows, ["id"], ["batch"]))
+    newest = partial(latest_by, keys=["id"], order=["batch"])
+    cleaned = VersionedTable(pages.sparkSession, f"{folder}/cleaned", schema, newest)
 
     features = ", ".join(f"answer.{name}" for name in FEATURES)
     titles = sightings(pages).selectExpr("id", f"struct({', '.join(ITEM_ORDER)}, title) AS item")
@@ -80,13 +80,18 @@ def clean_join_job(pages: DataFrame, responses: DataFrame, folder: str) -> Strea
     )
 
 
-def stream_feature_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_feature_files(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, every: str | None = None
+) -> DataFrame:
     """Flatten the keyed feature files that have landed, and count per run date what was stored."""
     files = stream_table(spark, data_dir, "feature_files")
-    return feature_files_job(files, Workspace.at(spark, out_dir).path("streams/feature_files")).catch_up()
+    return feature_files_job(files, Workspace.at(spark, out_dir).path("streams/feature_files")).run(every)
 
 
-def stream_clean_join(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_clean_join(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, every: str | None = None
+) -> DataFrame:
     """Bring the cleaned track records up to date with the playlist and feature responses that have arrived."""
-    pages, responses = stream_table(spark, data_dir, "playlist_pages"), stream_table(spark, data_dir, "feature_responses")
-    return clean_join_job(pages, responses, Workspace.at(spark, out_dir).path("streams/clean_join")).catch_up()
+    pages = stream_table(spark, data_dir, "playlist_pages")
+    responses = stream_table(spark, data_dir, "feature_responses")
+    return clean_join_job(pages, responses, Workspace.at(spark, out_dir).path("streams/clean_join")).run(every)

@@ -1,5 +1,7 @@
 """Streams over playlist pages. None has a watermark, since pages count however late they arrive."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,7 +23,8 @@ def title_state_job(pages: DataFrame, seed: DataFrame, folder: str) -> StreamJob
     Each title is stored with its place in the crawl order, so a late page never displaces a newer one.
     """
     schema = f"{TITLES}, crawled_at timestamp_ntz, page_offset int, page_id bigint, item_index int"
-    state = VersionedTable(seed.sparkSession, f"{folder}/titles", schema, lambda rows: latest_by(rows, ["id"], ITEM_ORDER))
+    newest = partial(latest_by, keys=["id"], order=ITEM_ORDER)
+    state = VersionedTable(seed.sparkSession, f"{folder}/titles", schema, newest)
     if not state.exists():
         state.replace(state.read().unionByName(seed.select("id", "title"), allowMissingColumns=True))
     return StreamJob(
@@ -34,7 +37,8 @@ def title_state_job(pages: DataFrame, seed: DataFrame, folder: str) -> StreamJob
 
 def new_tracks_job(pages: DataFrame, known: DataFrame, folder: str) -> StreamJob:
     """Append each track that is not `known` to a queue, once, with a page that first brought it."""
-    queue = VersionedTable(pages.sparkSession, f"{folder}/queue", "id string, playlist_id string, crawled_at timestamp_ntz")
+    schema = "id string, playlist_id string, crawled_at timestamp_ntz"
+    queue = VersionedTable(pages.sparkSession, f"{folder}/queue", schema)
     return StreamJob(
         updates=first_arrivals(sighted_ids(pages).select("id", "crawled_at", "playlist_id"), "id"),
         store=lambda batch, name: queue.add(batch.join(known, "id", "left_anti"), once_as=name),
@@ -67,19 +71,25 @@ def crawl_hours_job(pages: DataFrame, folder: str) -> StreamJob:
     )
 
 
-def stream_title_state(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_title_state(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, every: str | None = None
+) -> DataFrame:
     """Bring the title state up to date with the playlist pages that have arrived."""
     pages, seed = stream_table(spark, data_dir, "playlist_pages"), read_table(spark, data_dir, "track_titles")
-    return title_state_job(pages, seed, Workspace.at(spark, out_dir).path("streams/title_state")).catch_up()
+    return title_state_job(pages, seed, Workspace.at(spark, out_dir).path("streams/title_state")).run(every)
 
 
-def stream_new_tracks(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_new_tracks(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, every: str | None = None
+) -> DataFrame:
     """Queue each newly discovered track for a feature lookup, exactly once."""
     pages, known = stream_table(spark, data_dir, "playlist_pages"), read_table(spark, data_dir, "track_titles")
-    return new_tracks_job(pages, known, Workspace.at(spark, out_dir).path("streams/new_tracks")).catch_up()
+    return new_tracks_job(pages, known, Workspace.at(spark, out_dir).path("streams/new_tracks")).run(every)
 
 
-def stream_crawl_windows(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_crawl_windows(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, every: str | None = None
+) -> DataFrame:
     """Monitor the crawl by the hour: volume, failed calls and late pages."""
     pages = stream_table(spark, data_dir, "playlist_pages")
-    return crawl_hours_job(pages, Workspace.at(spark, out_dir).path("streams/crawl_hours")).catch_up()
+    return crawl_hours_job(pages, Workspace.at(spark, out_dir).path("streams/crawl_hours")).run(every)

@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from trackloom.session import default_settings
+
 # State grows with the number of keys, so it belongs on disk. A session's own choice is left alone.
 _STATE_STORE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -32,20 +34,19 @@ class StreamJob:
 
     def start(self, every: str | None = None) -> StreamingQuery:
         """Look for new files at an interval such as '5 minutes', or else stop once all are processed."""
-        conf = self.updates.sparkSession.conf
-        for name, default in _STATE_STORE_DEFAULTS.items():
-            conf.set(name, conf.get(name, default))
-        return (
+        writer = (
             self.updates.writeStream.outputMode("update")
             .foreachBatch(lambda batch, number: self.store(batch, f"batch-{number:09d}"))
             .option("checkpointLocation", f"{self.folder}/checkpoint")
             .trigger(**({"processingTime": every} if every else {"availableNow": True}))
-            .start()
         )
+        # A query copies the session's settings when it starts.
+        with default_settings(self.updates.sparkSession, _STATE_STORE_DEFAULTS):
+            return writer.start()
 
-    def catch_up(self) -> DataFrame:
-        """Process the files that have arrived since the last run and return the stored result."""
-        self.start().awaitTermination()
+    def run(self, every: str | None = None) -> DataFrame:
+        """`start` where the last run left off, wait until the stream stops, and return the stored result."""
+        self.start(every).awaitTermination()
         return self.result()
 
 

@@ -73,16 +73,20 @@ def genre_counts_job(records: DataFrame, forest: Forest, folder: str) -> StreamJ
     return StreamJob(records.drop(*LINK_FIELDS), store, lambda: counts.read().where("tracks > 0"), folder)
 
 
-def stream_genre_scoring(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_genre_scoring(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, every: str | None = None
+) -> DataFrame:
     """Score the feature records that have arrived, each once, with the stored model."""
     workspace = Workspace.at(spark, out_dir)
     titles, nodes = read_tables(spark, data_dir, "track_titles", "forest_nodes")
     forest = import_forest(nodes, workspace.path("model"))
     records = stream_table(spark, data_dir, "audio_features")
-    return scoring_job(records, titles, forest, workspace.path("streams/scoring")).catch_up()
+    return scoring_job(records, titles, forest, workspace.path("streams/scoring")).run(every)
 
 
-def stream_genre_counts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_genre_counts(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, every: str | None = None
+) -> DataFrame:
     """Bring the number of tracks per genre up to date with the feature records that have arrived."""
     records, forest = stream_table(spark, data_dir, "audio_features"), pretrained_forest(spark, data_dir)
-    return genre_counts_job(records, forest, Workspace.at(spark, out_dir).path("streams/genre_counts")).catch_up()
+    return genre_counts_job(records, forest, Workspace.at(spark, out_dir).path("streams/genre_counts")).run(every)
