@@ -6,9 +6,9 @@ from pyspark.sql import SparkSession
 from tests.odd_tables import OddTables
 from tests.rows import deliver, energy_stump, frame
 from trackloom.models.forest import Forest
-from trackloom.plans.workspace import Workspace
 from trackloom.schemas import TABLES
 from trackloom.session import build_session
+from trackloom.workspace import Workspace
 
 
 @pytest.fixture(scope="session")

@@ -1,14 +1,14 @@
 """The queries whose result is stated in SQL, each with that SQL."""
 
-from trackloom.discovery import companions, graph, overlap, relinks, sound, suggestions
+from trackloom.discovery import companions, graph, overlap, relinks
 from trackloom.discovery import sql as discovery_sql
-from trackloom.models import evaluation, importing, inputs, popularity, scoring, validation
+from trackloom.models import evaluation, importing, inputs, scoring
 from trackloom.models import sql as models_sql
 from trackloom.plans import catalog_run, clean, daily_merge, daily_runs, ingest, publish, score, title_state
 from trackloom.plans import sql as plans_sql
 from trackloom.records import crawl_lists, features, keyed, playlists
 from trackloom.records import sql as records_sql
-from trackloom.reports import crawl_health, estimates, feature_quality, genres, history, lookups
+from trackloom.reports import crawl_health, deliveries, feature_quality, genres, history, lookups
 from trackloom.reports import sql as reports_sql
 from trackloom.streaming import cleaning, crawl, live_genres
 from trackloom.streaming import sql as streaming_sql
@@ -62,6 +62,12 @@ STATED_QUERIES = {
     history.playlist_track_stints: reports_sql.TRACK_STINTS_SQL,
     history.playlist_sound_as_of: reports_sql.PLAYLIST_SOUND_SQL,
     history.title_history: reports_sql.TITLE_HISTORY_SQL,
+    genres.genre_table_changes: reports_sql.GENRE_TABLE_CHANGES_SQL,
+    crawl_health.crawl_list_yield: reports_sql.PLAYLIST_YIELD_SQL,
+    lookups.lookup_request_batches: reports_sql.LOOKUP_REQUESTS_SQL,
+    lookups.recoverable_track_ids: reports_sql.RECOVERABLE_IDS_SQL,
+    deliveries.landing_delays: reports_sql.LANDING_DELAYS_SQL,
+    deliveries.repeated_keyed_files: reports_sql.REPEATED_FILES_SQL,
     overlap.playlist_overlap: discovery_sql.PLAYLIST_OVERLAP_SQL,
     companions.track_companions: discovery_sql.TRACK_COMPANIONS_SQL,
     relinks.relinked_track_groups: discovery_sql.RELINK_GROUPS_SQL,

@@ -173,9 +173,9 @@ def test_tuning_saves_the_most_accurate_forest(spark, realistic_data, workspace)
     assert 0.15 <= best.held_out_rows / best.usable_rows <= 0.25
     assert best.accuracy == best.correct / best.held_out_rows >= 0.6
 
-    manifest = read_model_manifest(spark, workspace.path("model"))
+    manifest = read_model_manifest(spark, workspace.model_path)
     assert (manifest["inputs"], manifest["settings"]["max_depth"]) == (list(GENRE_INPUTS), best.max_depth)
-    assert Forest.load(spark, workspace.path("model")).tree_count == best.trees
+    assert Forest.load(spark, workspace.model_path).tree_count == best.trees
 
 
 def test_estimated_popularity_beats_the_constant(spark, realistic_data):

@@ -65,7 +65,11 @@ def _candidates(members: DataFrame, sounds: DataFrame) -> DataFrame:
     )
     offers = spread_join(spread_join(materialize(offers), tracks, ["id"]), centers, ["playlist_id"], "left")
     return offers.withColumn("distance", sound_distance("point", "center")).selectExpr(
-        "playlist_id", "id", "ln(1 + votes) AS company", "ln(reach) AS fame", "coalesce(1 / (1 + distance), 0) AS sound_fit"
+        "playlist_id",
+        "id",
+        "ln(1 + votes) AS company",
+        "ln(reach) AS fame",
+        "coalesce(1 / (1 + distance), 0) AS sound_fit",
     )
 
 
@@ -92,7 +96,9 @@ def suggest_tracks(members: DataFrame, tracks: DataFrame, count: int = 10) -> Da
     members, sounds = run_together(
         spark, lambda: materialize(members), lambda: materialize(with_clusters(sound_points(tracks), SOUND_CLUSTERS))
     )
-    weights, candidates = run_together(spark, lambda: learn_weights(members, sounds), lambda: _candidates(members, sounds))
+    weights, candidates = run_together(
+        spark, lambda: learn_weights(members, sounds), lambda: _candidates(members, sounds)
+    )
     score = " + ".join(f"{weight}D * {signal}" for signal, weight in weights.items())
     scored = candidates.selectExpr("*", f"{score} AS score")
     best = top_per_group(scored, ["playlist_id"], [F.desc("score"), "id"], count, "suggestion_rank")

@@ -1,54 +1,61 @@
 """Bring a forest that was trained elsewhere into the stored form that scoring loads."""
 
-import pyarrow as pa
+from collections.abc import Sequence
+
+from pyspark.ml import PipelineModel
+from pyspark.ml.classification import RandomForestClassificationModel
+from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trackloom.functions.genres import leading_code
 from trackloom.models.forest import Forest, read_model_nodes, save_model
-from trackloom.sources.scratch import scratch_folder
+from trackloom.models.inputs import GENRE_INPUTS
+from trackloom.models.node_tables import nodes_of_sklearn_forest, nodes_of_spark_model, with_routes
 from trackloom.sources.tables import read_table
+from trackloom.workspace import Workspace
 
 
-def import_forest(nodes: DataFrame, path: str) -> Forest:
+def import_forest(nodes: DataFrame, path: str, inputs: Sequence[str] = GENRE_INPUTS) -> Forest:
     """Store a genre forest and load it again, which proves that the stored model can be walked."""
-    save_model(nodes, path)
+    save_model(nodes, path, inputs)
     return Forest.load(nodes.sparkSession, path)
 
 
+def import_sklearn_forest(spark: SparkSession, estimator, path: str, inputs: Sequence[str] | None = None) -> Forest:
+    """Store a fitted scikit-learn forest. `inputs` name its columns, unless it was fitted on named ones."""
+    inputs = list(inputs or estimator.feature_names_in_)
+    return import_forest(nodes_of_sklearn_forest(spark, estimator, inputs), path, inputs)
+
+
+def import_spark_model(spark: SparkSession, saved_at: str, path: str) -> Forest:
+    """Store a saved MLlib `PipelineModel` that assembles a vector and gives it to a random forest."""
+    match PipelineModel.load(saved_at).stages:
+        case [VectorAssembler() as assembler, RandomForestClassificationModel() as model]:
+            inputs = assembler.getInputCols()
+            return import_forest(nodes_of_spark_model(spark, model, inputs), path, inputs)
+        case stages:
+            raise ValueError(f"expected a VectorAssembler and a random forest classifier, not {stages}")
+
+
 def list_leaves(nodes: DataFrame) -> DataFrame:
-    """Every leaf with its `route` of L and R turns, its parent's test and its leading genre code.
-
-    A task holds one tree at a time, so `nodes` should be a model whose size `Forest` has accepted.
-    """
-
-    def trace_routes(tree: pa.Table) -> pa.Table:
-        by_id = {node["node_id"]: node for node in tree.to_pylist()}
-        pending = [(node, "", None, None) for node in by_id.values() if node["is_root"]]
-        leaves = []
-        while pending:
-            node, route, feature, threshold = pending.pop()
-            if node["is_leaf"]:
-                leaves.append({**node, "route": route, "feature": feature, "threshold": threshold})
-                continue
-            for turn, child in (("L", node["left_id"]), ("R", node["right_id"])):
-                pending.append((by_id[child], route + turn, node["feature"], node["threshold"]))
-        fields = [field.with_nullable(True) for field in tree.schema]
-        return pa.Table.from_pylist(leaves, pa.schema([*fields, ("route", pa.string())]))
-
-    leaves = nodes.groupBy("tree_id").applyInArrow(trace_routes, nodes.schema.toNullable().add("route", "string"))
-    return leaves.select(
-        "tree_id",
-        "route",
-        F.expr("feature AS last_feature"),
-        F.expr("threshold AS last_threshold"),
-        leading_code("class_shares").alias("genre_code"),
-        F.expr("array_max(class_shares) AS top_share"),
+    """Every leaf with its `route` of L and R turns, its parent's test and its leading genre code."""
+    return (
+        with_routes(nodes)
+        .where("is_leaf")
+        .select(
+            "tree_id",
+            "route",
+            "last_feature",
+            "last_threshold",
+            leading_code("class_shares").alias("genre_code"),
+            F.expr("array_max(class_shares) AS top_share"),
+        )
     )
 
 
 def import_forest_model(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store the pre-trained forest as a model, and list the stored leaves to show that none was lost."""
-    path = f"{out_dir or scratch_folder(spark, 'import')}/model"
+    path = Workspace.at(spark, out_dir).model_path
     import_forest(read_table(spark, data_dir, "forest_nodes"), path)
     return list_leaves(read_model_nodes(spark, path))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from trackloom.functions.features import as_doubles
 from trackloom.functions.genres import GENRES
 from trackloom.models.inputs import GENRE_INPUTS
-from trackloom.sources.scratch import scratch_folder
+from trackloom.models.node_tables import nodes_of_spark_model
 
 # Every training task ships a histogram for each open node, so tasks should not be too small.
 MIN_ROWS_PER_TASK = 4_000
@@ -35,6 +35,8 @@ class ForestSettings:
             "maxDepth": self.max_depth,
             "minInstancesPerNode": self.min_leaf_rows,
             "seed": self.seed,
+            # Remembering each row's nodes spares every level the walk from the root. The model is the same.
+            "cacheNodeIds": True,
         }
 
 
@@ -49,39 +51,13 @@ def _training_set(samples: DataFrame, inputs: Sequence[str], label: Column) -> D
     return laid_out.select(array_to_vector(as_doubles(inputs)).alias("features"), label)
 
 
-def _node_table(model, samples: DataFrame, shares: str) -> DataFrame:
-    """The nodes of an MLlib forest, taken from its saved form. `shares` is what each node predicts."""
-    spark = samples.sparkSession
-    path = f"{scratch_folder(spark, 'fitted')}/forest"
-    model.save(path)
-    nodes = spark.read.parquet(f"{path}/data").selectExpr(
-        "bigint(treeID) AS tree_id", "shiftleft(bigint(treeID), 32) AS first_id", "nodeData.*"
-    )
-    return nodes.selectExpr(
-        "first_id + id AS node_id",
-        "tree_id",
-        "id = 0 AS is_root",
-        "leftChild < 0 AS is_leaf",
-        "split.featureIndex AS feature",
-        "coalesce(get(split.leftCategoriesOrThreshold, 0), 0) AS threshold",
-        "first_id + if(leftChild < 0, id, leftChild) AS left_id",
-        "first_id + if(rightChild < 0, id, rightChild) AS right_id",
-        f"{shares} AS class_shares",
-    )
-
-
-def _name_inputs(nodes: DataFrame, inputs: Sequence[str]) -> DataFrame:
-    return nodes.withColumn("feature", F.coalesce(F.get(F.lit(list(inputs)), "feature"), F.lit("")))
-
-
 def fit_genre_forest(samples: DataFrame, settings: ForestSettings = ForestSettings()) -> DataFrame:
     """The node table of a random forest fitted from the inputs of `usable_samples` to their genre."""
     # Declaring the classes gives every node a share for each genre, also one that no sample has.
     classes = {"ml_attr": {"type": "nominal", "num_vals": len(GENRES)}}
     label = F.expr("double(genre_code)").alias("label", metadata=classes)
     model = RandomForestClassifier(**settings.as_params()).fit(_training_set(samples, GENRE_INPUTS, label))
-    shares = "transform(impurityStats, rows -> rows / aggregate(impurityStats, 0D, (total, n) -> total + n))"
-    return _name_inputs(_node_table(model, samples, shares), GENRE_INPUTS)
+    return nodes_of_spark_model(samples.sparkSession, model, GENRE_INPUTS)
 
 
 def fit_regression_forest(
@@ -90,4 +66,4 @@ def fit_regression_forest(
     """The node table of a random forest fitted to a number. A node's only share is its estimate."""
     label = F.expr(f"double({target}) AS label")
     model = RandomForestRegressor(**settings.as_params()).fit(_training_set(samples, inputs, label))
-    return _name_inputs(_node_table(model, samples, "array(prediction)"), inputs)
+    return nodes_of_spark_model(samples.sparkSession, model, inputs)

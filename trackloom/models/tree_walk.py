@@ -1,6 +1,8 @@
 """Walk all trees of a forest for a batch of rows at once. This is the part that runs inside tasks."""
 
+from collections import deque
 from collections.abc import Iterator
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -10,6 +12,11 @@ import pyarrow as pa
 WALKS_PER_CHUNK = 16_384
 
 
+def _pick(table: np.ndarray, places: np.ndarray) -> np.ndarray:
+    # All places are in range. Wrapping them is cheaper than NumPy's default check.
+    return table.take(places, axis=0, mode="wrap")
+
+
 class Trees(NamedTuple):
     """A forest as arrays indexed by node. A leaf has itself as both children."""
 
@@ -26,23 +33,27 @@ class Trees(NamedTuple):
         nodes = np.repeat(self.roots[:, None], len(rows), axis=1)
         yield nodes
         for _ in range(self.depth):
-            goes_right = values.take(row_start + self.tested_input.take(nodes)) > self.threshold.take(nodes)
-            nodes = self.children.take(2 * nodes + goes_right)
+            places = _pick(self.tested_input, nodes)
+            places += row_start
+            branches = 2 * nodes
+            branches += _pick(values, places) > _pick(self.threshold, nodes)
+            nodes = _pick(self.children.ravel(), branches)
             yield nodes
 
     def votes(self, rows: np.ndarray) -> np.ndarray:
         """Per row and class, the shares of the leaves reached, summed over the trees."""
-        *_, leaves = self.levels(rows)
-        return self.shares.take(leaves, axis=0).sum(axis=0)
+        (leaves,) = deque(self.levels(rows), maxlen=1)
+        return _pick(self.shares, leaves).sum(axis=0)
 
     def contributions(self, rows: np.ndarray) -> np.ndarray:
         """Per row and input, how far the tests of that input moved the winning class's probability."""
         levels = list(self.levels(rows))
-        winner = self.shares.take(levels[-1], axis=0).sum(axis=0).argmax(axis=1)
+        winner = _pick(self.shares, levels[-1]).sum(axis=0).argmax(axis=1)
+        standings = (_pick(self.shares.ravel(), nodes * self.shares.shape[1] + winner) for nodes in levels)
         row_start, credits = np.arange(len(rows)) * rows.shape[1], np.zeros(rows.size)
-        for parents, children in zip(levels, levels[1:]):
-            gains = self.shares[children, winner] - self.shares[parents, winner]
-            credits += np.bincount((row_start + self.tested_input[parents]).ravel(), gains.ravel(), rows.size)
+        for parents, (before, after) in zip(levels, pairwise(standings)):
+            places = row_start + _pick(self.tested_input, parents)
+            credits += np.bincount(places.ravel(), (after - before).ravel(), rows.size)
         return credits.reshape(rows.shape) / len(self.roots)
 
     def chunks(self, inputs: pa.ListArray) -> list[np.ndarray]:

@@ -10,14 +10,16 @@ from pyspark.sql import functions as F
 from trackloom.functions.genres import GENRES, leading_code
 from trackloom.models.forest import Forest, save_model
 from trackloom.models.inputs import usable_samples
+from trackloom.models.node_tables import cut_forest, with_routes
 from trackloom.models.training import ForestSettings, fit_genre_forest
 from trackloom.operators.running_totals import with_running_totals
 from trackloom.operators.skew import spread_join
 from trackloom.session import run_together
-from trackloom.sources.scratch import materialize, materialize_and_measure, scratch_folder
+from trackloom.sources.scratch import materialize, materialize_and_measure
 from trackloom.sources.tables import read_table
+from trackloom.workspace import Workspace
 
-FOREST_SIZES = tuple(ForestSettings(trees, depth) for trees in (20, 50) for depth in (5, 10))
+FOREST_SIZES = ((20, 5), (20, 10), (50, 5), (50, 10))
 
 # A track with more than this share of all samples is placed before the others are dealt out.
 HEAVY_TRACK_SHARE = 0.01
@@ -56,35 +58,33 @@ def cross_validate(samples: DataFrame, folds: int = 5, settings: ForestSettings
     return reduce(DataFrame.unionByName, predictions)
 
 
-def tune(samples: DataFrame, model_path: str, sizes: Sequence[ForestSettings] = FOREST_SIZES) -> DataFrame:
-    """Compare forest sizes on a held-out fifth of the samples and save the best in `model_path`.
+def tune(samples: DataFrame, model_path: str, sizes: Sequence[tuple[int, int]] = FOREST_SIZES) -> DataFrame:
+    """Compare forest sizes, as (trees, max_depth), on a held-out fifth and save the best in `model_path`.
 
-    Of equally accurate forests the smaller one is chosen.
+    Trees grow independently and greedily, so a forest contains every one that has fewer or shallower
+    trees. Only the largest is fitted. Of equally accurate forests the smaller one is chosen.
     """
     spark = samples.sparkSession
-    dealt = materialize(with_folds(samples, folds=5))
-    training, held_out = dealt.where("fold < 4"), dealt.where("fold = 4")
-
-    def try_out(settings: ForestSettings) -> tuple[DataFrame, int]:
-        nodes = fit_genre_forest(training, settings)
-        return nodes, held_out.where(Forest(nodes).code() == F.col("genre_code")).count()
-
-    usable_rows, held_out_rows, *trials = run_together(
-        spark, dealt.count, held_out.count, *[partial(try_out, settings) for settings in sizes]
-    )
-    forests, correct = zip(*trials)
-    best = min(range(len(sizes)), key=lambda at: (-correct[at], sizes[at].trees, sizes[at].max_depth))
-    save_model(forests[best], model_path, settings=asdict(sizes[best]))
-
-    rows = [(size.trees, size.max_depth, correct[at], at == best) for at, size in enumerate(sizes)]
-    return spark.createDataFrame(rows, "trees int, max_depth int, correct bigint, chosen boolean").selectExpr(
+    dealt, usable_rows = materialize_and_measure(with_folds(samples, folds=5), "count(*)")
+    largest = ForestSettings(max(trees for trees, _ in sizes), max(depth for _, depth in sizes))
+    routed = materialize(with_routes(fit_genre_forest(dealt.where("fold < 4"), largest)))
+    forests = run_together(spark, *[partial(Forest, cut_forest(routed, *size)) for size in sizes])
+
+    hits = [F.count_if(forest.code() == F.col("genre_code")) for forest in forests]
+    held_out_rows, *counts = dealt.where("fold = 4").agg(F.count("*"), *hits).first()
+    correct = dict(zip(sizes, counts))
+    best = min(sizes, key=lambda size: (-correct[size], size))
+    save_model(cut_forest(routed, *best), model_path, settings=asdict(ForestSettings(*best)))
+
+    trials = ", ".join(f"({trees}, {depth}, {correct[trees, depth]}L)" for trees, depth in sizes)
+    return spark.sql(f"VALUES {trials} AS trials(trees, max_depth, correct)").selectExpr(
         "trees",
         "max_depth",
         f"{usable_rows}L AS usable_rows",
         f"{held_out_rows}L AS held_out_rows",
         "correct",
         f"try_divide(correct, {held_out_rows}) AS accuracy",
-        "chosen",
+        f"(trees, max_depth) = {best} AS chosen",
     )
 
 
@@ -96,4 +96,4 @@ def cross_validate_genre_forest(spark: SparkSession, data_dir: str) -> DataFrame
 def tune_genre_forest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Compare forest sizes on held-out labelled tracks and keep the best model for scoring."""
     samples = usable_samples(read_table(spark, data_dir, "labeled_tracks"))
-    return tune(samples, f"{out_dir or scratch_folder(spark, 'tuning')}/model")
+    return tune(samples, Workspace.at(spark, out_dir).model_path)

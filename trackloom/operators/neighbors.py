@@ -71,8 +71,9 @@ def _true_radii(points: DataFrame, sample: np.ndarray, count: int) -> np.ndarray
             probes = np.repeat(np.arange(len(sample)), places.shape[1])
             yield pa.record_batch({"probe": probes, "distance": distances(sample, matrix, places).ravel()})
 
+    offers = points.mapInArrow(scan, "probe bigint, distance double")
     # The first place goes to the sampled point itself.
-    nearest = top_per_group(points.mapInArrow(scan, "probe bigint, distance double"), ["probe"], ["distance"], count + 1, "place")
+    nearest = top_per_group(offers, ["probe"], ["distance"], count + 1, "place")
     radii = dict(nearest.where(f"place = {count + 1}").select("probe", "distance").collect())
     return np.array([radii[probe] for probe in range(len(sample))])
 

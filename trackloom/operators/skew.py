@@ -98,6 +98,18 @@ def spread_join(
     return hot.split(many).join(hot.replicate(few), hot.salted_keys, how).drop("_salt")
 
 
+def narrowed_to(table: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+    """`table`, perhaps without the rows whose key is not in `batch`, ahead of a join of the two.
+
+    If the batch's keys are small enough to broadcast and the table is not, the table is filtered as it
+    is scanned, so that the join shuffles only the rows that it needs. That reads `batch` once more.
+    """
+    keys = batch.select(key)
+    if _will_be_broadcast(table) or not _will_be_broadcast(keys):
+        return table
+    return table.join(keys, key, "left_semi")
+
+
 def tiled_join(left: DataFrame, right: DataFrame, key: str, size: str) -> DataFrame:
     """An inner join with many rows per key on both sides, cut into tiles that tasks share.
 

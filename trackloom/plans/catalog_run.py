@@ -6,19 +6,19 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from trackloom.functions.features import all_present
-from trackloom.models.forest import Forest
+from trackloom.models.forest import Forest, pretrained_forest
 from trackloom.models.importing import import_forest
 from trackloom.models.scoring import with_genres
 from trackloom.plans.clean import clean_latest_records, clean_records
 from trackloom.plans.ingest import Crawl, land_answers, merge_pages
 from trackloom.plans.publish import GENRE_TABLE, publish_results
 from trackloom.plans.score import unscorable, write_results
-from trackloom.plans.stages import Stage, run_stages
-from trackloom.plans.workspace import Workspace
+from trackloom.plans.stages import Stage, read_ledger, run_stages
 from trackloom.records.features import answer_records, latest_answers
 from trackloom.schemas import FEATURE_COLUMNS, RESULT, TITLES
 from trackloom.session import in_background, run_together
-from trackloom.sources.tables import read_table
+from trackloom.sources.tables import read_table, read_tables
+from trackloom.workspace import Workspace
 
 
 def _ingest_stage(workspace: Workspace, crawl: Crawl, run_date: date) -> Stage:
@@ -103,9 +103,18 @@ def genre_catalog_end_to_end(
     """
     workspace, crawl = Workspace.at(spark, out_dir), Crawl.read(spark, data_dir)
     with in_background(spark) as start:
-        forest = start(import_forest, read_table(spark, data_dir, "forest_nodes"), workspace.path("model"))
+        forest = start(import_forest, read_table(spark, data_dir, "forest_nodes"), workspace.model_path)
         if run_date:
             crawl = crawl.during([run_date])
         else:
             run_date = max(crawl.days(), default=date.today())
     return run_catalog(workspace, crawl, forest.result(), run_date, run_id)
+
+
+def refresh_genre_table(spark: SparkSession, data_dir: str, out_dir: str, run_id: str) -> DataFrame:
+    """Clean, score and publish the feature records, resuming a stopped run, and return the run's ledger."""
+    workspace = Workspace(spark, out_dir)
+    titles, records = read_tables(spark, data_dir, "track_titles", "audio_features")
+    run_folder = workspace.path(f"refreshes/{run_id}")
+    run_stages(records, refresh_stages(workspace, titles, pretrained_forest(spark, data_dir)), run_folder)
+    return read_ledger(spark, run_folder)

@@ -3,19 +3,20 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from trackloom.functions.dates import day_token
 from trackloom.operators.ranking import latest_by
 from trackloom.operators.skew import spread_join, use_all_cores
-from trackloom.plans.workspace import Workspace
 from trackloom.records.features import latest_records
 from trackloom.records.keyed import all_entries, feature_entries, feature_records
 from trackloom.records.rejects import feature_entry_rejects, file_rejects
-from trackloom.schemas import FEATURE_RECORDS, LINK_FIELDS, TITLES
+from trackloom.schemas import ANSWER, FEATURE_RECORDS, LINK_FIELDS, TITLES
 from trackloom.session import in_background, run_together
 from trackloom.sources.files import read_json, write_json
 from trackloom.sources.scratch import materialize
 from trackloom.sources.tables import read_tables
+from trackloom.workspace import Workspace
 
 
 def clean_records(titles: DataFrame, records: DataFrame, keys: Sequence[str] = ("id",)) -> DataFrame:
@@ -49,37 +50,37 @@ def clean_record_files(
     return read_json(spark, f"{folder}/cleaned", cleaned.schema)
 
 
-def _dated(files: DataFrame) -> DataFrame:
-    return files.select(day_token("run_date").alias("ds"), "file_id", "body")
+def write_keyed_as_records(
+    workspace: Workspace, title_files: DataFrame, feature_files: DataFrame, folder: str, per: Sequence[str] = ()
+) -> None:
+    """Turn keyed files into the JSON records in `folder`/titles and `folder`/features, and quarantine what is bad.
 
-
-def _titles_per_run(title_files: DataFrame) -> DataFrame:
-    """One title record per run and key. A later file, then a later place in the text, wins."""
-    final = latest_by(all_entries(title_files), ["ds", "entry_key"], ["file_id", "position"])
-    return final.selectExpr("ds", "entry_key AS id", "value AS title")
-
-
-def _features_per_run(entries: DataFrame) -> DataFrame:
-    """One feature record per run and key, unless the key's last entry in that run is no object."""
-    final = latest_by(entries.where("entry_key IS NOT NULL").drop("raw_text"), ["ds", "entry_key"], ["file_id"])
-    return feature_records(final).drop("file_id", "entry_key")
+    For each key and value of `per`, the entry in the file with the greatest `file_id` wins, and in that
+    file the last. If that is a feature entry which is no object, there is no record.
+    """
+    keys = [*per, "entry_key"]
+    with in_background(workspace.spark) as start:
+        titles = latest_by(all_entries(title_files), keys, ["file_id", "position"])
+        start(write_json, titles.selectExpr(*per, "entry_key AS id", "value AS title"), f"{folder}/titles")
+        # Parsing is the costly part, so it is done once for the records and the rejects.
+        entries = materialize(feature_entries(use_all_cores(feature_files)))
+        winners = latest_by(entries.where("entry_key IS NOT NULL"), keys, ["file_id"])
+        records = feature_records(winners).withColumn("record_id", F.xxhash64(*keys)).drop("file_id", "entry_key")
+        start(write_json, records, f"{folder}/features")
+        rejects = feature_entry_rejects(entries).unionByName(file_rejects(title_files, "title_files"))
+        workspace.quarantine(rejects, "clean")
 
 
 def clean_keyed_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Turn keyed title and feature files into records, quarantine what is bad, and clean them run by run."""
     workspace = Workspace.at(spark, out_dir)
     folder = workspace.path("keyed_records")
-    title_files, feature_files = map(_dated, read_tables(spark, data_dir, "title_files", "feature_files"))
-    with in_background(spark) as start:
-        titles = _titles_per_run(title_files)
-        start(write_json, titles, f"{folder}/titles")
-        # Parsing is the costly part, so it is done once for the records and the rejects.
-        entries = materialize(feature_entries(use_all_cores(feature_files)))
-        records = _features_per_run(entries)
-        start(write_json, records, f"{folder}/features")
-        rejects = feature_entry_rejects(entries).unionByName(file_rejects(title_files, "title_files"))
-        workspace.quarantine(rejects, "clean")
-    return clean_record_files(spark, folder, titles.schema.toDDL(), records.schema.toDDL(), keys=["ds", "id"])
+    title_files, feature_files = (
+        files.select(day_token("run_date").alias("ds"), "file_id", "body")
+        for files in read_tables(spark, data_dir, "title_files", "feature_files")
+    )
+    write_keyed_as_records(workspace, title_files, feature_files, folder, per=["ds"])
+    return clean_record_files(spark, folder, f"ds string, {TITLES}", f"ds string, {ANSWER}", keys=["ds", "id"])
 
 
 def clean_track_records(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -8,14 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from trackloom.models.forest import Forest, pretrained_forest
 from trackloom.operators.ranking import latest_by
 from trackloom.plans.score import score_once
-from trackloom.plans.workspace import Workspace
 from trackloom.records.features import daily_records
-from trackloom.records.rejects import REJECTS
-from trackloom.schemas import RESULT
+from trackloom.schemas import REJECTS, RESULT
 from trackloom.session import in_background
 from trackloom.sources.dated_folders import DatedFolders
 from trackloom.sources.tables import read_tables
 from trackloom.sources.versioned import VersionedTable
+from trackloom.workspace import Workspace
 
 log = logging.getLogger(__name__)
 

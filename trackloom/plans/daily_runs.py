@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 
 from trackloom.functions.dates import day_token
 from trackloom.plans.ingest import Crawl, land_answers, merge_pages
-from trackloom.plans.workspace import Workspace
 from trackloom.records.features import answer_history, answers_on
 from trackloom.session import in_background
 from trackloom.sources.scratch import materialize
 from trackloom.sources.tables import listed_values
+from trackloom.workspace import Workspace
 
 log = logging.getLogger(__name__)
 

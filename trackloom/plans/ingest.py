@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from trackloom.functions.dates import crawl_day, since_start_of, until_end_of
 from trackloom.operators.skew import spread_join
 from trackloom.plans.title_state import crawled_titles, current_titles, update_title_state
-from trackloom.plans.workspace import Workspace
 from trackloom.records.crawl_lists import listed_playlists
 from trackloom.records.features import latest_answers
 from trackloom.records.keyed import KEYED_TABLES, all_entries
@@ -20,6 +19,7 @@ from trackloom.session import run_together
 from trackloom.sources.files import read_json, write_json
 from trackloom.sources.keyed_files import read_keyed_files, write_keyed_files
 from trackloom.sources.tables import read_table, read_tables
+from trackloom.workspace import Workspace
 
 
 @dataclass(frozen=True)

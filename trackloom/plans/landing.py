@@ -2,10 +2,11 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trackloom.plans.workspace import Workspace
+from trackloom.sources.tables import read_table
+from trackloom.workspace import Workspace
 
 
 def land_records(workspace: Workspace, records: DataFrame) -> None:
@@ -25,3 +26,15 @@ def summarize_landing(workspace: Workspace) -> DataFrame:
         F.expr("count(DISTINCT id) AS tracks"),
         F.expr("count_if(id IS NULL) AS null_ids"),
     )
+
+
+def land_feature_records(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, run_date: date | None = None
+) -> DataFrame:
+    """Land the feature records of one run date, or else of all, in dated folders, and count what these hold."""
+    workspace, records = Workspace.at(spark, out_dir), read_table(spark, data_dir, "audio_features")
+    if run_date:
+        reland_day(workspace, records, run_date)
+    else:
+        land_records(workspace, records)
+    return summarize_landing(workspace)

@@ -1,18 +1,30 @@
 """Publish: expose the results as a table, and serve its first rows."""
 
+from html import escape
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trackloom.models.forest import pretrained_forest
 from trackloom.plans.clean import clean_latest_records
 from trackloom.plans.score import score_tracks
-from trackloom.plans.workspace import Workspace
 from trackloom.schemas import RESULT
 from trackloom.sources.catalog import replace_csv_table
 from trackloom.sources.tables import read_tables
+from trackloom.workspace import Workspace
 
 GENRE_TABLE = "music_and_genres"
 
+_PAGE = """<!doctype html>
+<meta charset="utf-8">
+<title>{heading}</title>
+<table>
+<caption>{heading}</caption>
+<tr><th>ID<th>Title<th>Genre
+{rows}
+</table>
+"""
+
 
 def check_table(spark: SparkSession, table: str = GENRE_TABLE, rows: int = 10) -> None:
     """Read a few rows, and fail if they are unreadable or lack an id or a genre."""
@@ -35,6 +47,15 @@ def preview(spark: SparkSession, table: str = GENRE_TABLE, rows: int = 10) -> Da
     return page.selectExpr("posexplode(page) AS (place, row)").selectExpr("place + 1 AS row_no", "row.*")
 
 
+def preview_page(spark: SparkSession, table: str = GENRE_TABLE, rows: int = 10) -> str:
+    """The `preview` as an HTML document that any static host can serve."""
+    lines = [
+        "".join(f"<td>{escape(value or '')}" for value in (row.id, row.title, row.genre))
+        for row in sorted(preview(spark, table, rows).collect())
+    ]
+    return _PAGE.format(heading=escape(table), rows="\n".join(f"<tr>{line}" for line in lines))
+
+
 def publish_genre_table(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Score the catalog into the final folder, publish it as the genre table and return the whole table."""
     workspace = Workspace.at(spark, out_dir)

@@ -13,13 +13,13 @@ from trackloom.models.inputs import is_usable, usable_samples, with_genre_names
 from trackloom.models.scoring import with_genres
 from trackloom.models.training import ForestSettings, fit_genre_forest
 from trackloom.plans.clean import clean_latest_records
-from trackloom.plans.workspace import Workspace
 from trackloom.records.rejects import row_rejects
 from trackloom.schemas import CLEANED_RECORDS, RESULT, TITLES
 from trackloom.session import run_together
 from trackloom.sources.files import read_csv, read_json, write_csv, write_json
 from trackloom.sources.scratch import materialize
 from trackloom.sources.tables import read_table, read_tables
+from trackloom.workspace import Workspace
 
 
 def unscorable(tracks: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
@@ -72,7 +72,7 @@ def score_cleaned_files(workspace: Workspace) -> DataFrame:
     spark = workspace.spark
     titles = read_json(spark, workspace.path("records/titles"), TITLES)
     cleaned = read_json(spark, workspace.path("records/cleaned"), CLEANED_RECORDS)
-    return score_tracks(workspace, clean_latest_records(titles, cleaned), Forest.load(spark, workspace.path("model")))
+    return score_tracks(workspace, clean_latest_records(titles, cleaned), Forest.load(spark, workspace.model_path))
 
 
 def train_model(workspace: Workspace, labeled: DataFrame, settings: ForestSettings = ForestSettings()) -> None:
@@ -84,7 +84,7 @@ def train_model(workspace: Workspace, labeled: DataFrame, settings: ForestSettin
         lambda: fit_genre_forest(usable_samples(labeled), settings),
         lambda: workspace.quarantine(rejects, "train"),
     )
-    save_model(nodes, workspace.path("model"), settings=asdict(settings))
+    save_model(nodes, workspace.model_path, settings=asdict(settings))
 
 
 def predict_genres(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -93,7 +93,7 @@ def predict_genres(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     titles, records, nodes = read_tables(spark, data_dir, "track_titles", "audio_features", "forest_nodes")
     run_together(
         spark,
-        lambda: save_model(nodes, workspace.path("model")),
+        lambda: save_model(nodes, workspace.model_path),
         lambda: write_json(titles, workspace.path("records/titles")),
         lambda: write_json(clean_latest_records(titles, records), workspace.path("records/cleaned")),
     )
@@ -105,7 +105,7 @@ def train_and_predict_genres(spark: SparkSession, data_dir: str, out_dir: str |
     workspace = Workspace.at(spark, out_dir)
     labeled, titles, records = read_tables(spark, data_dir, "labeled_tracks", "track_titles", "audio_features")
     train_model(workspace, labeled)
-    return score_tracks(workspace, clean_latest_records(titles, records), Forest.load(spark, workspace.path("model")))
+    return score_tracks(workspace, clean_latest_records(titles, records), Forest.load(spark, workspace.model_path))
 
 
 def result_files_round_trip(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -3,13 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from trackloom.operators.ranking import latest_by
-from trackloom.plans.workspace import Workspace
 from trackloom.records.keyed import title_records
 from trackloom.records.playlists import ITEM_ORDER, sightings
 from trackloom.records.rejects import file_rejects
 from trackloom.session import run_together
 from trackloom.sources.keyed_files import read_keyed_files, write_keyed_files
 from trackloom.sources.tables import read_table
+from trackloom.workspace import Workspace
 
 _STATE_COLUMNS = ("id", "title", "added_on", "titled_on")
 

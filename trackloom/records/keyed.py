@@ -128,6 +128,14 @@ def observed_fields(files: DataFrame) -> DataFrame:
     )
 
 
+def all_keyed_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The `file_id` and `body` of all tables of keyed files, with the table's name as `source`."""
+    tables = [
+        read_table(spark, data_dir, name).selectExpr(f"'{name}' AS source", "file_id", "body") for name in KEYED_TABLES
+    ]
+    return reduce(DataFrame.unionByName, tables)
+
+
 def keyed_titles_to_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn each keyed title file into id and title records."""
     return title_records(read_table(spark, data_dir, "title_files").select("file_id", "body"))
@@ -141,11 +149,7 @@ def keyed_features_to_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def keyed_file_shape_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check that every landed keyed file is a JSON object, and say what it is otherwise."""
-    files = [
-        read_table(spark, data_dir, name).selectExpr(f"'{name}' AS source", "file_id", "body")
-        for name in KEYED_TABLES
-    ]
-    return file_shapes(reduce(DataFrame.unionByName, files))
+    return file_shapes(all_keyed_files(spark, data_dir))
 
 
 def infer_feature_schema(spark: SparkSession, data_dir: str) -> DataFrame:

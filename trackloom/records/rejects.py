@@ -8,8 +8,6 @@ from pyspark.sql import functions as F
 
 from trackloom.records.keyed import bad_files, feature_entries
 
-REJECTS = "source string, source_id bigint, entry_key string, reason string, raw_text string"
-
 
 def page_rejects(pages: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Failed calls, and items without a track or an id, plus the `keep` columns. Copies of a page count once."""

@@ -1,10 +1,12 @@
-"""Did the crawl get everything, every day?"""
+"""Did the crawl get everything, every day, and which playlists are worth their calls?"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trackloom.functions.dates import crawl_day
 from trackloom.records.crawl_lists import listed_playlists
+from trackloom.records.playlists import last_crawls, tracks_of_crawls
+from trackloom.sources.scratch import materialize
 from trackloom.sources.tables import read_table, read_tables
 
 
@@ -51,6 +53,27 @@ def crawl_gaps(crawl_lists: DataFrame, pages: DataFrame) -> DataFrame:
     )
 
 
+def playlist_yield(crawl_lists: DataFrame, pages: DataFrame) -> DataFrame:
+    """Per listed playlist, the `calls` it has cost, its current `tracks` and those that no other listed one has."""
+    listed = materialize(listed_playlists(crawl_lists).select("playlist_id", "playlist_name"))
+    calls = pages.groupBy("playlist_id").agg(F.expr("count(DISTINCT page_id) AS calls"))
+    crawls = last_crawls(pages).join(listed, "playlist_id", "left_semi")
+    members = materialize(tracks_of_crawls(pages, crawls).select("playlist_id", "id").distinct())
+    sole = (
+        members.groupBy("id")
+        .agg(F.expr("min(playlist_id) AS playlist_id"), F.expr("count(*) AS playlists"))
+        .where("playlists = 1")
+        .groupBy("playlist_id")
+        .agg(F.expr("count(*) AS sole_tracks"))
+    )
+    return (
+        listed.join(calls, "playlist_id", "left")
+        .join(members.groupBy("playlist_id").agg(F.expr("count(*) AS tracks")), "playlist_id", "left")
+        .join(sole, "playlist_id", "left")
+        .fillna(0)
+    )
+
+
 def crawl_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reassemble paged playlist responses and find the crawls that lost items."""
     return check_crawls(read_table(spark, data_dir, "playlist_pages"))
@@ -59,3 +82,8 @@ def crawl_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
 def missed_crawl_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the days on which a listed playlist was not crawled; the daily schedule never makes up for them."""
     return crawl_gaps(*read_tables(spark, data_dir, "crawl_lists", "playlist_pages"))
+
+
+def crawl_list_yield(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weigh what each listed playlist costs in calls against the tracks that only it brings."""
+    return playlist_yield(*read_tables(spark, data_dir, "crawl_lists", "playlist_pages"))

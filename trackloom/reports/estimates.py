@@ -47,7 +47,9 @@ def distinct_tracks_per_day(pages: DataFrame) -> DataFrame:
 def feature_quantiles(tracks: DataFrame, percents: Sequence[int] = PERCENTS) -> DataFrame:
     """Per feature and percent, a value whose rank is close to that share of the non-null values."""
     shares = ", ".join(f"{percent} / 100" for percent in percents)
-    sketches = [f"percentile_approx(double({name}), array({shares}), {QUANTILE_ACCURACY}) AS {name}" for name in FEATURES]
+    sketches = [
+        f"percentile_approx(double({name}), array({shares}), {QUANTILE_ACCURACY}) AS {name}" for name in FEATURES
+    ]
     return (
         tracks.selectExpr(*sketches)
         .unpivot([], list(FEATURES), "feature", "quantiles")

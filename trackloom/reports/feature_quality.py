@@ -7,7 +7,7 @@ from trackloom.functions.features import all_finite, feature_values
 from trackloom.operators.running_totals import with_running_totals
 from trackloom.records.features import daily_records, latest_records
 from trackloom.schemas import FEATURES
-from trackloom.sources.tables import read_table, read_tables
+from trackloom.sources.tables import listed_values, read_table, read_tables
 
 
 def profile_runs(records: DataFrame) -> DataFrame:
@@ -65,8 +65,9 @@ def compare_distributions(training: DataFrame, catalog: DataFrame) -> DataFrame:
     )
     gap = "abs(try_divide(training_below, training_values) - try_divide(catalog_below, catalog_values))"
     # The totals are one row per feature.
-    distances = steps.join(F.broadcast(totals), "feature").groupBy(*totals.columns).agg(F.expr(f"max({gap}) AS ks_distance"))
-    features = training.sparkSession.range(1, numPartitions=1).select(F.explode(F.lit(list(FEATURES))).alias("feature"))
+    with_totals = steps.join(F.broadcast(totals), "feature")
+    distances = with_totals.groupBy(*totals.columns).agg(F.expr(f"max({gap}) AS ks_distance"))
+    features = listed_values(training.sparkSession, FEATURES, "feature")
     return features.join(distances, "feature", "left").fillna(0, ["training_values", "catalog_values"])
 
 

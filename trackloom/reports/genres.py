@@ -1,5 +1,7 @@
 """What the predicted genres sound like, and how they are spread over playlists and days."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -9,8 +11,9 @@ from trackloom.models.forest import Forest, pretrained_forest
 from trackloom.models.scoring import track_genres, with_genres
 from trackloom.operators.ranking import top_per_group
 from trackloom.operators.skew import spread_join
-from trackloom.records.features import complete_tracks, daily_records
+from trackloom.records.features import complete_tracks, daily_records, latest_records
 from trackloom.records.playlists import current_members, placements
+from trackloom.sources.scratch import materialize
 from trackloom.sources.tables import read_table, read_tables
 
 
@@ -76,6 +79,21 @@ def count_transitions(records: DataFrame, forest: Forest) -> DataFrame:
     )
 
 
+def changes_of_run(records: DataFrame, titles: DataFrame, forest: Forest, run_date: date) -> DataFrame:
+    """The titled tracks that one run 'added' to the genre table, 'dropped' from it or 'moved' to another genre."""
+    revised = latest_records(records.where(f"run_date = DATE '{run_date}'"))
+    earlier = latest_records(records.where(f"run_date < DATE '{run_date}'")).join(revised, "id", "left_semi")
+    change = "CASE WHEN old_genre IS NULL THEN 'added' WHEN new_genre IS NULL THEN 'dropped' ELSE 'moved' END"
+    return (
+        with_genres(revised, forest)
+        .selectExpr("id", "genre AS new_genre")
+        .join(with_genres(earlier, forest).selectExpr("id", "genre AS old_genre"), "id", "left")
+        .where("NOT old_genre <=> new_genre")
+        .join(titles, "id")
+        .selectExpr("id", "title", "old_genre", "new_genre", f"{change} AS change")
+    )
+
+
 def _genres(spark: SparkSession, data_dir: str) -> DataFrame:
     return track_genres(read_table(spark, data_dir, "audio_features"), pretrained_forest(spark, data_dir))
 
@@ -88,7 +106,8 @@ def genre_feature_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def playlist_genre_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which genres each playlist currently consists of, and which one leads."""
-    return genres_per_playlist(current_members(read_table(spark, data_dir, "playlist_pages")), _genres(spark, data_dir))
+    members = materialize(current_members(read_table(spark, data_dir, "playlist_pages")))
+    return genres_per_playlist(members, _genres(spark, data_dir))
 
 
 def daily_genre_share(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,3 +124,10 @@ def top_tracks_per_genre(spark: SparkSession, data_dir: str) -> DataFrame:
 def genre_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rescore all past runs and count how often revised features move a track to another genre."""
     return count_transitions(read_table(spark, data_dir, "audio_features"), pretrained_forest(spark, data_dir))
+
+
+def genre_table_changes(spark: SparkSession, data_dir: str, run_date: date | None = None) -> DataFrame:
+    """List what a run, by default the last, changes in the genre table, so that it can be checked before publishing."""
+    records, titles = read_tables(spark, data_dir, "audio_features", "track_titles")
+    run_date = run_date or records.selectExpr("max(run_date)").first()[0] or date.today()
+    return changes_of_run(records, titles, pretrained_forest(spark, data_dir), run_date)

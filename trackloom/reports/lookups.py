@@ -1,13 +1,19 @@
 """How the feature lookups fare, and which tracks still lack features or a title."""
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trackloom.functions.features import all_present
+from trackloom.operators.running_totals import with_running_totals
 from trackloom.operators.skew import spread_join
-from trackloom.records.playlists import sighted_ids
+from trackloom.records.playlists import current_members, sighted_ids
+from trackloom.sources.scratch import materialize
 from trackloom.sources.tables import read_table, read_tables
 
+IDS_PER_REQUEST = 100
+
 
 def _calls(responses: DataFrame) -> DataFrame:
     """Each lookup once, reduced to its outcome before copies are shuffled."""
@@ -68,6 +74,36 @@ def unanswered_tracks(titles: DataFrame, pages: DataFrame, responses: DataFrame)
     )
 
 
+def pack_requests(backlog: DataFrame, members: DataFrame, ids_per_request: int = IDS_PER_REQUEST) -> DataFrame:
+    """Number the requests that would work off a backlog, and give each track its `request_no` and `place`.
+
+    Tracks with fewer attempts go first, so that hopeless ones don't use up a quota; then those in more playlists.
+    """
+    reach = members.groupBy("id").agg(F.expr("count(*) AS playlists"))
+    waiting = backlog.select("id", "attempts").join(reach, "id", "left").fillna(0)
+    waiting = materialize(waiting.selectExpr("*", "-playlists AS obscurity"))
+    return with_running_totals(waiting, [], ["attempts", "obscurity", "id"], turn="1").selectExpr(
+        f"(turn - 1) DIV {ids_per_request} + 1 AS request_no",
+        f"int((turn - 1) % {ids_per_request}) + 1 AS place",
+        "id",
+        "attempts",
+        "playlists",
+    )
+
+
+def match_garbled_ids(titles: DataFrame, records: DataFrame) -> DataFrame:
+    """The ids of `records` that have no title, but equal exactly one titled id apart from padding and case."""
+    plain = F.translate(F.btrim("id", F.lit(" \t\r\n")), ascii_uppercase, ascii_lowercase).alias("plain_id")
+    unambiguous = titles.groupBy(plain).agg(F.expr("min(id) AS state_id"), F.expr("count(*) AS ids")).where("ids = 1")
+    untitled = (
+        records.where("id IS NOT NULL")
+        .groupBy("id")
+        .agg(F.expr("max(run_date) AS last_run_date"))
+        .join(titles, "id", "left_anti")
+    )
+    return untitled.select("*", plain).join(unambiguous, "plain_id").select("id", "state_id", "last_run_date")
+
+
 def account_for_tracks(pages: DataFrame, titles: DataFrame, records: DataFrame) -> DataFrame:
     """Every track id, where it occurs, and the first thing that keeps it from getting a genre."""
     crawled = sighted_ids(pages).selectExpr("id", "true AS in_playlists").distinct()
@@ -107,3 +143,14 @@ def feature_lookup_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
 def catalog_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Account for every track id, showing which tracks cleaning and scoring would silently lose."""
     return account_for_tracks(*read_tables(spark, data_dir, "playlist_pages", "track_titles", "audio_features"))
+
+
+def lookup_request_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pack the lookup backlog into requests of a hundred ids, most urgent first, instead of one call per track."""
+    members = current_members(read_table(spark, data_dir, "playlist_pages"))
+    return pack_requests(feature_lookup_backlog(spark, data_dir), members)
+
+
+def recoverable_track_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find feature records that cleaning loses only because their id is padded or in the wrong case."""
+    return match_garbled_ids(*read_tables(spark, data_dir, "track_titles", "audio_features"))

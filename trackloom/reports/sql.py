@@ -1,12 +1,16 @@
 """What this package's reports return, stated plainly in DuckDB SQL. The tests compare the two."""
 
-from trackloom.models.sql import SCORED_DAYS, SCORED_TRACKS
+from string import ascii_lowercase, ascii_uppercase
+
+from trackloom.models.sql import SCORED_DAYS, SCORED_TRACKS, scored
 from trackloom.records.sql import (
     COMPLETE_TRACKS,
+    CRAWL_LIST_ENTRIES_SQL,
     CURRENT_MEMBERS,
     DAILY_RECORDS,
     FEATURE_NAMES,
     FEATURE_VALUES,
+    KEYED_FILES,
     LAST_ITEM_FIRST,
     LATEST_RECORDS,
     LIST_ENTRIES,
@@ -189,6 +193,64 @@ SELECT id, (row_number() OVER by_day)::INT AS version_no, title, crawl_day AS va
 FROM starts WINDOW by_day AS (PARTITION BY id ORDER BY crawl_day)
 """
 
+
+def _published(records: str) -> str:
+    return f"SELECT id, genre FROM ({scored(LATEST_RECORDS.replace('audio_features', records), 'id')})"
+
+
+GENRE_TABLE_CHANGES_SQL = f"""
+WITH earlier AS (FROM audio_features WHERE run_date < (SELECT max(run_date) FROM audio_features))
+SELECT id, title, before.genre AS old_genre, after.genre AS new_genre,
+       CASE WHEN old_genre IS NULL THEN 'added' WHEN new_genre IS NULL THEN 'dropped' ELSE 'moved' END AS change
+FROM ({_published("earlier")}) before FULL JOIN ({_published("audio_features")}) after USING (id)
+JOIN track_titles USING (id) WHERE old_genre IS DISTINCT FROM new_genre
+"""
+
+PLAYLIST_YIELD_SQL = f"""
+WITH listed AS ({CRAWL_LIST_ENTRIES_SQL}), members AS (
+    SELECT playlist_id, count(*) OVER (PARTITION BY id) = 1 AS is_sole
+    FROM ({CURRENT_MEMBERS}) SEMI JOIN listed USING (playlist_id)
+)
+SELECT playlist_id, playlist_name,
+       (SELECT count(DISTINCT page_id) FROM playlist_pages WHERE playlist_id = listed.playlist_id) AS calls,
+       count(is_sole) AS tracks, count(*) FILTER (is_sole) AS sole_tracks
+FROM listed LEFT JOIN members USING (playlist_id) GROUP BY playlist_id, playlist_name
+"""
+
+LOOKUP_REQUESTS_SQL = f"""
+WITH waiting AS (
+    SELECT id, attempts, count(playlist_id) AS playlists,
+           row_number() OVER (ORDER BY attempts, count(playlist_id) DESC, id) - 1 AS turn
+    FROM ({LOOKUP_BACKLOG_SQL}) LEFT JOIN ({CURRENT_MEMBERS}) USING (id) GROUP BY id, attempts
+)
+SELECT turn // 100 + 1 AS request_no, (turn % 100 + 1)::INT AS place, id, attempts, playlists FROM waiting
+"""
+
+_PLAIN_ID = f"translate(trim(id, ' ' || chr(9) || chr(10) || chr(13)), '{ascii_uppercase}', '{ascii_lowercase}')"
+
+RECOVERABLE_IDS_SQL = f"""
+SELECT id, min(state_id) AS state_id, max(run_date) AS last_run_date
+FROM (SELECT id, run_date, {_PLAIN_ID} AS plain_id FROM audio_features ANTI JOIN track_titles USING (id))
+JOIN (SELECT id AS state_id, {_PLAIN_ID} AS plain_id FROM track_titles) state USING (plain_id)
+GROUP BY id HAVING count(DISTINCT state.state_id) = 1
+"""
+
+LANDING_DELAYS_SQL = """
+WITH delays AS (
+    SELECT DISTINCT 'playlist_pages' AS source, page_id, landed_at::DATE - crawled_at::DATE AS days FROM playlist_pages
+    UNION ALL SELECT 'title_files', file_id, landed_at::DATE - run_date FROM title_files
+    UNION ALL SELECT 'feature_files', file_id, landed_at::DATE - run_date FROM feature_files
+)
+SELECT DISTINCT source, days::INT AS days_late, count(*) OVER (PARTITION BY source, days) AS deliveries,
+       cume_dist() OVER (PARTITION BY source ORDER BY days) AS share_by_then
+FROM delays
+"""
+
+REPEATED_FILES_SQL = f"""
+SELECT source, file_id, min(file_id) OVER (PARTITION BY source, body) AS first_file_id, strlen(body) AS body_bytes
+FROM ({KEYED_FILES}) QUALIFY file_id > first_file_id
+"""
+
 # The exact figures that the sketches estimate.
 EXACT_DISTINCT_TRACKS_SQL = f"""
 SELECT day AS crawl_day, count(DISTINCT id) FILTER (crawl_day = day) AS day_tracks,

@@ -1,5 +1,6 @@
 """The few file operations that Spark's readers and writers lack, on any Hadoop file system."""
 
+from contextlib import closing
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -23,15 +24,18 @@ def finished_folders(spark: SparkSession, parent: str) -> list[str]:
     return sorted(marker.getPath().toString().split("/")[-2] for marker in markers)
 
 
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small file, replacing an earlier one."""
+    filesystem, location = _locate(spark, path)
+    with closing(filesystem.create(location, True)) as stream:
+        stream.write(text.encode())
+
+
 def create_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a small file that appears under its name only once it is complete."""
     filesystem, location = _locate(spark, path)
     _, draft = _locate(spark, f"{location.getParent().toString()}/_draft-{uuid4().hex}")
-    stream = filesystem.create(draft, False)
-    try:
-        stream.write(text.encode())
-    finally:
-        stream.close()
+    write_text(spark, draft.toString(), text)
     if filesystem.exists(location) or not filesystem.rename(draft, location):
         raise FileExistsError(f"{path} exists already or cannot be created")
 
@@ -41,11 +45,8 @@ def read_text(spark: SparkSession, path: str) -> str:
     filesystem, location = _locate(spark, path)
     if not filesystem.exists(location):
         raise FileNotFoundError(path)
-    stream = filesystem.open(location)
-    try:
+    with closing(filesystem.open(location)) as stream:
         return bytes(stream.readAllBytes()).decode()
-    finally:
-        stream.close()
 
 
 def make_temporary_folder(spark: SparkSession, parent: str, prefix: str) -> str:

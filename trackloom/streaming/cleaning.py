@@ -6,17 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trackloom.operators.ranking import latest_by
-from trackloom.plans.workspace import Workspace
 from trackloom.records.features import RESPONSE_ORDER, answers
 from trackloom.records.keyed import feature_entries, feature_records
 from trackloom.records.playlists import ITEM_ORDER, sightings
-from trackloom.records.rejects import REJECTS, feature_entry_rejects
-from trackloom.schemas import ANSWER, FEATURE_COLUMNS, FEATURES, TITLES
+from trackloom.records.rejects import feature_entry_rejects
+from trackloom.schemas import ANSWER, FEATURE_COLUMNS, FEATURES, REJECTS, TITLES
 from trackloom.session import in_background
 from trackloom.sources.dated_folders import DatedFolders
 from trackloom.sources.tables import stream_table
 from trackloom.sources.versioned import VersionedTable
 from trackloom.streaming.job import StreamJob, cached
+from trackloom.workspace import Workspace
 
 
 def feature_files_job(files: DataFrame, folder: str) -> StreamJob:

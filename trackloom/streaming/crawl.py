@@ -7,12 +7,13 @@ from pyspark.sql import functions as F
 
 from trackloom.functions.dates import hour_start
 from trackloom.operators.ranking import latest_by
-from trackloom.plans.workspace import Workspace
+from trackloom.operators.skew import narrowed_to
 from trackloom.records.playlists import ITEM_ORDER, last_titles, sighted_ids
 from trackloom.schemas import TITLES
 from trackloom.sources.tables import read_table, stream_table
 from trackloom.sources.versioned import VersionedTable
-from trackloom.streaming.job import StreamJob, first_arrivals
+from trackloom.streaming.job import StreamJob, cached, first_arrivals
+from trackloom.workspace import Workspace
 
 _HOURLY_COUNTS = ("page_count", "failed_pages", "item_count", "late_pages")
 
@@ -39,12 +40,13 @@ def new_tracks_job(pages: DataFrame, known: DataFrame, folder: str) -> StreamJob
     """Append each track that is not `known` to a queue, once, with a page that first brought it."""
     schema = "id string, playlist_id string, crawled_at timestamp_ntz"
     queue = VersionedTable(pages.sparkSession, f"{folder}/queue", schema)
-    return StreamJob(
-        updates=first_arrivals(sighted_ids(pages).select("id", "crawled_at", "playlist_id"), "id"),
-        store=lambda batch, name: queue.add(batch.join(known, "id", "left_anti"), once_as=name),
-        result=queue.read,
-        folder=folder,
-    )
+
+    def store(batch: DataFrame, name: str) -> None:
+        with cached(batch):
+            queue.add(batch.join(narrowed_to(known.select("id"), batch, "id"), "id", "left_anti"), once_as=name)
+
+    arrivals = first_arrivals(sighted_ids(pages).select("id", "crawled_at", "playlist_id"), "id")
+    return StreamJob(arrivals, store, queue.read, folder)
 
 
 def _sum_by_hour(counts: DataFrame) -> DataFrame:

@@ -8,15 +8,15 @@ from trackloom.models.forest import Forest, pretrained_forest
 from trackloom.models.importing import import_forest
 from trackloom.models.scoring import with_genres
 from trackloom.operators.ranking import latest_by
-from trackloom.operators.skew import spread_join
-from trackloom.plans.workspace import Workspace
+from trackloom.operators.skew import narrowed_to, spread_join
 from trackloom.records.features import RECORD_ORDER, latest_records
-from trackloom.records.rejects import REJECTS, row_rejects
-from trackloom.schemas import LINK_FIELDS, RESULT
+from trackloom.records.rejects import row_rejects
+from trackloom.schemas import LINK_FIELDS, REJECTS, RESULT
 from trackloom.session import run_together
 from trackloom.sources.tables import read_tables, stream_table
 from trackloom.sources.versioned import VersionedTable
 from trackloom.streaming.job import StreamJob, cached, first_arrivals
+from trackloom.workspace import Workspace
 
 
 def scoring_job(records: DataFrame, titles: DataFrame, forest: Forest, folder: str) -> StreamJob:
@@ -27,7 +27,7 @@ def scoring_job(records: DataFrame, titles: DataFrame, forest: Forest, folder: s
     known = titles.selectExpr("id", "title", "true AS in_state")
 
     def store(batch: DataFrame, name: str) -> None:
-        with cached(batch), cached(spread_join(batch, known, ["id"], "left")) as titled:
+        with cached(batch), cached(spread_join(batch, narrowed_to(known, batch, "id"), ["id"], "left")) as titled:
             good = titled.where("in_state AND genre IS NOT NULL").drop("in_state")
             bad = titled.where("in_state IS NULL OR genre IS NULL")
             reason = F.expr("if(in_state, 'null_feature', 'not_in_state')")
@@ -58,7 +58,8 @@ def genre_counts_job(records: DataFrame, forest: Forest, folder: str) -> StreamJ
     )
 
     def store(batch: DataFrame, name: str) -> None:
-        before = tracks.read().selectExpr("id", "struct(run_date, record_id) AS old_record", "genre AS old_genre")
+        before = narrowed_to(tracks.read(), batch, "id")
+        before = before.selectExpr("id", "struct(run_date, record_id) AS old_record", "genre AS old_genre")
         newer = latest_records(batch).join(before, "id", "left")
         newer = newer.where("old_record IS NULL OR struct(run_date, record_id) > old_record")
         moves = with_genres(newer, forest).selectExpr(
@@ -79,7 +80,7 @@ def stream_genre_scoring(
     """Score the feature records that have arrived, each once, with the stored model."""
     workspace = Workspace.at(spark, out_dir)
     titles, nodes = read_tables(spark, data_dir, "track_titles", "forest_nodes")
-    forest = import_forest(nodes, workspace.path("model"))
+    forest = import_forest(nodes, workspace.model_path)
     records = stream_table(spark, data_dir, "audio_features")
     return scoring_job(records, titles, forest, workspace.path("streams/scoring")).run(every)
 

@@ -4,8 +4,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from trackloom.records.rejects import REJECTS
-from trackloom.schemas import ANSWER, FEATURE_RECORDS, TITLES
+from trackloom.schemas import ANSWER, FEATURE_RECORDS, REJECTS, TITLES
 from trackloom.sources.dated_folders import DatedFolders
 from trackloom.sources.scratch import scratch_folder
 from trackloom.sources.versioned import VersionedTable
@@ -27,6 +26,11 @@ class Workspace:
         """A folder of the workspace."""
         return f"{self.root}/{name}"
 
+    @property
+    def model_path(self) -> str:
+        """The folder of the genre model that scoring loads."""
+        return self.path("model")
+
     @property
     def title_state(self) -> VersionedTable:
         """Each known track's title, with the crawl days that added the track and that set the title."""
