@@ -17,7 +17,7 @@ PLAYLISTS = [f"p{number}" for number in range(12)] + ["", "P1", "\uff5e", "\U000
 # One day is skipped, and on day 2 at 02:30 New York's clocks show no such time.
 DAYS, HOURS = [0, 1, 2, 4, 9], [0, 2.5, 2.5 + 1 / 3.6e9, 24 - 1 / 3.6e9]
 
-BROKEN_BODIES = ["", " \r\n\t", "null", "503", '"text"', "true", "[{}]", '{"t1": "cut', '{"t1": null} x', "<html>", "{}"]
+BROKEN_BODIES = ["", " \r\n\t", "null", "503", '"text"', "true", "[{}]", '{"t1": "cut', '{"t1": null} x', "<html>"]
 
 
 class OddTables:
@@ -62,8 +62,8 @@ class OddTables:
 
     def audio_features(self) -> list[dict]:
         ids = [None, "only looked up"] * 3 + [self._track() for _ in range(250)]
-        rows = [record(label, track, self.pick(DAYS), **self._features()) for label, track in zip(self._labels(256), ids)]
-        return self._repeated(rows)
+        labeled = zip(self._labels(len(ids)), ids)
+        return self._repeated([record(label, track, self.pick(DAYS), **self._features()) for label, track in labeled])
 
     def labeled_tracks(self) -> list[dict]:
         spoilers = [{}] * 12 + [{"tempo": float("nan")}, {"energy": float("-inf")}, {"popularity": None}]
@@ -107,7 +107,8 @@ class OddTables:
         return json.dumps(self.pick(AWKWARD_TEXTS), ensure_ascii=self.pick([True, False]))
 
     def _item(self) -> dict | None:
-        return self.pick([item(self._track(), self.pick(AWKWARD_TEXTS))] * 12 + [None, {"track": None}, item(None, "x")])
+        usual = item(self._track(), self.pick(AWKWARD_TEXTS))
+        return self.pick([usual] * 12 + [None, {"track": None}, item(None, "x")])
 
     def _features(self) -> dict:
         doubles, integers = [0.0, -0.0, 0.5, 0.75, 1.0, 1e-05, -73.125], [-1, 0, 1, 4]
@@ -128,5 +129,5 @@ class OddTables:
             keys = [json.dumps(key(), ensure_ascii=self.pick([True, False])) for _ in range(self.random.randint(1, 12))]
             return self.pick(["", "\n "]) + "{" + ",\n".join(f"{text}: {value()}" for text in keys) + "}\n"
 
-        bodies = BROKEN_BODIES + [body() for _ in range(number)]
+        bodies = BROKEN_BODIES + ["{}"] + [body() for _ in range(number)]
         return [keyed_file(label, text, self.pick(DAYS)) for label, text in zip(self._labels(len(bodies)), bodies)]

@@ -3,7 +3,8 @@
 import math
 import os
 from collections.abc import Iterable, Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
+from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -67,3 +68,24 @@ def settings(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None
     finally:
         for name, value in before.items():
             spark.conf.unset(name) if value is None else spark.conf.set(name, value)
+
+
+class Stopped(Exception):
+    """Stands for the application being killed."""
+
+
+def failing_midway(rows: DataFrame) -> DataFrame:
+    """The same columns, but the job that computes them fails after it has begun."""
+    return rows.where("raise_error('stopped in partition ' || spark_partition_id()) IS NULL")
+
+
+def files_in(folder: str | Path) -> dict[str, int]:
+    """Every file below a folder, with the time it was last written."""
+    return {str(path): path.stat().st_mtime_ns for path in Path(folder).rglob("*") if path.is_file()}
+
+
+def physical_plan(rows: DataFrame) -> str:
+    """What `explain` prints."""
+    with redirect_stdout(StringIO()) as printed:
+        rows.explain("formatted")
+    return printed.getvalue()

@@ -138,7 +138,8 @@ def test_a_freshly_trained_forest_names_most_labeled_tracks_rightly(spark, reali
     usable = exact(realistic_data, USABLE_SAMPLES)
     known = usable.merge(genres, on="id")
     assert len(known) >= 200 and (known.genre == known.genre_code.map(dict(enumerate(GENRES)))).mean() >= 0.5
-    assert len(usable) + workspace.rejects("train").count() == read_table(spark, realistic_data, "labeled_tracks").count()
+    labeled = read_table(spark, realistic_data, "labeled_tracks")
+    assert len(usable) + workspace.rejects("train").count() == labeled.count()
 
 
 def test_cross_validation_predicts_every_row_from_other_folds(spark, realistic_data):
@@ -202,7 +203,6 @@ def test_suggestions_find_held_out_tracks_more_often_than_the_charts(spark, larg
         track in [hit for hit in charts if hit not in own.get(playlist, ())][:10]
         for playlist, track in held_out.to_numpy()
     )
-    print("HITS", len(suggested.merge(held_out)), chart_hits, len(held_out))
     assert len(suggested.merge(held_out)) > 1.5 * chart_hits
 
 

@@ -13,7 +13,7 @@ from trackloom.records.keyed import all_entries, feature_entries, feature_record
 from trackloom.records.rejects import feature_entry_rejects, file_rejects
 from trackloom.schemas import ANSWER, FEATURE_RECORDS, LINK_FIELDS, TITLES
 from trackloom.session import in_background, run_together
-from trackloom.sources.files import read_json, write_json
+from trackloom.sources.files import read_json, write_json, write_open_json
 from trackloom.sources.scratch import materialize
 from trackloom.sources.tables import read_tables
 from trackloom.workspace import Workspace
@@ -51,7 +51,12 @@ def clean_record_files(
 
 
 def write_keyed_as_records(
-    workspace: Workspace, title_files: DataFrame, feature_files: DataFrame, folder: str, per: Sequence[str] = ()
+    workspace: Workspace,
+    title_files: DataFrame,
+    feature_files: DataFrame,
+    folder: str,
+    per: Sequence[str] = (),
+    keep_unknown_fields: bool = False,
 ) -> None:
     """Turn keyed files into the JSON records in `folder`/titles and `folder`/features, and quarantine what is bad.
 
@@ -63,10 +68,13 @@ def write_keyed_as_records(
         titles = latest_by(all_entries(title_files), keys, ["file_id", "position"])
         start(write_json, titles.selectExpr(*per, "entry_key AS id", "value AS title"), f"{folder}/titles")
         # Parsing is the costly part, so it is done once for the records and the rejects.
-        entries = materialize(feature_entries(use_all_cores(feature_files)))
+        entries = materialize(feature_entries(use_all_cores(feature_files), keep_unknown_fields))
         winners = latest_by(entries.where("entry_key IS NOT NULL"), keys, ["file_id"])
         records = feature_records(winners).withColumn("record_id", F.xxhash64(*keys)).drop("file_id", "entry_key")
-        start(write_json, records, f"{folder}/features")
+        if keep_unknown_fields:
+            start(write_open_json, records, "unknown_fields", f"{folder}/features")
+        else:
+            start(write_json, records, f"{folder}/features")
         rejects = feature_entry_rejects(entries).unionByName(file_rejects(title_files, "title_files"))
         workspace.quarantine(rejects, "clean")
 

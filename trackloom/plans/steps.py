@@ -29,10 +29,11 @@ def convert_keyed_folders(
     """Turn one run's folders of keyed title and feature files into JSON records, and return the feature records.
 
     Where files disagree, the one whose name sorts last wins. Rejects number the files in that order.
+    The written records also keep the fields that this library doesn't know.
     """
-    workspace = Workspace(spark, out_dir)
+    workspace, title_files = Workspace(spark, out_dir), _numbered_files(spark, titles_dir)
     feature_files = _numbered_files(spark, features_dir).withColumn("run_date", F.lit(run_date or date.today()))
-    write_keyed_as_records(workspace, _numbered_files(spark, titles_dir), feature_files, workspace.path("records"))
+    write_keyed_as_records(workspace, title_files, feature_files, workspace.path("records"), keep_unknown_fields=True)
     return read_json(spark, workspace.path("records/features"), FEATURE_RECORDS)
 
 

@@ -62,12 +62,13 @@ def _variant_entries(files: DataFrame) -> DataFrame:
     return final_entries(files, "variant")
 
 
-def feature_entries(files: DataFrame) -> DataFrame:
+def feature_entries(files: DataFrame, keep_unknown_fields: bool = False) -> DataFrame:
     """Per keyed feature file and key, the last entry's `outcome` and its typed fields.
 
     The outcome is 'record' for an object, whose own id takes the place of its key. It is 'null_entry'
     or 'not_object' for other values, and 'bad_file' or 'empty_file' for the one row of a file without
-    entries; these keep their `raw_text` instead.
+    entries; these keep their `raw_text` instead. Fields outside the schema are dropped, or else kept
+    in the map `unknown_fields`.
     """
     outcome = """
         CASE
@@ -80,6 +81,9 @@ def feature_entries(files: DataFrame) -> DataFrame:
     raw_text = F.expr("if(outcome = 'record', NULL, coalesce(bad_body, to_json(value), 'null')) AS raw_text")
     types = {"id": "string", **FEATURE_TYPES, **dict.fromkeys(LINK_FIELDS, "string")}
     fields = [typed_field("value", name, kind) for name, kind in types.items()]
+    if keep_unknown_fields:
+        every_field = F.col("value").try_cast("map<string, variant>")
+        fields.append(F.map_filter(every_field, lambda name, _: ~name.isin(*types)).alias("unknown_fields"))
     return (
         _variant_entries(files)
         .selectExpr("*", outcome)

@@ -8,15 +8,16 @@ from trackloom.sources.scratch import scratch_folder
 
 
 def drop_table_keeping_files(spark: SparkSession, name: str) -> None:
-    """Remove the table or temporary view `name` from the catalog, if there is one."""
+    """Remove the table or view `name` from the catalog, if there is one."""
     spark.catalog.dropTempView(name)
     if not spark.catalog.tableExists(name):
         return
-    if spark.catalog.getTable(name).tableType == "MANAGED":
+    kind = spark.catalog.getTable(name).tableType
+    if kind == "MANAGED":
         # Dropping a managed table deletes its folder, so it is pointed at an empty one first.
         empty = scratch_folder(spark, "dropped")
         spark.sql("ALTER TABLE IDENTIFIER(:name) SET LOCATION :empty", {"name": name, "empty": empty})
-    spark.sql("DROP TABLE IF EXISTS IDENTIFIER(:name)", {"name": name})
+    spark.sql(f"DROP {'VIEW' if kind == 'VIEW' else 'TABLE'} IF EXISTS IDENTIFIER(:name)", {"name": name})
 
 
 def replace_csv_table(spark: SparkSession, name: str, path: str, schema: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 # Values may hold line breaks, so a CSV file cannot be split among tasks and has to stay moderate.
@@ -17,6 +18,17 @@ def write_json(rows: DataFrame, path: str) -> None:
     rows.write.options(**_JSON_WRITE_OPTIONS).json(path, mode="overwrite")
 
 
+def write_open_json(rows: DataFrame, more_fields: str, path: str) -> None:
+    """Like `write_json`, but the entries of the map column `more_fields` become further fields of their row."""
+    columns = [name for name in rows.columns if name != more_fields]
+    texts = rows.select(
+        F.to_json(F.struct(*columns), _JSON_WRITE_OPTIONS).alias("own"),
+        F.to_json(F.map_filter(more_fields, lambda name, _: ~name.isin(columns))).alias("more"),
+    )
+    lines = texts.selectExpr("if(more != '{}', left(own, length(own) - 1) || ',' || substr(more, 2), own) AS line")
+    lines.write.mode("overwrite").text(path)
+
+
 def read_json(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
     """Read JSON records, given one to a line or as an array on one line. A malformed line is an error.
 

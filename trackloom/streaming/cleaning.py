@@ -29,8 +29,8 @@ def feature_files_job(files: DataFrame, folder: str) -> StreamJob:
     def store(batch: DataFrame, name: str) -> None:
         with cached(feature_entries(batch)) as entries, in_background(spark) as start:
             start(seen.add_batch, batch.drop("body"), "run_date", name)
-            records.add_batch(feature_records(entries), "run_date", name)
-            rejects.add_batch(feature_entry_rejects(entries, keep=["run_date"]), "run_date", name)
+            start(records.add_batch, feature_records(entries), "run_date", name)
+            start(rejects.add_batch, feature_entry_rejects(entries, keep=["run_date"]), "run_date", name)
 
     def result() -> DataFrame:
         return (
@@ -77,6 +77,7 @@ def clean_join_job(pages: DataFrame, responses: DataFrame, folder: str) -> Strea
         store=lambda batch, name: cleaned.add(batch.withColumn("batch", F.lit(name)), once_as=name),
         result=lambda: cleaned.read().drop("batch"),
         folder=folder,
+        keeps_state=True,
     )
 
 

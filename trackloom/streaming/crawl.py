@@ -12,7 +12,7 @@ from trackloom.records.playlists import ITEM_ORDER, last_titles, sighted_ids
 from trackloom.schemas import TITLES
 from trackloom.sources.tables import read_table, stream_table
 from trackloom.sources.versioned import VersionedTable
-from trackloom.streaming.job import StreamJob, cached, first_arrivals
+from trackloom.streaming.job import StreamJob, first_arrivals
 from trackloom.workspace import Workspace
 
 _HOURLY_COUNTS = ("page_count", "failed_pages", "item_count", "late_pages")
@@ -42,11 +42,10 @@ def new_tracks_job(pages: DataFrame, known: DataFrame, folder: str) -> StreamJob
     queue = VersionedTable(pages.sparkSession, f"{folder}/queue", schema)
 
     def store(batch: DataFrame, name: str) -> None:
-        with cached(batch):
-            queue.add(batch.join(narrowed_to(known.select("id"), batch, "id"), "id", "left_anti"), once_as=name)
+        queue.add(batch.join(narrowed_to(known.select("id"), batch, "id"), "id", "left_anti"), once_as=name)
 
     arrivals = first_arrivals(sighted_ids(pages).select("id", "crawled_at", "playlist_id"), "id")
-    return StreamJob(arrivals, store, queue.read, folder)
+    return StreamJob(arrivals, store, queue.read, folder, keeps_state=True)
 
 
 def _sum_by_hour(counts: DataFrame) -> DataFrame:
@@ -70,6 +69,7 @@ def crawl_hours_job(pages: DataFrame, folder: str) -> StreamJob:
         store=lambda batch, name: hours.add(_sum_by_hour(batch), once_as=name),
         result=hours.read,
         folder=folder,
+        keeps_state=True,
     )
 
 

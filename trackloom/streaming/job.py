@@ -1,7 +1,7 @@
 """What all streaming jobs share: how they run, resume and recognise repeated input."""
 
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, nullcontext
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -24,19 +24,21 @@ class StreamJob:
     """A stream of `updates`, how to `store` one micro-batch of them, and how to read the `result`.
 
     After a stop Spark hands `store` the unfinished batch again under the same name. Storing a batch
-    twice has to equal storing it once; then no input is lost or repeated.
+    twice has to equal storing it once; then no input is lost or repeated. `keeps_state` tells that
+    `updates` comes from a stateful operator, such as an aggregation.
     """
 
     updates: DataFrame
     store: Callable[[DataFrame, str], None]
     result: Callable[[], DataFrame]
     folder: str
+    keeps_state: bool = False
 
     def start(self, every: str | None = None) -> StreamingQuery:
         """Look for new files at an interval such as '5 minutes', or else stop once all are processed."""
         writer = (
             self.updates.writeStream.outputMode("update")
-            .foreachBatch(lambda batch, number: self.store(batch, f"batch-{number:09d}"))
+            .foreachBatch(self._process)
             .option("checkpointLocation", f"{self.folder}/checkpoint")
             .trigger(**({"processingTime": every} if every else {"availableNow": True}))
         )
@@ -49,6 +51,11 @@ class StreamJob:
         self.start(every).awaitTermination()
         return self.result()
 
+    def _process(self, batch: DataFrame, number: int) -> None:
+        # Spark commits a partition's state only once its rows are read, which `store` skips in a replay.
+        with cached(batch) if self.keeps_state else nullcontext():
+            self.store(batch, f"batch-{number:09d}")
+
 
 def first_arrivals(stream: DataFrame, key: str) -> DataFrame:
     """One row for each key, in the micro-batch that first brings it, however late its repeats come.
@@ -68,9 +75,10 @@ def first_arrivals(stream: DataFrame, key: str) -> DataFrame:
 
 @contextmanager
 def cached(batch: DataFrame) -> Iterator[DataFrame]:
-    """Keep a micro-batch in the cache while it is written to several places."""
+    """Compute a micro-batch in full, and keep it in the cache while several steps read it."""
     batch.persist()
     try:
+        batch.select().write.format("noop").mode("append").save()
         yield batch
     finally:
         batch.unpersist()

@@ -27,7 +27,7 @@ def scoring_job(records: DataFrame, titles: DataFrame, forest: Forest, folder: s
     known = titles.selectExpr("id", "title", "true AS in_state")
 
     def store(batch: DataFrame, name: str) -> None:
-        with cached(batch), cached(spread_join(batch, narrowed_to(known, batch, "id"), ["id"], "left")) as titled:
+        with cached(spread_join(batch, narrowed_to(known, batch, "id"), ["id"], "left")) as titled:
             good = titled.where("in_state AND genre IS NOT NULL").drop("in_state")
             bad = titled.where("in_state IS NULL OR genre IS NULL")
             reason = F.expr("if(in_state, 'null_feature', 'not_in_state')")
@@ -39,7 +39,7 @@ def scoring_job(records: DataFrame, titles: DataFrame, forest: Forest, folder: s
 
     # Scoring comes first, so the state remembers a genre for each record rather than its features.
     scored = with_genres(records, forest).select("record_id", "run_date", "id", "genre")
-    return StreamJob(first_arrivals(scored, "record_id"), store, results.read, folder)
+    return StreamJob(first_arrivals(scored, "record_id"), store, results.read, folder, keeps_state=True)
 
 
 def _sum_by_genre(counts: DataFrame) -> DataFrame:
