@@ -203,7 +203,7 @@ def test_suggestions_find_held_out_tracks_more_often_than_the_charts(spark, larg
         track in [hit for hit in charts if hit not in own.get(playlist, ())][:10]
         for playlist, track in held_out.to_numpy()
     )
-    assert len(suggested.merge(held_out)) > 1.5 * chart_hits
+    assert len(suggested.merge(held_out)) > 2.5 * chart_hits
 
 
 def test_suggestions_cope_with_odd_and_empty_tables(spark, odd_data, empty_data):

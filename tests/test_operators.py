@@ -54,10 +54,11 @@ def test_a_salted_join_equals_a_plain_one(spark, salting, how):
     assert_same_rows(joined, many.join(few, "key", how).collect())
 
 
-def test_a_tiled_join_equals_a_plain_one(spark):
-    left = spark.range(900).selectExpr("id % 3 > 0 AS key", "if(key, 600, 300) AS size", "id AS a")
-    right = spark.range(6).selectExpr("id % 3 > 0 AS key", "if(key, 600, 300) AS size", "id AS b")
-    joined = tiled_join(left, right, "key", "size").select("a", "b")
+@pytest.mark.parametrize("right_size", [None, "width"])
+def test_a_tiled_join_equals_a_plain_one(spark, right_size):
+    keyed = ["id % 3 > 0 AS key", "if(key, 600, 300) AS size", "if(key, 1000, 10) AS width"]
+    left, right = spark.range(900).selectExpr(*keyed, "id AS a"), spark.range(30).selectExpr(*keyed, "id AS b")
+    joined = tiled_join(left, right, "key", "size", right_size).select("a", "b")
     assert_same_rows(joined, left.join(right, "key").select("a", "b").collect())
 
 

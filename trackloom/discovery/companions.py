@@ -1,12 +1,14 @@
 """The tracks that most often share a playlist with each track, exactly and for playlists of any length.
 
-Pairing all tracks of a playlist would be quadratic in its length. Two exact shortcuts avoid that:
+Pairing all tracks of a playlist would be quadratic in its length. These exact shortcuts avoid that:
 
 * Companions share at least two playlists, so they also meet in one that is not the largest of either.
   Each track therefore sits out the pairing in its largest playlist, and one lookup per found pair
   tells whether that playlist is shared too. The largest playlist of all forms no pair at all.
 * Tracks that are in exactly the same long playlists are interchangeable there. One of them is paired
   for all, and only those with the smallest ids can win a tie.
+* In short playlists, a 64-bit signature of each track's playlists rules out most chance encounters
+  inside the join, before they become rows.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,17 +24,21 @@ from trackloom.sources.tables import read_table
 # Playlists with more tracks than this are long. The bound changes the work, not the result.
 LONG_PLAYLIST = 256
 
+# Two shared playlists set two bits in both signatures, unless they fall on the same bit.
+_MAY_SHARE_TWO = "(bit_count(signature_a & signature_b) > 1 OR collides_a AND collides_b)"
 
-def _meetings(seats: DataFrame, comparison: str) -> DataFrame:
+
+def _meetings(seats: DataFrame, condition: str) -> DataFrame:
     """How often tracks `a` and `b` meet in `seats`, and the one playlist that they might share besides."""
 
     def side(name: str) -> DataFrame:
-        return seats.selectExpr("playlist_id", "size", f"id AS {name}", f"largest AS largest_{name}")
+        traits = [f"{trait} AS {trait}_{name}" for trait in ("largest", "signature", "collides")]
+        return seats.selectExpr("playlist_id", "size", f"id AS {name}", *traits)
 
     # Of their two largest playlists, only the smaller can hold both tracks.
     return (
         tiled_join(side("a"), side("b"), key="playlist_id", size="size")
-        .where(f"a {comparison} b")
+        .where(condition)
         .selectExpr(
             "a",
             "b",
@@ -68,7 +74,7 @@ def _pairs_with_long_playlists(
 
     leader_seats = spread_join(long_seats.drop("size"), kinds.where("id = leader").select("id"), ["id"])
     leaders_per_playlist = leader_seats.groupBy("playlist_id").agg(F.expr("count(*) AS size"))
-    long_meetings = materialize(_meetings(spread_join(leader_seats, leaders_per_playlist, ["playlist_id"]), "<="))
+    long_meetings = materialize(_meetings(spread_join(leader_seats, leaders_per_playlist, ["playlist_id"]), "a <= b"))
 
     # Pairs that met in a short playlist add the long meetings of their leaders.
     led = short_meetings
@@ -96,12 +102,19 @@ def closest_companions(members: DataFrame, count: int = 5, long_playlist: int =
 
     `members` holds distinct (`playlist_id`, `id`) and is read several times, so it should be stored.
     """
+    in_several = members.groupBy("id").count().where("count > 1").select("id")
+    members = materialize(spread_join(members, in_several, ["id"]))
     sized = spread_join(members, members.groupBy("playlist_id").agg(F.expr("count(*) AS size")), ["playlist_id"])
-    largest = sized.groupBy("id").agg(F.expr("max(struct(size, playlist_id)) AS largest"))
-    seats = spread_join(sized, largest, ["id"]).where("playlist_id != largest.playlist_id")
+    signature = "bit_or(shiftleft(1L, pmod(hash(playlist_id), 64)))"
+    tracks = sized.groupBy("id").agg(
+        F.expr("max(struct(size, playlist_id)) AS largest"),
+        F.expr(f"{signature} AS signature"),
+        F.expr(f"bit_count({signature}) < count(*) AS collides"),
+    )
+    seats = spread_join(sized, tracks, ["id"], sample_from=members).where("playlist_id != largest.playlist_id")
     seats, long_seat_count = materialize_and_measure(seats, f"count_if(size > {long_playlist})")
 
-    short_meetings = materialize(_meetings(seats.where(f"size <= {long_playlist}"), "<"))
+    short_meetings = materialize(_meetings(seats.where(f"size <= {long_playlist}"), f"a < b AND {_MAY_SHARE_TWO}"))
     if long_seat_count:
         pairs = _pairs_with_long_playlists(members, seats.where(f"size > {long_playlist}"), short_meetings, count)
     else:

@@ -1,7 +1,8 @@
 """Iterations over the graph of playlists and their tracks.
 
-Values travel from tracks to playlists and back, so tracks are never paired with one another and an
-iteration costs as much as there are memberships.
+Values travel from tracks to playlists and back, so tracks are never paired with one another. Most
+tracks are in a single playlist, and those of the same one fare alike, so they travel as one weighted
+node. An iteration then costs as much as there are memberships of the other tracks.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,14 +12,35 @@ from trackloom.functions.genres import GENRES, is_genre_code, leading_code
 from trackloom.operators.messaging import iterate, sending_along
 from trackloom.operators.skew import spread_join
 from trackloom.records.playlists import current_members
-from trackloom.sources.scratch import materialize
+from trackloom.sources.scratch import materialize, materialize_and_measure
 from trackloom.sources.tables import read_table, read_tables
 
 
-def _elect(votes: DataFrame, voters_of: str, *aggregates: str) -> DataFrame:
-    """Per key, the most frequent `genre_code` among its rows; ties go to the lowest code."""
-    tally = ", ".join(f"count_if(genre_code = {code})" for code in range(len(GENRES)))
-    counted = votes.groupBy(voters_of).agg(F.expr(f"array({tally}) AS tally"), *map(F.expr, aggregates))
+def _tracks(members: DataFrame) -> DataFrame:
+    """Each track's number of `playlists`, and its `home` if that is the only one."""
+    return members.groupBy("id").agg(
+        F.expr("count(*) AS playlists"), F.expr("if(count(*) = 1, min(playlist_id), NULL) AS home")
+    )
+
+
+def _with_nodes(tracks: DataFrame, *traits: str) -> DataFrame:
+    """Add the `node` that stands for a track. Tracks with the same home and `traits` share one."""
+    shared_node = F.to_json(F.array("home", *[F.col(trait).cast("string") for trait in traits]))
+    return tracks.withColumn("node", F.when(F.isnull("home"), F.expr("'=' || id")).otherwise(shared_node))
+
+
+def _edges(members: DataFrame, tracks: DataFrame, *traits: str) -> DataFrame:
+    """One row per node and playlist, with the node's `traits` and its number of tracks as `weight`."""
+    in_several = tracks.where("home IS NULL").selectExpr("id", "node", *traits, "1L AS weight")
+    at_home = tracks.where("home IS NOT NULL").groupBy(F.expr("home AS playlist_id"), "node", *traits)
+    folded = at_home.agg(F.expr("count(*) AS weight"))
+    return materialize(spread_join(members, in_several, ["id"]).drop("id").unionByName(folded))
+
+
+def _elect(votes: DataFrame, voters_of: str, first_round: str) -> DataFrame:
+    """Per key, the `genre_code` with the most weight among its rows; ties go to the lowest code."""
+    tally = ", ".join(f"sum(if(genre_code = {code}, weight, 0))" for code in range(len(GENRES)))
+    counted = votes.groupBy(voters_of).agg(F.expr(f"array({tally}) AS tally"), F.expr(f"{first_round} AS first_round"))
     return counted.withColumn("genre_code", leading_code("tally")).drop("tally")
 
 
@@ -29,35 +51,44 @@ def spread_labels(members: DataFrame, labeled: DataFrame, iterations: int = 10)
     """
     members = materialize(members)
     labels = labeled.where(is_genre_code("genre_code")).groupBy("id").agg(F.expr("min(genre_code) AS label"))
-    tracks = materialize(members.select("id").distinct().join(labels, "id", "left"))
-    seeds = tracks.where("label IS NOT NULL").selectExpr("id", "label AS genre_code", "0 AS first_round")
-    open_members = spread_join(members, tracks.where("label IS NULL").select("id"), ["id"])
+    tracks = materialize(_with_nodes(_tracks(members).join(labels, "id", "left"), "label"))
+    edges = _edges(members, tracks, "label")
+    open_edges, seeds = edges.where("label IS NULL").drop("label"), edges.where("label IS NOT NULL")
+    seeds = seeds.selectExpr("playlist_id", "weight", "label AS genre_code", "0 AS first_round")
+
+    with sending_along(open_edges, "node") as to_playlists, sending_along(open_edges, "playlist_id") as to_nodes:
 
-    with sending_along(members, "id") as to_playlists, sending_along(open_members, "playlist_id") as to_tracks:
+        def hold_elections(votes: DataFrame) -> DataFrame:
+            playlists = _elect(votes, "playlist_id", "min(first_round) + 1")
+            return _elect(to_nodes(playlists), "node", "min(first_round)")
 
         def step(coded: DataFrame) -> DataFrame:
-            playlists = _elect(to_playlists(coded), "playlist_id", "min(first_round) + 1 AS first_round")
-            return seeds.unionByName(_elect(to_tracks(playlists), "id", "min(first_round) AS first_round"))
+            return hold_elections(seeds.unionByName(to_playlists(coded).select(seeds.columns)))
 
-        coded = iterate(seeds, step, iterations)
-    return tracks.select("id").join(coded, "id", "left")
+        coded = iterate(hold_elections(seeds), step, iterations - 1)
+    return spread_join(tracks.select("id", "node", "label"), coded, ["node"], "left").selectExpr(
+        "id", "coalesce(label, genre_code) AS genre_code", "if(label IS NULL, first_round, 0) AS first_round"
+    )
 
 
 def rank_tracks(members: DataFrame, iterations: int = 10, damping: float = 0.85) -> DataFrame:
     """PageRank for a listener who moves from a track to one of its playlists and on to one of its tracks."""
     members = materialize(members)
-    reach = members.groupBy("id").agg(F.expr("count(*) AS playlists"))
-    track_count = max(reach.count(), 1)
+    tracks, track_count = materialize_and_measure(_with_nodes(_tracks(members)), "greatest(count(*), 1)")
+    edges = _edges(members, tracks)
+    start = edges.groupBy("node").agg(F.expr("count(*) AS playlists"), F.lit(1 / track_count).alias("score"))
 
-    with sending_along(members, "id") as to_playlists, sending_along(members, "playlist_id") as to_tracks:
+    with sending_along(edges, "node") as to_playlists, sending_along(edges, "playlist_id") as to_nodes:
 
-        def step(tracks: DataFrame) -> DataFrame:
-            # Every member sends and receives, so counting the messages gives each node's degree.
-            playlists = to_playlists(tracks).groupBy("playlist_id").agg(F.expr("avg(score / playlists) AS share"))
+        def step(nodes: DataFrame) -> DataFrame:
+            # Every member sends and receives, so the messages also tell each side's size.
+            share = "sum(weight * score / playlists) / sum(weight) AS share"
+            playlists = to_playlists(nodes).groupBy("playlist_id").agg(F.expr(share))
             score = f"{(1 - damping) / track_count}D + {damping}D * sum(share) AS score"
-            return to_tracks(playlists).groupBy("id").agg(F.expr("count(*) AS playlists"), F.expr(score))
+            return to_nodes(playlists).groupBy("node").agg(F.expr("count(*) AS playlists"), F.expr(score))
 
-        return iterate(reach.withColumn("score", F.lit(1 / track_count)), step, iterations)
+        scores = iterate(start, step, iterations)
+    return spread_join(tracks.select("id", "node"), scores, ["node"]).drop("node")
 
 
 def propagate_genre_labels(spark: SparkSession, data_dir: str) -> DataFrame:

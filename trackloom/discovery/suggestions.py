@@ -1,9 +1,13 @@
 """Suggest further tracks for each playlist.
 
-Scoring every track for every playlist is out of reach, so this works in two steps. Candidates are the
-companions of a playlist's tracks, the hits of the sound clusters that it favours, and the overall
-hits. A logistic regression then ranks them. It learns what each signal is worth by hiding a fifth of
-all memberships and telling the hidden tracks from the other candidates.
+Scoring every track for every playlist is out of reach, so this works in two steps.
+
+Candidates are the tracks that are common in similar playlists, the hits of the playlist's mood, and
+the overall hits. Similar playlists are gathered in circles by MinHash (after Das et al., "Google News
+Personalization: Scalable Online Collaborative Filtering", 2007) and counted there, never paired.
+
+A logistic regression then ranks the candidates. It learns what each signal is worth from those that a
+playlist already has, whose signals are worked out as if it did not have them.
 """
 
 from pyspark.ml.classification import LogisticRegression
@@ -11,96 +15,139 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trackloom.discovery.companions import closest_companions
-from trackloom.discovery.sound import mean_point, sound_distance, sound_points, with_clusters
+from trackloom.discovery.sound import mean_point, sound_distance, sound_points
 from trackloom.functions.features import as_doubles
 from trackloom.operators.ranking import top_per_group
-from trackloom.operators.skew import spread_join
+from trackloom.operators.skew import spread_join, tiled_join
 from trackloom.records.features import complete_tracks
 from trackloom.records.playlists import current_members
+from trackloom.schemas import SOUND_FEATURES
 from trackloom.session import run_together
-from trackloom.sources.scratch import materialize
+from trackloom.sources.scratch import materialize, materialize_and_measure
 from trackloom.sources.tables import read_tables
 
-SOUND_CLUSTERS = 16
-FAVORITE_CLUSTERS = 3
+# Each playlist joins this many circles. Two meet in one with the square of their Jaccard similarity.
+CIRCLES = 16
+
+# A track is common in a circle if this share of its playlists has it. So a circle has at most four
+# times as many common tracks as its average playlist has tracks.
+COMMON_SHARE = 0.25
+
+# A mood tells which of these features are above their mean.
+MOOD_FEATURES = ("danceability", "energy", "speechiness", "acousticness", "instrumentalness", "valence")
 HITS_PER_CHART = 20
 
 # The signals of a candidate, with the weights that apply when there is too little to learn from.
-PRIOR_WEIGHTS = {"company": 1.0, "fame": 0.5, "sound_fit": 1.0}
-MIN_HIDDEN_CANDIDATES = 20
+PRIOR_WEIGHTS = {"company": 3.0, "fame": 0.5, "sound_fit": 1.0}
+MIN_EXAMPLES = 20
+
+
+def _circle_votes(members: DataFrame) -> DataFrame:
+    """Per playlist, circle and common track, the share of the others that have it, if the playlist does or not."""
+    min_hashes = [f"min(xxhash64(track_hash, {seed}))" for seed in range(2 * CIRCLES)]
+    circles = ", ".join(f"{one} ^ {other}" for one, other in zip(min_hashes[::2], min_hashes[1::2]))
+    seats = materialize(
+        members.selectExpr("playlist_id", "xxhash64(id) AS track_hash")
+        .groupBy("playlist_id")
+        .agg(F.expr("count(*) AS length"), F.expr(f"array({circles}) AS circles"))
+        .selectExpr("playlist_id", "length", "explode(circles) AS circle")
+    )
+    sizes = seats.groupBy("circle").agg(F.expr("count(*) AS size"), F.expr("ceil(avg(length)) AS mean_length"))
+    seats = materialize(spread_join(seats.drop("length"), sizes.where("size > 1"), ["circle"]))
+    common = (
+        spread_join(members, seats, ["playlist_id"])
+        .groupBy("circle", "size", "mean_length", "id")
+        .agg(F.expr("count(*) AS holders"))
+        .where(f"holders >= {COMMON_SHARE} * size")
+    )
+    return tiled_join(seats, common, "circle", size="size", right_size="mean_length").selectExpr(
+        "playlist_id",
+        "id",
+        "holders / (size - 1) AS votes",
+        f"if(holders - 1 >= {COMMON_SHARE} * size, (holders - 1) / (size - 1), 0) AS votes_if_member",
+    )
+
+
+def _charts_of(point: str) -> str:
+    """A generator of the `chart` of the point's mood, if there is a point, and of the overall chart, which is -1."""
+    axes = [SOUND_FEATURES.index(name) for name in MOOD_FEATURES]
+    mood = " + ".join(f"int({point}[{axis}] > 0) * {2**bit}" for bit, axis in enumerate(axes))
+    return f"explode(if({point}[0] IS NULL, array(-1), array(-1, {mood}))) AS chart"
 
 
-def _companion_votes(members: DataFrame) -> DataFrame:
-    """Per playlist and companion of its tracks, how reliably it accompanies them elsewhere."""
+def _hit_offers(playlists: DataFrame, tracks: DataFrame) -> DataFrame:
+    entries = tracks.selectExpr("id", "reach", _charts_of("point"))
+    hits = top_per_group(entries, ["chart"], [F.desc("reach"), "id"], HITS_PER_CHART, "place")
+    # The number of charts and of their places is fixed.
+    offers = playlists.selectExpr("playlist_id", _charts_of("center")).join(F.broadcast(hits), "chart")
+    return offers.selectExpr("playlist_id", "id", "true AS hit")
+
+
+def _describe(members: DataFrame, records: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The playlists with the `center` of their `heard` tracks, and the tracks with their `reach` and `point`."""
     reach = members.groupBy("id").agg(F.expr("count(*) AS reach"))
-    ties = closest_companions(members).join(reach, "id")
-    ties = ties.selectExpr("id", "companion_id", "shared_playlists / reach AS votes")
-    return spread_join(members, ties, ["id"]).selectExpr("playlist_id", "companion_id AS id", "votes")
-
-
-def _hit_offers(members: DataFrame, heard: DataFrame, tracks: DataFrame) -> DataFrame:
-    """Per playlist, the hits of its favourite sound clusters and the overall hits, which are cluster -1."""
-    entries = tracks.selectExpr("id", "reach", "explode(array_compact(array(cluster_no, -1))) AS cluster_no")
-    charts = top_per_group(entries, ["cluster_no"], [F.desc("reach"), "id"], HITS_PER_CHART, "place")
-    tastes = heard.groupBy("playlist_id", "cluster_no").count()
-    favorites = top_per_group(tastes, ["playlist_id"], [F.desc("count"), "cluster_no"], FAVORITE_CLUSTERS, "place")
-    everyone = members.selectExpr("playlist_id", "-1 AS cluster_no").distinct()
-    listeners = favorites.select("playlist_id", "cluster_no").unionByName(everyone)
-    # The charts have a fixed number of clusters and places.
-    return listeners.join(F.broadcast(charts), "cluster_no").selectExpr("playlist_id", "id", "0D AS votes")
-
-
-def _candidates(members: DataFrame, sounds: DataFrame) -> DataFrame:
-    """The tracks worth ranking for each playlist, none of which it has yet, with their signals."""
-    tracks = materialize(members.groupBy("id").agg(F.expr("count(*) AS reach")).join(sounds, "id", "left"))
-    heard = spread_join(members, sounds, ["id"])
-    centers = heard.groupBy("playlist_id").agg(mean_point("point").alias("center"))
-    offers = (
-        _companion_votes(members)
-        .unionByName(_hit_offers(members, heard, tracks))
+    tracks = materialize(reach.join(sound_points(records), "id", "left"))
+    playlists = (
+        spread_join(members, tracks, ["id"])
+        .groupBy("playlist_id")
+        .agg(mean_point("point").alias("center"), F.expr("count(point) AS heard"))
+    )
+    return materialize(playlists), tracks
+
+
+def _candidates(members: DataFrame, records: DataFrame) -> DataFrame:
+    """The tracks worth ranking for each playlist, with their signals and whether each `is_member` already."""
+    votes, (playlists, tracks) = run_together(
+        members.sparkSession, lambda: _circle_votes(members), lambda: _describe(members, records)
+    )
+    offers = materialize(
+        votes.unionByName(_hit_offers(playlists, tracks), allowMissingColumns=True)
+        .unionByName(members.selectExpr("*", "true AS member"), allowMissingColumns=True)
         .groupBy("playlist_id", "id")
-        .agg(F.expr("sum(votes) AS votes"))
-        .join(members, ["playlist_id", "id"], "left_anti")
+        .agg(
+            F.expr("count(member) > 0 AS is_member"),
+            F.expr("count(hit) > 0 AS is_hit"),
+            F.expr("coalesce(if(count(member) > 0, sum(votes_if_member), sum(votes)), 0) AS votes"),
+        )
+        .where("is_hit OR votes > 0")
     )
-    offers = spread_join(spread_join(materialize(offers), tracks, ["id"]), centers, ["playlist_id"], "left")
-    return offers.withColumn("distance", sound_distance("point", "center")).selectExpr(
-        "playlist_id",
-        "id",
-        "ln(1 + votes) AS company",
-        "ln(reach) AS fame",
-        "coalesce(1 / (1 + distance), 0) AS sound_fit",
+    return (
+        spread_join(spread_join(offers, tracks, ["id"]), playlists, ["playlist_id"], sample_from=offers)
+        .withColumn("distance", sound_distance("point", "center"))
+        .selectExpr(
+            "playlist_id",
+            "id",
+            "is_member",
+            "ln(1 + votes) AS company",
+            "ln(1 + reach - int(is_member)) AS fame",
+            # Without one of its n tracks, a playlist's center is n / (n - 1) times as far from that track.
+            "coalesce(1 / (1 + distance * try_divide(heard, heard - int(is_member))), 0) AS sound_fit",
+        )
     )
 
 
-def learn_weights(members: DataFrame, sounds: DataFrame) -> dict[str, float]:
-    """The weight of each signal in telling hidden members of a playlist from its other candidates."""
-    is_hidden = "pmod(xxhash64(playlist_id, id), 5) = 0"
-    hidden = members.where(is_hidden).selectExpr("*", "1D AS label")
-    examples = _candidates(members.where(f"NOT {is_hidden}"), sounds).join(hidden, ["playlist_id", "id"], "left")
-    examples = materialize(examples.select(*PRIOR_WEIGHTS, "label").fillna(0, "label"))
-    labels = dict(examples.groupBy("label").count().collect())
-    if min(labels.get(0, 0), labels.get(1, 0)) < MIN_HIDDEN_CANDIDATES:
+def learn_weights(candidates: DataFrame) -> dict[str, float]:
+    """The weight of each signal in telling the members of a playlist from its other candidates."""
+    # Rounding turns any number of candidates into a small table of counts for the solver to iterate on.
+    rounded = [F.expr(f"rint({signal} * 20) / 20 AS {signal}") for signal in PRIOR_WEIGHTS]
+    examples = candidates.groupBy(F.expr("double(is_member) AS label"), *rounded).count()
+    examples, rarer_class = materialize_and_measure(examples, "least(sum(count * label), sum(count * (1 - label)))")
+    if (rarer_class or 0) < MIN_EXAMPLES:
         return PRIOR_WEIGHTS
     vectors = examples.withColumn("features", array_to_vector(as_doubles(list(PRIOR_WEIGHTS))))
-    model = LogisticRegression(maxIter=25, regParam=1e-4, tol=1e-4).fit(vectors)
+    model = LogisticRegression(weightCol="count", maxIter=25, regParam=1e-4, tol=1e-4).fit(vectors)
     return dict(zip(PRIOR_WEIGHTS, model.coefficients.toArray().tolist()))
 
 
-def suggest_tracks(members: DataFrame, tracks: DataFrame, count: int = 10) -> DataFrame:
+def suggest_tracks(members: DataFrame, records: DataFrame, count: int = 10) -> DataFrame:
     """Per playlist, the `count` best tracks that it lacks, with their `score` and the signals behind it.
 
-    `members` holds distinct (`playlist_id`, `id`); `tracks` are the complete feature records.
+    `members` holds distinct (`playlist_id`, `id`); `records` has one complete feature record per track.
     """
-    spark = members.sparkSession
-    members, sounds = run_together(
-        spark, lambda: materialize(members), lambda: materialize(with_clusters(sound_points(tracks), SOUND_CLUSTERS))
-    )
-    weights, candidates = run_together(
-        spark, lambda: learn_weights(members, sounds), lambda: _candidates(members, sounds)
-    )
+    candidates = materialize(_candidates(materialize(members), records))
+    weights = learn_weights(candidates)
     score = " + ".join(f"{weight}D * {signal}" for signal, weight in weights.items())
-    scored = candidates.selectExpr("*", f"{score} AS score")
+    scored = candidates.where("NOT is_member").selectExpr("*", f"{score} AS score")
     best = top_per_group(scored, ["playlist_id"], [F.desc("score"), "id"], count, "suggestion_rank")
     return best.select("playlist_id", "suggestion_rank", "id", "score", *weights)
 

@@ -63,12 +63,15 @@ def value_kind(value: str) -> Column:
         END""")
 
 
-def typed_field(value: str, name: str, data_type: str) -> Column:
-    """A string or number field of a variant object; null if it is absent or of another JSON kind.
+def typed_fields(value: str, schema: str) -> Column:
+    """A variant object as a struct. A numeric field is null if it is absent or no JSON number.
 
-    A plain cast would turn the text "0.5" or `true` into a number, and a number into a text.
+    A cast of the variant would turn the text "0.5" or `true` into a number.
     """
-    text = f"to_json(variant_get({value}, '$.{name}'))"
-    if data_type != "string":
-        return F.expr(f"try_cast({text} AS {data_type}) AS {name}")
-    return F.expr(f"""if(startswith({text}, '"'), variant_get({value}, '$.{name}', 'string'), NULL) AS {name}""")
+    return F.expr(f"from_json(to_json({value}), '{schema}', {_STRICT})")
+
+
+def string_field(value: str, name: str) -> Column:
+    """A field of a variant object; null if it is absent or no JSON string."""
+    is_string = f"schema_of_variant(variant_get({value}, '$.{name}')) = 'STRING'"
+    return F.expr(f"if({is_string}, variant_get({value}, '$.{name}', 'string'), NULL)")

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from trackloom.operators import point_batches
 from trackloom.operators.point_batches import as_matrix, closest, curve_positions, distances, neighbors_along_curve
 from trackloom.operators.ranking import top_per_group
+from trackloom.operators.skew import shuffle_partitions
 from trackloom.sources.scratch import materialize_and_measure
 from trackloom.sources.tables import empty_table
 
@@ -54,8 +55,7 @@ def _search_curves(points: DataFrame, total: int, sample: np.ndarray, count: int
                 if len(stretch) > 1:
                     yield neighbors_along_curve(stretch["id"], as_matrix(stretch["point"]), count)
 
-    most_tasks = int(points.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    tasks = max(1, min(most_tasks, total * CURVES_PER_WAVE // MIN_POINTS_PER_TASK))
+    tasks = max(1, min(shuffle_partitions(points), total * CURVES_PER_WAVE // MIN_POINTS_PER_TASK))
     order = ["curve", "position", "detail", "id"]
     placed = points.mapInArrow(place, "curve bigint, position bigint, detail double, id string, point array<double>")
     return placed.repartitionByRange(tasks, *order).sortWithinPartitions(*order).mapInArrow(compare, _FOUND)

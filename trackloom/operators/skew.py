@@ -12,6 +12,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from trackloom.sources.scratch import materialize
+
 # A key with more rows than this is split into pieces of about this many rows.
 HOT_KEY_ROWS_SETTING = "spark.trackloom.skew.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 10_000
@@ -20,10 +22,15 @@ DEFAULT_HOT_KEY_ROWS = 10_000
 MAX_HOT_KEYS = 1_000
 SAMPLED_ROWS_PER_PIECE = 20
 
-# In a join with many rows per key on both sides, a task takes about this many rows of the left side.
+# In a join with many rows per key on both sides, a tile has about this many rows of a side that is cut.
 ROWS_PER_TILE = 256
 
 
+def shuffle_partitions(rows: DataFrame) -> int:
+    """The number of partitions that the session gives a shuffle."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 @dataclass(frozen=True)
 class HotKeys:
     """The hot values of `keys` in some table: their hashes, each with its number of pieces."""
@@ -34,8 +41,7 @@ class HotKeys:
     @classmethod
     def find(cls, rows: DataFrame, keys: Sequence[str]) -> "HotKeys":
         """Estimate the hot keys from a sample. A poor estimate affects only speed, never the result."""
-        conf = rows.sparkSession.conf
-        piece_rows = int(conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
+        piece_rows = int(rows.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
         fraction = min(1.0, SAMPLED_ROWS_PER_PIECE / piece_rows)
         piece_hits = piece_rows * fraction
         heaviest = (
@@ -47,7 +53,7 @@ class HotKeys:
             .orderBy(F.desc("count"))
             .take(MAX_HOT_KEYS)
         )
-        most_pieces = 4 * int(conf.get("spark.sql.shuffle.partitions"))
+        most_pieces = 4 * shuffle_partitions(rows)
         return cls(keys, {key: min(math.ceil(hits / piece_hits), most_pieces) for key, hits in heaviest})
 
     @property
@@ -81,6 +87,15 @@ def _will_be_broadcast(rows: DataFrame) -> bool:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= threshold
 
 
+def with_true_size(summary: DataFrame) -> DataFrame:
+    """An aggregate in a form whose size Spark knows before it plans a join with a much larger table.
+
+    Spark takes an aggregate to be about as large as its input, and by the time it knows better it has
+    shuffled the other side. So unless even that estimate is small, the aggregate is stored first.
+    """
+    return summary if _will_be_broadcast(summary) else materialize(summary)
+
+
 def spread_join(
     many: DataFrame, few: DataFrame, keys: Sequence[str], how: str = "inner", sample_from: DataFrame | None = None
 ) -> DataFrame:
@@ -110,17 +125,28 @@ def narrowed_to(table: DataFrame, batch: DataFrame, key: str) -> DataFrame:
     return table.join(keys, key, "left_semi")
 
 
-def tiled_join(left: DataFrame, right: DataFrame, key: str, size: str) -> DataFrame:
+def tiled_join(left: DataFrame, right: DataFrame, key: str, size: str, right_size: str | None = None) -> DataFrame:
     """An inner join with many rows per key on both sides, cut into tiles that tasks share.
 
-    Both sides have the column `size`, which tells roughly how many rows `left` has for the key.
+    Both sides have the column `size`, which tells roughly how many rows `left` has for the key. If `right`
+    may have far more, both also have the column `right_size`, and the tiles are cut in both directions.
     """
-    tiles = f"ceil({size} / {ROWS_PER_TILE})"
-    return (
-        left.selectExpr("*", f"pmod(xxhash64(*), {tiles}) AS _tile")
-        .join(right.selectExpr("*", f"explode(sequence(0, {tiles} - 1)) AS _tile").drop(size), [key, "_tile"])
-        .drop("_tile")
-    )
+
+    def cut(dealt: DataFrame, repeated: DataFrame, rows: str, tile: str) -> tuple[DataFrame, DataFrame]:
+        tiles = f"ceil({rows} / {ROWS_PER_TILE})"
+        return (
+            dealt.selectExpr("*", f"pmod(xxhash64(*), {tiles}) AS {tile}"),
+            repeated.selectExpr("*", f"explode(sequence(0, {tiles} - 1)) AS {tile}"),
+        )
+
+    left, right = cut(left, right, size, "_row")
+    tile = [key, "_row"]
+    if right_size:
+        right, left = cut(right, left, right_size, "_column")
+        right, tile = right.drop(right_size), [*tile, "_column"]
+    # The output dwarfs the inputs, whose size would lead Spark to broadcast one or to use only a few tasks.
+    spread = left.repartition(shuffle_partitions(left), *tile)
+    return spread.join(right.drop(size).hint("merge"), tile).drop("_row", "_column")
 
 
 def use_all_cores(scan: DataFrame) -> DataFrame:

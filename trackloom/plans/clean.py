@@ -19,11 +19,16 @@ from trackloom.sources.tables import read_tables
 from trackloom.workspace import Workspace
 
 
-def clean_records(titles: DataFrame, records: DataFrame, keys: Sequence[str] = ("id",)) -> DataFrame:
-    """All `records` that have a row in `titles`, with that row's columns in front and no link fields."""
+def clean_records(
+    titles: DataFrame, records: DataFrame, keys: Sequence[str] = ("id",), sample_from: DataFrame | None = None
+) -> DataFrame:
+    """All `records` that have a row in `titles`, with that row's columns in front and no link fields.
+
+    Hot ids are looked for in `sample_from`, if there is a copy of the records that is cheaper to scan.
+    """
     records = records.drop(*LINK_FIELDS).where("id IS NOT NULL")
     own_columns = [records[f"`{name.replace('`', '``')}`"] for name in records.columns if name not in titles.columns]
-    joined = spread_join(records.select(*keys, *own_columns), titles, keys)
+    joined = spread_join(records.select(*keys, *own_columns), titles, keys, sample_from=sample_from)
     return joined.select(*titles.columns, *own_columns)
 
 
@@ -38,6 +43,7 @@ def clean_record_files(
     title_schema: str = TITLES,
     record_schema: str | None = FEATURE_RECORDS,
     keys: Sequence[str] = ("id",),
+    sample_from: DataFrame | None = None,
 ) -> DataFrame:
     """Clean the JSON records in `folder`/titles and `folder`/features into `folder`/cleaned, and read that back.
 
@@ -45,7 +51,7 @@ def clean_record_files(
     """
     titles = read_json(spark, f"{folder}/titles", title_schema)
     records = read_json(spark, f"{folder}/features", record_schema)
-    cleaned = clean_records(titles, records, keys)
+    cleaned = clean_records(titles, records, keys, sample_from)
     write_json(cleaned, f"{folder}/cleaned")
     return read_json(spark, f"{folder}/cleaned", cleaned.schema)
 
@@ -100,4 +106,4 @@ def clean_track_records(spark: SparkSession, data_dir: str, out_dir: str | None
         lambda: write_json(titles, f"{folder}/titles"),
         lambda: write_json(records, f"{folder}/features"),
     )
-    return clean_record_files(spark, folder)
+    return clean_record_files(spark, folder, sample_from=records)

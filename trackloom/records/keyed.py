@@ -8,9 +8,9 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trackloom.functions.json_text import json_shape, parse_object, typed_field, value_kind
+from trackloom.functions.json_text import json_shape, parse_object, string_field, typed_fields, value_kind
 from trackloom.operators.skew import use_all_cores
-from trackloom.schemas import FEATURE_TYPES, LINK_FIELDS
+from trackloom.schemas import FEATURE_COLUMNS, FEATURES, LINK_COLUMNS, LINK_FIELDS
 from trackloom.sources.tables import read_table
 
 KEYED_TABLES = ("crawl_lists", "title_files", "feature_files")
@@ -79,16 +79,16 @@ def feature_entries(files: DataFrame, keep_unknown_fields: bool = False) -> Data
             ELSE 'record'
         END AS outcome"""
     raw_text = F.expr("if(outcome = 'record', NULL, coalesce(bad_body, to_json(value), 'null')) AS raw_text")
-    types = {"id": "string", **FEATURE_TYPES, **dict.fromkeys(LINK_FIELDS, "string")}
-    fields = [typed_field("value", name, kind) for name, kind in types.items()]
+    typed = F.when(F.col("outcome") == "record", typed_fields("value", f"{FEATURE_COLUMNS}, {LINK_COLUMNS}"))
+    fields = [F.coalesce(string_field("value", "id"), "entry_key").alias("id"), "typed.*"]
     if keep_unknown_fields:
-        every_field = F.col("value").try_cast("map<string, variant>")
-        fields.append(F.map_filter(every_field, lambda name, _: ~name.isin(*types)).alias("unknown_fields"))
+        every_field, known = F.col("value").try_cast("map<string, variant>"), ["id", *FEATURES, *LINK_FIELDS]
+        fields.append(F.map_filter(every_field, lambda name, _: ~name.isin(known)).alias("unknown_fields"))
     return (
         _variant_entries(files)
         .selectExpr("*", outcome)
+        .withColumn("typed", typed)
         .select(*_file_columns(files), "entry_key", "outcome", raw_text, *fields)
-        .withColumn("id", F.coalesce("id", "entry_key"))
     )
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from trackloom.functions.dates import crawl_day
 from trackloom.operators.ranking import latest_by
-from trackloom.operators.skew import spread_join
+from trackloom.operators.skew import spread_join, with_true_size
 from trackloom.sources.tables import read_table
 
 # The order in which items were crawled. Where sightings of a track disagree, the last one wins.
@@ -61,7 +61,7 @@ def tracks_of_crawls(pages: DataFrame, crawls: DataFrame) -> DataFrame:
 
 def current_members(pages: DataFrame) -> DataFrame:
     """The distinct (`playlist_id`, `id`) of each playlist's last crawl that got an answer."""
-    return tracks_of_crawls(pages, last_crawls(pages)).select("playlist_id", "id").distinct()
+    return tracks_of_crawls(pages, with_true_size(last_crawls(pages))).select("playlist_id", "id").distinct()
 
 
 def positioned_sightings(pages: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trackloom.functions.dates import crawl_day
+from trackloom.operators.skew import with_true_size
 from trackloom.records.crawl_lists import listed_playlists
 from trackloom.records.playlists import last_crawls, tracks_of_crawls
 from trackloom.sources.scratch import materialize
@@ -57,7 +58,7 @@ def playlist_yield(crawl_lists: DataFrame, pages: DataFrame) -> DataFrame:
     """Per listed playlist, the `calls` it has cost, its current `tracks` and those that no other listed one has."""
     listed = materialize(listed_playlists(crawl_lists).select("playlist_id", "playlist_name"))
     calls = pages.groupBy("playlist_id").agg(F.expr("count(DISTINCT page_id) AS calls"))
-    crawls = last_crawls(pages).join(listed, "playlist_id", "left_semi")
+    crawls = with_true_size(last_crawls(pages).join(listed, "playlist_id", "left_semi"))
     members = materialize(tracks_of_crawls(pages, crawls).select("playlist_id", "id").distinct())
     sole = (
         members.groupBy("id")

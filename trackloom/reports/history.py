@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from trackloom.functions.dates import crawl_day
 from trackloom.operators.as_of import join_as_of
+from trackloom.operators.skew import with_true_size
 from trackloom.records.features import daily_records
 from trackloom.records.playlists import last_crawls, last_titles, placements, sighted_ids, tracks_of_crawls
 from trackloom.sources.tables import read_table, read_tables
@@ -18,12 +19,13 @@ PLAYLIST_SOUND = ("danceability", "energy", "valence", "tempo")
 def _snapshots(pages: DataFrame) -> DataFrame:
     """Each playlist's last answered crawl of every day, numbered in order."""
     in_order = "OVER (PARTITION BY playlist_id ORDER BY crawl_day)"
-    return last_crawls(pages.select("*", crawl_day()), per=["crawl_day"]).selectExpr(
+    snapshots = last_crawls(pages.select("*", crawl_day()), per=["crawl_day"]).selectExpr(
         "*",
         f"row_number() {in_order} AS snapshot_no",
         f"lag(crawl_day) {in_order} AS previous_day",
         f"lead(crawl_day) {in_order} IS NULL AS is_last",
     )
+    return with_true_size(snapshots)
 
 
 def track_turnover(pages: DataFrame) -> DataFrame:
