@@ -5,8 +5,9 @@ from dataclasses import replace
 import pytest
 from pyspark.errors import AnalysisException
 
-from tests.rows import day, deliver, energy_stump, features, frame, item, moment, page, record, response
+from tests.rows import day, deliver, energy_stump, features, frame, item, leaf, moment, page, record, response
 from tests.support import Stopped, assert_matches_sql, assert_same_rows, files_in
+from trackloom.models.forest import save_model
 from trackloom.plans.catalog_run import genre_catalog_end_to_end, refresh_stages
 from trackloom.plans.clean import clean_record_files, clean_records
 from trackloom.plans.daily_merge import merge_genre_table_daily, merge_rejects
@@ -56,6 +57,11 @@ def test_a_track_is_scored_in_both_formats_or_quarantined(spark, catalog, worksp
     assert reject[1:4] == (5, "spoiled", "null_feature") and '"tempo":null' in reject.raw_text
 
 
+def test_a_model_in_the_workspace_is_used_instead_of_the_pretrained_one(spark, catalog, workspace):
+    save_model(frame(spark, "forest_nodes", [leaf(1, 1, {5: 1.0}, is_root=True)]), workspace.model_path)
+    assert {row.genre for row in predict_genres(spark, catalog, workspace.root).collect()} == {"jazz"}
+
+
 def test_days_can_be_merged_twice_and_out_of_order(spark, catalog, workspace):
     for day_number in (1, 0, 1):
         merged = merge_genre_table_daily(spark, catalog, workspace.root, day(day_number))

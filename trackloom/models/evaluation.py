@@ -89,19 +89,19 @@ def lower_medians(samples: DataFrame, columns: Sequence[str]) -> dict[str, float
 def input_importance(samples: DataFrame, forest: Forest) -> DataFrame:
     """Per input, how the predictions suffer when it alone is replaced by its median."""
     medians = lower_medians(samples, forest.inputs)
-    fills = F.map_from_arrays(F.lit(list(medians)), F.lit(list(medians.values()))).cast("map<string, double>")
-    replaced = {name: F.expr(f"if(input_name = '{name}', fill_value, {name})") for name in forest.inputs}
+    fills = [medians.get(name, 0.0) for name in forest.inputs]
     return (
-        samples.withColumn("usual_code", forest.code())
-        .select("*", F.explode(fills).alias("input_name", "fill_value"))
-        .withColumns(replaced)
-        .withColumn("code", forest.code())
-        .groupBy("input_name", "fill_value")
+        samples.withColumns({"usual_code": forest.code(), "codes": forest.codes_with_each_replaced(fills)})
+        .selectExpr("genre_code", "usual_code", "posexplode(codes) AS (place, code)")
+        .groupBy("place")
         .agg(
+            F.get(F.lit(list(forest.inputs)), "place").alias("input_name"),
+            F.get(F.lit(fills), "place").alias("fill_value"),
             F.expr("count_if(code != usual_code) AS changed"),
             F.expr("count_if(code = genre_code) AS correct"),
             F.expr("count_if(usual_code = genre_code) - count_if(code = genre_code) AS correct_lost"),
         )
+        .drop("place")
     )
 
 

@@ -20,7 +20,7 @@ from trackloom.models import tree_walk
 from trackloom.models.inputs import GENRE_INPUTS
 from trackloom.models.tree_walk import Trees, as_lists
 from trackloom.schemas import TABLES
-from trackloom.sources.filesystem import create_text, read_text
+from trackloom.sources.filesystem import create_text, exists, read_text
 from trackloom.sources.tables import read_table
 
 # The walk travels with the tasks, so executors don't need this package installed.
@@ -95,6 +95,17 @@ class Forest:
 
         return forest_code(as_doubles(self.inputs))
 
+    def codes_with_each_replaced(self, fills: Sequence[float]) -> Column:
+        """An array, in the order of `inputs`, with the `code` if that input alone had its value in `fills`."""
+        arrays = self._arrays
+
+        @F.arrow_udf("array<bigint>")
+        def forest_codes(inputs: pa.Array) -> pa.Array:
+            trees = Trees(*arrays.value)
+            return as_lists([trees.codes_with_each_replaced(rows, fills) for rows in trees.chunks(inputs)])
+
+        return forest_codes(as_doubles(self.inputs))
+
     def votes(self) -> Column:
         """An array with each class's leaf shares, summed over the trees."""
         arrays = self._arrays
@@ -135,6 +146,11 @@ def save_model(
     create_text(nodes.sparkSession, f"{path}/{_MANIFEST}", json.dumps(manifest, indent=2))
 
 
+def has_model(spark: SparkSession, path: str) -> bool:
+    """Whether a model has been saved to the end in `path`."""
+    return exists(spark, f"{path}/{_MANIFEST}")
+
+
 def read_model_manifest(spark: SparkSession, path: str) -> dict[str, Any]:
     """The `inputs` and training `settings` of a stored model."""
     return json.loads(read_text(spark, f"{path}/{_MANIFEST}"))

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trackloom.functions.genres import leading_code
-from trackloom.models.forest import Forest, read_model_nodes, save_model
+from trackloom.models.forest import Forest, has_model, read_model_nodes, save_model
 from trackloom.models.inputs import GENRE_INPUTS
 from trackloom.models.node_tables import nodes_of_sklearn_forest, nodes_of_spark_model, with_routes
 from trackloom.sources.tables import read_table
@@ -22,6 +22,13 @@ def import_forest(nodes: DataFrame, path: str, inputs: Sequence[str] = GENRE_INP
     return Forest.load(nodes.sparkSession, path)
 
 
+def current_forest(workspace: Workspace, data_dir: str) -> Forest:
+    """The workspace's model. Only if it has none yet is the pre-trained forest in `data_dir` imported."""
+    if has_model(workspace.spark, workspace.model_path):
+        return Forest.load(workspace.spark, workspace.model_path)
+    return import_forest(read_table(workspace.spark, data_dir, "forest_nodes"), workspace.model_path)
+
+
 def import_sklearn_forest(spark: SparkSession, estimator, path: str, inputs: Sequence[str] | None = None) -> Forest:
     """Store a fitted scikit-learn forest. `inputs` name its columns, unless it was fitted on named ones."""
     inputs = list(inputs or estimator.feature_names_in_)

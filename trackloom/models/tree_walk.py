@@ -1,7 +1,7 @@
 """Walk all trees of a forest for a batch of rows at once. This is the part that runs inside tasks."""
 
 from collections import deque
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -45,6 +45,11 @@ class Trees(NamedTuple):
         (leaves,) = deque(self.levels(rows), maxlen=1)
         return _pick(self.shares, leaves).sum(axis=0)
 
+    def codes_with_each_replaced(self, rows: np.ndarray, fills: Sequence[float]) -> np.ndarray:
+        """Per row and input, the winning class if that input alone is replaced."""
+        variants = (np.where(replaced, fills, rows) for replaced in np.eye(len(fills), dtype=bool))
+        return np.column_stack([self.votes(variant).argmax(axis=1) for variant in variants])
+
     def contributions(self, rows: np.ndarray) -> np.ndarray:
         """Per row and input, how far the tests of that input moved the winning class's probability."""
         levels = list(self.levels(rows))

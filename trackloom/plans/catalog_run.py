@@ -6,8 +6,8 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from trackloom.functions.features import all_present
-from trackloom.models.forest import Forest, pretrained_forest
-from trackloom.models.importing import import_forest
+from trackloom.models.forest import Forest
+from trackloom.models.importing import current_forest
 from trackloom.models.scoring import with_genres
 from trackloom.plans.clean import clean_latest_records, clean_records
 from trackloom.plans.ingest import Crawl, land_answers, merge_pages
@@ -17,7 +17,7 @@ from trackloom.plans.stages import Stage, read_ledger, run_stages
 from trackloom.records.features import answer_records, latest_answers
 from trackloom.schemas import FEATURE_COLUMNS, RESULT, TITLES
 from trackloom.session import in_background, run_together
-from trackloom.sources.tables import read_table, read_tables
+from trackloom.sources.tables import read_tables
 from trackloom.workspace import Workspace
 
 
@@ -96,14 +96,14 @@ def genre_catalog_end_to_end(
     run_date: date | None = None,
     run_id: str | None = None,
 ) -> DataFrame:
-    """Ingest, clean, score and publish with the pre-trained forest, and return the published table.
+    """Ingest, clean, score and publish in one resumable run, and return the published table.
 
     With a `run_date`, only that day's pages are merged into the stored state, as a daily schedule needs.
     Without one, everything is, and the run is dated by the last crawled day.
     """
     workspace, crawl = Workspace.at(spark, out_dir), Crawl.read(spark, data_dir)
     with in_background(spark) as start:
-        forest = start(import_forest, read_table(spark, data_dir, "forest_nodes"), workspace.model_path)
+        forest = start(current_forest, workspace, data_dir)
         if run_date:
             crawl = crawl.during([run_date])
         else:
@@ -116,5 +116,5 @@ def refresh_genre_table(spark: SparkSession, data_dir: str, out_dir: str, run_id
     workspace = Workspace(spark, out_dir)
     titles, records = read_tables(spark, data_dir, "track_titles", "audio_features")
     run_folder = workspace.path(f"refreshes/{run_id}")
-    run_stages(records, refresh_stages(workspace, titles, pretrained_forest(spark, data_dir)), run_folder)
+    run_stages(records, refresh_stages(workspace, titles, current_forest(workspace, data_dir)), run_folder)
     return read_ledger(spark, run_folder)

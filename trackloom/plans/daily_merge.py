@@ -5,7 +5,8 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from trackloom.models.forest import Forest, pretrained_forest
+from trackloom.models.forest import Forest
+from trackloom.models.importing import current_forest
 from trackloom.operators.ranking import latest_by
 from trackloom.plans.score import score_once
 from trackloom.records.features import daily_records
@@ -62,5 +63,5 @@ def merge_genre_table_daily(
     records, titles = read_tables(spark, data_dir, "audio_features", "track_titles")
     if run_date:
         records = records.where(f"run_date = DATE '{run_date}'")
-    merge_days(workspace, records, titles, pretrained_forest(spark, data_dir))
+    merge_days(workspace, records, titles, current_forest(workspace, data_dir))
     return merged_genres(workspace)

@@ -5,7 +5,7 @@ from html import escape
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trackloom.models.forest import pretrained_forest
+from trackloom.models.importing import current_forest
 from trackloom.plans.clean import clean_latest_records
 from trackloom.plans.score import score_tracks
 from trackloom.schemas import RESULT
@@ -60,7 +60,7 @@ def publish_genre_table(spark: SparkSession, data_dir: str, out_dir: str | None
     """Score the catalog into the final folder, publish it as the genre table and return the whole table."""
     workspace = Workspace.at(spark, out_dir)
     titles, records = read_tables(spark, data_dir, "track_titles", "audio_features")
-    score_tracks(workspace, clean_latest_records(titles, records), pretrained_forest(spark, data_dir))
+    score_tracks(workspace, clean_latest_records(titles, records), current_forest(workspace, data_dir))
     return publish_results(spark, workspace.path("final"))
 
 

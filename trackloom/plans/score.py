@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from trackloom.functions.features import all_present
 from trackloom.functions.genres import is_genre_code
 from trackloom.models.forest import Forest, save_model
+from trackloom.models.importing import current_forest
 from trackloom.models.inputs import is_usable, usable_samples, with_genre_names
 from trackloom.models.scoring import with_genres
 from trackloom.models.training import ForestSettings, fit_genre_forest
@@ -64,15 +65,15 @@ def score_tracks(workspace: Workspace, tracks: DataFrame, forest: Forest) -> Dat
     return read_json(workspace.spark, workspace.path("final/json"), RESULT)
 
 
-def score_cleaned_files(workspace: Workspace) -> DataFrame:
-    """Score each track's latest record among the workspace's cleaned records with its stored model.
+def score_cleaned_files(workspace: Workspace, forest: Forest) -> DataFrame:
+    """Score each track's latest record among the workspace's cleaned records.
 
     Titles come from the title records, which may be newer than the cleaned ones.
     """
     spark = workspace.spark
     titles = read_json(spark, workspace.path("records/titles"), TITLES)
     cleaned = read_json(spark, workspace.path("records/cleaned"), CLEANED_RECORDS)
-    return score_tracks(workspace, clean_latest_records(titles, cleaned), Forest.load(spark, workspace.model_path))
+    return score_tracks(workspace, clean_latest_records(titles, cleaned), forest)
 
 
 def train_model(workspace: Workspace, labeled: DataFrame, settings: ForestSettings = ForestSettings()) -> None:
@@ -88,16 +89,16 @@ def train_model(workspace: Workspace, labeled: DataFrame, settings: ForestSettin
 
 
 def predict_genres(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Store the pre-trained model, the titles and the cleaned records, then run the scoring job on them."""
+    """Write the titles and the cleaned records as JSON, and score these files with the stored model."""
     workspace = Workspace.at(spark, out_dir)
-    titles, records, nodes = read_tables(spark, data_dir, "track_titles", "audio_features", "forest_nodes")
-    run_together(
+    titles, records = read_tables(spark, data_dir, "track_titles", "audio_features")
+    forest, *_ = run_together(
         spark,
-        lambda: save_model(nodes, workspace.model_path),
+        lambda: current_forest(workspace, data_dir),
         lambda: write_json(titles, workspace.path("records/titles")),
         lambda: write_json(clean_latest_records(titles, records), workspace.path("records/cleaned")),
     )
-    return score_cleaned_files(workspace)
+    return score_cleaned_files(workspace, forest)
 
 
 def train_and_predict_genres(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -8,6 +8,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trackloom.models.forest import Forest
 from trackloom.operators.running_totals import with_running_totals
 from trackloom.plans.clean import clean_record_files, write_keyed_as_records
 from trackloom.plans.publish import GENRE_TABLE, preview, preview_page, publish_results
@@ -45,7 +46,8 @@ def clean_landed_records(spark: SparkSession, out_dir: str, infer_schema: bool =
 
 def score_cleaned_records(spark: SparkSession, out_dir: str) -> DataFrame:
     """Score the workspace's cleaned records with its stored model, into JSON and CSV results."""
-    return score_cleaned_files(Workspace(spark, out_dir))
+    workspace = Workspace(spark, out_dir)
+    return score_cleaned_files(workspace, Forest.load(spark, workspace.model_path))
 
 
 def publish_scored_results(spark: SparkSession, out_dir: str, table: str = GENRE_TABLE) -> DataFrame:

@@ -1,6 +1,6 @@
 """How playlists and titles change from day to day.
 
-Every window here comes after a reduction to one row per key and day, so the calendar bounds its size.
+Every window and set here has at most one element per key and day, so the calendar bounds its size.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,18 +30,17 @@ def _snapshots(pages: DataFrame) -> DataFrame:
 
 def track_turnover(pages: DataFrame) -> DataFrame:
     """Per playlist and crawled day, its tracks and how many came and went since the day crawled before."""
-    snapshots = _snapshots(pages).select("playlist_id", "crawled_at", "crawl_day", "previous_day")
-    last_seen = "lag(crawl_day) OVER (PARTITION BY playlist_id, id ORDER BY crawl_day)"
+    snapshots = _snapshots(pages)
     sizes = (
         tracks_of_crawls(pages, snapshots)
-        .select("playlist_id", "crawl_day", "previous_day", "id")
-        .distinct()
-        .selectExpr("playlist_id", "crawl_day", f"{last_seen} = previous_day AS stayed")
-        .groupBy("playlist_id", "crawl_day")
-        .agg(F.expr("count(*) AS tracks"), F.expr("count_if(stayed) AS stayed"))
+        .groupBy("playlist_id", "id")
+        .agg(F.expr("collect_set(snapshot_no) AS held_in"))
+        .selectExpr("*", "explode(held_in) AS snapshot_no")
+        .groupBy("playlist_id", "snapshot_no")
+        .agg(F.expr("count(*) AS tracks"), F.expr("count_if(array_contains(held_in, snapshot_no - 1)) AS stayed"))
     )
     return (
-        snapshots.join(sizes, ["playlist_id", "crawl_day"], "left")
+        snapshots.join(sizes, ["playlist_id", "snapshot_no"], "left")
         .fillna(0, ["tracks", "stayed"])
         .selectExpr(
             "playlist_id",

@@ -20,8 +20,8 @@ def write_keyed_files(
         files = -(-entries // entries_per_file)
         bodies = (
             rows.groupBy(F.expr(f"pmod(xxhash64({key}), {files}) AS file_no"))
-            .agg(F.expr(f"to_json(map_from_entries(collect_list(struct({key}, {value})))) AS body"))
-            .select("body")
+            .agg(F.expr(f"map_from_entries(collect_list(struct({key}, {value}))) AS entries"))
+            .selectExpr("to_json(entries, map('ignoreNullFields', 'false')) AS body")
         )
     bodies.write.mode("overwrite").option("maxRecordsPerFile", 1).text(path)
 

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trackloom.functions.genres import UNKNOWN_GENRE
-from trackloom.models.forest import Forest, pretrained_forest
-from trackloom.models.importing import import_forest
+from trackloom.models.forest import Forest
+from trackloom.models.importing import current_forest
 from trackloom.models.scoring import with_genres
 from trackloom.operators.ranking import latest_by
 from trackloom.operators.skew import narrowed_to, spread_join
@@ -13,7 +13,7 @@ from trackloom.records.features import RECORD_ORDER, latest_records
 from trackloom.records.rejects import row_rejects
 from trackloom.schemas import LINK_FIELDS, REJECTS, RESULT
 from trackloom.session import run_together
-from trackloom.sources.tables import read_tables, stream_table
+from trackloom.sources.tables import read_table, stream_table
 from trackloom.sources.versioned import VersionedTable
 from trackloom.streaming.job import StreamJob, cached, first_arrivals
 from trackloom.workspace import Workspace
@@ -79,8 +79,7 @@ def stream_genre_scoring(
 ) -> DataFrame:
     """Score the feature records that have arrived, each once, with the stored model."""
     workspace = Workspace.at(spark, out_dir)
-    titles, nodes = read_tables(spark, data_dir, "track_titles", "forest_nodes")
-    forest = import_forest(nodes, workspace.model_path)
+    titles, forest = read_table(spark, data_dir, "track_titles"), current_forest(workspace, data_dir)
     records = stream_table(spark, data_dir, "audio_features")
     return scoring_job(records, titles, forest, workspace.path("streams/scoring")).run(every)
 
@@ -89,5 +88,6 @@ def stream_genre_counts(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Bring the number of tracks per genre up to date with the feature records that have arrived."""
-    records, forest = stream_table(spark, data_dir, "audio_features"), pretrained_forest(spark, data_dir)
-    return genre_counts_job(records, forest, Workspace.at(spark, out_dir).path("streams/genre_counts")).run(every)
+    workspace = Workspace.at(spark, out_dir)
+    records, forest = stream_table(spark, data_dir, "audio_features"), current_forest(workspace, data_dir)
+    return genre_counts_job(records, forest, workspace.path("streams/genre_counts")).run(every)
