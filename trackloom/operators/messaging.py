@@ -4,8 +4,9 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from trackloom.operators.skew import HotKeys
+from trackloom.operators.skew import HotKeys, fits_broadcast
 from trackloom.sources.scratch import materialize
 
 
@@ -13,10 +14,13 @@ from trackloom.sources.scratch import materialize
 def sending_along(edges: DataFrame, sender: str) -> Iterator[Callable[[DataFrame], DataFrame]]:
     """Give a function that joins one row per `sender` to all of that sender's edges.
 
-    The edges are salted, partitioned, sorted and cached once, so an iteration shuffles only its
-    messages. A lost executor's share of the cache is recomputed from `edges`. Materialize the
-    result before leaving the block, which frees the cache.
+    Unless they are small enough to broadcast, the edges are salted, partitioned, sorted and cached
+    once, so an iteration shuffles only its messages. A lost executor's share of the cache is recomputed
+    from `edges`. Materialize the result before leaving the block, which frees the cache.
     """
+    if fits_broadcast(edges):
+        yield lambda messages: F.broadcast(edges).join(messages, sender)
+        return
     hot = HotKeys.find(edges, [sender])
     placed = hot.split(edges).repartition(*hot.salted_keys).sortWithinPartitions(*hot.salted_keys).persist()
     try:

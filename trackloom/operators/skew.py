@@ -81,7 +81,7 @@ class HotKeys:
         return f"if({key_hash} IN ({hashes}), map_from_arrays(array({hashes}), array({counts}))[{key_hash}], 1)"
 
 
-def _will_be_broadcast(rows: DataFrame) -> bool:
+def fits_broadcast(rows: DataFrame) -> bool:
     """Whether Spark's own size estimate is within the session's broadcast threshold."""
     threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= threshold
@@ -93,7 +93,7 @@ def with_true_size(summary: DataFrame) -> DataFrame:
     Spark takes an aggregate to be about as large as its input, and by the time it knows better it has
     shuffled the other side. So unless even that estimate is small, the aggregate is stored first.
     """
-    return summary if _will_be_broadcast(summary) else materialize(summary)
+    return summary if fits_broadcast(summary) else materialize(summary)
 
 
 def spread_join(
@@ -107,7 +107,7 @@ def spread_join(
     """
     if how not in ("inner", "left"):
         raise ValueError(f"a {how} join would repeat the unmatched rows of the replicated side")
-    if _will_be_broadcast(few):
+    if fits_broadcast(few):
         return many.join(few, list(keys), how)
     hot = HotKeys.find(many if sample_from is None else sample_from, keys)
     return hot.split(many).join(hot.replicate(few), hot.salted_keys, how).drop("_salt")
@@ -120,7 +120,7 @@ def narrowed_to(table: DataFrame, batch: DataFrame, key: str) -> DataFrame:
     is scanned, so that the join shuffles only the rows that it needs. That reads `batch` once more.
     """
     keys = batch.select(key)
-    if _will_be_broadcast(table) or not _will_be_broadcast(keys):
+    if fits_broadcast(table) or not fits_broadcast(keys):
         return table
     return table.join(keys, key, "left_semi")
 

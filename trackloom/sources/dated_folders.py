@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trackloom.functions.dates import day_token
-from trackloom.sources.filesystem import exists, finished_folders
+from trackloom.sources.filesystem import MARK_FINISHED, exists, finished_folders
 from trackloom.sources.tables import empty_table
 
 
@@ -21,7 +21,7 @@ class DatedFolders:
 
     def replace_day(self, rows: DataFrame, day: date) -> None:
         """Make `rows`, even if there are none, the whole content of one day."""
-        rows.write.parquet(self._folder(day), mode="overwrite")
+        rows.write.options(**MARK_FINISHED).parquet(self._folder(day), mode="overwrite")
 
     def replace_days(self, rows: DataFrame, day_column: str) -> None:
         """Replace every day that occurs in `rows`. Nothing is shuffled, so a huge day costs no more."""

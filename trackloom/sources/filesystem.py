@@ -1,10 +1,14 @@
 """The few file operations that Spark's readers and writers lack, on any Hadoop file system."""
 
+from collections.abc import Iterator
 from contextlib import closing
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
+# The option that makes a write leave the mark that `finished_folders` looks for, whatever the cluster's default.
+MARK_FINISHED = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+
 
 def _locate(spark: SparkSession, path: str):
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
@@ -17,11 +21,15 @@ def exists(spark: SparkSession, path: str) -> bool:
     return filesystem.exists(location)
 
 
-def finished_folders(spark: SparkSession, parent: str) -> list[str]:
-    """The sorted names of the folders in `parent` that a Spark write has marked as complete."""
-    filesystem, pattern = _locate(spark, f"{parent}/*/_SUCCESS")
-    markers = filesystem.globStatus(pattern) or []
-    return sorted(marker.getPath().toString().split("/")[-2] for marker in markers)
+def finished_folders(spark: SparkSession, parent: str) -> Iterator[str]:
+    """The names of the folders in `parent` that a Spark write has marked as complete, greatest first.
+
+    Marks are looked up as the names are taken, so finding the last few needs few calls to the file system.
+    """
+    filesystem, location = _locate(spark, parent)
+    children = filesystem.listStatus(location) if filesystem.exists(location) else []
+    names = sorted((child.getPath().getName() for child in children), reverse=True)
+    return (name for name in names if filesystem.exists(location.suffix(f"/{name}/_SUCCESS")))
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:

@@ -1,13 +1,14 @@
 """A Parquet table that can be updated while it is being read, on a plain file system."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from itertools import islice
 from typing import NamedTuple
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from trackloom.sources.filesystem import finished_folders
+from trackloom.sources.filesystem import MARK_FINISHED, finished_folders
 from trackloom.sources.tables import empty_table
 
 
@@ -41,51 +42,50 @@ class VersionedTable:
 
     def exists(self) -> bool:
         """Whether anything has been written to the end."""
-        return bool(self._versions())
+        return any(self._newest_first())
 
     def read(self) -> DataFrame:
         """The current content, which later writes don't change. A missing table is empty."""
-        live = self._live(self._versions())
+        live = list(self._live())
         if not live:
             return empty_table(self.spark, self.schema)
         rows = self.spark.read.schema(self.schema).parquet(*map(self._folder, live))
-        if self.combine and live[-1].kind == "changes":
+        if self.combine and live[0].kind == "changes":
             return self.combine(rows).select(rows.columns)
         return rows
 
     def replace(self, rows: DataFrame) -> None:
         """Make `rows` the whole content. They may be derived from `read()`."""
-        self._write(rows, self._versions(), "full", "all")
+        self._write(rows, "full", "all")
 
     def add(self, changes: DataFrame, once_as: str | None = None) -> None:
-        """Merge `changes` in. Changes named by `once_as` are skipped if they were added before."""
-        versions = self._versions()
-        if once_as and any(version.label == once_as for version in versions):
+        """Merge `changes` in, unless the last ones were added under the same name `once_as`."""
+        last = next((version for version in self._newest_first() if version.kind == "changes"), None)
+        if last and last.label == once_as:
             return
-        versions.append(self._write(changes, versions, "changes", once_as or "unnamed"))
-        pending = sum(version.kind == "changes" for version in self._live(versions))
-        if self.combine and pending >= self.max_changes:
+        self._write(changes, "changes", once_as or "unnamed")
+        if self.combine and sum(version.kind == "changes" for version in self._live()) >= self.max_changes:
             self.replace(self.read())
 
     def superseded(self) -> list[str]:
         """The folders that neither the current content nor a repeat of the last `add` needs."""
-        versions = self._versions()
-        return [self._folder(version) for version in versions[: -len(self._live(versions)) - 1]]
+        needed = len(list(self._live())) + 1
+        return [self._folder(version) for version in islice(self._newest_first(), needed, None)]
 
-    def _versions(self) -> list[_Version]:
-        return [_Version(*name.split("_", 3)) for name in finished_folders(self.spark, self.root)]
+    def _newest_first(self) -> Iterator[_Version]:
+        return (_Version(*name.split("_", 3)) for name in finished_folders(self.spark, self.root))
 
-    @staticmethod
-    def _live(versions: list[_Version]) -> list[_Version]:
-        start = max((at for at, version in enumerate(versions) if version.kind == "full"), default=0)
-        return versions[start:]
+    def _live(self) -> Iterator[_Version]:
+        for version in self._newest_first():
+            yield version
+            if version.kind == "full":
+                return
 
     def _folder(self, version: _Version) -> str:
         return f"{self.root}/{'_'.join(version)}"
 
-    def _write(self, rows: DataFrame, earlier: list[_Version], kind: str, label: str) -> _Version:
-        number = int(earlier[-1].number) + 1 if earlier else 1
-        version = _Version(f"{number:09d}", kind, uuid4().hex[:8], label)
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet(self._folder(version))
-        return version
+    def _write(self, rows: DataFrame, kind: str, label: str) -> None:
+        newest = next(self._newest_first(), None)
+        number = int(newest.number) + 1 if newest else 1
+        folder = self._folder(_Version(f"{number:09d}", kind, uuid4().hex[:8], label))
+        rows.write.options(**MARK_FINISHED).parquet(folder)
