@@ -129,6 +129,19 @@ def test_clusters_are_tight_and_distances_are_to_their_means(spark, any_data):
         assert (to_own_mean**2).sum() <= 0.65 * (points.to_numpy() ** 2).sum()
 
 
+def test_fewer_tracks_than_clusters_get_one_each(spark, tmp_path):
+    records = [record(number, f"t{number}", energy=float(number)) for number in range(3)]
+    clusters = sound_clusters(spark, deliver(tmp_path, audio_features=records)).collect()
+    assert sorted(row[1:] for row in clusters) == [(0, 0), (1, 0), (2, 0)]
+
+
+def test_no_cluster_stays_empty_among_outliers_of_every_magnitude(spark, tmp_path):
+    tempos = [*np.random.default_rng(0).normal(size=1_000), 1e4, 1e7, 1e10]
+    records = [record(number, f"t{number}", tempo=tempo) for number, tempo in enumerate(tempos)]
+    clusters = sound_clusters(spark, deliver(tmp_path, audio_features=records)).collect()
+    assert {row.cluster_no for row in clusters} == set(range(10))
+
+
 def test_a_freshly_trained_forest_names_most_labeled_tracks_rightly(spark, realistic_data, workspace):
     genres = train_and_predict_genres(spark, realistic_data, workspace.root).toPandas()
     expected = exact(realistic_data, GENRE_TABLE_SQL)

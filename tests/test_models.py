@@ -81,6 +81,12 @@ def test_training_does_not_depend_on_how_the_samples_are_stored(samples):
     assert_same_rows(fit_genre_forest(shuffled, small), fit_genre_forest(samples, small).collect())
 
 
+def test_a_single_sample_is_enough_to_train_on(samples):
+    one = samples.where("sample_id = 0")
+    code, label = one.select(Forest(fit_genre_forest(one)).code(), "genre_code").first()
+    assert code == label
+
+
 def test_training_without_samples_is_an_error(samples):
     with pytest.raises(ValueError, match="no usable rows"):
         fit_genre_forest(samples.limit(0))

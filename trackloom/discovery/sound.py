@@ -49,8 +49,13 @@ def with_clusters(points: DataFrame, clusters: int = 10, seed: int = 42) -> Data
     if points.isEmpty():
         return points.withColumn("cluster_no", F.lit(0))
     vectors = points.withColumn("features", array_to_vector(F.col("point")))
-    kmeans = KMeans(k=clusters, seed=seed, maxIter=40, tol=0.01, predictionCol="cluster_no")
-    return kmeans.fit(vectors).transform(vectors).drop("features")
+    # The block solver fails when it starts with fewer centers than clusters.
+    kmeans = KMeans(k=clusters, seed=seed, maxIter=40, tol=0.01, solver="row", predictionCol="cluster_no")
+    model = kmeans.fit(vectors)
+    if not all(model.summary.clusterSizes):
+        # Wild outliers can use up a whole seeding step each. With a step per cluster, every one gets a seed.
+        model = kmeans.setInitSteps(clusters).fit(vectors)
+    return model.transform(vectors).drop("features")
 
 
 def cluster_tracks(tracks: DataFrame, clusters: int = 10) -> DataFrame:

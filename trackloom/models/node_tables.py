@@ -26,7 +26,9 @@ def nodes_of_spark_model(
     if isinstance(model, RandomForestRegressionModel):
         shares = "array(prediction)"
     else:
-        shares = "transform(impurityStats, rows -> rows / aggregate(impurityStats, 0D, (total, n) -> total + n))"
+        # A tree whose bootstrap sample was empty has no rows, and favours no class.
+        share = "try_divide(rows, aggregate(impurityStats, 0D, (total, n) -> total + n))"
+        shares = f"transform(impurityStats, rows -> coalesce({share}, 1 / size(impurityStats)))"
     threshold = """
         CASE
             WHEN leftChild < 0 THEN 0
