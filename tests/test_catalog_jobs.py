@@ -1,20 +1,34 @@
 """Cleaning, scoring and publishing: what they store besides their result, and how they resume."""
 
+import json
 from dataclasses import replace
 
 import pytest
 from pyspark.errors import AnalysisException
 
-from tests.rows import day, deliver, energy_stump, features, frame, item, leaf, moment, page, record, response
+from tests.rows import (
+    day,
+    deliver,
+    energy_stump,
+    features,
+    frame,
+    item,
+    keyed_file,
+    leaf,
+    moment,
+    page,
+    record,
+    response,
+)
 from tests.support import Stopped, assert_matches_sql, assert_same_rows, files_in
 from trackloom.models.forest import save_model
 from trackloom.plans.catalog_run import genre_catalog_end_to_end, refresh_stages
-from trackloom.plans.clean import clean_record_files, clean_records
+from trackloom.plans.clean import clean_inferred_records, clean_record_files, clean_records
 from trackloom.plans.daily_merge import merge_genre_table_daily, merge_rejects
 from trackloom.plans.landing import land_feature_records
 from trackloom.plans.publish import GENRE_TABLE, check_table, preview, preview_page
 from trackloom.plans.score import predict_genres
-from trackloom.plans.sql import MERGED_GENRE_TABLE_SQL
+from trackloom.plans.sql import CLEANED_KEYED_FILES_SQL, MERGED_GENRE_TABLE_SQL
 from trackloom.plans.stages import read_ledger, run_stages
 from trackloom.schemas import FEATURES, RESULT, TITLES
 from trackloom.sources.files import read_csv
@@ -45,6 +59,22 @@ def test_cleaning_keeps_the_titled_records_whichever_link_fields_they_have(spark
     assert_same_rows(clean_records(titles, records.drop("uri")), cleaned.collect())
 
 
+@pytest.mark.parametrize("tables", ["odd_data", "empty_data"])
+def test_inferring_the_schema_changes_no_known_field(request, spark, tables):
+    data_dir = request.getfixturevalue(tables)
+    known_fields = clean_inferred_records(spark, data_dir).select("ds", "id", "title", *FEATURES)
+    assert_matches_sql(known_fields, data_dir, CLEANED_KEYED_FILES_SQL)
+
+
+def test_inferring_the_schema_keeps_unknown_fields_of_any_kind(spark, tmp_path):
+    entries = {"a": {"gain": 1, "peak.db": [0.5], "uri": "u"}, "b": {"gain": 0.5, "meta": {"v": 2}, "Tempo": 9}}
+    titles, answers = keyed_file(1, '{"a": "A", "b": "B"}'), keyed_file(1, json.dumps(entries))
+    cleaned = clean_inferred_records(spark, deliver(tmp_path, title_files=[titles], feature_files=[answers]))
+    assert "uri" not in cleaned.columns
+    kept = cleaned.select("id", "gain", "`peak.db`", "meta.v", "tempo")
+    assert_same_rows(kept, [("a", 1.0, [0.5], None, None), ("b", 0.5, None, 2, None)])
+
+
 def test_cleaning_fails_if_an_input_is_missing(spark, tmp_path):
     with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
         clean_record_files(spark, str(tmp_path))

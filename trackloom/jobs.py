@@ -41,6 +41,7 @@ TOPICS = {
     ),
     "Clean, score and publish": (
         clean.clean_keyed_files,
+        clean.clean_inferred_records,
         clean.clean_track_records,
         score.predict_genres,
         score.train_and_predict_genres,

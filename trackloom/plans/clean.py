@@ -13,7 +13,7 @@ from trackloom.records.keyed import all_entries, feature_entries, feature_record
 from trackloom.records.rejects import feature_entry_rejects, file_rejects
 from trackloom.schemas import ANSWER, FEATURE_RECORDS, LINK_FIELDS, TITLES
 from trackloom.session import in_background, run_together
-from trackloom.sources.files import read_json, write_json, write_open_json
+from trackloom.sources.files import read_json, widened_schema, write_json, write_open_json
 from trackloom.sources.scratch import materialize
 from trackloom.sources.tables import read_tables
 from trackloom.workspace import Workspace
@@ -41,16 +41,18 @@ def clean_record_files(
     spark: SparkSession,
     folder: str,
     title_schema: str = TITLES,
-    record_schema: str | None = FEATURE_RECORDS,
+    record_schema: str = FEATURE_RECORDS,
     keys: Sequence[str] = ("id",),
+    infer_schema: bool = False,
     sample_from: DataFrame | None = None,
 ) -> DataFrame:
     """Clean the JSON records in `folder`/titles and `folder`/features into `folder`/cleaned, and read that back.
 
-    Without a `record_schema` it is inferred, so fields that this library doesn't know are kept too.
+    With `infer_schema`, an extra pass finds the fields that `record_schema` lacks, and these are kept too.
     """
     titles = read_json(spark, f"{folder}/titles", title_schema)
-    records = read_json(spark, f"{folder}/features", record_schema)
+    path = f"{folder}/features"
+    records = read_json(spark, path, widened_schema(spark, path, record_schema) if infer_schema else record_schema)
     cleaned = clean_records(titles, records, keys, sample_from)
     write_json(cleaned, f"{folder}/cleaned")
     return read_json(spark, f"{folder}/cleaned", cleaned.schema)
@@ -85,16 +87,25 @@ def write_keyed_as_records(
         workspace.quarantine(rejects, "clean")
 
 
-def clean_keyed_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Turn keyed title and feature files into records, quarantine what is bad, and clean them run by run."""
-    workspace = Workspace.at(spark, out_dir)
-    folder = workspace.path("keyed_records")
+def _clean_keyed_tables(workspace: Workspace, data_dir: str, keep_unknown_fields: bool) -> DataFrame:
+    spark, folder = workspace.spark, workspace.path("keyed_records")
     title_files, feature_files = (
         files.select(day_token("run_date").alias("ds"), "file_id", "body")
         for files in read_tables(spark, data_dir, "title_files", "feature_files")
     )
-    write_keyed_as_records(workspace, title_files, feature_files, folder, per=["ds"])
-    return clean_record_files(spark, folder, f"ds string, {TITLES}", f"ds string, {ANSWER}", keys=["ds", "id"])
+    write_keyed_as_records(workspace, title_files, feature_files, folder, ["ds"], keep_unknown_fields)
+    schemas = f"ds string, {TITLES}", f"ds string, {ANSWER}"
+    return clean_record_files(spark, folder, *schemas, keys=["ds", "id"], infer_schema=keep_unknown_fields)
+
+
+def clean_keyed_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Turn keyed title and feature files into records, quarantine what is bad, and clean them run by run."""
+    return _clean_keyed_tables(Workspace.at(spark, out_dir), data_dir, keep_unknown_fields=False)
+
+
+def clean_inferred_records(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Clean the keyed files with an inferred schema, so that fields which the feature service adds are kept."""
+    return _clean_keyed_tables(Workspace.at(spark, out_dir), data_dir, keep_unknown_fields=True)
 
 
 def clean_track_records(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -40,8 +40,7 @@ def convert_keyed_folders(
 
 def clean_landed_records(spark: SparkSession, out_dir: str, infer_schema: bool = False) -> DataFrame:
     """Clean the workspace's title and feature records. Inferring their schema also keeps unknown fields."""
-    folder = Workspace(spark, out_dir).path("records")
-    return clean_record_files(spark, folder, record_schema=None if infer_schema else FEATURE_RECORDS)
+    return clean_record_files(spark, Workspace(spark, out_dir).path("records"), infer_schema=infer_schema)
 
 
 def score_cleaned_records(spark: SparkSession, out_dir: str) -> DataFrame:
