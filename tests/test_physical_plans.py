@@ -6,6 +6,7 @@ import pytest
 
 from tests.rows import day
 from tests.support import physical_plan, settings, shared_data
+from trackloom.models import evaluation
 from trackloom.models.scoring import genre_confidence
 from trackloom.plans.ingest import Crawl
 from trackloom.plans.publish import preview
@@ -35,6 +36,11 @@ def test_scoring_thins_out_records_before_its_only_shuffle_and_walks_the_forest_
     assert "uri" not in columns_read(plan)
 
 
+@pytest.mark.parametrize("query", [evaluation.forest_confusion_matrix, evaluation.forest_input_importance])
+def test_filters_that_spark_infers_do_not_walk_the_forest_again(spark, query):
+    assert steps(plan_of(spark, query)).count("ArrowEvalPython") == 1
+
+
 @pytest.mark.parametrize("query", [keyed.keyed_titles_to_records, keyed.keyed_file_shape_check])
 def test_keyed_files_are_flattened_without_a_shuffle_or_python(spark, query):
     assert not [step for step in steps(plan_of(spark, query)) if step == "Exchange" or "Python" in step]

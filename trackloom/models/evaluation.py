@@ -37,7 +37,8 @@ def class_metrics(samples: DataFrame, forest: Forest) -> DataFrame:
     that genre and ties with those that have as many, so no pair of samples is ever formed.
     """
     histogram = (
-        samples.selectExpr("*", _EACH_SETTING)
+        use_all_cores(samples)
+        .selectExpr("*", _EACH_SETTING)
         .withColumn("popularity", F.expr(f"if(setting = 'own', popularity, {MEAN_POPULARITY})"))
         .select("setting", "genre_code", forest.votes().alias("votes"))
         .withColumn("winner", leading_code("votes"))
@@ -91,7 +92,8 @@ def input_importance(samples: DataFrame, forest: Forest) -> DataFrame:
     medians = lower_medians(samples, forest.inputs)
     fills = [medians.get(name, 0.0) for name in forest.inputs]
     return (
-        samples.withColumns({"usual_code": forest.code(), "codes": forest.codes_with_each_replaced(fills)})
+        use_all_cores(samples)
+        .withColumns({"usual_code": forest.code(), "codes": forest.codes_with_each_replaced(fills)})
         .selectExpr("genre_code", "usual_code", "posexplode(codes) AS (place, code)")
         .groupBy("place")
         .agg(
@@ -106,7 +108,7 @@ def input_importance(samples: DataFrame, forest: Forest) -> DataFrame:
 
 
 def _test_set(spark: SparkSession, data_dir: str) -> DataFrame:
-    return use_all_cores(usable_samples(read_table(spark, data_dir, "labeled_tracks")))
+    return usable_samples(read_table(spark, data_dir, "labeled_tracks"))
 
 
 def forest_confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:

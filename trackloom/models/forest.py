@@ -5,7 +5,8 @@ inside the tasks, which is several times faster than MLlib's row-by-row `transfo
 """
 
 import json
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from functools import partial
 from typing import Any
 
 import numpy as np
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 from trackloom.functions.features import as_doubles
 from trackloom.models import tree_walk
 from trackloom.models.inputs import GENRE_INPUTS
-from trackloom.models.tree_walk import Trees, as_lists
+from trackloom.models.tree_walk import Trees, as_column
 from trackloom.schemas import TABLES
 from trackloom.sources.filesystem import create_text, exists, read_text
 from trackloom.sources.tables import read_table
@@ -85,48 +86,30 @@ class Forest:
 
     def code(self) -> Column:
         """The class with the most votes; ties go to the lowest."""
-        arrays = self._arrays
-
-        @F.arrow_udf("int")
-        def forest_code(inputs: pa.Array) -> pa.Array:
-            trees = Trees(*arrays.value)
-            codes = [trees.votes(rows).argmax(axis=1) for rows in trees.chunks(inputs)]
-            return pa.array(np.concatenate(codes), pa.int32())
-
-        return forest_code(as_doubles(self.inputs))
+        return self._column(Trees.codes, "int")
 
     def codes_with_each_replaced(self, fills: Sequence[float]) -> Column:
         """An array, in the order of `inputs`, with the `code` if that input alone had its value in `fills`."""
-        arrays = self._arrays
-
-        @F.arrow_udf("array<bigint>")
-        def forest_codes(inputs: pa.Array) -> pa.Array:
-            trees = Trees(*arrays.value)
-            return as_lists([trees.codes_with_each_replaced(rows, fills) for rows in trees.chunks(inputs)])
-
-        return forest_codes(as_doubles(self.inputs))
+        return self._column(partial(Trees.codes_with_each_replaced, fills=fills), "array<int>")
 
     def votes(self) -> Column:
         """An array with each class's leaf shares, summed over the trees."""
-        arrays = self._arrays
-
-        @F.arrow_udf("array<double>")
-        def forest_votes(inputs: pa.Array) -> pa.Array:
-            trees = Trees(*arrays.value)
-            return as_lists([trees.votes(rows) for rows in trees.chunks(inputs)])
-
-        return forest_votes(as_doubles(self.inputs))
+        return self._column(Trees.votes, "array<double>")
 
     def contributions(self) -> Column:
         """An array, in the order of `inputs`, with each input's push towards the winning class."""
+        return self._column(Trees.contributions, "array<double>")
+
+    def _column(self, walk: Callable[[Trees, np.ndarray], np.ndarray], data_type: str) -> Column:
         arrays = self._arrays
 
-        @F.arrow_udf("array<double>")
-        def forest_contributions(inputs: pa.Array) -> pa.Array:
+        @F.arrow_udf(data_type)
+        def walk_forest(inputs: pa.Array) -> pa.Array:
             trees = Trees(*arrays.value)
-            return as_lists([trees.contributions(rows) for rows in trees.chunks(inputs)])
+            return as_column([walk(trees, rows) for rows in trees.chunks(inputs)])
 
-        return forest_contributions(as_doubles(self.inputs))
+        # The result is deterministic. Denying that keeps Spark from copying the walk into filters that it pushes down.
+        return walk_forest.asNondeterministic()(as_doubles(self.inputs))
 
 
 def pretrained_forest(spark: SparkSession, data_dir: str) -> Forest:

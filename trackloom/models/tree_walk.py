@@ -45,10 +45,14 @@ class Trees(NamedTuple):
         (leaves,) = deque(self.levels(rows), maxlen=1)
         return _pick(self.shares, leaves).sum(axis=0)
 
+    def codes(self, rows: np.ndarray) -> np.ndarray:
+        """Per row, the lowest of the classes with the most votes."""
+        return self.votes(rows).argmax(axis=1).astype(np.int32)
+
     def codes_with_each_replaced(self, rows: np.ndarray, fills: Sequence[float]) -> np.ndarray:
         """Per row and input, the winning class if that input alone is replaced."""
         variants = (np.where(replaced, fills, rows) for replaced in np.eye(len(fills), dtype=bool))
-        return np.column_stack([self.votes(variant).argmax(axis=1) for variant in variants])
+        return np.column_stack([self.codes(variant) for variant in variants])
 
     def contributions(self, rows: np.ndarray) -> np.ndarray:
         """Per row and input, how far the tests of that input moved the winning class's probability."""
@@ -68,8 +72,10 @@ class Trees(NamedTuple):
         return [rows[start : start + height] for start in range(0, len(rows), height)]
 
 
-def as_lists(chunks: list[np.ndarray]) -> pa.ListArray:
-    """The rows of the matrices as one Arrow column of lists."""
-    matrix = np.concatenate(chunks)
-    offsets = np.arange(0, matrix.size + 1, matrix.shape[1], dtype=np.int32)
-    return pa.ListArray.from_arrays(offsets, matrix.ravel())
+def as_column(chunks: list[np.ndarray]) -> pa.Array:
+    """The results of all chunks as one Arrow column. The rows of a matrix become lists."""
+    values = np.concatenate(chunks)
+    if values.ndim == 1:
+        return pa.array(values)
+    offsets = np.arange(0, values.size + 1, values.shape[1], dtype=np.int32)
+    return pa.ListArray.from_arrays(offsets, values.ravel())

@@ -70,8 +70,9 @@ def tune(samples: DataFrame, model_path: str, sizes: Sequence[tuple[int, int]] =
     routed = materialize(with_routes(fit_genre_forest(dealt.where("fold < 4"), largest)))
     forests = run_together(spark, *[partial(Forest, cut_forest(routed, *size)) for size in sizes])
 
-    hits = [F.count_if(forest.code() == F.col("genre_code")) for forest in forests]
-    held_out_rows, *counts = dealt.where("fold = 4").agg(F.count("*"), *hits).first()
+    hits = {f"hit_{place}": forest.code() == F.col("genre_code") for place, forest in enumerate(forests)}
+    tested = dealt.where("fold = 4").withColumns(hits)
+    held_out_rows, *counts = tested.agg(F.count("*"), *map(F.count_if, hits)).first()
     correct = dict(zip(sizes, counts))
     best = min(sizes, key=lambda size: (-correct[size], size))
     save_model(cut_forest(routed, *best), model_path, settings=asdict(ForestSettings(*best)))

@@ -19,6 +19,7 @@ def with_running_totals(rows: DataFrame, groups: Sequence[str], order: Sequence[
     # Range bounds come from a sample, so they are fixed before two steps rely on them.
     ranged = materialize(ranged)
 
+    # This window sees at most one row per range, also where there are no groups.
     earlier_ranges = Window.partitionBy(*groups).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     carried = (
         ranged.groupBy(*groups, "_range")

@@ -150,6 +150,9 @@ def tiled_join(left: DataFrame, right: DataFrame, key: str, size: str, right_siz
 
 
 def use_all_cores(scan: DataFrame) -> DataFrame:
-    """Spread a scan with fewer splits than the cluster has cores, ahead of heavy work per row."""
+    """Spread a scan with no more splits than the cluster has cores, ahead of heavy work per row.
+
+    Even as many splits as cores may leave all rows to one task, as a Parquet row group is never divided.
+    """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
+    return scan.repartition(cores) if scan.rdd.getNumPartitions() <= cores else scan

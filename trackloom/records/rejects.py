@@ -6,6 +6,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from trackloom.operators.skew import use_all_cores
 from trackloom.records.keyed import bad_files, feature_entries
 
 
@@ -67,7 +68,7 @@ def landed_rejects(tables: Mapping[str, DataFrame]) -> DataFrame:
         if name == "playlist_pages":
             return page_rejects(tables[name])
         if name == "feature_files":
-            return feature_entry_rejects(feature_entries(tables[name]))
+            return feature_entry_rejects(feature_entries(use_all_cores(tables[name])))
         return file_rejects(tables[name], name)
 
     return reduce(DataFrame.unionByName, map(rejects_of, tables))
