@@ -2,6 +2,7 @@
 
 import csv
 import json
+import os
 import random
 from functools import partial
 
@@ -89,6 +90,12 @@ def test_a_table_replaces_whatever_had_its_name_and_leaves_the_files(spark, tmp_
         assert_same_rows(spark.read.parquet(*old_files), old.collect())
 
 
+def test_a_table_finds_files_that_were_written_to_a_relative_path(spark, tmp_path):
+    path = os.path.relpath(tmp_path / "with space")
+    write_csv(frame(spark, RESULT, [("a", "A", "pop")]), path)
+    assert_same_rows(replace_csv_table(spark, "relative", path, RESULT), [("a", "A", "pop")])
+
+
 def test_writing_a_day_leaves_the_other_days_untouched(spark, tmp_path):
     schema = "number int, run_date date"
     folders = DatedFolders(spark, str(tmp_path / "days"), schema)

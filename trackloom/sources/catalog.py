@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from trackloom.sources.files import csv_read_options
+from trackloom.sources.filesystem import qualified
 from trackloom.sources.scratch import scratch_folder
 
 
@@ -15,7 +16,7 @@ def drop_table_keeping_files(spark: SparkSession, name: str) -> None:
     kind = spark.catalog.getTable(name).tableType
     if kind == "MANAGED":
         # Dropping a managed table deletes its folder, so it is pointed at an empty one first.
-        empty = scratch_folder(spark, "dropped")
+        empty = qualified(spark, scratch_folder(spark, "dropped"))
         spark.sql("ALTER TABLE IDENTIFIER(:name) SET LOCATION :empty", {"name": name, "empty": empty})
     spark.sql(f"DROP {'VIEW' if kind == 'VIEW' else 'TABLE'} IF EXISTS IDENTIFIER(:name)", {"name": name})
 
@@ -23,4 +24,6 @@ def drop_table_keeping_files(spark: SparkSession, name: str) -> None:
 def replace_csv_table(spark: SparkSession, name: str, path: str, schema: str) -> DataFrame:
     """Make `name` an external table over the files that `write_csv` put in `path`."""
     drop_table_keeping_files(spark, name)
-    return spark.catalog.createTable(name, path, "csv", StructType.fromDDL(schema), **csv_read_options())
+    # The catalog would look for a relative path in the warehouse folder.
+    location = qualified(spark, path)
+    return spark.catalog.createTable(name, location, "csv", StructType.fromDDL(schema), **csv_read_options())

@@ -21,6 +21,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return filesystem.exists(location)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """`path` in its absolute form, with the file system that Spark's readers and writers take it to be on."""
+    filesystem, location = _locate(spark, path)
+    return filesystem.makeQualified(location).toString()
+
+
 def finished_folders(spark: SparkSession, parent: str) -> Iterator[str]:
     """The names of the folders in `parent` that a Spark write has marked as complete, greatest first.
 
