@@ -47,7 +47,8 @@ def _elect(votes: DataFrame, voters_of: str, first_round: str) -> DataFrame:
 def spread_labels(members: DataFrame, labeled: DataFrame, iterations: int = 10) -> DataFrame:
     """Let playlists adopt their tracks' commonest genre code, and unlabelled tracks that of their playlists.
 
-    Labelled tracks keep their lowest code. `first_round` is the iteration that first gave a track a code.
+    Labelled tracks keep their lowest code. Of the one or more `iterations`, `first_round` is the one that
+    first gave a track a code.
     """
     members = materialize(members)
     labels = labeled.where(is_genre_code("genre_code")).groupBy("id").agg(F.expr("min(genre_code) AS label"))
