@@ -47,10 +47,16 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
 
 def create_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a small file that appears under its name only once it is complete."""
+    _, location = _locate(spark, path)
+    draft = f"{location.getParent().toString()}/_draft-{uuid4().hex}"
+    write_text(spark, draft, text)
+    rename(spark, draft, path)
+
+
+def rename(spark: SparkSession, draft: str, path: str) -> None:
+    """Give a finished file or folder its final name, which must be free."""
     filesystem, location = _locate(spark, path)
-    _, draft = _locate(spark, f"{location.getParent().toString()}/_draft-{uuid4().hex}")
-    write_text(spark, draft.toString(), text)
-    if filesystem.exists(location) or not filesystem.rename(draft, location):
+    if filesystem.exists(location) or not filesystem.rename(_locate(spark, draft)[1], location):
         raise FileExistsError(f"{path} exists already or cannot be created")
 
 
@@ -63,10 +69,22 @@ def read_text(spark: SparkSession, path: str) -> str:
         return bytes(stream.readAllBytes()).decode()
 
 
-def make_temporary_folder(spark: SparkSession, parent: str, prefix: str) -> str:
-    """Make a new, uniquely named folder in `parent` that is removed when the application ends."""
-    path = f"{parent.rstrip('/')}/{prefix}-{uuid4().hex}"
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Make a folder and its parents, unless they exist."""
     filesystem, location = _locate(spark, path)
     filesystem.mkdirs(location)
-    filesystem.deleteOnExit(location)
-    return path
+
+
+class TemporaryFolder:
+    """A new, uniquely named folder in `parent` that is removed when the application ends, if not before."""
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str):
+        self.path = f"{parent.rstrip('/')}/{prefix}-{uuid4().hex}"
+        self._filesystem, self._location = _locate(spark, self.path)
+        self._filesystem.mkdirs(self._location)
+        self._filesystem.deleteOnExit(self._location)
+
+    def remove(self) -> None:
+        """Remove the folder now."""
+        self._filesystem.cancelDeleteOnExit(self._location)
+        self._filesystem.delete(self._location, True)

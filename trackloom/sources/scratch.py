@@ -3,14 +3,17 @@
 import tempfile
 from collections.abc import Sequence
 from typing import Any
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from trackloom.sources.filesystem import make_temporary_folder
+from trackloom.sources.filesystem import TemporaryFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_table_folders: WeakKeyDictionary[DataFrame, TemporaryFolder] = WeakKeyDictionary()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach. Only a single-machine session may leave it unnamed."""
@@ -24,7 +27,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new folder inside the shared one, which lasts as long as the application."""
-    return make_temporary_folder(spark, shared_folder(spark), f"trackloom-{purpose}")
+    return TemporaryFolder(spark, shared_folder(spark), f"trackloom-{purpose}").path
 
 
 def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
@@ -33,9 +36,17 @@ def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     Unlike a checkpoint, Parquet lets later steps skip columns and tells the optimizer a true size.
     """
     spark = rows.sparkSession
-    path = f"{scratch_folder(spark, 'table')}/rows"
-    rows.write.partitionBy(*partition_by).parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    folder = TemporaryFolder(spark, shared_folder(spark), "trackloom-table")
+    rows.write.partitionBy(*partition_by).parquet(f"{folder.path}/rows")
+    stored = spark.read.schema(rows.schema).parquet(f"{folder.path}/rows")
+    _table_folders[stored] = folder
+    return stored
+
+
+def free(*tables: DataFrame) -> None:
+    """Give back the space of tables that `materialize` has returned. Nothing may read them afterwards."""
+    for table in tables:
+        _table_folders.pop(table).remove()
 
 
 def materialize_and_measure(rows: DataFrame, aggregate: str) -> tuple[DataFrame, Any]:
