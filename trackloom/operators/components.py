@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trackloom.operators.skew import spread_join
-from trackloom.sources.scratch import materialize, materialize_and_measure
+from trackloom.sources.scratch import free, materialize, materialize_and_measure
 
 
 def _smallest_neighbors(links: DataFrame) -> DataFrame:
@@ -37,13 +37,14 @@ def connected_components(edges: DataFrame, one_end: str, other_end: str) -> Data
     """One row per `node` linked to another, with `component`, the smallest node that it can reach."""
     ends = f"{one_end}, {other_end}"
     links = edges.selectExpr(f"greatest({ends}) AS high", f"least({ends}) AS low").where("high != low")
-    links = materialize(links.distinct())
+    stored = links = materialize(links.distinct())
 
     steps, idle_steps = cycle([_small_star, _large_star]), 0
     while idle_steps < 2:
         rewired = next(steps)(links).groupBy("high", "low").agg(F.expr("bool_or(moved) AS moved"))
         rewired, moves = materialize_and_measure(rewired, "count_if(moved)")
-        links = rewired.drop("moved")
+        free(stored)
+        stored, links = rewired, rewired.drop("moved")
         idle_steps = 0 if moves else idle_steps + 1
 
     centers = links.selectExpr("low AS node", "low AS component").distinct()

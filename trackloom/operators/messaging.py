@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trackloom.operators.skew import HotKeys, fits_broadcast
-from trackloom.sources.scratch import materialize
+from trackloom.sources.scratch import free, materialize
 
 
 @contextmanager
@@ -32,11 +32,14 @@ def sending_along(edges: DataFrame, sender: str) -> Iterator[Callable[[DataFrame
 def iterate(start: DataFrame, step: Callable[[DataFrame], DataFrame], times: int, store_every: int = 2) -> DataFrame:
     """Apply `step` a number of times and return the stored result.
 
-    Storing every few steps keeps plans short and bounds what a lost executor sets back.
+    Storing every few steps keeps plans short and bounds what a lost executor sets back. Each stored
+    table is freed as soon as the next one is complete.
     """
-    current = start
+    current, stored = start, []
     for remaining in reversed(range(times)):
         current = step(current)
         if remaining % store_every == 0:
             current = materialize(current)
+            free(*stored)
+            stored = [current]
     return current

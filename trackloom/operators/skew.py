@@ -5,11 +5,11 @@ A salt is a hash of a row's content and of the partition that it comes from. Tha
 copies, and it doesn't depend on row order, so a retried task sends every row where it went before.
 """
 
-import math
-from collections.abc import Sequence
+import re
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trackloom.sources.scratch import materialize
@@ -17,11 +17,13 @@ from trackloom.sources.scratch import materialize
 # A key with more rows than this is split into pieces of about this many rows.
 HOT_KEY_ROWS_SETTING = "spark.trackloom.skew.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 10_000
-
-# Any key beyond the heaviest thousand has under a thousandth of the rows and is joined unsplit.
-MAX_HOT_KEYS = 1_000
 SAMPLED_ROWS_PER_PIECE = 20
 
+# On a huge table a key must also hold a sixteenth of a shuffle partition to be hot, or else a hundred-thousandth of
+# all rows. Lighter keys can't unbalance a task, and the number of heavier ones is bounded, so they can be broadcast.
+KEYS_PER_PARTITION = 16
+KEYS_PER_TABLE = 100_000
+
 # In a join with many rows per key on both sides, a tile has about this many rows of a side that is cut.
 ROWS_PER_TILE = 256
 
@@ -33,52 +35,49 @@ def shuffle_partitions(rows: DataFrame) -> int:
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The hot values of `keys` in some table: their hashes, each with its number of pieces."""
+    """The hot values of `keys` in some table: a table of their hashes and numbers of pieces, unless there are none."""
 
     keys: Sequence[str]
-    pieces: dict[int, int]
+    pieces: DataFrame | None
 
     @classmethod
     def find(cls, rows: DataFrame, keys: Sequence[str]) -> "HotKeys":
         """Estimate the hot keys from a sample. A poor estimate affects only speed, never the result."""
-        piece_rows = int(rows.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
+        spark, partitions = rows.sparkSession, shuffle_partitions(rows)
+        piece_rows = int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
         fraction = min(1.0, SAMPLED_ROWS_PER_PIECE / piece_rows)
-        piece_hits = piece_rows * fraction
         heaviest = (
-            rows.select(F.xxhash64(*keys).alias("key_hash"))
+            rows.select(F.xxhash64(*keys).alias("_key_hash"))
             .sample(fraction, seed=0)
-            .groupBy("key_hash")
-            .count()
-            .where(f"count > {piece_hits}")
-            .orderBy(F.desc("count"))
-            .take(MAX_HOT_KEYS)
+            .groupBy("_key_hash")
+            .agg(F.expr(f"least(ceil(count(*) / {piece_rows * fraction}D), {4 * partitions}) AS _pieces"))
+            .where("_pieces > 1")
+            .orderBy(F.desc("_pieces"))
+            .limit(max(KEYS_PER_TABLE, KEYS_PER_PARTITION * partitions))
+            .toArrow()
         )
-        most_pieces = 4 * shuffle_partitions(rows)
-        return cls(keys, {key: min(math.ceil(hits / piece_hits), most_pieces) for key, hits in heaviest})
+        # Both sides of a join must see the same keys, so they are fixed here rather than sampled again.
+        return cls(keys, spark.createDataFrame(heaviest) if len(heaviest) else None)
 
     @property
     def salted_keys(self) -> list[str]:
         """The columns that bring the results of `split` and `replicate` together."""
-        return [*self.keys, "_salt"] if self.pieces else list(self.keys)
+        return list(self.keys) if self.pieces is None else [*self.keys, "_salt"]
 
     def split(self, many: DataFrame) -> DataFrame:
-        """Assign each row to one piece of its key. All columns go into the salt, so drop unused ones first."""
-        if not self.pieces:
-            return many
-        return many.selectExpr("*", f"int(pmod(xxhash64(spark_partition_id(), *), {self._piece_count()})) AS _salt")
+        """Assign each row to one piece of its key. The columns go into the salt, so drop unused ones first."""
+        hashable = [f"`{name.replace('`', '``')}`" for name, kind in many.dtypes if not re.search("map<|variant", kind)]
+        return self._salted(many, lambda pieces: F.pmod(F.xxhash64(F.spark_partition_id(), *hashable), pieces))
 
     def replicate(self, few: DataFrame) -> DataFrame:
         """Repeat each row for every piece of its key."""
-        if not self.pieces:
-            return few
-        return few.selectExpr("*", f"explode(sequence(0, {self._piece_count()} - 1)) AS _salt")
-
-    def _piece_count(self) -> str:
-        key_hash = f"xxhash64({', '.join(self.keys)})"
-        hashes = ", ".join(f"{key}L" for key in self.pieces)
-        counts = ", ".join(map(str, self.pieces.values()))
-        # The set test is constant in time and spares ordinary keys the search through the map.
-        return f"if({key_hash} IN ({hashes}), map_from_arrays(array({hashes}), array({counts}))[{key_hash}], 1)"
+        return self._salted(few, lambda pieces: F.explode(F.sequence(F.lit(0), pieces - 1)))
+
+    def _salted(self, rows: DataFrame, salt: Callable[[Column], Column]) -> DataFrame:
+        if self.pieces is None:
+            return rows
+        counted = rows.join(F.broadcast(self.pieces), F.xxhash64(*self.keys) == F.col("_key_hash"), "left")
+        return counted.withColumn("_salt", salt(F.expr("coalesce(_pieces, 1)"))).drop("_key_hash", "_pieces")
 
 
 def fits_broadcast(rows: DataFrame) -> bool:

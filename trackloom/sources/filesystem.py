@@ -1,5 +1,6 @@
 """The few file operations that Spark's readers and writers lack, on any Hadoop file system."""
 
+import fnmatch
 from collections.abc import Iterator
 from contextlib import closing
 from uuid import uuid4
@@ -27,15 +28,19 @@ def qualified(spark: SparkSession, path: str) -> str:
     return filesystem.makeQualified(location).toString()
 
 
-def finished_folders(spark: SparkSession, parent: str) -> Iterator[str]:
-    """The names of the folders in `parent` that a Spark write has marked as complete, greatest first.
+def child_names(spark: SparkSession, parent: str, pattern: str = "*") -> list[str]:
+    """The names in `parent` that match a shell pattern, greatest first. A missing folder has none."""
+    filesystem, location = _locate(spark, parent)
+    children = filesystem.listStatus(location) if filesystem.exists(location) else []
+    return sorted(fnmatch.filter([child.getPath().getName() for child in children], pattern), reverse=True)
+
+
+def finished_folders(spark: SparkSession, parent: str, mark: str = "_SUCCESS") -> Iterator[str]:
+    """The names of the folders in `parent` that hold the `mark` of a complete write, greatest first.
 
     Marks are looked up as the names are taken, so finding the last few needs few calls to the file system.
     """
-    filesystem, location = _locate(spark, parent)
-    children = filesystem.listStatus(location) if filesystem.exists(location) else []
-    names = sorted((child.getPath().getName() for child in children), reverse=True)
-    return (name for name in names if filesystem.exists(location.suffix(f"/{name}/_SUCCESS")))
+    return (name for name in child_names(spark, parent) if exists(spark, f"{parent}/{name}/{mark}"))
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
@@ -75,16 +80,24 @@ def make_folder(spark: SparkSession, path: str) -> None:
     filesystem.mkdirs(location)
 
 
-class TemporaryFolder:
-    """A new, uniquely named folder in `parent` that is removed when the application ends, if not before."""
+class OwnFolder:
+    """A folder that this object has made, and that it may therefore remove."""
 
-    def __init__(self, spark: SparkSession, parent: str, prefix: str):
-        self.path = f"{parent.rstrip('/')}/{prefix}-{uuid4().hex}"
-        self._filesystem, self._location = _locate(spark, self.path)
+    def __init__(self, spark: SparkSession, path: str):
+        self.path = path
+        self._filesystem, self._location = _locate(spark, path)
+        if self._filesystem.exists(self._location):
+            raise FileExistsError(path)
         self._filesystem.mkdirs(self._location)
-        self._filesystem.deleteOnExit(self._location)
+
+    @classmethod
+    def temporary(cls, spark: SparkSession, parent: str, prefix: str) -> "OwnFolder":
+        """A new, uniquely named folder in `parent` that is removed when the application ends, if not before."""
+        folder = cls(spark, f"{parent.rstrip('/')}/{prefix}-{uuid4().hex}")
+        folder._filesystem.deleteOnExit(folder._location)
+        return folder
 
     def remove(self) -> None:
-        """Remove the folder now."""
+        """Remove the folder with all that is in it."""
         self._filesystem.cancelDeleteOnExit(self._location)
         self._filesystem.delete(self._location, True)

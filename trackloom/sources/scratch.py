@@ -8,11 +8,11 @@ from weakref import WeakKeyDictionary
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from trackloom.sources.filesystem import TemporaryFolder
+from trackloom.sources.filesystem import OwnFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
-_table_folders: WeakKeyDictionary[DataFrame, TemporaryFolder] = WeakKeyDictionary()
+_table_folders: WeakKeyDictionary[DataFrame, OwnFolder] = WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -27,7 +27,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new folder inside the shared one, which lasts as long as the application."""
-    return TemporaryFolder(spark, shared_folder(spark), f"trackloom-{purpose}").path
+    return OwnFolder.temporary(spark, shared_folder(spark), f"trackloom-{purpose}").path
 
 
 def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
@@ -36,7 +36,7 @@ def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     Unlike a checkpoint, Parquet lets later steps skip columns and tells the optimizer a true size.
     """
     spark = rows.sparkSession
-    folder = TemporaryFolder(spark, shared_folder(spark), "trackloom-table")
+    folder = OwnFolder.temporary(spark, shared_folder(spark), "trackloom-table")
     rows.write.partitionBy(*partition_by).parquet(f"{folder.path}/rows")
     stored = spark.read.schema(rows.schema).parquet(f"{folder.path}/rows")
     _table_folders[stored] = folder
