@@ -4,8 +4,10 @@ Points are sorted along several randomly turned Z-order curves and compared only
 on a curve (after Zhang, Li and Jestes, "Efficient Parallel kNN Joins for Large Data in MapReduce",
 2012). Sorting gives every task the same work however dense a region is, and however many points are
 equal. More curves are added until a sample, whose true neighbours are known, shows the wanted recall.
+The windows widen as that goes on, so the search always ends, at worst with the exact answer.
 """
 
+import itertools
 from collections.abc import Iterator
 
 import numpy as np
@@ -15,17 +17,26 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trackloom.operators import point_batches
-from trackloom.operators.point_batches import as_matrix, closest, curve_positions, distances, neighbors_along_curve
+from trackloom.operators.point_batches import (
+    as_matrix,
+    closest,
+    curve_positions,
+    distances,
+    gathered,
+    neighbors_along_curve,
+)
 from trackloom.operators.ranking import top_per_group
 from trackloom.operators.skew import shuffle_partitions
-from trackloom.sources.scratch import materialize_and_measure
+from trackloom.sources.scratch import free, materialize_and_measure
 from trackloom.sources.tables import empty_table
 
 # The arithmetic travels with the tasks, so executors don't need this package installed.
 cloudpickle.register_pickle_by_value(point_batches)
 
 CURVES_PER_WAVE = 5
-MAX_WAVES = 20
+# At first a point is compared with this many on either side of it along a curve.
+FIRST_REACH = 512
+WAVES_PER_DOUBLING = 2
 AUDIT_POINTS = 512
 MIN_POINTS_PER_TASK = 10_000
 
@@ -40,6 +51,10 @@ def _search_curves(points: DataFrame, total: int, sample: np.ndarray, count: int
     bins = 2 ** min(7, 63 // axes)
     curves = [(turn, np.quantile(sample @ turn, np.arange(1, bins) / bins, axis=0).T) for turn in turns]
 
+    reach = FIRST_REACH << wave // WAVES_PER_DOUBLING
+    # No window crosses the end of a task or a batch, so these have to be long in comparison.
+    unbroken = 2 * CURVES_PER_WAVE * reach
+
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             matrix = as_matrix(batch["point"])
@@ -49,13 +64,13 @@ def _search_curves(points: DataFrame, total: int, sample: np.ndarray, count: int
                 yield pa.record_batch([*keys, *batch.columns], ["curve", "position", "detail", "id", "point"])
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in gathered(batches, unbroken):
             _, starts, lengths = np.unique(batch["curve"].to_numpy(), return_index=True, return_counts=True)
             for stretch in map(batch.slice, starts, lengths):
                 if len(stretch) > 1:
-                    yield neighbors_along_curve(stretch["id"], as_matrix(stretch["point"]), count)
+                    yield neighbors_along_curve(stretch["id"], as_matrix(stretch["point"]), count, reach)
 
-    tasks = max(1, min(shuffle_partitions(points), total * CURVES_PER_WAVE // MIN_POINTS_PER_TASK))
+    tasks = max(1, min(shuffle_partitions(points), total * CURVES_PER_WAVE // max(MIN_POINTS_PER_TASK, unbroken)))
     order = ["curve", "position", "detail", "id"]
     placed = points.mapInArrow(place, "curve bigint, position bigint, detail double, id string, point array<double>")
     return placed.repartitionByRange(tasks, *order).sortWithinPartitions(*order).mapInArrow(compare, _FOUND)
@@ -91,17 +106,19 @@ def _search(points: DataFrame, total: int, count: int, recall: float) -> DataFra
 
     best = empty_table(points.sparkSession, _FOUND)
     distinct = "filter(offers, (offer, place) -> place = 0 OR offer.neighbor_id != offers[place - 1].neighbor_id)"
-    for wave in range(MAX_WAVES):
+    for wave in itertools.count():
         merged = (
             best.unionByName(_search_curves(points, total, sample, count, wave))
             .groupBy("id")
             .agg(F.expr("sort_array(flatten(collect_list(neighbors))) AS offers"))
             .selectExpr("id", f"slice({distinct}, 1, {count}) AS neighbors")
         )
-        best, served = materialize_and_measure(merged, f"count_if(size(neighbors) = {count})")
+        merged, served = materialize_and_measure(merged, f"count_if(size(neighbors) = {count})")
+        if wave:
+            free(best)
+        best = merged
         if served == total and _recall(best, radii, count) >= recall:
             return best
-    raise RuntimeError(f"{MAX_WAVES * CURVES_PER_WAVE} curves did not reach a recall of {recall}")
 
 
 def nearest_neighbors(points: DataFrame, count: int = 5, recall: float = 0.95) -> DataFrame:

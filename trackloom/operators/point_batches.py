@@ -1,10 +1,10 @@
 """The arithmetic of the neighbour search on one Arrow batch of points. This part runs inside tasks."""
 
+from collections.abc import Iterable, Iterator
+
 import numpy as np
 import pyarrow as pa
 
-# A point is compared with at least this many on either side of it along a curve.
-WINDOW_REACH = 512
 POINTS_PER_STEP = 128
 
 
@@ -13,6 +13,18 @@ def as_matrix(points: pa.ListArray) -> np.ndarray:
     return points.flatten().to_numpy().reshape(len(points), -1)
 
 
+def gathered(batches: Iterable[pa.RecordBatch], rows: int) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of which all but the last have at least `rows`."""
+    pending = []
+    for batch in batches:
+        pending.append(batch)
+        if sum(map(len, pending)) >= rows:
+            yield from pa.Table.from_batches(pending).combine_chunks().to_batches()
+            pending = []
+    if pending:
+        yield from pa.Table.from_batches(pending).combine_chunks().to_batches()
+
+
 def curve_positions(turned: np.ndarray, bin_edges: np.ndarray) -> np.ndarray:
     """Each point's place on a Z-order curve: the bits of its bins on all axes, interleaved."""
     bins = [np.searchsorted(edges, axis) for edges, axis in zip(bin_edges, turned.T)]
@@ -43,12 +55,12 @@ def distances(queries: np.ndarray, points: np.ndarray, places: np.ndarray) -> np
     return np.linalg.norm(points[places] - queries[:, None], axis=2)
 
 
-def neighbors_along_curve(ids: pa.Array, points: np.ndarray, count: int) -> pa.RecordBatch:
-    """For two or more points in curve order, the closest within each one's window."""
+def neighbors_along_curve(ids: pa.Array, points: np.ndarray, count: int, reach: int) -> pa.RecordBatch:
+    """For two or more points in curve order, the closest of each among at least `reach` on either side."""
     count, found = min(count, len(points) - 1), []
     for start in range(0, len(points), POINTS_PER_STEP):
-        queries, first = points[start : start + POINTS_PER_STEP], max(0, start - WINDOW_REACH)
-        window = points[first : start + POINTS_PER_STEP + WINDOW_REACH]
+        queries, first = points[start : start + POINTS_PER_STEP], max(0, start - reach)
+        window = points[first : start + POINTS_PER_STEP + reach]
         found.append(first + closest(queries, window, count, start - first + np.arange(len(queries))))
     places = np.concatenate(found)
     fields = [pa.array(distances(points, points, places).ravel()), ids.take(places.ravel())]
