@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.rows import frame
 from tests.support import assert_same_rows, physical_plan, settings
+from trackloom.discovery import companions, overlap
 from trackloom.discovery.companions import closest_companions
 from trackloom.discovery.overlap import overlapping_playlists
 from trackloom.operators.as_of import join_as_of
@@ -40,10 +41,16 @@ def test_a_key_with_a_third_of_the_rows_no_longer_fills_one_task(spark):
     rows = spark.range(600_000).selectExpr("if(id % 3 = 0, -1, id) AS key", "id")
     hot = HotKeys.find(rows, ["key"])
     sizes = hot.split(rows).repartition(16, *hot.salted_keys).groupBy(F.spark_partition_id()).count().collect()
-    assert len(hot.pieces) == 1
+    assert hot.pieces.count() == 1
     assert max(size for _, size in sizes) < 2 * 600_000 / 16
 
 
+def test_every_one_of_many_hot_keys_is_split(spark, salting):
+    rows = spark.range(1_500 * 30).selectExpr("id % 1500 AS key", "id", "map('cannot', 'be hashed') AS extra")
+    pieces = HotKeys.find(rows, ["key"]).split(rows).groupBy("key").agg(F.count_distinct("_salt").alias("pieces"))
+    assert pieces.where("pieces > 1").count() == 1_500
+
+
 @pytest.mark.parametrize("how", ["inner", "left"])
 def test_a_salted_join_equals_a_plain_one(spark, salting, how):
     keys = ["hot"] * 90 + [None] * 40 + ["hot and unmatched"] * 40 + ["cold", "unmatched"]
@@ -119,19 +126,39 @@ def as_members(spark, playlists: dict[str, set[str]]):
     return frame(spark, MEMBERS, [(name, track) for name, members in playlists.items() for track in members])
 
 
-@pytest.mark.parametrize("long_playlist", [0, 12, 1_000])
-def test_companions_equal_those_from_all_pairs(spark, long_playlist):
-    playlists = random_playlists(seed=long_playlist)
+def companions_from_all_pairs(playlists: dict[str, set[str]]) -> list[tuple]:
     expected = []
     for track in set().union(*playlists.values()):
         shared = Counter(other for members in playlists.values() if track in members for other in members - {track})
         best = sorted((-count, other) for other, count in shared.items() if count >= 2)[:5]
         expected += [(track, rank, other, -count) for rank, (count, other) in enumerate(best, start=1)]
-    assert_same_rows(closest_companions(as_members(spark, playlists), long_playlist=long_playlist), expected)
+    return expected
+
+
+@pytest.mark.parametrize("long_playlist", [0, 12, 1_000])
+def test_companions_equal_those_from_all_pairs(spark, long_playlist):
+    playlists = random_playlists(seed=long_playlist)
+    found = closest_companions(as_members(spark, playlists), long_playlist=long_playlist)
+    assert_same_rows(found, companions_from_all_pairs(playlists))
+
+
+def test_overlapping_long_playlists_store_a_bounded_number_of_pairs_per_track(spark, monkeypatch):
+    pick, tracks, stored_rows = random.Random(0), [f"t{number}" for number in range(700)], []
+    playlists = {f"p{number}": set(pick.sample(tracks, 350)) for number in range(24)}
+
+    def counting(rows):
+        stored = materialize(rows)
+        stored_rows.append(stored.count())
+        return stored
+
+    monkeypatch.setattr(companions, "materialize", counting)
+    assert_same_rows(closest_companions(as_members(spark, playlists)), companions_from_all_pairs(playlists))
+    assert max(stored_rows) <= 30 * len(tracks)
 
 
 @pytest.mark.parametrize("threshold", [Fraction(1, 5), Fraction(1, 2), Fraction(1)], ids=str)
-def test_overlaps_equal_those_from_all_pairs(spark, threshold):
+def test_overlaps_equal_those_from_all_pairs(spark, threshold, monkeypatch):
+    monkeypatch.setattr(overlap, "TRACKS_PER_PIECE", 16)
     playlists = random_playlists(seed=1)
     expected = [
         (a, b, len(one), len(other), len(one & other), len(one & other) / len(one | other))
@@ -140,3 +167,12 @@ def test_overlaps_equal_those_from_all_pairs(spark, threshold):
     ]
     assert expected
     assert_same_rows(overlapping_playlists(as_members(spark, playlists), threshold), expected)
+
+
+def test_near_copies_are_verified_in_all_tasks(spark):
+    playlists = {f"p{number:03}": {f"t{track}" for track in range(20)} for number in range(300)}
+    tracks = as_members(spark, playlists).withColumn("size", F.lit(21))
+    pairs = [(a, b, 21, 21) for a, b in combinations(playlists, 2)]
+    candidates = frame(spark, "a string, b string, size_a bigint, size_b bigint", pairs).coalesce(1)
+    per_task = overlap._comparisons(candidates, tracks).groupBy(F.spark_partition_id()).count().collect()
+    assert len(per_task) == 8 and max(rows for _, rows in per_task) < 2 * len(pairs) / 8

@@ -3,26 +3,32 @@
 Pairing all tracks of a playlist would be quadratic in its length. These exact shortcuts avoid that:
 
 * Companions share at least two playlists, so they also meet in one that is not the largest of either.
-  Each track therefore sits out the pairing in its largest playlist, and one lookup per found pair
-  tells whether that playlist is shared too. The largest playlist of all forms no pair at all.
-* Tracks that are in exactly the same long playlists are interchangeable there. One of them is paired
-  for all, and only those with the smallest ids can win a tie.
+  A pair is therefore not formed in a playlist that is the largest of both, and the largest playlist of
+  all forms no pair at all. In short playlists a track sits out its largest one altogether, and one
+  lookup per found pair tells whether that is shared too.
 * In short playlists, a 64-bit signature of each track's playlists rules out most chance encounters
   inside the join, before they become rows.
+* Tracks that are in exactly the same long playlists are interchangeable there. One of them is paired
+  for all, and only those with the smallest ids can win a tie.
+* For the long playlists, all meetings of two blocks of tracks are counted in one task, which keeps only
+  each track's best. So those pairs are neither shuffled nor stored.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+import math
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from trackloom.operators.identical_sets import identical_sets
 from trackloom.operators.ranking import top_per_group
-from trackloom.operators.skew import spread_join, tiled_join
+from trackloom.operators.skew import shuffle_partitions, spread_join, tiled_join
 from trackloom.records.playlists import current_members
 from trackloom.sources.scratch import materialize, materialize_and_measure
 from trackloom.sources.tables import read_table
 
 # Playlists with more tracks than this are long. The bound changes the work, not the result.
 LONG_PLAYLIST = 256
+TILES_PER_PARTITION = 4
 
 # Two shared playlists set two bits in both signatures, unless they fall on the same bit.
 _MAY_SHARE_TWO = "(bit_count(signature_a & signature_b) > 1 OR collides_a AND collides_b)"
@@ -43,55 +49,94 @@ def _meetings(seats: DataFrame, condition: str) -> DataFrame:
             "a",
             "b",
             "least(largest_a, largest_b).playlist_id AS open_playlist",
+            "least(largest_a, largest_b).size AS open_size",
             "if(largest_a < largest_b, b, a) AS open_track",
         )
-        .groupBy("a", "b", "open_playlist", "open_track")
+        .groupBy("a", "b", "open_playlist", "open_size", "open_track")
         .agg(F.expr("count(*) AS meetings"))
     )
 
 
+def _both_ways(pairs: DataFrame, shared: str) -> DataFrame:
+    """The pairs that have two or more `shared` playlists, in both directions."""
+    counted = pairs.selectExpr("a", "b", f"{shared} AS shared_playlists").where("shared_playlists >= 2")
+    return counted.selectExpr("stack(2, a, b, b, a) AS (id, companion_id)", "shared_playlists")
+
+
 def _settled(meetings: DataFrame, members: DataFrame) -> DataFrame:
-    """Look up each pair's open playlist, and give the pairs that share two or more in both directions."""
+    """The companions among the pairs, after a look at each pair's open playlist."""
     holds = members.selectExpr("playlist_id AS open_playlist", "id AS open_track", "1 AS held")
-    return (
-        spread_join(meetings, holds, ["open_playlist", "open_track"], "left")
-        .selectExpr("a", "b", "meetings + coalesce(held, 0) AS shared_playlists")
-        .where("shared_playlists >= 2")
-        .selectExpr("stack(2, a, b, b, a) AS (id, companion_id)", "shared_playlists")
-    )
+    looked_up = spread_join(meetings, holds, ["open_playlist", "open_track"], "left")
+    return _both_ways(looked_up, "meetings + coalesce(held, 0)")
 
 
 def _closest(pairs: DataFrame, count: int) -> DataFrame:
     return top_per_group(pairs, ["id"], [F.desc("shared_playlists"), "companion_id"], count, "companion_rank")
 
 
-def _pairs_with_long_playlists(
-    members: DataFrame, long_seats: DataFrame, short_meetings: DataFrame, count: int
-) -> DataFrame:
-    """Exactly counted pairs that include each track's `count` closest companions."""
-    long_playlists = long_seats.selectExpr("id", "explode(array(playlist_id, largest.playlist_id)) AS playlist_id")
-    kinds = materialize(identical_sets(long_playlists.distinct(), "id", "playlist_id").select("id", "leader"))
+def _shared_long_playlists(seats: DataFrame, asked: DataFrame, best: int) -> DataFrame:
+    """How many of the playlists in `seats` tracks `a` and `b` share: for each `a` its `best` ones, and those `asked`.
+
+    `asked` has the pairs `one` and `other`; there and in `seats`, a track is its id with its largest playlist.
+    """
+    blocks = math.isqrt(TILES_PER_PARTITION * shuffle_partitions(seats))
 
-    leader_seats = spread_join(long_seats.drop("size"), kinds.where("id = leader").select("id"), ["id"])
-    leaders_per_playlist = leader_seats.groupBy("playlist_id").agg(F.expr("count(*) AS size"))
-    long_meetings = materialize(_meetings(spread_join(leader_seats, leaders_per_playlist, ["playlist_id"]), "a <= b"))
+    def block(track: str) -> str:
+        return f"pmod(xxhash64({track}.id), {blocks})"
 
-    # Pairs that met in a short playlist add the long meetings of their leaders.
-    led = short_meetings
-    for track in ("a", "b"):
-        led = spread_join(led, kinds.selectExpr(f"id AS {track}", f"leader AS leader_{track}"), [track], "left")
-    both = "coalesce(leader_a, a), coalesce(leader_b, b)"
-    led = materialize(led.selectExpr(*short_meetings.columns, f"least({both}) AS low", f"greatest({both}) AS high"))
-    extra = long_meetings.selectExpr("a AS low", "b AS high", "meetings AS long_meetings")
-    completed = spread_join(led, extra, ["low", "high"], "left")
-    near = _settled(completed.withColumn("meetings", F.expr("meetings + coalesce(long_meetings, 0)")), members)
+    parts = seats.groupBy(
+        "playlist_id", F.expr(f"{block('track')} AS block"), F.expr("playlist_id = track.largest AS at_home")
+    ).agg(F.expr("collect_list(track) AS tracks"))
+
+    def side(name: str) -> DataFrame:
+        return parts.withColumnsRenamed({trait: f"{trait}_{name}" for trait in ("block", "at_home", "tracks")})
+
+    tile = ["block_a", "block_b"]
+    met = side("a").join(side("b"), "playlist_id").where("NOT (at_home_a AND at_home_b)")
+    questions = asked.selectExpr(block("one"), block("other"), "array(one)", "array(other)", "true")
+    by_shared = Window.partitionBy(*tile, "a").orderBy(F.desc("shared_playlists"), "b")
+    return (
+        met.selectExpr(*tile, "tracks_a", "tracks_b", "false AS asked")
+        .union(questions)
+        .repartition(shuffle_partitions(seats), *tile)
+        .selectExpr("* EXCEPT (tracks_a)", "inline(tracks_a) AS (a, largest_a)")
+        .selectExpr("* EXCEPT (tracks_b)", "inline(tracks_b) AS (b, largest_b)")
+        .groupBy(*tile, "a", "b")
+        .agg(
+            F.expr("count_if(NOT asked) + int(any(largest_a = largest_b)) AS shared_playlists"),
+            F.expr("any(asked) AS asked"),
+        )
+        .where("asked OR shared_playlists >= 2")
+        .withColumn("place", F.row_number().over(by_shared))
+        .where(f"asked OR place <= {best}")
+        .select("a", "b", "shared_playlists")
+    )
+
+
+def _pairs_with_long_playlists(long_seats: DataFrame, short_meetings: DataFrame, count: int) -> DataFrame:
+    """Among the tracks that are in long playlists, exactly counted pairs that include each one's `count` closest."""
+    kinds = identical_sets(long_seats, "id", "playlist_id").select("id", "leader")
+    homes = long_seats.where("playlist_id = largest.playlist_id").selectExpr("id", "playlist_id AS largest")
+    kinds = materialize(kinds.join(homes, "id").selectExpr("id", "leader", "struct(leader AS id, largest) AS track"))
+
+    # Pairs that met in a short playlist add the long playlists that their leaders share.
+    led = short_meetings.select("a", "b", "meetings")
+    for track, leader in (("a", "one"), ("b", "other")):
+        led = spread_join(led, kinds.selectExpr(f"id AS {track}", f"track AS {leader}"), [track])
+    led = materialize(led)
+    leader_seats = spread_join(long_seats.select("playlist_id", "id"), kinds.where("id = leader"), ["id"])
+    shared = materialize(_shared_long_playlists(leader_seats, led.select("one", "other").distinct(), count + 1))
+    extra = shared.selectExpr("a AS one", "b AS other", "shared_playlists AS long_meetings")
+    led = led.selectExpr("a", "b", "meetings", "one.id AS one", "other.id AS other")
+    near = _both_ways(spread_join(led, extra, ["one", "other"], "left"), "meetings + coalesce(long_meetings, 0)")
 
     # For all other pairs the leaders' count holds. One extra place is kept, as a track may find itself.
     front_runners = top_per_group(kinds, ["leader"], ["id"], count + 1, "place")
-    front_runners = front_runners.selectExpr("leader AS companion_id", "id AS front_runner")
-    offers = spread_join(materialize(_settled(long_meetings, members).distinct()), front_runners, ["companion_id"])
-    offers = _closest(offers.selectExpr("id", "front_runner AS companion_id", "shared_playlists"), count + 1)
-    far = spread_join(kinds, offers.selectExpr("id AS leader", "companion_id", "shared_playlists"), ["leader"])
+    front_runners = front_runners.selectExpr("leader AS b", "id AS companion_id")
+    offers = spread_join(shared.where("shared_playlists >= 2"), front_runners, ["b"])
+    offers = _closest(offers.selectExpr("a AS id", "companion_id", "shared_playlists"), count + 1)
+    offers = offers.selectExpr("id AS leader", "companion_id", "shared_playlists")
+    far = spread_join(kinds.drop("track"), offers, ["leader"])
 
     pairs = near.unionByName(far.where("id != companion_id").drop("leader"))
     return pairs.groupBy("id", "companion_id").agg(F.expr("max(shared_playlists) AS shared_playlists"))
@@ -111,14 +156,17 @@ def closest_companions(members: DataFrame, count: int = 5, long_playlist: int =
         F.expr(f"{signature} AS signature"),
         F.expr(f"bit_count({signature}) < count(*) AS collides"),
     )
-    seats = spread_join(sized, tracks, ["id"], sample_from=members).where("playlist_id != largest.playlist_id")
-    seats, long_seat_count = materialize_and_measure(seats, f"count_if(size > {long_playlist})")
-
-    short_meetings = materialize(_meetings(seats.where(f"size <= {long_playlist}"), f"a < b AND {_MAY_SHARE_TWO}"))
-    if long_seat_count:
-        pairs = _pairs_with_long_playlists(members, seats.where(f"size > {long_playlist}"), short_meetings, count)
+    seats = spread_join(sized, tracks, ["id"], sample_from=members)
+    is_long, is_guest = f"size > {long_playlist}", "playlist_id != largest.playlist_id"
+    seats, long_guests = materialize_and_measure(seats, f"count_if({is_long} AND {is_guest})")
+
+    meetings = materialize(_meetings(seats.where(f"{is_guest} AND NOT {is_long}"), f"a < b AND {_MAY_SHARE_TWO}"))
+    if long_guests:
+        both_in_long = F.col("open_size") > long_playlist
+        among_long = _pairs_with_long_playlists(seats.where(is_long), meetings.where(both_in_long), count)
+        pairs = _settled(meetings.where(~both_in_long), members).unionByName(among_long)
     else:
-        pairs = _settled(short_meetings, members)
+        pairs = _settled(meetings, members)
     return _closest(pairs, count).select("id", "companion_rank", "companion_id", "shared_playlists")
 
 

@@ -17,6 +17,9 @@ from trackloom.records.playlists import current_members
 from trackloom.sources.scratch import materialize
 from trackloom.sources.tables import read_table
 
+# Candidates are verified on lists of at most about this many tracks. The bound changes the work, not the result.
+TRACKS_PER_PIECE = 4_096
+
 
 def _reaches(threshold: Fraction, shared: str, size_a: str, size_b: str) -> str:
     """Whether sets of these sizes and this overlap are similar enough, in exact integer arithmetic."""
@@ -59,13 +62,33 @@ def _candidates(tracks: DataFrame, threshold: Fraction) -> DataFrame:
     )
 
 
+def _pieces(size: str) -> str:
+    """Into how many lists a playlist is cut by track hash. Being powers of two, the numbers divide one another."""
+    return f"shiftleft(1L, int(ceil(log2(ceil({size} / {TRACKS_PER_PIECE})))))"
+
+
+def _comparisons(candidates: DataFrame, tracks: DataFrame) -> DataFrame:
+    """Per pair and piece of its larger playlist, that piece and the one of the smaller that may share its tracks."""
+    piece = F.expr(f"pmod(xxhash64(id), {_pieces('size')}) AS piece")
+    lists = materialize(tracks.groupBy("playlist_id", piece).agg(F.expr("collect_list(id) AS ids")))
+    lists = lists.selectExpr("struct(playlist_id, piece) AS list", "ids")
+    wanted = candidates.selectExpr("*", f"explode(sequence(0, {_pieces('size_b')} - 1)) AS piece").selectExpr(
+        "* EXCEPT (piece)",
+        f"struct(a AS playlist_id, piece % {_pieces('size_a')} AS piece) AS list",
+        "struct(b AS playlist_id, piece) AS list_b",
+    )
+    # A playlist can have any number of candidates, so its list meets them in tiles.
+    demand = wanted.groupBy("list").agg(F.expr("count(*) AS demand"))
+    halves = tiled_join(spread_join(wanted, demand, ["list"]), lists.join(demand, "list"), key="list", size="demand")
+    return spread_join(halves, lists.selectExpr("list AS list_b", "ids AS ids_b"), ["list_b"], sample_from=wanted)
+
+
 def _verified(candidates: DataFrame, tracks: DataFrame, threshold: Fraction) -> DataFrame:
-    """Count each pair's shared tracks by looking up those of the smaller playlist in the larger."""
+    """The pairs that are similar, with their `shared_tracks`."""
     return (
-        spread_join(tracks.selectExpr("playlist_id AS a", "id"), candidates, ["a"])
-        .join(tracks.selectExpr("playlist_id AS b", "id"), ["b", "id"], "left_semi")
+        _comparisons(candidates, tracks)
         .groupBy("a", "b", "size_a", "size_b")
-        .agg(F.expr("count(*) AS shared_tracks"))
+        .agg(F.expr("sum(size(array_intersect(ids, ids_b))) AS shared_tracks"))
         .where(_reaches(threshold, "shared_tracks", "size_a", "size_b"))
         .select("a", "b", "shared_tracks")
     )
