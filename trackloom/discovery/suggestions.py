@@ -10,6 +10,9 @@ A logistic regression then ranks the candidates. It learns what each signal is w
 playlist already has, whose signals are worked out as if it did not have them.
 """
 
+import logging
+from dataclasses import dataclass
+
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +21,7 @@ from pyspark.sql import functions as F
 from trackloom.discovery.sound import mean_point, sound_distance, sound_points
 from trackloom.functions.features import as_doubles
 from trackloom.operators.ranking import top_per_group
+from trackloom.operators.running_totals import with_running_totals
 from trackloom.operators.skew import spread_join, tiled_join
 from trackloom.records.features import complete_tracks
 from trackloom.records.playlists import current_members
@@ -26,23 +30,33 @@ from trackloom.session import run_together
 from trackloom.sources.scratch import materialize, materialize_and_measure
 from trackloom.sources.tables import read_tables
 
+log = logging.getLogger(__name__)
+
 # Each playlist joins this many circles. Two meet in one with the square of their Jaccard similarity.
 CIRCLES = 16
 
-# A track is common in a circle if this share of its playlists has it. So a circle has at most four
-# times as many common tracks as its average playlist has tracks.
-COMMON_SHARE = 0.25
-
 # A mood tells which of these features are above their mean.
 MOOD_FEATURES = ("danceability", "energy", "speechiness", "acousticness", "instrumentalness", "valence")
-HITS_PER_CHART = 20
 
-# The signals of a candidate, with the weights that apply when there is too little to learn from.
-PRIOR_WEIGHTS = {"company": 3.0, "fame": 0.5, "sound_fit": 1.0}
-MIN_EXAMPLES = 20
+SIGNALS = ("company", "fame", "sound_fit")
 
 
-def _circle_votes(members: DataFrame) -> DataFrame:
+@dataclass(frozen=True)
+class SuggestionSettings:
+    """Where candidates come from, and how finely their signals are learned.
+
+    A track is common in a circle if `common_share` of its playlists have it. So at a quarter, a circle has at
+    most four times as many common tracks as its average playlist has tracks. Each chart offers `hits_per_suggestion`
+    tracks for every suggestion that is asked for. For learning, though not for ranking, signals are rounded to
+    `signal_step`, which turns any number of candidates into a small table of counts.
+    """
+
+    common_share: float = 0.25
+    hits_per_suggestion: int = 2
+    signal_step: float = 0.05
+
+
+def _circle_votes(members: DataFrame, common_share: float) -> DataFrame:
     """Per playlist, circle and common track, the share of the others that have it, if the playlist does or not."""
     min_hashes = [f"min(xxhash64(track_hash, {seed}))" for seed in range(2 * CIRCLES)]
     circles = ", ".join(f"{one} ^ {other}" for one, other in zip(min_hashes[::2], min_hashes[1::2]))
@@ -58,13 +72,13 @@ def _circle_votes(members: DataFrame) -> DataFrame:
         spread_join(members, seats, ["playlist_id"])
         .groupBy("circle", "size", "mean_length", "id")
         .agg(F.expr("count(*) AS holders"))
-        .where(f"holders >= {COMMON_SHARE} * size")
+        .where(f"holders >= {common_share} * size")
     )
     return tiled_join(seats, common, "circle", size="size", right_size="mean_length").selectExpr(
         "playlist_id",
         "id",
         "holders / (size - 1) AS votes",
-        f"if(holders - 1 >= {COMMON_SHARE} * size, (holders - 1) / (size - 1), 0) AS votes_if_member",
+        f"if(holders - 1 >= {common_share} * size, (holders - 1) / (size - 1), 0) AS votes_if_member",
     )
 
 
@@ -75,33 +89,42 @@ def _charts_of(point: str) -> str:
     return f"explode(if({point}[0] IS NULL, array(-1), array(-1, {mood}))) AS chart"
 
 
-def _hit_offers(playlists: DataFrame, tracks: DataFrame) -> DataFrame:
+def _hit_offers(members: DataFrame, playlists: DataFrame, tracks: DataFrame, count: int, depth: int) -> DataFrame:
+    """The first `depth` places of each playlist's charts, and always `count` tracks that it lacks if there are any."""
     entries = tracks.selectExpr("id", "reach", _charts_of("point"))
-    hits = top_per_group(entries, ["chart"], [F.desc("reach"), "id"], HITS_PER_CHART, "place")
     # The number of charts and of their places is fixed.
-    offers = playlists.selectExpr("playlist_id", _charts_of("center")).join(F.broadcast(hits), "chart")
-    return offers.selectExpr("playlist_id", "id", "true AS hit")
+    hits = F.broadcast(materialize(top_per_group(entries, ["chart"], [F.desc("reach"), "id"], depth, "place")))
+    offers = playlists.selectExpr("playlist_id", _charts_of("center")).join(hits, "chart").select("playlist_id", "id")
+
+    # A playlist that holds most of those places is offered the overall chart to beyond its own length.
+    held = members.join(hits.where("chart = -1"), "id").groupBy("playlist_id").count()
+    crowded = playlists.join(held.where(f"count > {depth - count}"), "playlist_id")
+    places = crowded.selectExpr("playlist_id", f"explode(sequence(1, length + {count})) AS place")
+    chart = with_running_totals(tracks.selectExpr("id", "-reach AS obscurity"), [], ["obscurity", "id"], place="1")
+    deeper = spread_join(places, chart, ["place"]).select("playlist_id", "id")
+    return offers.unionByName(deeper).selectExpr("*", "true AS hit")
 
 
 def _describe(members: DataFrame, records: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The playlists with the `center` of their `heard` tracks, and the tracks with their `reach` and `point`."""
+    """Playlists with their `length` and the `center` of their `heard` tracks; tracks with `reach` and `point`."""
     reach = members.groupBy("id").agg(F.expr("count(*) AS reach"))
     tracks = materialize(reach.join(sound_points(records), "id", "left"))
     playlists = (
         spread_join(members, tracks, ["id"])
         .groupBy("playlist_id")
-        .agg(mean_point("point").alias("center"), F.expr("count(point) AS heard"))
+        .agg(mean_point("point").alias("center"), F.expr("count(point) AS heard"), F.expr("count(*) AS length"))
     )
     return materialize(playlists), tracks
 
 
-def _candidates(members: DataFrame, records: DataFrame) -> DataFrame:
+def _candidates(members: DataFrame, records: DataFrame, count: int, settings: SuggestionSettings) -> DataFrame:
     """The tracks worth ranking for each playlist, with their signals and whether each `is_member` already."""
     votes, (playlists, tracks) = run_together(
-        members.sparkSession, lambda: _circle_votes(members), lambda: _describe(members, records)
+        members.sparkSession, lambda: _circle_votes(members, settings.common_share), lambda: _describe(members, records)
     )
+    hits = _hit_offers(members, playlists, tracks, count, count * settings.hits_per_suggestion)
     offers = materialize(
-        votes.unionByName(_hit_offers(playlists, tracks), allowMissingColumns=True)
+        votes.unionByName(hits, allowMissingColumns=True)
         .unionByName(members.selectExpr("*", "true AS member"), allowMissingColumns=True)
         .groupBy("playlist_id", "id")
         .agg(
@@ -126,26 +149,31 @@ def _candidates(members: DataFrame, records: DataFrame) -> DataFrame:
     )
 
 
-def learn_weights(candidates: DataFrame) -> dict[str, float]:
-    """The weight of each signal in telling the members of a playlist from its other candidates."""
-    # Rounding turns any number of candidates into a small table of counts for the solver to iterate on.
-    rounded = [F.expr(f"rint({signal} * 20) / 20 AS {signal}") for signal in PRIOR_WEIGHTS]
+def learn_weights(candidates: DataFrame, signal_step: float) -> dict[str, float]:
+    """The weight of each signal in telling the members of a playlist from its other candidates.
+
+    Unless there are both, nothing can be learned. The signals then weigh the same, and a warning is logged.
+    """
+    rounded = [(F.rint(F.col(signal) / signal_step) * signal_step).alias(signal) for signal in SIGNALS]
     examples = candidates.groupBy(F.expr("double(is_member) AS label"), *rounded).count()
-    examples, rarer_class = materialize_and_measure(examples, "least(sum(count * label), sum(count * (1 - label)))")
-    if (rarer_class or 0) < MIN_EXAMPLES:
-        return PRIOR_WEIGHTS
-    vectors = examples.withColumn("features", array_to_vector(as_doubles(list(PRIOR_WEIGHTS))))
+    examples, has_both = materialize_and_measure(examples, "min(label) < max(label)")
+    if not has_both:
+        log.warning("the candidates are not both members and others, so all signals weigh the same")
+        return dict.fromkeys(SIGNALS, 1.0)
+    vectors = examples.withColumn("features", array_to_vector(as_doubles(SIGNALS)))
     model = LogisticRegression(weightCol="count", maxIter=25, regParam=1e-4, tol=1e-4).fit(vectors)
-    return dict(zip(PRIOR_WEIGHTS, model.coefficients.toArray().tolist()))
+    return dict(zip(SIGNALS, model.coefficients.toArray().tolist()))
 
 
-def suggest_tracks(members: DataFrame, records: DataFrame, count: int = 10) -> DataFrame:
-    """Per playlist, the `count` best tracks that it lacks, with their `score` and the signals behind it.
+def suggest_tracks(
+    members: DataFrame, records: DataFrame, count: int = 10, settings: SuggestionSettings = SuggestionSettings()
+) -> DataFrame:
+    """Per playlist, the `count` best tracks that it lacks, or all if fewer, with their `score` and its signals.
 
     `members` holds distinct (`playlist_id`, `id`); `records` has one complete feature record per track.
     """
-    candidates = materialize(_candidates(materialize(members), records))
-    weights = learn_weights(candidates)
+    candidates = materialize(_candidates(materialize(members), records, count, settings))
+    weights = learn_weights(candidates, settings.signal_step)
     score = " + ".join(f"{weight}D * {signal}" for signal, weight in weights.items())
     scored = candidates.where("NOT is_member").selectExpr("*", f"{score} AS score")
     best = top_per_group(scored, ["playlist_id"], [F.desc("score"), "id"], count, "suggestion_rank")
