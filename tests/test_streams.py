@@ -73,19 +73,18 @@ def test_a_queued_track_keeps_the_page_that_first_brought_it(spark, tmp_path, wo
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
 
 
-def test_a_stop_between_the_counts_and_the_tracks_counts_no_move_twice(spark, tmp_path, stump, monkeypatch):
+def test_a_stop_between_the_counts_and_the_commit_counts_no_move_twice(spark, tmp_path, stump, monkeypatch):
     data_dir = deliver(tmp_path, audio_features=[record(1, "a", energy=0.1), record(2, "b", energy=0.1)])
     job = genre_counts_job(stream_table(spark, data_dir, "audio_features"), stump, str(tmp_path / "job"))
     assert_same_rows(job.run(), [("classical", 2)])
     deliver(tmp_path, audio_features=[record(3, "a", 1, energy=0.9), record(4, "b", -1, energy=0.9)])
 
-    def stop_before_tracks(table, changes, once_as, add=VersionedTable.add):
-        if table.root.endswith("/tracks"):
-            raise Stopped
+    def stop_after_counting(table, changes, once_as, add=VersionedTable.add):
         add(table, changes, once_as)
+        raise Stopped
 
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="Stopped"):
-        patch.setattr(VersionedTable, "add", stop_before_tracks)
+        patch.setattr(VersionedTable, "add", stop_after_counting)
         job.run()
     assert_same_rows(job.run(), [("classical", 1), ("metal", 1)])
 

@@ -1,23 +1,28 @@
 """A Parquet table that can be updated while it is being read, on a plain file system."""
 
+import math
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
-from itertools import islice
+from dataclasses import dataclass, field
+from itertools import takewhile
 from typing import NamedTuple
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from trackloom.sources.filesystem import MARK_FINISHED, finished_folders
+from trackloom.sources.filesystem import MARK_FINISHED, OwnFolder, child_names, exists
 from trackloom.sources.tables import empty_table
 
+# Versions are shelved by number, so that finding the live ones lists a few small folders however many there are.
+VERSIONS_PER_SHELF = 256
+
 
 class _Version(NamedTuple):
-    """The parts of a version's folder name."""
+    """A folder that stands for all versions from `first` to its own `number`. Tier 0 holds one set of changes."""
 
-    number: str
-    kind: str
-    attempt: str
+    folder: str
+    number: int
+    first: int
+    tier: int
     label: str
 
 
@@ -27,11 +32,12 @@ class VersionedTable:
 
     Overwriting a folder that the same job reads loses its data. Here every write goes to a new
     folder, which counts only once Spark has marked it complete, so a stop at any moment leaves the
-    previous content readable. Nothing is deleted; `superseded` names what a retention job may drop.
+    previous content readable.
 
-    A version is either the full table or a set of changes. `combine` reduces rows from several
-    versions to one per key; without it, changes are simply appended. Changes are folded into a new
-    full version once there are `max_changes` of them, so most updates cost only their own size.
+    `combine` reduces rows from several versions to one per key; without it, changes are simply appended.
+    Once there are `max_changes` sets of changes, they are folded into one folder: together with the rest
+    of the table if it combines rows, and otherwise into a higher tier, which is folded in its turn. So few
+    folders are live, and most updates cost only their own size.
     """
 
     spark: SparkSession
@@ -39,53 +45,72 @@ class VersionedTable:
     schema: str
     combine: Callable[[DataFrame], DataFrame] | None = None
     max_changes: int = 16
+    _written: dict[str, OwnFolder] = field(default_factory=dict, init=False, repr=False, compare=False)
 
     def exists(self) -> bool:
         """Whether anything has been written to the end."""
-        return any(self._newest_first())
+        return any(self._live())
+
+    def last_label(self) -> str | None:
+        """The name under which the last update was made, if there was one."""
+        return next((version.label for version in self._live()), None)
 
     def read(self) -> DataFrame:
-        """The current content, which later writes don't change. A missing table is empty."""
-        live = list(self._live())
-        if not live:
-            return empty_table(self.spark, self.schema)
-        rows = self.spark.read.schema(self.schema).parquet(*map(self._folder, live))
-        if self.combine and live[0].kind == "changes":
-            return self.combine(rows).select(rows.columns)
-        return rows
+        """The current content, which stays readable until the second fold from now. A missing table is empty."""
+        return self._read(list(self._live()))
 
-    def replace(self, rows: DataFrame) -> None:
+    def replace(self, rows: DataFrame, label: str = "all") -> None:
         """Make `rows` the whole content. They may be derived from `read()`."""
-        self._write(rows, "full", "all")
+        self._write(rows, label, first=1, tier=1)
 
     def add(self, changes: DataFrame, once_as: str | None = None) -> None:
         """Merge `changes` in, unless the last ones were added under the same name `once_as`."""
-        last = next((version for version in self._newest_first() if version.kind == "changes"), None)
-        if last and last.label == once_as:
+        if once_as and once_as == self.last_label():
             return
-        self._write(changes, "changes", once_as or "unnamed")
-        if self.combine and sum(version.kind == "changes" for version in self._live()) >= self.max_changes:
-            self.replace(self.read())
-
-    def superseded(self) -> list[str]:
-        """The folders that neither the current content nor a repeat of the last `add` needs."""
-        needed = len(list(self._live())) + 1
-        return [self._folder(version) for version in islice(self._newest_first(), needed, None)]
-
-    def _newest_first(self) -> Iterator[_Version]:
-        return (_Version(*name.split("_", 3)) for name in finished_folders(self.spark, self.root))
+        self._write(changes, once_as or "unnamed")
+        live = list(self._live())
+        if self._due(live):
+            self._expire(live)
+        while due := self._due(live):
+            self._write(self._read(due), due[0].label, due[-1].first, due[0].tier + 1)
+            live = list(self._live())
+
+    def _due(self, live: list[_Version]) -> list[_Version]:
+        """The versions to fold now."""
+        peers = list(takewhile(lambda version: version.tier == live[0].tier, live))
+        if len(peers) < self.max_changes:
+            return []
+        return live if self.combine else peers
+
+    def _expire(self, live: list[_Version]) -> None:
+        """Remove what an earlier fold has superseded, as far as this object wrote it."""
+        for folder in self._written.keys() - {version.folder for version in live}:
+            self._written.pop(folder).remove()
 
     def _live(self) -> Iterator[_Version]:
-        for version in self._newest_first():
-            yield version
-            if version.kind == "full":
+        """The versions that make up the current content, newest first."""
+        below = math.inf
+        for shelf in child_names(self.spark, self.root, "[0-9]*"):
+            for name in child_names(self.spark, f"{self.root}/{shelf}", "[0-9]*") if int(shelf) < below else ():
+                *numbers, _attempt, label = name.split("_", 4)
+                version = _Version(f"{self.root}/{shelf}/{name}", *map(int, numbers), label)
+                if version.number < below and exists(self.spark, f"{version.folder}/_SUCCESS"):
+                    yield version
+                    below = version.first
+            if below == 1:
                 return
 
-    def _folder(self, version: _Version) -> str:
-        return f"{self.root}/{'_'.join(version)}"
+    def _read(self, versions: list[_Version]) -> DataFrame:
+        if not versions:
+            return empty_table(self.spark, self.schema)
+        rows = self.spark.read.schema(self.schema).parquet(*[version.folder for version in versions])
+        if self.combine and versions[0].tier == 0:
+            return self.combine(rows).select(rows.columns)
+        return rows
 
-    def _write(self, rows: DataFrame, kind: str, label: str) -> None:
-        newest = next(self._newest_first(), None)
-        number = int(newest.number) + 1 if newest else 1
-        folder = self._folder(_Version(f"{number:09d}", kind, uuid4().hex[:8], label))
-        rows.write.options(**MARK_FINISHED).parquet(folder)
+    def _write(self, rows: DataFrame, label: str, first: int | None = None, tier: int = 0) -> None:
+        number = next((version.number for version in self._live()), 0) + 1
+        shelf = f"{self.root}/{number - number % VERSIONS_PER_SHELF:09d}"
+        folder = OwnFolder(self.spark, f"{shelf}/{number:09d}_{first or number}_{tier}_{uuid4().hex[:8]}_{label}")
+        self._written[folder.path] = folder
+        rows.write.options(**MARK_FINISHED).parquet(folder.path, mode="append")

@@ -1,23 +1,27 @@
 """Streams that score feature records as they arrive."""
 
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState
 
 from trackloom.functions.genres import UNKNOWN_GENRE
 from trackloom.models.forest import Forest
 from trackloom.models.importing import current_forest
 from trackloom.models.scoring import with_genres
-from trackloom.operators.ranking import latest_by
 from trackloom.operators.skew import narrowed_to, spread_join
-from trackloom.records.features import RECORD_ORDER, latest_records
 from trackloom.records.rejects import row_rejects
-from trackloom.schemas import LINK_FIELDS, REJECTS, RESULT
+from trackloom.schemas import REJECTS, RESULT
 from trackloom.session import run_together
 from trackloom.sources.tables import read_table, stream_table
 from trackloom.sources.versioned import VersionedTable
 from trackloom.streaming.job import StreamJob, cached, first_arrivals
 from trackloom.workspace import Workspace
 
+_COUNTS = "genre string, tracks bigint"
+
 
 def scoring_job(records: DataFrame, titles: DataFrame, forest: Forest, folder: str) -> StreamJob:
     """Append one result per record, or one reject if its track has no title or a feature is null."""
@@ -46,32 +50,45 @@ def _sum_by_genre(counts: DataFrame) -> DataFrame:
     return counts.groupBy("genre").agg(F.expr("sum(tracks) AS tracks"))
 
 
+def _genre_moves(scored: DataFrame) -> DataFrame:
+    """A row with 1 in `tracks` whenever a track enters a genre, and one with -1 whenever it leaves one.
+
+    The state store holds each track's latest record and genre, so a micro-batch touches only its own tracks.
+    """
+
+    def latest_in_batch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        return (batch.sort_values(["day", "record_id"]).drop_duplicates("id", keep="last") for batch in batches)
+
+    def move(_id: tuple, parts: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        new = max(tuple(record[1:]) for part in parts for record in part.to_numpy().tolist())
+        old = state.getOption
+        if old is None or new > old:
+            state.update(new)
+            steps = [(new[2], 1), *([(old[2], -1)] if old else [])]
+            if old is None or new[2] != old[2]:
+                yield pd.DataFrame(steps, columns=["genre", "tracks"])
+
+    # Thinning out every Arrow batch first keeps the records of a placeholder id from filling one task.
+    return (
+        scored.mapInPandas(latest_in_batch, scored.schema)
+        .groupBy("id")
+        .applyInPandasWithState(move, _COUNTS, "day int, record_id bigint, genre string", "update", "NoTimeout")
+    )
+
+
 def genre_counts_job(records: DataFrame, forest: Forest, folder: str) -> StreamJob:
     """Count tracks per genre. A newer record takes its track out of the old genre and into the new one."""
-    spark = records.sparkSession
-    counts = VersionedTable(spark, f"{folder}/counts", "genre string, tracks bigint", _sum_by_genre)
-    tracks = VersionedTable(
-        spark,
-        f"{folder}/tracks",
-        "id string, run_date date, record_id bigint, genre string",
-        lambda rows: latest_by(rows, ["id"], RECORD_ORDER),
+    counts = VersionedTable(records.sparkSession, f"{folder}/counts", _COUNTS, _sum_by_genre)
+    scored = with_genres(records.where("id IS NOT NULL"), forest).selectExpr(
+        "id", "unix_date(run_date) AS day", "record_id", f"coalesce(genre, '{UNKNOWN_GENRE}') AS genre"
+    )
+    return StreamJob(
+        updates=_genre_moves(scored),
+        store=lambda moves, name: counts.add(_sum_by_genre(moves), once_as=name),
+        result=lambda: counts.read().where("tracks > 0"),
+        folder=folder,
+        keeps_state=True,
     )
-
-    def store(batch: DataFrame, name: str) -> None:
-        before = narrowed_to(tracks.read(), batch, "id")
-        before = before.selectExpr("id", "struct(run_date, record_id) AS old_record", "genre AS old_genre")
-        newer = latest_records(batch).join(before, "id", "left")
-        newer = newer.where("old_record IS NULL OR struct(run_date, record_id) > old_record")
-        moves = with_genres(newer, forest).selectExpr(
-            "id", *RECORD_ORDER, f"coalesce(genre, '{UNKNOWN_GENRE}') AS genre", "old_genre"
-        )
-        with cached(moves):
-            steps = moves.selectExpr("stack(2, genre, 1, old_genre, -1) AS (genre, tracks)").where("genre IS NOT NULL")
-            # Counts go first: while the tracks are unchanged, a replay of this batch finds the same moves.
-            counts.add(_sum_by_genre(steps), once_as=name)
-            tracks.add(moves.drop("old_genre"), once_as=name)
-
-    return StreamJob(records.drop(*LINK_FIELDS), store, lambda: counts.read().where("tracks > 0"), folder)
 
 
 def stream_genre_scoring(
