@@ -5,15 +5,18 @@ import pandas as pd
 import pytest
 
 from tests.rows import deliver, features, frame, record
-from tests.support import run_sql, shared_data
+from tests.support import assert_same_rows, run_sql, shared_data
 from trackloom.discovery.sound import similar_tracks, sound_clusters
 from trackloom.discovery.suggestions import suggest_playlist_tracks, suggest_tracks
 from trackloom.functions.genres import GENRES
-from trackloom.models.forest import Forest, read_model_manifest
-from trackloom.models.inputs import GENRE_INPUTS
+from trackloom.models.forest import Forest, read_model_manifest, read_model_nodes
+from trackloom.models.inputs import GENRE_INPUTS, usable_samples
 from trackloom.models.popularity import predict_popularity
-from trackloom.models.sql import USABLE_SAMPLES
-from trackloom.models.validation import cross_validate_genre_forest, tune_genre_forest
+from trackloom.models.promotion import promote_genre_model
+from trackloom.models.sql import USABLE_SAMPLES, scored
+from trackloom.models.training import ForestSettings, fit_genre_forest
+from trackloom.models.validation import cross_validate_genre_forest, tune_genre_forest, with_held_out
+from trackloom.operators import neighbors
 from trackloom.plans.score import train_and_predict_genres
 from trackloom.plans.sql import GENRE_TABLE_SQL
 from trackloom.records.features import complete_tracks
@@ -112,6 +115,16 @@ def test_neighbors_survive_a_mass_of_equal_tracks_and_a_wild_outlier(spark, tmp_
     assert_good_neighbors(spark, deliver(tmp_path, audio_features=records))
 
 
+def test_windows_that_start_too_narrow_widen_until_every_neighbor_is_right(spark, monkeypatch):
+    for name, value in {"FIRST_REACH": 8, "WAVES_PER_DOUBLING": 1, "CURVES_PER_WAVE": 1}.items():
+        monkeypatch.setattr(neighbors, name, value)
+    values = np.random.default_rng(0).normal(size=(400, 30))
+    points = frame(spark, "id string, point array<double>", [(str(at), list(row)) for at, row in enumerate(values)])
+    found = neighbors.nearest_neighbors(points, count=1, recall=1.0).select("id", "neighbor_id")
+    nearest = np.linalg.norm(values[:, None] - values, axis=2).argsort(axis=1)[:, 1]
+    assert_same_rows(found, [(str(at), str(other)) for at, other in enumerate(nearest)])
+
+
 def test_clusters_are_tight_and_distances_are_to_their_means(spark, any_data):
     points = true_points(any_data)
     clusters = sound_clusters(spark, any_data).toPandas().set_index("id")
@@ -191,6 +204,30 @@ def test_tuning_saves_the_most_accurate_forest(spark, realistic_data, workspace)
     assert (manifest["inputs"], manifest["settings"]["max_depth"]) == (list(GENRE_INPUTS), best.max_depth)
     assert Forest.load(spark, workspace.model_path).tree_count == best.trees
 
+    dealt, _ = with_held_out(usable_samples(read_table(spark, realistic_data, "labeled_tracks")))
+    training, held_out = dealt.where("NOT held_out"), dealt.where("held_out")
+    refitted = fit_genre_forest(training, ForestSettings(**manifest["settings"]))
+    assert_same_rows(read_model_nodes(spark, workspace.model_path), refitted.collect())
+    smallest = Forest(fit_genre_forest(training, ForestSettings(20, 5)))
+    assert min(trials).correct == held_out.where(smallest.code() == held_out.genre_code).count()
+
+
+@pytest.mark.parametrize("tables", ["realistic", "odd", "empty"])
+def test_a_candidate_is_promoted_exactly_if_it_gets_more_held_out_labels_right(request, spark, tables):
+    data_dir = request.getfixturevalue(f"{tables}_data")
+    rows = promote_genre_model(spark, data_dir).toPandas()
+    pretrained = exact(data_dir, scored(f"SELECT * EXCLUDE (popularity) FROM ({USABLE_SAMPLES})", "sample_id"))
+    assert sorted(zip(rows.sample_id, rows.current_code)) == sorted(zip(pretrained.sample_id, pretrained.code))
+    if rows.empty:
+        return
+    assert rows.merge(pretrained, on="sample_id").groupby("id").held_out.nunique().max() == 1
+    tested = rows[rows.held_out]
+    right = {model: (tested[f"{model}_code"] == tested.genre_code).sum() for model in ("current", "candidate")}
+    assert (rows.promoted == (right["candidate"] > right["current"])).all()
+    assert (rows.live_code == rows.candidate_code.where(rows.promoted, rows.current_code)).all()
+    if len(rows) >= 1_000:
+        assert 0.15 <= rows.held_out.mean() <= 0.25 and right["candidate"] >= len(tested) / 2
+
 
 def test_estimated_popularity_beats_the_constant(spark, realistic_data):
     estimates = predict_popularity(spark, realistic_data).toPandas()
@@ -219,8 +256,17 @@ def test_suggestions_find_held_out_tracks_more_often_than_the_charts(spark, larg
     assert len(suggested.merge(held_out)) > 2.5 * chart_hits
 
 
-def test_suggestions_cope_with_odd_and_empty_tables(spark, odd_data, empty_data):
+def test_a_playlist_that_holds_all_the_hits_still_gets_ten_suggestions(spark):
+    members = [("all hits", f"hit{number}") for number in range(40)]
+    members += [(f"p{number}", f"{kind}{number}") for number in range(40) for kind in ("hit", "rare", "rarer")]
+    no_records = frame(spark, "audio_features", [])
+    suggested = suggest_tracks(frame(spark, "playlist_id string, id string", members), no_records)
+    assert_same_rows(suggested.groupBy("playlist_id").count(), {(playlist, 10) for playlist, _ in members})
+
+
+def test_suggestions_cope_with_odd_and_empty_tables(spark, odd_data, empty_data, caplog):
     suggested = suggest_playlist_tracks(spark, odd_data).toPandas()
     assert not suggested.empty and suggested.notna().all(axis=None)
     assert suggested.merge(exact(odd_data, CURRENT_MEMBERS)).empty
     assert suggest_playlist_tracks(spark, empty_data).isEmpty()
+    assert "all signals weigh the same" in caplog.text

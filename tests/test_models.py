@@ -4,18 +4,20 @@ from types import SimpleNamespace
 
 import numpy as np
 import pytest
+from pyspark import SparkContext
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 
 from tests.rows import energy_stump, features, frame, leaf
-from tests.support import assert_same_rows
+from tests.support import Stopped, assert_same_rows, failing_midway
 from trackloom.models import forest as forest_module
-from trackloom.models.forest import Forest, read_model_nodes
+from trackloom.models import promotion, training
+from trackloom.models.forest import Forest, has_model, read_model_nodes, save_model
 from trackloom.models.importing import import_sklearn_forest, import_spark_model, list_leaves
-from trackloom.models.node_tables import cut_forest, with_routes
 from trackloom.models.scoring import with_genres
 from trackloom.models.training import ForestSettings, fit_genre_forest
+from trackloom.models.validation import cross_validate, tune
 
 
 @pytest.fixture(scope="module")
@@ -46,9 +48,7 @@ def test_an_imported_spark_model_keeps_its_probabilities(spark, samples, tmp_pat
     np.testing.assert_allclose([row.votes for row in rows], [5 * row.probability.toArray() for row in rows])
 
     nodes = read_model_nodes(spark, str(tmp_path / "model"))
-    stumps = list_leaves(cut_forest(with_routes(nodes), trees=2, max_depth=1))
-    assert_same_rows(stumps.select("tree_id", "route"), [(0, "L"), (0, "R"), (1, "L"), (1, "R")])
-    assert_same_rows(cut_forest(with_routes(nodes), trees=5, max_depth=4), nodes.collect())
+    assert 2 * list_leaves(nodes).count() - 5 == model.stages[1].totalNumNodes
 
 
 @pytest.mark.parametrize("threshold", [0.1, 0.5, float(np.float32(0.3))])
@@ -81,6 +81,14 @@ def test_training_does_not_depend_on_how_the_samples_are_stored(samples):
     assert_same_rows(fit_genre_forest(shuffled, small), fit_genre_forest(samples, small).collect())
 
 
+def test_training_does_not_depend_on_the_number_of_cores(samples, monkeypatch):
+    monkeypatch.setattr(training, "MIN_ROWS_PER_TASK", 100)
+    small = ForestSettings(trees=3, max_depth=3)
+    on_all_cores = fit_genre_forest(samples, small).collect()
+    monkeypatch.setattr(SparkContext, "defaultParallelism", 1)
+    assert_same_rows(fit_genre_forest(samples, small), on_all_cores)
+
+
 def test_a_single_sample_is_enough_to_train_on(samples):
     one = samples.where("sample_id = 0")
     code, label = one.select(Forest(fit_genre_forest(one)).code(), "genre_code").first()
@@ -112,3 +120,45 @@ def test_a_model_whose_saving_was_interrupted_does_not_load(spark, tmp_path):
     frame(spark, "forest_nodes", energy_stump()).write.parquet(str(tmp_path / "model"))
     with pytest.raises(FileNotFoundError):
         Forest.load(spark, str(tmp_path / "model"))
+
+
+def test_a_stopped_save_and_a_refused_forest_leave_the_earlier_model(spark, workspace):
+    jazz, (root, *leaves) = frame(spark, "forest_nodes", [leaf(1, 1, {5: 1.0}, is_root=True)]), energy_stump()
+    save_model(jazz, workspace.model_path)
+    with pytest.raises(Exception, match="stopped in partition"):
+        save_model(failing_midway(frame(spark, "forest_nodes", energy_stump()).repartition(2)), workspace.model_path)
+    with pytest.raises(ValueError, match="child is missing"):
+        save_model(frame(spark, "forest_nodes", [root | {"left_id": 99}, *leaves]), workspace.model_path)
+    assert_same_rows(read_model_nodes(spark, workspace.model_path), jazz.collect())
+
+    save_model(frame(spark, "forest_nodes", energy_stump()), workspace.model_path)
+    assert read_model_nodes(spark, workspace.model_path).count() == 3
+
+
+def test_only_a_candidate_that_has_won_replaces_the_model(spark, samples, workspace, monkeypatch):
+    def stop(*_):
+        raise Stopped
+
+    small = ForestSettings(trees=3, max_depth=3)
+    save_model(frame(spark, "forest_nodes", [leaf(1, 1, {5: 1.0}, is_root=True)]), workspace.model_path)
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        patch.setattr(promotion, "materialize_and_measure", stop)
+        promotion.promote_if_better(workspace, samples, small)
+
+    won = promotion.promote_if_better(workspace, samples, small).collect()
+    assert all(row.promoted and row.current_code == 5 and row.live_code == row.candidate_code for row in won)
+    live = read_model_nodes(spark, workspace.model_path).inputFiles()
+    tied = promotion.promote_if_better(workspace, samples, small).collect()
+    assert all(not row.promoted and row.live_code == row.current_code == row.candidate_code for row in tied)
+    assert read_model_nodes(spark, workspace.model_path).inputFiles() == live
+
+
+def test_with_nothing_to_fit_on_validation_says_so_and_saves_no_model(spark, samples, workspace, caplog):
+    one_track = samples.limit(5).selectExpr("* EXCEPT (id)", "'same' AS id")
+    assert {row[3:] for row in cross_validate(one_track).collect()} == {(0, 0.1)}
+    assert "no forest can be fitted" in caplog.text
+
+    sizes = [(20, 5), (20, 10), (50, 5), (50, 10)]
+    trials = tune(samples.where("sample_id < 0"), workspace.model_path)
+    assert_same_rows(trials, [(*size, 0, 0, 0, None, size == (20, 5)) for size in sizes])
+    assert "no usable rows" in caplog.text and not has_model(spark, workspace.model_path)

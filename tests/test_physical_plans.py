@@ -7,7 +7,7 @@ import pytest
 from tests.rows import day
 from tests.support import physical_plan, settings, shared_data
 from trackloom.models import evaluation
-from trackloom.models.scoring import genre_confidence
+from trackloom.models.scoring import genre_confidence, genre_explanations
 from trackloom.plans.ingest import Crawl
 from trackloom.plans.publish import preview
 from trackloom.records import keyed
@@ -41,6 +41,10 @@ def test_filters_that_spark_infers_do_not_walk_the_forest_again(spark, query):
     assert steps(plan_of(spark, query)).count("ArrowEvalPython") == 1
 
 
+def test_a_genre_and_its_explanation_come_from_one_walk(spark):
+    assert plan_of(spark, genre_explanations).count("walk_forest(") == 1
+
+
 @pytest.mark.parametrize("query", [keyed.keyed_titles_to_records, keyed.keyed_file_shape_check])
 def test_keyed_files_are_flattened_without_a_shuffle_or_python(spark, query):
     assert not [step for step in steps(plan_of(spark, query)) if step == "Exchange" or "Python" in step]

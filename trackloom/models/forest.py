@@ -4,7 +4,6 @@ Imported and freshly trained forests share one form, a table of nodes. It is wal
 inside the tasks, which is several times faster than MLlib's row-by-row `transform`.
 """
 
-import json
 from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 from typing import Any
@@ -21,7 +20,7 @@ from trackloom.models import tree_walk
 from trackloom.models.inputs import GENRE_INPUTS
 from trackloom.models.tree_walk import Trees, as_column
 from trackloom.schemas import TABLES
-from trackloom.sources.filesystem import create_text, exists, read_text
+from trackloom.sources.editions import Editions
 from trackloom.sources.tables import read_table
 
 # The walk travels with the tasks, so executors don't need this package installed.
@@ -30,8 +29,6 @@ cloudpickle.register_pickle_by_value(tree_walk)
 # Every worker holds the whole forest, at about 110 bytes a node.
 MAX_NODES = 2_000_000
 
-_MANIFEST = "_model.json"
-
 
 def _positions(wanted: pa.ChunkedArray, among: pa.Array, problem: str) -> np.ndarray:
     found = pc.index_in(wanted, value_set=among)
@@ -82,7 +79,8 @@ class Forest:
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "Forest":
         """Load the model that `save_model` put in `path`."""
-        return cls(read_model_nodes(spark, path), read_model_manifest(spark, path)["inputs"])
+        folder, manifest = Editions(spark, path).current()
+        return cls(_stored_nodes(spark, folder), manifest["inputs"])
 
     def code(self) -> Column:
         """The class with the most votes; ties go to the lowest."""
@@ -96,9 +94,9 @@ class Forest:
         """An array with each class's leaf shares, summed over the trees."""
         return self._column(Trees.votes, "array<double>")
 
-    def contributions(self) -> Column:
-        """An array, in the order of `inputs`, with each input's push towards the winning class."""
-        return self._column(Trees.contributions, "array<double>")
+    def explained_code(self) -> Column:
+        """An array of the `code` and then, in the order of `inputs`, each input's push towards that class."""
+        return self._column(Trees.explained_codes, "array<double>")
 
     def _column(self, walk: Callable[[Trees, np.ndarray], np.ndarray], data_type: str) -> Column:
         arrays = self._arrays
@@ -117,28 +115,36 @@ def pretrained_forest(spark: SparkSession, data_dir: str) -> Forest:
     return Forest(read_table(spark, data_dir, "forest_nodes"))
 
 
+def _stored_nodes(spark: SparkSession, folder: str) -> DataFrame:
+    return spark.read.schema(TABLES["forest_nodes"]).parquet(folder)
+
+
 def save_model(
     nodes: DataFrame, path: str, inputs: Sequence[str] = GENRE_INPUTS, settings: Mapping[str, Any] | None = None
-) -> None:
-    """Store a node table with the names of its inputs, replacing an earlier model.
+) -> Forest:
+    """Make a node table, with the names of its inputs, the model in `path`, and return it as it was stored.
 
-    The manifest is written last, so a model whose saving was interrupted fails to load.
+    The switch comes last, once the stored nodes have proved to be a forest that can be walked. A refused
+    forest or a stop leaves the earlier model in use.
     """
-    nodes.write.parquet(path, mode="overwrite")
-    manifest = {"inputs": list(inputs), "settings": dict(settings or {})}
-    create_text(nodes.sparkSession, f"{path}/{_MANIFEST}", json.dumps(manifest, indent=2))
+    models = Editions(nodes.sparkSession, path)
+    draft = models.draft()
+    nodes.write.parquet(draft)
+    forest = Forest(_stored_nodes(nodes.sparkSession, draft), inputs)
+    models.commit(draft, {"inputs": list(inputs), "settings": dict(settings or {})})
+    return forest
 
 
 def has_model(spark: SparkSession, path: str) -> bool:
     """Whether a model has been saved to the end in `path`."""
-    return exists(spark, f"{path}/{_MANIFEST}")
+    return Editions(spark, path).exists()
 
 
 def read_model_manifest(spark: SparkSession, path: str) -> dict[str, Any]:
     """The `inputs` and training `settings` of a stored model."""
-    return json.loads(read_text(spark, f"{path}/{_MANIFEST}"))
+    return Editions(spark, path).current().manifest
 
 
 def read_model_nodes(spark: SparkSession, path: str) -> DataFrame:
     """The node table of a stored model."""
-    return spark.read.schema(TABLES["forest_nodes"]).parquet(path)
+    return _stored_nodes(spark, Editions(spark, path).current().folder)

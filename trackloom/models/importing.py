@@ -10,29 +10,22 @@ from pyspark.sql import functions as F
 
 from trackloom.functions.genres import leading_code
 from trackloom.models.forest import Forest, has_model, read_model_nodes, save_model
-from trackloom.models.inputs import GENRE_INPUTS
 from trackloom.models.node_tables import nodes_of_sklearn_forest, nodes_of_spark_model, with_routes
 from trackloom.sources.tables import read_table
 from trackloom.workspace import Workspace
 
 
-def import_forest(nodes: DataFrame, path: str, inputs: Sequence[str] = GENRE_INPUTS) -> Forest:
-    """Store a genre forest and load it again, which proves that the stored model can be walked."""
-    save_model(nodes, path, inputs)
-    return Forest.load(nodes.sparkSession, path)
-
-
 def current_forest(workspace: Workspace, data_dir: str) -> Forest:
     """The workspace's model. Only if it has none yet is the pre-trained forest in `data_dir` imported."""
     if has_model(workspace.spark, workspace.model_path):
         return Forest.load(workspace.spark, workspace.model_path)
-    return import_forest(read_table(workspace.spark, data_dir, "forest_nodes"), workspace.model_path)
+    return save_model(read_table(workspace.spark, data_dir, "forest_nodes"), workspace.model_path)
 
 
 def import_sklearn_forest(spark: SparkSession, estimator, path: str, inputs: Sequence[str] | None = None) -> Forest:
     """Store a fitted scikit-learn forest. `inputs` name its columns, unless it was fitted on named ones."""
     inputs = list(inputs or estimator.feature_names_in_)
-    return import_forest(nodes_of_sklearn_forest(spark, estimator, inputs), path, inputs)
+    return save_model(nodes_of_sklearn_forest(spark, estimator, inputs), path, inputs)
 
 
 def import_spark_model(spark: SparkSession, saved_at: str, path: str) -> Forest:
@@ -40,7 +33,7 @@ def import_spark_model(spark: SparkSession, saved_at: str, path: str) -> Forest:
     match PipelineModel.load(saved_at).stages:
         case [VectorAssembler() as assembler, RandomForestClassificationModel() as model]:
             inputs = assembler.getInputCols()
-            return import_forest(nodes_of_spark_model(spark, model, inputs), path, inputs)
+            return save_model(nodes_of_spark_model(spark, model, inputs), path, inputs)
         case stages:
             raise ValueError(f"expected a VectorAssembler and a random forest classifier, not {stages}")
 
@@ -64,5 +57,5 @@ def list_leaves(nodes: DataFrame) -> DataFrame:
 def import_forest_model(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store the pre-trained forest as a model, and list the stored leaves to show that none was lost."""
     path = Workspace.at(spark, out_dir).model_path
-    import_forest(read_table(spark, data_dir, "forest_nodes"), path)
+    save_model(read_table(spark, data_dir, "forest_nodes"), path)
     return list_leaves(read_model_nodes(spark, path))

@@ -1,4 +1,4 @@
-"""Node tables, the one form in which forests are stored: made from fitted models, traced and cut."""
+"""Node tables, the one form in which forests are stored: made from fitted models, and traced."""
 
 from collections.abc import Sequence
 
@@ -116,19 +116,3 @@ def with_routes(nodes: DataFrame) -> DataFrame:
 
     schema = f"{nodes.schema.toDDL()}, route string, last_feature string, last_threshold double"
     return nodes.groupBy("tree_id").applyInArrow(trace, schema)
-
-
-def cut_forest(routed: DataFrame, trees: int, max_depth: int) -> DataFrame:
-    """Of a fitted forest `with_routes`, the node table of its first `trees`, down to `max_depth`."""
-    is_cut = f"length(route) = {max_depth}"
-    return routed.where(f"tree_id < {trees} AND length(route) <= {max_depth}").selectExpr(
-        "node_id",
-        "tree_id",
-        "is_root",
-        f"is_leaf OR {is_cut} AS is_leaf",
-        f"if({is_cut}, '', feature) AS feature",
-        f"if({is_cut}, 0, threshold) AS threshold",
-        f"if({is_cut}, node_id, left_id) AS left_id",
-        f"if({is_cut}, node_id, right_id) AS right_id",
-        "class_shares",
-    )

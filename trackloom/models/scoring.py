@@ -47,10 +47,11 @@ def explain_genres(tracks: DataFrame, forest: Forest, count: int = 3) -> DataFra
     pushes = "zip_with(contributions, names, (push, name) -> struct(-push AS weakness, name, push))"
     return (
         with_popularity(tracks)
+        .select("id", forest.explained_code().alias("explained"))
         .select(
             "id",
-            genre_name(forest.code()).alias("genre"),
-            forest.contributions().alias("contributions"),
+            genre_name(F.expr("int(explained[0])")).alias("genre"),
+            F.slice("explained", 2, len(forest.inputs)).alias("contributions"),
             F.lit(list(forest.inputs)).alias("names"),
         )
         .selectExpr("id", "genre", f"posexplode(slice(sort_array({pushes}), 1, {count})) AS (place, input)")

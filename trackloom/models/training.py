@@ -17,6 +17,8 @@ from trackloom.models.node_tables import nodes_of_spark_model
 # Every training task ships a histogram for each open node, so tasks should not be too small.
 MIN_ROWS_PER_TASK = 4_000
 MAX_ROWS_PER_TASK = 2_000_000
+# From this many tasks on, more rows make the tasks larger until they are full.
+PREFERRED_TASKS = 256
 
 
 @dataclass(frozen=True)
@@ -41,12 +43,14 @@ class ForestSettings:
 
 
 def _training_set(samples: DataFrame, inputs: Sequence[str], label: Column) -> DataFrame:
-    """Lay the samples out by `sample_id`, so that the model doesn't depend on how they were stored."""
+    """Lay the samples out by `sample_id` and by their number alone.
+
+    MLlib draws its bootstrap per partition, so otherwise the model would depend on the storage and the cluster.
+    """
     rows = samples.count()
     if rows == 0:
         raise ValueError("there are no usable rows to train on")
-    cores = samples.sparkSession.sparkContext.defaultParallelism
-    tasks = max(1, min(cores, rows // MIN_ROWS_PER_TASK), rows // MAX_ROWS_PER_TASK)
+    tasks = max(1, min(PREFERRED_TASKS, rows // MIN_ROWS_PER_TASK), rows // MAX_ROWS_PER_TASK)
     laid_out = samples.repartition(tasks, "sample_id").sortWithinPartitions("sample_id")
     return laid_out.select(array_to_vector(as_doubles(inputs)).alias("features"), label)
 

@@ -54,8 +54,8 @@ class Trees(NamedTuple):
         variants = (np.where(replaced, fills, rows) for replaced in np.eye(len(fills), dtype=bool))
         return np.column_stack([self.codes(variant) for variant in variants])
 
-    def contributions(self, rows: np.ndarray) -> np.ndarray:
-        """Per row and input, how far the tests of that input moved the winning class's probability."""
+    def explained_codes(self, rows: np.ndarray) -> np.ndarray:
+        """Per row the winning class, and then for each input how far its tests moved that class's probability."""
         levels = list(self.levels(rows))
         winner = _pick(self.shares, levels[-1]).sum(axis=0).argmax(axis=1)
         standings = (_pick(self.shares.ravel(), nodes * self.shares.shape[1] + winner) for nodes in levels)
@@ -63,7 +63,7 @@ class Trees(NamedTuple):
         for parents, (before, after) in zip(levels, pairwise(standings)):
             places = row_start + _pick(self.tested_input, parents)
             credits += np.bincount(places.ravel(), (after - before).ravel(), rows.size)
-        return credits.reshape(rows.shape) / len(self.roots)
+        return np.column_stack([winner, credits.reshape(rows.shape) / len(self.roots)])
 
     def chunks(self, inputs: pa.ListArray) -> list[np.ndarray]:
         """A batch of equally long lists as matrices of a convenient height. Nulls become NaN."""

@@ -1,8 +1,10 @@
 """Estimate how a newly trained genre forest does on tracks that it has not seen."""
 
+import logging
 from collections.abc import Sequence
 from dataclasses import asdict
 from functools import partial, reduce
+from itertools import zip_longest
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,15 +12,16 @@ from pyspark.sql import functions as F
 from trackloom.functions.genres import GENRES, leading_code
 from trackloom.models.forest import Forest, save_model
 from trackloom.models.inputs import usable_samples
-from trackloom.models.node_tables import cut_forest, with_routes
 from trackloom.models.training import ForestSettings, fit_genre_forest
 from trackloom.operators.running_totals import with_running_totals
 from trackloom.operators.skew import spread_join
 from trackloom.session import run_together
-from trackloom.sources.scratch import materialize, materialize_and_measure
+from trackloom.sources.scratch import materialize_and_measure
 from trackloom.sources.tables import read_table
 from trackloom.workspace import Workspace
 
+log = logging.getLogger(__name__)
+
 FOREST_SIZES = ((20, 5), (20, 10), (50, 5), (50, 10))
 
 # A track with more than this share of all samples is placed before the others are dealt out.
@@ -40,12 +43,22 @@ def with_folds(samples: DataFrame, folds: int = 5) -> DataFrame:
     return spread_join(keyed, assigned, ["track"]).drop("track")
 
 
+def with_held_out(samples: DataFrame) -> tuple[DataFrame, int]:
+    """The samples, stored, with one of five folds marked as `held_out`, and the number of the others."""
+    dealt = with_folds(samples, folds=5).selectExpr("* EXCEPT (fold)", "fold = 4 AS held_out")
+    return materialize_and_measure(dealt, "count_if(NOT held_out)")
+
+
 def cross_validate(samples: DataFrame, folds: int = 5, settings: ForestSettings = ForestSettings()) -> DataFrame:
-    """Predict every sample with a forest that was fitted on the other folds only."""
+    """Predict every sample with a forest that was fitted on the other folds only.
+
+    If all samples are of one track, there is nothing to fit on. They then get the lowest of ten equally likely
+    codes, and a warning is logged.
+    """
     dealt, filled_folds = materialize_and_measure(with_folds(samples, folds), "collect_set(fold)")
     kept = ["sample_id", "genre_code", "fold"]
     if len(filled_folds) < 2:
-        # With nothing to learn from, all genres are equally likely.
+        log.warning("no forest can be fitted, as the samples fill only %d fold; all genres tie", len(filled_folds))
         return dealt.selectExpr(*kept, "0 AS predicted_code", f"1 / {len(GENRES)} AS probability")
 
     def predict(fold: int) -> DataFrame:
@@ -61,21 +74,26 @@ def cross_validate(samples: DataFrame, folds: int = 5, settings: ForestSettings
 def tune(samples: DataFrame, model_path: str, sizes: Sequence[tuple[int, int]] = FOREST_SIZES) -> DataFrame:
     """Compare forest sizes, as (trees, max_depth), on a held-out fifth and save the best in `model_path`.
 
-    Trees grow independently and greedily, so a forest contains every one that has fewer or shallower
-    trees. Only the largest is fitted. Of equally accurate forests the smaller one is chosen.
+    A forest is fitted for each size, and of equally accurate ones the smaller is chosen. Without rows to train
+    on, none gets any right, no model is saved and a warning is logged.
     """
     spark = samples.sparkSession
-    dealt, usable_rows = materialize_and_measure(with_folds(samples, folds=5), "count(*)")
-    largest = ForestSettings(max(trees for trees, _ in sizes), max(depth for _, depth in sizes))
-    routed = materialize(with_routes(fit_genre_forest(dealt.where("fold < 4"), largest)))
-    forests = run_together(spark, *[partial(Forest, cut_forest(routed, *size)) for size in sizes])
+    dealt, training_rows = with_held_out(samples)
+
+    def fit(size: tuple[int, int]) -> tuple[DataFrame, Forest]:
+        nodes = fit_genre_forest(dealt.where("NOT held_out"), ForestSettings(*size))
+        return nodes, Forest(nodes)
 
-    hits = {f"hit_{place}": forest.code() == F.col("genre_code") for place, forest in enumerate(forests)}
-    tested = dealt.where("fold = 4").withColumns(hits)
+    fitted = run_together(spark, *[partial(fit, size) for size in sizes]) if training_rows else []
+    hits = {f"hit_{place}": forest.code() == F.col("genre_code") for place, (_, forest) in enumerate(fitted)}
+    tested = dealt.where("held_out").select("*", *[hit.alias(name) for name, hit in hits.items()])
     held_out_rows, *counts = tested.agg(F.count("*"), *map(F.count_if, hits)).first()
-    correct = dict(zip(sizes, counts))
+    correct, usable_rows = dict(zip_longest(sizes, counts, fillvalue=0)), training_rows + held_out_rows
     best = min(sizes, key=lambda size: (-correct[size], size))
-    save_model(cut_forest(routed, *best), model_path, settings=asdict(ForestSettings(*best)))
+    if fitted:
+        save_model(fitted[sizes.index(best)][0], model_path, settings=asdict(ForestSettings(*best)))
+    else:
+        log.warning("there are no usable rows to train on, so the model in %s stays as it is", model_path)
 
     trials = ", ".join(f"({trees}, {depth}, {correct[trees, depth]}L)" for trees, depth in sizes)
     return spark.sql(f"VALUES {trials} AS trials(trees, max_depth, correct)").selectExpr(
