@@ -4,7 +4,7 @@ from trackloom.discovery import companions, graph, overlap, relinks
 from trackloom.discovery import sql as discovery_sql
 from trackloom.models import evaluation, importing, inputs, scoring
 from trackloom.models import sql as models_sql
-from trackloom.plans import catalog_run, clean, daily_merge, daily_runs, ingest, publish, score, title_state
+from trackloom.plans import catalog_run, clean, daily_merge, daily_runs, ingest, landing, publish, score, title_state
 from trackloom.plans import sql as plans_sql
 from trackloom.records import crawl_lists, features, keyed, playlists
 from trackloom.records import sql as records_sql
@@ -23,6 +23,7 @@ STATED_QUERIES = {
     title_state.export_keyed_titles: plans_sql.EXPORTED_TITLES_SQL,
     clean.clean_keyed_files: plans_sql.CLEANED_KEYED_FILES_SQL,
     clean.clean_track_records: plans_sql.CLEANED_RECORDS_SQL,
+    landing.clean_dated_landing: plans_sql.CLEANED_DAYS_SQL,
     score.predict_genres: plans_sql.GENRE_TABLE_SQL,
     score.result_files_round_trip: plans_sql.EXPORTED_RESULTS_SQL,
     publish.publish_genre_table: plans_sql.GENRE_TABLE_SQL,

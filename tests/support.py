@@ -15,6 +15,8 @@ from trackloom.schemas import TABLES
 
 def shared_data(name: str) -> str:
     """One of the data folders in TEST_DATA_DIR."""
+    if "TEST_DATA_DIR" not in os.environ:
+        raise RuntimeError("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     return f"{os.environ['TEST_DATA_DIR']}/{name}"
 
 

@@ -2,6 +2,7 @@
 
 import json
 from dataclasses import replace
+from pathlib import Path
 
 import pytest
 from pyspark.errors import AnalysisException
@@ -20,18 +21,20 @@ from tests.rows import (
     record,
     response,
 )
-from tests.support import Stopped, assert_matches_sql, assert_same_rows, files_in
+from tests.support import Stopped, assert_matches_sql, assert_same_rows, failing_midway, files_in
 from trackloom.models.forest import save_model
+from trackloom.plans import score
 from trackloom.plans.catalog_run import genre_catalog_end_to_end, refresh_stages
 from trackloom.plans.clean import clean_inferred_records, clean_record_files, clean_records
 from trackloom.plans.daily_merge import merge_genre_table_daily, merge_rejects
-from trackloom.plans.landing import land_feature_records
-from trackloom.plans.publish import GENRE_TABLE, check_table, preview, preview_page
+from trackloom.plans.landing import clean_dated_landing, land_feature_records
+from trackloom.plans.publish import GENRE_TABLE, check_table, preview, preview_page, publish_genre_table
 from trackloom.plans.score import predict_genres
 from trackloom.plans.sql import CLEANED_KEYED_FILES_SQL, MERGED_GENRE_TABLE_SQL
 from trackloom.plans.stages import read_ledger, run_stages
+from trackloom.plans.steps import publish_keyed_folders
 from trackloom.schemas import FEATURES, RESULT, TITLES
-from trackloom.sources.files import read_csv
+from trackloom.sources.files import read_csv, write_csv
 
 TITLED = [("calm", "Calm"), ("loud", None), ("spoiled", "Spoiled"), ("never looked up", "N")]
 RECORDS = [
@@ -75,6 +78,31 @@ def test_inferring_the_schema_keeps_unknown_fields_of_any_kind(spark, tmp_path):
     assert_same_rows(kept, [("a", 1.0, [0.5], None, None), ("b", 0.5, None, 2, None)])
 
 
+def test_unknown_fields_of_mixed_kinds_or_with_taken_names_are_all_kept(spark, tmp_path):
+    entries = {
+        "a": {"gain": 1, "Title": "x", "title": "y", "record_id": 7, "ds": 1, "deep": {"k": 1, "K": 2}, "": True},
+        "b": {"gain": "", "Gain": 2, "Tempo": 9, "URI": "u", "none": None, "o`dd": {"OBJECT<a b": [1, "2"]}},
+    }
+    titles, answers = keyed_file(1, '{"a": "A", "b": "B"}'), keyed_file(1, json.dumps(entries))
+    cleaned = clean_inferred_records(spark, deliver(tmp_path, title_files=[titles], feature_files=[answers]))
+    further = {
+        "_": (True, None),
+        "Gain": (None, 2),
+        "Tempo_": (None, 9),
+        "Title_": ("x", None),
+        "URI_": (None, "u"),
+        "deep": ('{"K":2,"k":1}', None),
+        "ds_": (1, None),
+        "gain_": ("1", ""),
+        "none": (None, None),
+        "o`dd": (None, (["1", "2"],)),
+        "record_id": (7, None),
+        "title__": ("y", None),
+    }
+    assert cleaned.columns == ["ds", "id", "title", *FEATURES, *further]
+    assert [row[-len(further) :] for row in cleaned.orderBy("id").collect()] == list(zip(*further.values()))
+
+
 def test_cleaning_fails_if_an_input_is_missing(spark, tmp_path):
     with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
         clean_record_files(spark, str(tmp_path))
@@ -82,7 +110,7 @@ def test_cleaning_fails_if_an_input_is_missing(spark, tmp_path):
 
 def test_a_track_is_scored_in_both_formats_or_quarantined(spark, catalog, workspace):
     assert_same_rows(predict_genres(spark, catalog, workspace.root), GENRES)
-    assert_same_rows(read_csv(spark, workspace.path("final/csv"), RESULT), GENRES)
+    assert_same_rows(read_csv(spark, f"{workspace.results.current().folder}/csv", RESULT), GENRES)
     (reject,) = workspace.rejects("score").collect()
     assert reject[1:4] == (5, "spoiled", "null_feature") and '"tempo":null' in reject.raw_text
 
@@ -98,6 +126,75 @@ def test_days_can_be_merged_twice_and_out_of_order(spark, catalog, workspace):
     assert_matches_sql(merged, catalog, MERGED_GENRE_TABLE_SQL)
     assert_same_rows(merge_rejects(workspace).read().select("ds", "entry_key"), [("20240309", "spoiled")])
 
+    deliver(Path(catalog), audio_features=[record(8, "spoiled", 1)])
+    merge_genre_table_daily(spark, catalog, workspace.root, day(1))
+    assert merge_rejects(workspace).read().isEmpty()
+
+
+def test_a_stopped_publication_leaves_the_live_table(spark, catalog, workspace, monkeypatch):
+    publish_genre_table(spark, catalog, workspace.root)
+    monkeypatch.setattr(score, "write_csv", lambda rows, path: write_csv(failing_midway(rows), path))
+    with pytest.raises(Exception, match="stopped in partition"):
+        publish_genre_table(spark, catalog, workspace.root)
+    spark.catalog.refreshTable(GENRE_TABLE)
+    assert_same_rows(spark.table(GENRE_TABLE), GENRES)
+
+
+def test_a_day_is_cleaned_from_its_own_landing_alone(spark, catalog, workspace, tmp_path):
+    def clean(data_dir: str, run_date=None):
+        return clean_dated_landing(spark, data_dir, workspace.root, run_date).select("ds", "record_id")
+
+    second_day = [("20240309", 2), ("20240309", 5)]
+    assert_same_rows(clean(catalog), [("20240308", 1), ("20240308", 3), ("20240308", 4), *second_day])
+    assert all("ds=20240308" in path for path in workspace.landed_records.read_day(day(0)).inputFiles())
+
+    # This file is corrupt on purpose.
+    Path(workspace.landed_records.root, "ds=20240309/broken.parquet").write_text("not Parquet")
+    assert_same_rows(clean(deliver(tmp_path / "untitled", track_titles=[]), day(0)), second_day)
+    with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
+        clean(catalog, day(5))
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        clean(catalog, day(1))
+
+
+def test_every_feature_key_of_the_keyed_folders_is_published_or_quarantined(spark, workspace, tmp_path):
+    calm, loud = features(energy=0.1), features(energy=0.9)
+    files = {
+        "titles/run 1.json": json.dumps({"a": "old", "b": None, "gone": "G", "spoiled": "S"}),
+        "titles/run 2.json": json.dumps({"a": "A"}),
+        "features/1.json": json.dumps({"a": None, "gone": calm, "b": loud, "stray": calm, "text": "no"}),
+        "features/2.json": json.dumps({"a": calm, "gone": None, "alias": loud | {"id": "a"}, "spoiled": {}}),
+        "features/3.json": "",
+    }
+    for name, body in files.items():
+        (tmp_path / name).parent.mkdir(exist_ok=True)
+        (tmp_path / name).write_text(body)
+    save_model(frame(spark, "forest_nodes", energy_stump()), workspace.model_path)
+
+    table = publish_keyed_folders(spark, f"{tmp_path}/titles", f"{tmp_path}/features", workspace.root, "from_folders")
+    assert_same_rows(table, [("a", "A", "classical"), ("a", "A", "metal"), ("b", None, "metal")])
+    rejects = [row[2:4] for step in ("clean", "titles", "score") for row in workspace.rejects(step).collect()]
+    reasons = {"": "bad_file", "gone": "null_entry", "text": "not_object", "stray": "not_in_state"}
+    assert_same_rows(rejects, [*reasons.items(), ("spoiled", "null_feature")])
+    with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
+        publish_keyed_folders(spark, f"{tmp_path}/tittles", f"{tmp_path}/features", workspace.root)
+
+
+def test_every_track_of_the_state_is_published_or_quarantined(spark, tmp_path, workspace):
+    answers = {"good": [features()], "unknown": [None], "spoiled": [features(tempo=None) | {"id": "good"}]}
+    answers["relinked"] = [features() | {"id": "elsewhere"}]
+    data_dir = deliver(
+        tmp_path / "data",
+        crawl_lists=[(1, '{"p": "Playlist"}')],
+        playlist_pages=[page(1, "p", moment(0), [item(track) for track in (*answers, "never asked")])],
+        feature_responses=[response(at, track, moment(0), answers[track]) for at, track in enumerate(answers)],
+        forest_nodes=energy_stump(),
+    )
+    assert_same_rows(genre_catalog_end_to_end(spark, data_dir, workspace.root), [("good", None, "classical")])
+    rejects = workspace.rejects("clean").union(workspace.rejects("score")).select("entry_key", "reason")
+    reasons = {"unknown": "no_answer", "never asked": "no_answer", "relinked": "not_in_state"}
+    assert_same_rows(rejects, [*reasons.items(), ("spoiled", "null_feature")])
+
 
 def test_a_late_record_is_landed_by_running_its_date_again(spark, catalog, workspace, tmp_path):
     land_feature_records(spark, catalog, workspace.root)
@@ -150,6 +247,9 @@ def test_daily_runs_of_the_whole_flow_build_on_the_stored_state(spark, tmp_path,
     assert_same_rows(spark.table(GENRE_TABLE), relinked)
     assert files_in(workspace.title_state.root) == state
 
+    for run_id in (None, "redone"):
+        assert_same_rows(genre_catalog_end_to_end(spark, data_dir, workspace.root, day(0), run_id), relinked)
+
 
 def test_the_page_shows_the_first_rows_in_order_and_escapes_markup(spark):
     rows = [(f"t{number:02}", "<b>Bold</b>" if number else None, "r&b") for number in reversed(range(12))]

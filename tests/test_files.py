@@ -13,12 +13,13 @@ from tests.rows import AWKWARD_TEXTS, day, frame
 from tests.support import assert_same_rows, failing_midway, files_in, settings
 from trackloom.operators.ranking import latest_by
 from trackloom.schemas import RESULT, TITLES
+from trackloom.sources import open_json, versioned
 from trackloom.sources.catalog import replace_csv_table
 from trackloom.sources.dated_folders import DatedFolders
 from trackloom.sources.files import read_csv, read_json, write_csv, write_json
 from trackloom.sources.filesystem import create_text, read_text
 from trackloom.sources.keyed_files import write_keyed_files
-from trackloom.sources.scratch import materialize
+from trackloom.sources.scratch import free, materialize
 from trackloom.sources.tables import read_table
 from trackloom.sources.versioned import VersionedTable
 
@@ -139,9 +140,27 @@ def test_changes_are_folded_and_named_ones_are_added_once(spark, scores):
         scores.add(frame(spark, scores.schema, rows), once_as=f"batch-{number}")
         scores.add(frame(spark, scores.schema, [("a", 99)]), once_as=f"batch-{number}")
     assert_same_rows(scores.read(), [("a", 3), ("b", 2), ("c", 0)])
-    superseded = scores.superseded()
-    assert len(superseded) == 2
-    assert not any(folder in path for folder in superseded for path in scores.read().inputFiles())
+    assert len({path.rpartition("/")[0] for path in scores.read().inputFiles()}) == 2
+
+
+def test_an_appended_table_stays_in_few_folders_and_spares_those_of_other_runs(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(versioned, "VERSIONS_PER_SHELF", 8)
+    VersionedTable(spark, str(tmp_path), "id bigint").add(spark.range(1))
+    (earlier_run,), queue = tmp_path.glob("*/*"), VersionedTable(spark, str(tmp_path), "id bigint", max_changes=4)
+    for number in range(1, 50):
+        queue.add(spark.range(number, number + 1, numPartitions=1), once_as=f"batch-{number}")
+        assert queue.last_label() == f"batch-{number}"
+    assert_same_rows(queue.read(), [(number,) for number in range(50)])
+    assert len({path.rpartition("/")[0] for path in queue.read().inputFiles()}) == 5
+    assert len(list(tmp_path.glob("*/*"))) < 16 and earlier_run.exists()
+
+
+def test_fields_beyond_the_commonest_stay_together_as_json(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(open_json, "MAX_FIELD_COLUMNS", 1)
+    (tmp_path / "records.json").write_text('[{"id": "a", "n": 1, "x": true}, {"id": "b", "n": 2}]\n\n{"y": [1]}\n')
+    records = open_json.read_open_json(spark, str(tmp_path), "id string")
+    assert records.columns == ["id", "n", "other_fields"]
+    assert_same_rows(records, [("a", 1, '{"x":true}'), ("b", 2, "{}"), (None, None, '{"y":[1]}')])
 
 
 def test_a_created_text_is_never_overwritten(spark, tmp_path):
@@ -156,3 +175,5 @@ def test_intermediate_results_go_to_the_shared_folder(spark, tmp_path):
         with settings(spark, {"spark.checkpoint.dir": tmp_path}):
             stored = materialize(spark.range(3))
     assert stored.count() == 3 and all(str(tmp_path) in path for path in stored.inputFiles())
+    free(stored)
+    assert files_in(tmp_path) == {}

@@ -1,14 +1,19 @@
 """The title state and the daily runs: what wins, and what repeats and stops may not change."""
 
+import re
+from pathlib import Path
+
 import pytest
+from pyspark.errors import AnalysisException
 
 from tests.rows import day, deliver, features, frame, item, moment, page, response
-from tests.support import Stopped, assert_matches_sql, assert_same_rows, files_in
+from tests.support import Stopped, assert_matches_sql, assert_same_rows, files_in, physical_plan
 from trackloom.plans import daily_runs
 from trackloom.plans.daily_runs import daily_ingest, ingest_day, open_days
 from trackloom.plans.ingest import Crawl, crawl_track_titles, land_answers
 from trackloom.plans.sql import CRAWLED_TITLE_STATE_SQL, INGEST_RUNS_SQL
-from trackloom.plans.title_state import crawled_titles, title_state_changes, update_title_state
+from trackloom.plans.title_state import crawled_titles, export_keyed_titles, title_state_changes, update_title_state
+from trackloom.sources.scratch import materialize
 from trackloom.workspace import Workspace
 
 
@@ -78,8 +83,7 @@ def test_a_repeated_run_replaces_only_its_own_folder(spark, three_days, workspac
     assert rewritten and all("ds=20240308" in path for path, _ in rewritten)
 
 
-def test_catching_up_equals_running_every_day_by_itself(spark, odd_data, workspace, tmp_path, monkeypatch):
-    monkeypatch.setattr(daily_runs, "DAYS_PER_CATCH_UP", 4)
+def test_catching_up_equals_running_every_day_by_itself(spark, odd_data, workspace, tmp_path):
     daily_ingest(spark, odd_data, workspace.root)
     scheduled, crawl = Workspace(spark, str(tmp_path / "scheduled")), Crawl.read(spark, odd_data)
     for run_date in crawl.days():
@@ -100,7 +104,44 @@ def test_a_restart_runs_only_the_days_that_did_not_land(spark, odd_data, workspa
         patch.setattr(daily_runs, "land_answers", stop_on_day_two)
         daily_ingest(spark, odd_data, workspace.root)
     assert open_days(workspace, Crawl.read(spark, odd_data))[0] == day(2)
+    assert workspace.title_state.read().selectExpr("max(titled_on)").first()[0] <= day(2)
+    assert workspace.answer_state.read().selectExpr("max(fetched_at)").first()[0] < moment(3)
 
     landed = files_in(workspace.landed_answers.root)
     assert_matches_sql(daily_ingest(spark, odd_data, workspace.root), odd_data, INGEST_RUNS_SQL)
     assert landed.items() < files_in(workspace.landed_answers.root).items()
+
+
+def test_a_run_reads_only_new_lookups_and_a_rerun_takes_in_late_ones(spark, three_days, workspace, monkeypatch):
+    def energies(day_number: int):
+        return ingest_day(workspace, Crawl.read(spark, three_days), day(day_number)).select("id", "answer.energy")
+
+    def explained(rows, partition_by):
+        plans.append(rows)
+        return materialize(rows, partition_by)
+
+    plans = []
+    energies(0)
+    deliver(Path(three_days), feature_responses=[response(5, "b", moment(0), [features(energy=0.7)])])
+    monkeypatch.setattr(daily_runs, "materialize", explained)
+    assert_same_rows(energies(1), [("a", 0.1), ("b", 0.2)])
+    assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(fetched_at,2024-03-09", "".join(map(physical_plan, plans)))
+
+    assert_same_rows(energies(0), [("a", None)])
+    assert_same_rows(energies(2), [("a", None), ("b", 0.7)])
+
+
+def test_a_day_that_is_crawled_again_without_faults_loses_its_rejects(spark, three_days, workspace, tmp_path):
+    crawl_track_titles(spark, three_days, workspace.root)
+    corrected = page(3, "first", moment(1), [item("b", "B")])
+    data_dir = deliver(tmp_path / "corrected", crawl_lists=[(1, '{"first": ""}')], playlist_pages=[corrected])
+    crawl_track_titles(spark, data_dir, workspace.root)
+    assert_same_rows(workspace.ingest_rejects.read().select("ds", "reason"), [("20240308", "null_track")])
+
+
+def test_a_mistyped_data_folder_does_not_erase_the_keyed_export(spark, workspace, tmp_path):
+    export_keyed_titles(spark, deliver(tmp_path / "data", track_titles=[("a", "A")]), workspace.root)
+    exported = files_in(workspace.root)
+    with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
+        export_keyed_titles(spark, str(tmp_path / "dada"), workspace.root)
+    assert files_in(workspace.root) == exported

@@ -1,7 +1,7 @@
 """Every job that the command line can run, by topic. A job takes a session and returns a DataFrame."""
 
 from trackloom.discovery import companions, graph, overlap, relinks, sound, suggestions
-from trackloom.models import evaluation, importing, inputs, popularity, scoring, validation
+from trackloom.models import evaluation, importing, inputs, popularity, promotion, scoring, validation
 from trackloom.plans import catalog_run, clean, daily_merge, daily_runs, ingest, landing, publish, score, steps
 from trackloom.plans.title_state import export_keyed_titles, rebuild_title_state, title_state_changes
 from trackloom.records import crawl_lists, features, keyed, playlists
@@ -13,6 +13,7 @@ TOPICS = {
         catalog_run.genre_catalog_end_to_end,
         catalog_run.refresh_genre_table,
         daily_merge.merge_genre_table_daily,
+        steps.publish_keyed_folders,
     ),
     "Separate steps on one workspace": (
         steps.convert_keyed_folders,
@@ -43,6 +44,7 @@ TOPICS = {
         clean.clean_keyed_files,
         clean.clean_inferred_records,
         clean.clean_track_records,
+        landing.clean_dated_landing,
         score.predict_genres,
         score.train_and_predict_genres,
         score.result_files_round_trip,
@@ -61,6 +63,7 @@ TOPICS = {
         evaluation.forest_input_importance,
         validation.cross_validate_genre_forest,
         validation.tune_genre_forest,
+        promotion.promote_genre_model,
         popularity.predict_popularity,
     ),
     "Health of the crawl and the data": (

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,31 +10,49 @@ from trackloom.functions.features import all_present
 from trackloom.models.forest import Forest
 from trackloom.models.importing import current_forest
 from trackloom.models.scoring import with_genres
-from trackloom.plans.clean import clean_latest_records, clean_records
+from trackloom.plans.clean import clean_latest_records, clean_records, untitled_records
+from trackloom.plans.daily_runs import ingest_days
 from trackloom.plans.ingest import Crawl, land_answers, merge_pages
 from trackloom.plans.publish import GENRE_TABLE, publish_results
 from trackloom.plans.score import unscorable, write_results
 from trackloom.plans.stages import Stage, read_ledger, run_stages
 from trackloom.records.features import answer_records, latest_answers
+from trackloom.records.rejects import row_rejects
 from trackloom.schemas import FEATURE_COLUMNS, RESULT, TITLES
 from trackloom.session import in_background, run_together
+from trackloom.sources.files import read_csv
 from trackloom.sources.tables import read_tables
 from trackloom.workspace import Workspace
 
+_CLEANED_TRACKS = f"{TITLES}, entry_key string, {FEATURE_COLUMNS}"
 
-def _ingest_stage(workspace: Workspace, crawl: Crawl, run_date: date) -> Stage:
+
+def _ingest_stage(workspace: Workspace, crawl: Crawl, run_date: date, one_day: bool) -> Stage:
     def write(pages: DataFrame, _folder: str) -> None:
-        state = merge_pages(workspace, pages, crawl.crawl_lists, crawl.seed_titles)
-        land_answers(workspace, state.join(latest_answers(crawl.responses), "id", "left"), run_date)
+        if one_day:
+            ingest_days(workspace, crawl, [run_date])
+        else:
+            state = merge_pages(workspace, pages, crawl.crawl_lists, crawl.seed_titles)
+            land_answers(workspace, state.join(latest_answers(crawl.responses), "id", "left"), run_date)
 
     return Stage("ingest", write, lambda _folder: workspace.landed_answers.read_day(run_date))
 
 
-def _clean_stage(workspace: Workspace, clean: Callable[[DataFrame], DataFrame]) -> Stage:
-    return Stage(
-        "clean",
-        lambda rows, folder: clean(rows).write.parquet(folder),
-        lambda folder: workspace.spark.read.schema(f"{TITLES}, {FEATURE_COLUMNS}").parquet(folder),
+def _clean_stage(workspace: Workspace, write: Callable[[DataFrame, str], None]) -> Stage:
+    return Stage("clean", write, lambda folder: workspace.spark.read.schema(_CLEANED_TRACKS).parquet(folder))
+
+
+def _clean_answers(workspace: Workspace, answers: DataFrame, folder: str) -> None:
+    """Write a cleaned record for each landed answer, or quarantine its track with the reason why there is none."""
+    titles, records = workspace.title_state.read().select("id", "title"), answer_records(answers)
+    unanswered = row_rejects(answers.where("NOT found").select("id", "added_on"), "feature_responses", "no_answer")
+    # Only tracks of the state were asked for, so only a relinked answer can lead out of it.
+    relinked = records.where("id != entry_key")
+    strays = row_rejects(untitled_records(titles, relinked), "feature_responses", "not_in_state")
+    run_together(
+        workspace.spark,
+        lambda: clean_records(titles, records).write.parquet(folder),
+        lambda: workspace.quarantine(unanswered.unionByName(strays), "clean"),
     )
 
 
@@ -49,15 +68,19 @@ def _score_stage(workspace: Workspace, forest: Forest) -> Stage:
     return Stage("score", write, lambda folder: workspace.spark.read.schema(RESULT).parquet(folder))
 
 
-def _publish_stage(workspace: Workspace, table: str) -> Stage:
-    # Reading (re)creates the table, so a finished run also restores it in a catalog that forgot it.
-    return Stage("publish", write_results, lambda folder: publish_results(workspace.spark, folder, table))
+def _publish_stage(workspace: Workspace, table: str, run_date: date | None = None) -> Stage:
+    # Reading publishes, so that a finished run also restores the table in a catalog that forgot it.
+    def read(folder: str) -> DataFrame:
+        publish_results(workspace, folder, table, run_date)
+        return read_csv(workspace.spark, f"{folder}/csv", RESULT)
+
+    return Stage("publish", write_results, read)
 
 
 def refresh_stages(workspace: Workspace, titles: DataFrame, forest: Forest, table: str = GENRE_TABLE) -> list[Stage]:
     """The stages from feature records to a table with the genre of each track's latest record."""
     return [
-        _clean_stage(workspace, lambda records: clean_latest_records(titles, records)),
+        _clean_stage(workspace, lambda records, folder: clean_latest_records(titles, records).write.parquet(folder)),
         _score_stage(workspace, forest),
         _publish_stage(workspace, table),
     ]
@@ -68,25 +91,25 @@ def run_catalog(
     crawl: Crawl,
     forest: Forest,
     run_date: date,
+    one_day: bool,
     run_id: str | None = None,
     table: str = GENRE_TABLE,
 ) -> DataFrame:
-    """Take a crawl that ends by `run_date` through to the published table, and return that table.
+    """Take a whole crawl, or its `one_day` of `run_date`, through to the published table, and return that table.
 
-    Calling this again with the same `run_id`, by default the run date, resumes the run. The table
-    keeps showing the previous run's files until the new ones are complete.
+    Calling this again with the same `run_id`, by default the run date, resumes the run. The table keeps
+    showing the previous run's files until the new ones are complete, and never goes back to an earlier date.
+    Every track of the state gives a published row or a reject of the steps 'clean' or 'score'.
     """
-
-    def clean(answers: DataFrame) -> DataFrame:
-        return clean_records(workspace.title_state.read().select("id", "title"), answer_records(answers))
-
     stages = [
-        _ingest_stage(workspace, crawl, run_date),
-        _clean_stage(workspace, clean),
+        _ingest_stage(workspace, crawl, run_date, one_day),
+        _clean_stage(workspace, partial(_clean_answers, workspace)),
         _score_stage(workspace, forest),
-        _publish_stage(workspace, table),
+        _publish_stage(workspace, table, run_date),
     ]
-    return run_stages(crawl.pages, stages, workspace.path(f"runs/{run_id or run_date}"))
+    pages = crawl.during([run_date]).pages if one_day else crawl.pages
+    run_stages(pages, stages, workspace.path(f"runs/{run_id or run_date}"))
+    return workspace.spark.table(table)
 
 
 def genre_catalog_end_to_end(
@@ -104,11 +127,8 @@ def genre_catalog_end_to_end(
     workspace, crawl = Workspace.at(spark, out_dir), Crawl.read(spark, data_dir)
     with in_background(spark) as start:
         forest = start(current_forest, workspace, data_dir)
-        if run_date:
-            crawl = crawl.during([run_date])
-        else:
-            run_date = max(crawl.days(), default=date.today())
-    return run_catalog(workspace, crawl, forest.result(), run_date, run_id)
+        dated = run_date or max(crawl.days(), default=date.today())
+    return run_catalog(workspace, crawl, forest.result(), dated, one_day=run_date is not None, run_id=run_id)
 
 
 def refresh_genre_table(spark: SparkSession, data_dir: str, out_dir: str, run_id: str) -> DataFrame:

@@ -13,7 +13,8 @@ from trackloom.records.keyed import all_entries, feature_entries, feature_record
 from trackloom.records.rejects import feature_entry_rejects, file_rejects
 from trackloom.schemas import ANSWER, FEATURE_RECORDS, LINK_FIELDS, TITLES
 from trackloom.session import in_background, run_together
-from trackloom.sources.files import read_json, widened_schema, write_json, write_open_json
+from trackloom.sources.files import read_json, write_json
+from trackloom.sources.open_json import read_open_json, write_open_json
 from trackloom.sources.scratch import materialize
 from trackloom.sources.tables import read_tables
 from trackloom.workspace import Workspace
@@ -32,6 +33,12 @@ def clean_records(
     return joined.select(*titles.columns, *own_columns)
 
 
+def untitled_records(titles: DataFrame, records: DataFrame) -> DataFrame:
+    """The `records` that `clean_records` leaves out, as their id is not in `titles`."""
+    joined = spread_join(records, titles.selectExpr("id", "true AS titled"), ["id"], "left")
+    return joined.where("titled IS NULL").drop("titled")
+
+
 def clean_latest_records(titles: DataFrame, records: DataFrame) -> DataFrame:
     """Like `clean_records`, but only each track's latest record. That leaves no hot id to be joined."""
     return titles.select("id", "title").join(latest_records(records), "id")
@@ -51,8 +58,10 @@ def clean_record_files(
     With `infer_schema`, an extra pass finds the fields that `record_schema` lacks, and these are kept too.
     """
     titles = read_json(spark, f"{folder}/titles", title_schema)
-    path = f"{folder}/features"
-    records = read_json(spark, path, widened_schema(spark, path, record_schema) if infer_schema else record_schema)
+    if infer_schema:
+        records = read_open_json(spark, f"{folder}/features", record_schema, reserved=titles.columns)
+    else:
+        records = read_json(spark, f"{folder}/features", record_schema)
     cleaned = clean_records(titles, records, keys, sample_from)
     write_json(cleaned, f"{folder}/cleaned")
     return read_json(spark, f"{folder}/cleaned", cleaned.schema)
@@ -70,6 +79,9 @@ def write_keyed_as_records(
 
     For each key and value of `per`, the entry in the file with the greatest `file_id` wins, and in that
     file the last. If that is a feature entry which is no object, there is no record.
+
+    Without `per`, each key is accounted for once: its record keeps its `file_id` and `entry_key` and gets a
+    `record_id`, and a bad entry is quarantined only if it wins.
     """
     keys = [*per, "entry_key"]
     with in_background(workspace.spark) as start:
@@ -78,7 +90,11 @@ def write_keyed_as_records(
         # Parsing is the costly part, so it is done once for the records and the rejects.
         entries = materialize(feature_entries(use_all_cores(feature_files), keep_unknown_fields))
         winners = latest_by(entries.where("entry_key IS NOT NULL"), keys, ["file_id"])
-        records = feature_records(winners).withColumn("record_id", F.xxhash64(*keys)).drop("file_id", "entry_key")
+        if per:
+            records = feature_records(winners).drop("file_id", "entry_key")
+        else:
+            records = feature_records(winners).withColumn("record_id", F.xxhash64("entry_key"))
+            entries = winners.unionByName(entries.where("entry_key IS NULL"))
         if keep_unknown_fields:
             start(write_open_json, records, "unknown_fields", f"{folder}/features")
         else:
@@ -104,7 +120,10 @@ def clean_keyed_files(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 
 def clean_inferred_records(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Clean the keyed files with an inferred schema, so that fields which the feature service adds are kept."""
+    """Clean the keyed files with an inferred schema, so that fields which the feature service adds are kept.
+
+    A field whose name is taken, in any case, gets underscores appended. One with values of mixed kinds becomes text.
+    """
     return _clean_keyed_tables(Workspace.at(spark, out_dir), data_dir, keep_unknown_fields=True)
 
 

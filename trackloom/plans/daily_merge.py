@@ -43,11 +43,12 @@ def merge_days(workspace: Workspace, records: DataFrame, titles: DataFrame, fore
     tracks = daily_records(records).join(titles.select("id", "title"), "id")
     results, rejects = score_once(tracks, forest, keep=["record_id"], partition_by=["run_date"])
     changes = results.selectExpr("*", "run_date AS first_run_date", "run_date AS last_run_date")
+    table = _genre_table(workspace)
     with in_background(workspace.spark) as start:
-        start(merge_rejects(workspace).replace_days, rejects, "run_date")
+        start(merge_rejects(workspace).replace_days, rejects, "run_date", records)
         for (run_date,) in sorted(results.select("run_date").distinct().collect()):
             log.info("merging the genres of %s", run_date)
-            _genre_table(workspace).add(changes.where(f"run_date = DATE '{run_date}'").drop("run_date"))
+            table.add(changes.where(f"run_date = DATE '{run_date}'").drop("run_date"))
 
 
 def merged_genres(workspace: Workspace) -> DataFrame:

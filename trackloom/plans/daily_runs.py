@@ -3,47 +3,98 @@
 import logging
 from collections.abc import Collection
 from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trackloom.functions.dates import day_token
-from trackloom.plans.ingest import Crawl, land_answers, merge_pages
-from trackloom.records.features import answer_history, answers_on
-from trackloom.session import in_background
-from trackloom.sources.scratch import materialize
+from trackloom.functions.dates import day_token, until_end_of
+from trackloom.operators.ranking import latest_by
+from trackloom.plans.ingest import Crawl, land_answers, listed_titles_and_rejects
+from trackloom.plans.title_state import update_title_state
+from trackloom.records.features import RESPONSE_ORDER, answers
+from trackloom.session import run_together
+from trackloom.sources.scratch import free, materialize
 from trackloom.sources.tables import listed_values
 from trackloom.workspace import Workspace
 
 log = logging.getLogger(__name__)
 
-# Every landing reads the answers of all the days that are worked off with it, so these are limited.
-DAYS_PER_CATCH_UP = 31
 
+class _Arrivals(NamedTuple):
+    """What the due runs merge in, each table stored by day: titles, their rejects, and new answers."""
 
-def _catch_up(workspace: Workspace, crawl: Crawl, days: list[date]) -> None:
-    crawl = crawl.during(days)
-    state = merge_pages(workspace, crawl.pages, crawl.crawl_lists, crawl.seed_titles)
-    history = answer_history(state.select("id", "added_on"), crawl.responses, since=days[0])
-    if len(days) > 1:
-        history = materialize(history)
-    with in_background(workspace.spark) as start:
-        for day in days:
-            log.info("landing the answers of %s", day)
-            start(land_answers, workspace, answers_on(history, day), day)
+    titles: DataFrame
+    rejects: DataFrame
+    answers: DataFrame
+
+
+def _answers_known_until(workspace: Workspace) -> date | None:
+    label = workspace.answer_state.last_label()
+    return date.fromisoformat(label) if label else None
+
+
+def _newest(lookups: DataFrame, *per: str) -> DataFrame:
+    return latest_by(lookups, ["id", *per], RESPONSE_ORDER)
+
+
+def _parse_arrivals(workspace: Workspace, crawl: Crawl, days: list[date]) -> _Arrivals:
+    """Read the days' pages once, and of the lookups only those that the stored state hasn't seen."""
+    crawl, known_until = crawl.during(days), _answers_known_until(workspace)
+    titles, rejects = listed_titles_and_rejects(crawl.pages, crawl.crawl_lists, per_day=True)
+    lookups = answers(crawl.responses)
+    if known_until:
+        lookups = lookups.where(~until_end_of(known_until, "fetched_at"))
+    first_run = F.array_min(F.filter(F.lit(days), lambda day: day >= F.expr("date(fetched_at)")))
+    stored = run_together(
+        workspace.spark,
+        lambda: materialize(titles, ["titled_on"]),
+        lambda: materialize(rejects, ["crawl_day"]),
+        lambda: materialize(_newest(lookups.withColumn("run_date", first_run), "run_date"), ["run_date"]),
+    )
+    return _Arrivals(*stored)
+
+
+def _update_answers(workspace: Workspace, responses: DataFrame, arrived: DataFrame, day: date) -> DataFrame:
+    """Bring the answer state up to the end of `day`, and return each asked track's latest answer then."""
+    state, known_until = workspace.answer_state, _answers_known_until(workspace)
+    if known_until and known_until >= day:
+        # A day is run again because rows came late, so this looks at all lookups, for the state too.
+        state.replace(_newest(answers(responses).where(until_end_of(known_until, "fetched_at"))), str(known_until))
+        if known_until > day:
+            return _newest(answers(responses).where(until_end_of(day, "fetched_at")))
+    else:
+        state.replace(_newest(state.read().unionByName(arrived)), str(day))
+    return state.read()
+
+
+def _run_day(workspace: Workspace, crawl: Crawl, arrivals: _Arrivals, day: date) -> None:
+    log.info("ingesting %s", day)
+    titles = arrivals.titles.where(f"titled_on = DATE '{day}'")
+    rejects = arrivals.rejects.where(f"crawl_day = DATE '{day}'")
+    arrived = arrivals.answers.where(f"run_date = DATE '{day}'").drop("run_date")
+    state, latest, _ = run_together(
+        workspace.spark,
+        lambda: update_title_state(workspace, titles, crawl.seed_titles),
+        lambda: _update_answers(workspace, crawl.responses, arrived, day),
+        lambda: workspace.ingest_rejects.replace_day(rejects, day),
+    )
+    land_answers(workspace, state.join(latest, "id", "left"), day)
 
 
 def ingest_days(workspace: Workspace, crawl: Crawl, run_dates: Collection[date]) -> None:
-    """Run the ingest for each of the dates, oldest first.
+    """Run the ingest for each of the dates, oldest first. A run ends before the next begins.
 
-    A run merges its day's pages into the stored state, and then lands the answers known by the end of
-    that day. Any date can be run again; that replaces its own folder and no other. The state records
-    the day that added each track, so runs that are due together share one merge and one join, and
-    still land exactly what they would have landed one by one.
+    A run merges its day's pages into the title state and the lookups since the last run into the answer
+    state, and then lands the answers known by the end of its day. Any date can be run again; that replaces
+    its own folder and no other, and takes in every lookup that came too late for an earlier run.
     """
     days = sorted(set(run_dates))
-    for first in range(0, len(days), DAYS_PER_CATCH_UP):
-        _catch_up(workspace, crawl, days[first : first + DAYS_PER_CATCH_UP])
+    if days:
+        arrivals = _parse_arrivals(workspace, crawl, days)
+        for day in days:
+            _run_day(workspace, crawl, arrivals, day)
+        free(*arrivals)
 
 
 def ingest_day(workspace: Workspace, crawl: Crawl, run_date: date) -> DataFrame:

@@ -18,6 +18,7 @@ from trackloom.schemas import ANSWER, FEATURES, PLAYLIST_PAGES
 from trackloom.session import run_together
 from trackloom.sources.files import read_json, write_json
 from trackloom.sources.keyed_files import read_keyed_files, write_keyed_files
+from trackloom.sources.scratch import materialize
 from trackloom.sources.tables import read_table, read_tables
 from trackloom.workspace import Workspace
 
@@ -52,32 +53,36 @@ class Crawl:
         )
 
 
-def merge_pages(
-    workspace: Workspace,
-    pages: DataFrame,
-    crawl_lists: DataFrame,
-    seed: DataFrame | None = None,
-    sample_from: DataFrame | None = None,
-) -> DataFrame:
-    """Merge the titles of the listed playlists into the state, quarantine their bad items, and return the state.
+def listed_titles_and_rejects(
+    pages: DataFrame, crawl_lists: DataFrame, per_day: bool = False, sample_from: DataFrame | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """The `crawled_titles` of the listed playlists, and their bad items by `crawl_day`. The pages are read once.
 
     Of the playlists crawled on one day, the one listed later has the last word. Playlists with very
     many pages are looked for in `sample_from`, if there is a copy of the pages that is cheaper to scan.
     """
     listed = listed_playlists(crawl_lists).select("playlist_id", "first_listing")
+    pages = pages.drop("landed_at", "total_items")
+    pages = materialize(spread_join(pages, listed, ["playlist_id"], sample_from=sample_from).drop("playlist_id"))
+    rejects = page_rejects(pages.select("*", crawl_day()), keep=["crawl_day"])
+    return crawled_titles(pages, "first_listing", per_day), rejects
 
-    def of_listed(rows: DataFrame) -> DataFrame:
-        return spread_join(rows, listed, ["playlist_id"], sample_from=pages if sample_from is None else sample_from)
-
-    def merge_titles() -> DataFrame:
-        batch = crawled_titles(of_listed(pages.drop("landed_at", "total_items")), "first_listing")
-        return update_title_state(workspace, batch, seed)
-
-    def quarantine_items() -> None:
-        rejects = of_listed(page_rejects(pages.select("*", crawl_day()), keep=["playlist_id", "crawl_day"]))
-        workspace.ingest_rejects.replace_days(rejects.drop(*listed.columns), "crawl_day")
 
-    state, _ = run_together(workspace.spark, merge_titles, quarantine_items)
+def merge_pages(
+    workspace: Workspace,
+    pages: DataFrame,
+    crawl_lists: DataFrame,
+    seed: DataFrame | None = None,
+    sample_from: DataFrame | None = None,
+) -> DataFrame:
+    """Merge the titles of the listed playlists into the state, replace their days' rejects, and return the state."""
+    titles, rejects = listed_titles_and_rejects(pages, crawl_lists, sample_from=sample_from)
+    days = (pages if sample_from is None else sample_from).select(crawl_day())
+    state, _ = run_together(
+        workspace.spark,
+        lambda: update_title_state(workspace, titles, seed),
+        lambda: workspace.ingest_rejects.replace_days(rejects, "crawl_day", taken_from=days),
+    )
     return state
 
 

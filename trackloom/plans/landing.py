@@ -1,10 +1,12 @@
-"""Land raw feature records in one folder per run date."""
+"""Land raw feature records in one folder per run date, and clean them from there day by day."""
 
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trackloom.plans.clean import clean_records
+from trackloom.session import in_background
 from trackloom.sources.tables import read_table
 from trackloom.workspace import Workspace
 
@@ -38,3 +40,24 @@ def land_feature_records(
     else:
         land_records(workspace, records)
     return summarize_landing(workspace)
+
+
+def clean_day(workspace: Workspace, titles: DataFrame, run_date: date) -> None:
+    """Replace one run date's cleaned records, even with none. No other day's folder is read or written."""
+    workspace.cleaned_days.replace_day(clean_records(titles, workspace.landed_records.read_day(run_date)), run_date)
+
+
+def clean_dated_landing(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, run_date: date | None = None
+) -> DataFrame:
+    """Clean one landed run date, or else land all records and clean each date by itself; return all cleaned days.
+
+    A date that has not been landed is an error.
+    """
+    workspace, titles = Workspace.at(spark, out_dir), read_table(spark, data_dir, "track_titles")
+    if not run_date:
+        land_records(workspace, read_table(spark, data_dir, "audio_features"))
+    with in_background(spark) as start:
+        for day in [run_date] if run_date else workspace.landed_records.days():
+            start(clean_day, workspace, titles, day)
+    return workspace.cleaned_days.read().selectExpr("ds", "* EXCEPT (ds, run_date)")

@@ -1,5 +1,6 @@
 """Publish: expose the results as a table, and serve its first rows."""
 
+from datetime import date
 from html import escape
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +11,8 @@ from trackloom.plans.clean import clean_latest_records
 from trackloom.plans.score import score_tracks
 from trackloom.schemas import RESULT
 from trackloom.sources.catalog import replace_csv_table
+from trackloom.sources.editions import Editions
+from trackloom.sources.filesystem import create_text, exists, qualified
 from trackloom.sources.tables import read_tables
 from trackloom.workspace import Workspace
 
@@ -27,15 +30,35 @@ _PAGE = """<!doctype html>
 
 
 def check_table(spark: SparkSession, table: str = GENRE_TABLE, rows: int = 10) -> None:
-    """Read a few rows, and fail if they are unreadable or lack an id or a genre."""
-    broken = [row for row in spark.table(table).take(rows) if row.id is None or row.genre is None]
+    """Read the first few rows by id, and fail if the table is unreadable or they lack an id or a genre."""
+    broken = [row for row in preview(spark, table, rows).collect() if row.id is None or row.genre is None]
     if broken:
         raise ValueError(f"table {table} has incomplete rows, such as {broken[0]}")
 
 
-def publish_results(spark: SparkSession, folder: str, table: str = GENRE_TABLE) -> DataFrame:
-    """Replace `table` with an external one over the CSV results in `folder`, check it and return it."""
-    published = replace_csv_table(spark, table, f"{folder}/csv", RESULT)
+def _enter_publication(publications: Editions, folder: str, run_date: date | None) -> None:
+    """Make `folder` the last publication, unless it has had its turn or a later run date has been published."""
+    mark = f"{folder}/_published_as_{publications.root.rpartition('/')[2]}"
+    if exists(publications.spark, mark):
+        return
+    last_date = publications.current().manifest["run_date"] if publications.exists() else ""
+    own_date = run_date.isoformat() if run_date else last_date
+    if own_date >= last_date:
+        publications.commit(publications.draft(), {"results": folder, "run_date": own_date})
+    create_text(publications.spark, mark, "")
+
+
+def publish_results(
+    workspace: Workspace, folder: str, table: str = GENRE_TABLE, run_date: date | None = None
+) -> DataFrame:
+    """Replace `table` with an external one over the CSV results in `folder`, check it and return it.
+
+    The table never moves back. If the results are of an earlier run date than the published ones, or were
+    published before them, it is made over those instead, which also restores it in a catalog that forgot it.
+    """
+    spark, publications = workspace.spark, Editions(workspace.spark, workspace.path(f"published/{table}"))
+    _enter_publication(publications, qualified(spark, folder), run_date)
+    published = replace_csv_table(spark, table, f"{publications.current().manifest['results']}/csv", RESULT)
     check_table(spark, table, rows=10)
     return published
 
@@ -61,7 +84,7 @@ def publish_genre_table(spark: SparkSession, data_dir: str, out_dir: str | None
     workspace = Workspace.at(spark, out_dir)
     titles, records = read_tables(spark, data_dir, "track_titles", "audio_features")
     score_tracks(workspace, clean_latest_records(titles, records), current_forest(workspace, data_dir))
-    return publish_results(spark, workspace.path("final"))
+    return publish_results(workspace, workspace.results.current().folder)
 
 
 def serve_genre_preview(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -55,14 +55,17 @@ def write_results(results: DataFrame, folder: str) -> None:
 
 
 def score_tracks(workspace: Workspace, tracks: DataFrame, forest: Forest) -> DataFrame:
-    """Write the results of cleaned tracks to the `final` folder, quarantine the rest, and read the JSON back."""
-    results, rejects = score_once(tracks, forest)
-    run_together(
-        workspace.spark,
-        lambda: write_results(results, workspace.path("final")),
-        lambda: workspace.quarantine(rejects, "score"),
-    )
-    return read_json(workspace.spark, workspace.path("final/json"), RESULT)
+    """Write a new edition of the results of cleaned tracks, quarantine the rest, and read the JSON back."""
+    (results, rejects), draft = score_once(tracks, forest), workspace.results.draft()
+    run_together(workspace.spark, lambda: write_results(results, draft), lambda: workspace.quarantine(rejects, "score"))
+    workspace.results.commit(draft)
+    return read_json(workspace.spark, f"{draft}/json", RESULT)
+
+
+def read_record_files(workspace: Workspace, name: str, schema: str) -> tuple[DataFrame, DataFrame]:
+    """The workspace's title records, and its 'features' or 'cleaned' records."""
+    spark, folder = workspace.spark, workspace.path("records")
+    return read_json(spark, f"{folder}/titles", TITLES), read_json(spark, f"{folder}/{name}", schema)
 
 
 def score_cleaned_files(workspace: Workspace, forest: Forest) -> DataFrame:
@@ -70,9 +73,7 @@ def score_cleaned_files(workspace: Workspace, forest: Forest) -> DataFrame:
 
     Titles come from the title records, which may be newer than the cleaned ones.
     """
-    spark = workspace.spark
-    titles = read_json(spark, workspace.path("records/titles"), TITLES)
-    cleaned = read_json(spark, workspace.path("records/cleaned"), CLEANED_RECORDS)
+    titles, cleaned = read_record_files(workspace, "cleaned", CLEANED_RECORDS)
     return score_tracks(workspace, clean_latest_records(titles, cleaned), forest)
 
 
@@ -98,7 +99,8 @@ def predict_genres(spark: SparkSession, data_dir: str, out_dir: str | None = Non
         lambda: write_json(titles, workspace.path("records/titles")),
         lambda: write_json(clean_latest_records(titles, records), workspace.path("records/cleaned")),
     )
-    return score_cleaned_files(workspace, forest)
+    titles, cleaned = read_record_files(workspace, "cleaned", CLEANED_RECORDS)
+    return score_tracks(workspace, titles.join(cleaned.drop("title"), "id"), forest)
 
 
 def train_and_predict_genres(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -76,6 +76,8 @@ CLEANED_RECORDS_SQL = f"""
 SELECT id, title, record_id, run_date, {FEATURE_LIST} FROM track_titles JOIN audio_features USING (id)
 """
 
+CLEANED_DAYS_SQL = f"SELECT strftime(run_date, '%Y%m%d') AS ds, * EXCLUDE (run_date) FROM ({CLEANED_RECORDS_SQL})"
+
 GENRE_TABLE_SQL = f"SELECT id, title, genre FROM ({SCORED_TRACKS}) JOIN track_titles USING (id)"
 
 GENRE_PREVIEW_SQL = f"""

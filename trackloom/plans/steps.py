@@ -1,6 +1,6 @@
-"""The flow as separately scheduled steps, each of which picks up the files that the last left in the workspace.
+"""The flow from the crawlers' own keyed JSON files, in one job or as separately scheduled steps.
 
-This starts from the crawlers' own keyed JSON files and needs no input tables, only a stored model.
+Each step picks up the files that the last left in the workspace. None needs input tables, only a stored model.
 """
 
 from datetime import date
@@ -9,42 +9,46 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trackloom.models.forest import Forest
-from trackloom.operators.running_totals import with_running_totals
-from trackloom.plans.clean import clean_record_files, write_keyed_as_records
+from trackloom.plans.clean import clean_record_files, untitled_records, write_keyed_as_records
 from trackloom.plans.publish import GENRE_TABLE, preview, preview_page, publish_results
-from trackloom.plans.score import score_cleaned_files
+from trackloom.plans.score import read_record_files, score_cleaned_files, score_tracks
+from trackloom.records.rejects import row_rejects
 from trackloom.schemas import FEATURE_RECORDS
+from trackloom.session import run_together
 from trackloom.sources.files import read_json
 from trackloom.sources.filesystem import write_text
-from trackloom.sources.keyed_files import read_keyed_files
+from trackloom.sources.keyed_files import read_numbered_files
 from trackloom.workspace import Workspace
 
-
-def _numbered_files(spark: SparkSession, path: str) -> DataFrame:
-    return with_running_totals(read_keyed_files(spark, path), [], ["file_name"], file_id="1").drop("file_name")
+# Records that come from keyed files remember the file and the key that they were found under.
+KEYED_RECORDS = f"{FEATURE_RECORDS}, file_id bigint, entry_key string"
 
 
 def convert_keyed_folders(
     spark: SparkSession, titles_dir: str, features_dir: str, out_dir: str, run_date: date | None = None
 ) -> DataFrame:
-    """Turn one run's folders of keyed title and feature files into JSON records, and return the feature records.
+    """Turn folders of keyed title and feature files into JSON records, and return the feature records.
 
     Where files disagree, the one whose name sorts last wins. Rejects number the files in that order.
-    The written records also keep the fields that this library doesn't know.
+    The written records also keep the fields that this library doesn't know. A missing folder is an error.
     """
-    workspace, title_files = Workspace(spark, out_dir), _numbered_files(spark, titles_dir)
-    feature_files = _numbered_files(spark, features_dir).withColumn("run_date", F.lit(run_date or date.today()))
+    workspace = Workspace(spark, out_dir)
+    title_files, feature_files = run_together(
+        spark, lambda: read_numbered_files(spark, titles_dir), lambda: read_numbered_files(spark, features_dir)
+    )
+    feature_files = feature_files.withColumn("run_date", F.lit(run_date or date.today()))
     write_keyed_as_records(workspace, title_files, feature_files, workspace.path("records"), keep_unknown_fields=True)
     return read_json(spark, workspace.path("records/features"), FEATURE_RECORDS)
 
 
 def clean_landed_records(spark: SparkSession, out_dir: str, infer_schema: bool = False) -> DataFrame:
     """Clean the workspace's title and feature records. Inferring their schema also keeps unknown fields."""
-    return clean_record_files(spark, Workspace(spark, out_dir).path("records"), infer_schema=infer_schema)
+    folder = Workspace(spark, out_dir).path("records")
+    return clean_record_files(spark, folder, record_schema=KEYED_RECORDS, infer_schema=infer_schema)
 
 
 def score_cleaned_records(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Score the workspace's cleaned records with its stored model, into JSON and CSV results."""
+    """Score each track's latest cleaned record with the workspace's model, into JSON and CSV results."""
     workspace = Workspace(spark, out_dir)
     return score_cleaned_files(workspace, Forest.load(spark, workspace.model_path))
 
@@ -52,6 +56,25 @@ def score_cleaned_records(spark: SparkSession, out_dir: str) -> DataFrame:
 def publish_scored_results(spark: SparkSession, out_dir: str, table: str = GENRE_TABLE) -> DataFrame:
     """Publish the workspace's results as a table, write its first ten rows as a web page, and return these."""
     workspace = Workspace(spark, out_dir)
-    publish_results(spark, workspace.path("final"), table)
+    publish_results(workspace, workspace.results.current().folder, table)
     write_text(spark, workspace.path("final/index.html"), preview_page(spark, table))
     return preview(spark, table)
+
+
+def publish_keyed_folders(
+    spark: SparkSession, titles_dir: str, features_dir: str, out_dir: str, table: str = GENRE_TABLE
+) -> DataFrame:
+    """Take folders of keyed files through records, cleaning and scoring to the table, and return that table.
+
+    Every feature key gives either a row or a reject, also where several keys lead to the same track.
+    """
+    workspace = Workspace(spark, out_dir)
+    forest = Forest.load(spark, workspace.model_path)
+    convert_keyed_folders(spark, titles_dir, features_dir, out_dir)
+    untitled = untitled_records(*read_record_files(workspace, "features", KEYED_RECORDS))
+    run_together(
+        spark,
+        lambda: score_tracks(workspace, clean_landed_records(spark, out_dir), forest),
+        lambda: workspace.quarantine(row_rejects(untitled, "feature_files", "not_in_state", "file_id"), "titles"),
+    )
+    return publish_results(workspace, workspace.results.current().folder, table)

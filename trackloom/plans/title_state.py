@@ -21,13 +21,17 @@ def current_titles(workspace: Workspace, seed: DataFrame | None = None) -> DataF
     return seed.selectExpr("id", "title", "date(NULL) AS added_on", "date(NULL) AS titled_on")
 
 
-def crawled_titles(pages: DataFrame, playlist_order: str | None = None) -> DataFrame:
+def crawled_titles(pages: DataFrame, playlist_order: str | None = None, per_day: bool = False) -> DataFrame:
     """A batch for the state: the title and day of each track's last sighting, and the day of its first.
 
     Within a day, the column `playlist_order`, if given, counts before the time of the crawl.
+    With `per_day` there is one such batch for each value of `titled_on`.
     """
     order = [playlist_order, *ITEM_ORDER] if playlist_order else ITEM_ORDER
     dated = sightings(pages).selectExpr("id", "title", "date(crawled_at) AS titled_on", *order)
+    if per_day:
+        daily = latest_by(dated, ["id", "titled_on"], order)
+        return daily.selectExpr("id", "title", "titled_on AS added_on", "titled_on")
     return latest_by(dated, ["id"], ["titled_on", *order], added_on="min(titled_on)").selectExpr(*_STATE_COLUMNS)
 
 
@@ -102,7 +106,7 @@ def rebuild_title_state(spark: SparkSession, data_dir: str, out_dir: str | None
 def export_keyed_titles(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the title state as keyed JSON files for the crawlers, and read back which file has which id."""
     workspace = Workspace.at(spark, out_dir)
-    titles = current_titles(workspace, read_table(spark, data_dir, "track_titles", missing_ok=True))
-    path = workspace.path("keyed/titles")
+    seed = read_table(spark, data_dir, "track_titles", missing_ok=workspace.title_state.exists())
+    titles, path = current_titles(workspace, seed), workspace.path("keyed/titles")
     write_keyed_files(titles, "id", "title", path, entries=titles.count())
     return title_records(read_keyed_files(spark, path)).select("id", "title", "file_name")

@@ -1,9 +1,6 @@
 """Choose among a track's many feature records and lookup answers."""
 
-from datetime import date
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from trackloom.functions.features import all_present
 from trackloom.operators.ranking import latest_by
@@ -49,39 +46,10 @@ def latest_answers(responses: DataFrame) -> DataFrame:
     return latest_by(answers(responses), ["id"], RESPONSE_ORDER).select("id", "answer")
 
 
-def answer_history(tracks: DataFrame, responses: DataFrame, since: date) -> DataFrame:
-    """Each of the `tracks` with every `answer` that was its latest at the end of a day from `since` on.
-
-    An answer holds from `valid_from` until the day before `valid_to`, which is null for the last one.
-    A track that was never asked for has one row of nulls.
-    """
-    dated = answers(responses).selectExpr("*", f"greatest(date(fetched_at), DATE '{since}') AS valid_from")
-    in_order = "OVER (PARTITION BY id ORDER BY valid_from)"
-    history = latest_by(dated, ["id", "valid_from"], RESPONSE_ORDER).selectExpr(
-        "id",
-        "answer",
-        "valid_from",
-        f"lead(valid_from) {in_order} AS valid_to",
-        f"row_number() {in_order} = 1 AS is_first",
-    )
-    return tracks.join(history, "id", "left")
-
-
-def answers_on(history: DataFrame, day: date) -> DataFrame:
-    """One row per track of an `answer_history`, with the `answer` that it had at the end of `day`."""
-    has_begun = f"valid_from <= DATE '{day}'"
-    # A track's first row also stands for the days before it, on which there was no answer yet.
-    return (
-        history.where(f"({has_begun} OR is_first IS NOT FALSE) AND (valid_to IS NULL OR valid_to > DATE '{day}')")
-        .withColumn("answer", F.expr(f"if({has_begun}, answer, NULL)"))
-        .drop("valid_from", "valid_to", "is_first")
-    )
-
-
 def answer_records(answered: DataFrame) -> DataFrame:
-    """One feature record per answer that isn't null. An answer's own id replaces the asked one."""
-    features = [f"answer.{name}" for name in FEATURES]
-    return answered.where("answer IS NOT NULL").selectExpr("coalesce(answer.id, id) AS id", *features)
+    """One feature record per answer that isn't null. Its own id replaces the asked one, which is the `entry_key`."""
+    columns = "coalesce(answer.id, id) AS id", "id AS entry_key", *[f"answer.{name}" for name in FEATURES]
+    return answered.where("answer IS NOT NULL").selectExpr(*columns)
 
 
 def latest_feature_records(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from trackloom.functions.json_text import json_shape, parse_object, string_field, typed_fields, value_kind
 from trackloom.operators.skew import use_all_cores
 from trackloom.schemas import FEATURE_COLUMNS, FEATURES, LINK_COLUMNS, LINK_FIELDS
+from trackloom.session import adopt_session
 from trackloom.sources.tables import read_table
 
 KEYED_TABLES = ("crawl_lists", "title_files", "feature_files")
@@ -57,8 +58,7 @@ def title_records(files: DataFrame) -> DataFrame:
 
 def _variant_entries(files: DataFrame) -> DataFrame:
     """The `final_entries` with values that keep their JSON kind, so that "0.5" and 0.5 stay apart."""
-    # Otherwise a field that is repeated deep inside one entry would make its whole file unreadable.
-    files.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    adopt_session(files.sparkSession)
     return final_entries(files, "variant")
 
 

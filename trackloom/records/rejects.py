@@ -50,11 +50,15 @@ def feature_entry_rejects(entries: DataFrame, keep: Sequence[str] = ()) -> DataF
 def row_rejects(
     rows: DataFrame, source: str, reason: Column | str, source_id: str = "NULL", keep: Sequence[str] = ()
 ) -> DataFrame:
-    """Whole track rows as rejects, plus the `keep` columns. `source_id` names the column that numbers them."""
+    """Whole track rows as rejects, plus the `keep` columns. `source_id` names the column that numbers them.
+
+    A reject is filed under the `entry_key` that its row was asked for or found under, or else under its id.
+    """
+    keys = ", ".join(name for name in ("entry_key", "id") if name in rows.columns)
     return rows.select(
         F.lit(source).alias("source"),
         F.expr(f"bigint({source_id}) AS source_id"),
-        F.expr("coalesce(id, '') AS entry_key"),
+        F.expr(f"coalesce({keys}, '') AS entry_key"),
         F.lit(reason).alias("reason"),
         F.expr("to_json(struct(*), map('ignoreNullFields', 'false')) AS raw_text"),
         *keep,

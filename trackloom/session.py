@@ -21,15 +21,25 @@ RECOMMENDED_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# Without this, a field that is repeated deep inside one entry would make its whole keyed file unreadable.
+NEEDED_SETTINGS = {"spark.sql.variant.allowDuplicateKeys": "true"}
+
 MAX_CONCURRENT_ACTIONS = 8
 
 
 def build_session(app_name: str = "trackloom", settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Get a session with the recommended settings, overridden by `settings`."""
-    chosen = {**RECOMMENDED_SETTINGS, **(settings or {})}
+    """Get a session with the recommended and the needed settings, overridden by `settings`."""
+    chosen = {**RECOMMENDED_SETTINGS, **NEEDED_SETTINGS, **(settings or {})}
     return SparkSession.builder.appName(app_name).config(map=chosen).getOrCreate()
 
 
+def adopt_session(spark: SparkSession) -> None:
+    """Give a session that was made elsewhere the needed settings, once. Its own choices are left alone."""
+    for name, value in NEEDED_SETTINGS.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+
+
 @contextmanager
 def default_settings(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
     """For the length of a block, apply those of the settings that the session has not chosen itself."""

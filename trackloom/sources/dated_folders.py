@@ -1,16 +1,21 @@
-"""A Parquet table with one folder per day, named `ds=yyyyMMdd`."""
+"""A table of Parquet files or JSON lines with one folder per day, named `ds=yyyyMMdd`."""
 
 from dataclasses import dataclass
 from datetime import date, datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from trackloom.functions.dates import day_token
-from trackloom.sources.filesystem import MARK_FINISHED, exists, finished_folders
+from trackloom.sources.files import JSON_WRITE_OPTIONS
+from trackloom.sources.filesystem import MARK_FINISHED, child_names, exists, finished_folders
 from trackloom.sources.tables import empty_table
 
 
+def _day_of(name: str) -> date:
+    return datetime.strptime(name, "ds=%Y%m%d").date()
+
+
 @dataclass(frozen=True)
 class DatedFolders:
     """Rows of `schema` under `root`. Writing a day replaces that day and leaves all others alone."""
@@ -18,38 +23,56 @@ class DatedFolders:
     spark: SparkSession
     root: str
     schema: str
+    file_format: str = "parquet"
 
     def replace_day(self, rows: DataFrame, day: date) -> None:
         """Make `rows`, even if there are none, the whole content of one day."""
-        rows.write.options(**MARK_FINISHED).parquet(self._folder(day), mode="overwrite")
+        self._writer(rows).options(**MARK_FINISHED).save(self._folder(day))
+
+    def replace_days(self, rows: DataFrame, day_column: str, taken_from: DataFrame | None = None) -> None:
+        """Replace every day that occurs in `rows`. Nothing is shuffled, so a huge day costs no more.
 
-    def replace_days(self, rows: DataFrame, day_column: str) -> None:
-        """Replace every day that occurs in `rows`. Nothing is shuffled, so a huge day costs no more."""
+        If `rows` are `taken_from` a table with the same day column, the other days of that table are emptied.
+        """
+        if taken_from is not None and exists(self.spark, self.root):
+            covered, filled = (table.select(day_column).distinct() for table in (taken_from, rows))
+            for (day,) in covered.subtract(filled).collect():
+                self.replace_day(rows.limit(0), day)
         self._replace_partitions(rows, ds=day_token(day_column))
 
     def add_batch(self, rows: DataFrame, day_column: str, name: str) -> None:
         """Add `rows` to their days, in a subfolder `name` that a repeat of the same batch replaces."""
         self._replace_partitions(rows, ds=day_token(day_column), batch=F.lit(name))
 
+    def days(self) -> list[date]:
+        """The days that have a folder, oldest first."""
+        return sorted(map(_day_of, child_names(self.spark, self.root, "ds=*")))
+
     def finished_days(self) -> set[date]:
         """The days that `replace_day` has written to the end."""
-        names = finished_folders(self.spark, self.root)
-        return {datetime.strptime(name, "ds=%Y%m%d").date() for name in names}
+        return set(map(_day_of, finished_folders(self.spark, self.root)))
 
     def read_day(self, day: date) -> DataFrame:
-        """The rows of one day."""
-        return self.spark.read.schema(self.schema).parquet(self._folder(day))
+        """The rows of one day, without a look at any other. A missing or unreadable day is an error."""
+        return self._reader(self.schema).load(self._folder(day))
 
     def read(self) -> DataFrame:
         """The rows of all days, with `ds` as a string."""
         schema = f"{self.schema}, ds string"
         if not exists(self.spark, self.root):
             return empty_table(self.spark, schema)
-        return self.spark.read.schema(schema).parquet(self.root)
+        return self._reader(schema).load(self.root)
 
     def _replace_partitions(self, rows: DataFrame, **partitions: Column) -> None:
-        writer = rows.withColumns(partitions).write.partitionBy(*partitions)
-        writer.option("partitionOverwriteMode", "dynamic").parquet(self.root, mode="overwrite")
+        writer = self._writer(rows.withColumns(partitions)).partitionBy(*partitions)
+        writer.option("partitionOverwriteMode", "dynamic").save(self.root)
+
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        return rows.write.format(self.file_format).options(**JSON_WRITE_OPTIONS).mode("overwrite")
+
+    def _reader(self, schema: str) -> DataFrameReader:
+        reader = self.spark.read.format(self.file_format).schema(schema)
+        return reader.options(mode="FAILFAST", ignoreCorruptFiles=False)
 
     def _folder(self, day: date) -> str:
         return f"{self.root}/ds={day.isoformat().replace('-', '')}"

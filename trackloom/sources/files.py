@@ -3,33 +3,18 @@
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 # Values may hold line breaks, so a CSV file cannot be split among tasks and has to stay moderate.
 ROWS_PER_CSV_FILE = 2_000_000
 
 # Spark would otherwise leave out null fields and cut timestamps to milliseconds.
-_JSON_WRITE_OPTIONS = {"ignoreNullFields": "false", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
+JSON_WRITE_OPTIONS = {"ignoreNullFields": "false", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
 
 def write_json(rows: DataFrame, path: str) -> None:
     """Write JSON lines, replacing earlier output."""
-    rows.write.options(**_JSON_WRITE_OPTIONS).json(path, mode="overwrite")
-
-
-def write_open_json(rows: DataFrame, more_fields: str, path: str) -> None:
-    """Like `write_json`, but the entries of the map column `more_fields` become further fields of their row.
-
-    An entry is left out if a column has its name, in any case, as Spark could not read both.
-    """
-    columns = [name for name in rows.columns if name != more_fields]
-    texts = rows.select(
-        F.to_json(F.struct(*columns), _JSON_WRITE_OPTIONS).alias("own"),
-        F.to_json(F.map_filter(more_fields, lambda name, _: ~F.lower(name).isin(columns))).alias("more"),
-    )
-    lines = texts.selectExpr("if(more != '{}', left(own, length(own) - 1) || ',' || substr(more, 2), own) AS line")
-    lines.write.mode("overwrite").text(path)
+    rows.write.options(**JSON_WRITE_OPTIONS).json(path, mode="overwrite")
 
 
 def read_json(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
@@ -40,12 +25,6 @@ def read_json(spark: SparkSession, path: str, schema: StructType | str | None =
     return spark.read.json(path, schema=schema, mode="FAILFAST")
 
 
-def widened_schema(spark: SparkSession, path: str, schema: str) -> StructType:
-    """`schema`, followed by the further fields that Spark infers from all the JSON records in `path`."""
-    known = StructType.fromDDL(schema)
-    return StructType([*known, *[field for field in read_json(spark, path).schema if field.name not in known.names]])
-
-
 def write_csv(rows: DataFrame, path: str) -> None:
     """Write comma-separated files without header, replacing earlier output.
 

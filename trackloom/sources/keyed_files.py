@@ -1,8 +1,11 @@
 """Keyed files, the crawlers' format: each file is one JSON object from an id to its value."""
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trackloom.operators.running_totals import with_running_totals
+
 # A keyed file is built and parsed in one piece, so large outputs are spread over many files.
 ENTRIES_PER_FILE = 5_000
 
@@ -29,3 +32,14 @@ def write_keyed_files(
 def read_keyed_files(spark: SparkSession, path: str) -> DataFrame:
     """One row per file: `file_name` and `body`, its whole text."""
     return spark.read.text(path, wholetext=True).selectExpr("_metadata.file_name", "value AS body")
+
+
+def read_numbered_files(spark: SparkSession, path: str) -> DataFrame:
+    """One row per file: its `body`, and `file_id`, which counts from 1 in the order of the files' names."""
+    texts = spark.read.text(path, wholetext=True)
+    # Spark lists an empty file but gives no row for it, so the names come from its listing.
+    listed = spark.createDataFrame(pa.table({"path": pa.array(texts.inputFiles(), pa.string())}))
+    names = listed.selectExpr("substring_index(path, '/', -1) AS name")
+    bodies = texts.selectExpr("substring_index(_metadata.file_path, '/', -1) AS name", "value")
+    numbered = with_running_totals(names, [], ["name"], file_id="1")
+    return numbered.join(bodies, "name", "left").selectExpr("file_id", "coalesce(value, '') AS body")

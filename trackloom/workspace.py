@@ -4,8 +4,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from trackloom.schemas import ANSWER, FEATURE_RECORDS, REJECTS, TITLES
+from trackloom.schemas import ANSWER, CLEANED_RECORDS, FEATURE_RECORDS, REJECTS, TITLES
 from trackloom.sources.dated_folders import DatedFolders
+from trackloom.sources.editions import Editions
 from trackloom.sources.scratch import scratch_folder
 from trackloom.sources.versioned import VersionedTable
 
@@ -36,6 +37,17 @@ class Workspace:
         """Each known track's title, with the crawl days that added the track and that set the title."""
         return VersionedTable(self.spark, self.path("state/titles"), f"{TITLES}, added_on date, titled_on date")
 
+    @property
+    def answer_state(self) -> VersionedTable:
+        """Each asked track's latest lookup up to the end of the day that is the table's label."""
+        schema = f"id string, fetched_at timestamp_ntz, response_id bigint, answer struct<{ANSWER}>"
+        return VersionedTable(self.spark, self.path("state/answers"), schema)
+
+    @property
+    def results(self) -> Editions:
+        """The scored tracks. An edition holds them twice, in the folders `json` and `csv`."""
+        return Editions(self.spark, self.path("final"))
+
     @property
     def landed_answers(self) -> DatedFolders:
         """Per run, the feature answer of every known track, with the day that added the track to the state."""
@@ -52,6 +64,11 @@ class Workspace:
         """The raw feature records by run date."""
         return DatedFolders(self.spark, self.path("raw/records"), FEATURE_RECORDS)
 
+    @property
+    def cleaned_days(self) -> DatedFolders:
+        """The cleaned records of each landed run date, as JSON lines."""
+        return DatedFolders(self.spark, self.path("cleaned"), CLEANED_RECORDS, "json")
+
     def store(self, rows: DataFrame, name: str) -> DataFrame:
         """Replace the Parquet folder `name` with `rows` and continue from there."""
         rows.write.parquet(self.path(name), mode="overwrite")
