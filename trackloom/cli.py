@@ -3,12 +3,15 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date
+from itertools import chain
 
-from trackloom.jobs import JOBS, TOPICS
+from trackloom.jobs import TOPICS
 from trackloom.session import build_session
 
+Topics = Mapping[str, Sequence[Callable]]
+
 _JOB_OPTIONS = {
     "data_dir": {"help": "folder of the input tables"},
     "out_dir": {"help": "workspace for state and output; without one, nothing outlasts the run"},
@@ -27,10 +30,10 @@ def _parameters(job: Callable) -> list[inspect.Parameter]:
     return list(inspect.signature(job).parameters.values())[1:]
 
 
-def _overview() -> str:
+def _overview(topics: Topics) -> str:
     return "\n\n".join(
         "\n".join([f"{topic}:", *[f"  {job.__name__:28} {job.__doc__.splitlines()[0]}" for job in jobs]])
-        for topic, jobs in TOPICS.items()
+        for topic, jobs in topics.items()
     )
 
 
@@ -41,16 +44,18 @@ def _setting(text: str) -> tuple[str, str]:
     return name, value
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(topics: Topics = TOPICS) -> argparse.ArgumentParser:
     """One subcommand per job."""
     layout = {"formatter_class": argparse.RawDescriptionHelpFormatter}
-    parser = argparse.ArgumentParser(prog="trackloom", epilog=_overview(), **layout)
+    parser = argparse.ArgumentParser(prog="trackloom", epilog=_overview(topics), **layout)
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True, help="one of the jobs below")
-    for name, job in JOBS.items():
-        command = commands.add_parser(name, description=inspect.getdoc(job), **layout)
+    for job in chain(*topics.values()):
+        command = commands.add_parser(job.__name__, description=inspect.getdoc(job), **layout)
+        command.set_defaults(function=job)
         for parameter in _parameters(job):
             need = {"required": True} if parameter.default is parameter.empty else {"default": parameter.default}
-            command.add_argument(f"--{parameter.name.replace('_', '-')}", **_JOB_OPTIONS[parameter.name], **need)
+            described = _JOB_OPTIONS.get(parameter.name, {})
+            command.add_argument(f"--{parameter.name.replace('_', '-')}", **described, **need)
         command.add_argument("--save", metavar="DIR", help="a new folder for the result, instead of showing its start")
         command.add_argument("--format", choices=["parquet", "json"], default="parquet", help="format for --save")
         command.add_argument(
@@ -59,13 +64,13 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, topics: Topics = TOPICS) -> None:
     """Run one job. Errors propagate, so a scheduler sees a failed job by its exit status."""
-    options = build_parser().parse_args(arguments)
+    options = build_parser(topics).parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("trackloom").setLevel(logging.INFO)
 
-    job, spark = JOBS[options.job], build_session(f"trackloom {options.job}", dict(options.conf))
+    job, spark = options.function, build_session(f"trackloom {options.job}", dict(options.conf))
     result = job(spark, **{parameter.name: getattr(options, parameter.name) for parameter in _parameters(job)})
     if options.save:
         result.write.save(options.save, options.format)
