@@ -120,7 +120,10 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
-    """Where each piece of each document goes when packed, with a checksum in place of its ids."""
+    """Where each piece of each document goes when packed, with a checksum in place of its ids.
+
+    The tokenizer file is looked for in `tokenizer_dir`, or else in the folder that TOKENIZER_DIR names.
+    """
     return _sequences(_pieces(_documents(spark, data_dir), tokenizer_dir).drop("ids"))
 
 

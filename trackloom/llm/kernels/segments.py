@@ -19,7 +19,7 @@ _PLAIN_ASCII = bytes.maketrans(
     (string.ascii_uppercase + string.punctuation).encode(),
     (string.ascii_lowercase + " " * len(string.punctuation)).encode(),
 )
-_OTHER_PUNCTUATION = "¡¿«»‹›“”„‘’‚…–—· "
+_OTHER_PUNCTUATION = "¡¿«»‹›“”„‘’‚…–—·\u00a0"
 
 
 def tokens_of(texts: pa.Array) -> Pieces:

@@ -47,7 +47,8 @@ def _of_bytes(texts: pa.Array) -> dict[str, np.ndarray]:
     counts = np.bincount(np.repeat(256 * np.arange(len(texts)), lengths) + content, minlength=256 * len(texts))
     shares = _share(counts.reshape(-1, 256), lengths[:, None])
     entropy = -(shares * np.log2(shares, where=shares > 0, out=np.zeros_like(shares))).sum(axis=1)
-    return {name: shares[:, list(codes)].sum(axis=1) for name, codes in BYTE_CLASSES.items()} | {"byte_entropy": entropy}
+    by_class = {name: shares[:, list(codes)].sum(axis=1) for name, codes in BYTE_CLASSES.items()}
+    return by_class | {"byte_entropy": entropy}
 
 
 def _of_words_and_lines(texts: pa.Array) -> dict[str, np.ndarray]:

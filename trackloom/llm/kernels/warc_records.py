@@ -94,7 +94,7 @@ def _page(fields: Mapping[str, str], block: bytes) -> Record:
     kind, digest, target = fields["WARC-Type"], fields["WARC-Payload-Digest"], fields["WARC-Target-URI"]
     if kind == "response" and _digest(payload) != digest:
         raise ValueError(f"the payload of {fields['WARC-Record-ID']} doesn't match its digest")
-    page_id, refers_to = (int(fields[name]) if name in fields else None for name in ("X-Page-ID", "X-Refers-To-Page-ID"))
+    page_id, refers_to = (int(fields[key]) if key in fields else None for key in ("X-Page-ID", "X-Refers-To-Page-ID"))
     return Record(
         page_id=page_id,
         url=None if target == NO_URL else target,

@@ -63,7 +63,7 @@ def _as_batch(rows: Iterable[tuple], schema: pa.Schema) -> pa.RecordBatch:
 def _revisits(index: DataFrame, min_bytes: int) -> DataFrame:
     """The `page_id` and `digest` of each revisit, with the page that it `refers_to`."""
     large = index.where(f"payload_bytes >= {min_bytes}")
-    responses = large.groupBy("digest").agg(F.max(F.struct("page_id", "url")).alias("refers_to"), F.count("*").alias("n"))
+    responses = large.groupBy("digest").agg(F.expr("max(struct(page_id, url)) AS refers_to"), F.expr("count(*) AS n"))
     responses = materialize(responses.where("n > 1 AND refers_to.page_id IS NOT NULL").drop("n"))
     copies = spread_join(large.select("page_id", "digest"), responses, ["digest"])
     return copies.where("page_id IS DISTINCT FROM refers_to.page_id")
