@@ -6,11 +6,10 @@ bound shows that they cannot matter. Only k rows per query and task are shuffled
 """
 
 import math
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from trackloom.llm.kernels.block_max import NO_SCORE, BlockIndex
@@ -82,8 +81,10 @@ def top_k_by_inner_product(
     # A tile's work dwarfs its input, by whose size Spark would otherwise merge the tiles into a few tasks.
     tasks = min(groups * shards, max(4 * cores, shuffle_partitions(corpus)))
 
-    def tiled(side: DataFrame, **places: str):
-        return side.withColumns({name: F.expr(place) for name, place in places.items()}).repartition(tasks, *places)
+    def tiled(side: DataFrame, group: str, shard: str) -> GroupedData:
+        placed = side.selectExpr("*", f"{group} AS group", f"{shard} AS shard")
+        numbered = placed.selectExpr("id", "vector", f"int(group * {shards} + shard) AS tile")
+        return numbered.repartitionById(tasks, "tile").groupBy("tile")
 
     def dealt(count: int) -> str:
         return f"int(pmod(xxhash64(id), {count}))"
@@ -92,11 +93,11 @@ def top_k_by_inner_product(
         return f"explode(sequence(0, {count - 1}))"
 
     queries = queries.groupBy("id").agg(F.max("vector").alias("vector"))
-    query_tiles = tiled(queries, batch=dealt(groups), shard=repeated(shards)).groupBy("batch", "shard")
-    corpus_tiles = tiled(corpus, batch=repeated(groups), shard=dealt(shards)).groupBy("batch", "shard")
-    search = partial(_search_tile, terms=terms, k=k, block_rows=block_rows, skip_own=skip_own_id)
+    query_tiles = tiled(queries, group=dealt(groups), shard=repeated(shards))
+    corpus_tiles = tiled(corpus, group=repeated(groups), shard=dealt(shards))
     found = query_tiles.cogroup(corpus_tiles).applyInArrow(
-        lambda asked, shard: search(asked, shard), "query_id bigint, id bigint, score bigint"
+        lambda asked, shard: _search_tile(asked, shard, terms, k, block_rows, skip_own_id),
+        "query_id bigint, id bigint, score bigint",
     )
     ranked = top_per_group(found, ["query_id"], [F.desc("score"), "id"], k, "rank")
     return ranked.select("query_id", "rank", "id", "score")
