@@ -5,14 +5,15 @@ import zlib
 from collections import Counter
 from functools import partial
 
+import duckdb
 import pytest
 
 import corpus_pipeline
 from tests.llm.corpus import ODD_TEXTS, by_id, with_clashing_columns, write_corpus
 from tests.llm.test_jaccard import from_all_pairs
 from tests.support import assert_same_rows, shared_data
-from trackloom.llm import jobs
-from trackloom.llm.tables import read_corpus
+from trackloom.llm import jobs, sql
+from trackloom.llm.tables import CORPUS_TABLES, read_corpus
 from trackloom.session import run_together
 from trackloom.sources.scratch import materialize
 
@@ -25,6 +26,28 @@ def row_counts(spark, data_dir: str) -> dict[str, int]:
     return dict(zip([job.__name__ for job in every], run_together(spark, *[partial(count, job) for job in every])))
 
 
+@pytest.mark.parametrize(
+    "job, statement",
+    [
+        (jobs.repetition_verdicts, sql.REPETITION_MEASURES_SQL),
+        (jobs.nearest_embeddings, sql.NEAREST_EMBEDDINGS_SQL),
+        (jobs.source_mix, sql.MIX_TARGETS_SQL),
+        (jobs.near_duplicate_groups, sql.NEAR_DUPLICATE_GROUPS_SQL),
+        (jobs.archive_pages, sql.ARCHIVED_PAGES_SQL),
+    ],
+    ids=lambda value: getattr(value, "__name__", "sql"),
+)
+def test_result_matches_sql(spark, job, statement):
+    data_dir = shared_data("sf0.01")
+    with duckdb.connect() as connection:
+        for name in CORPUS_TABLES:
+            connection.execute(f"CREATE VIEW {name} AS FROM '{data_dir}/{name}.parquet'")
+        cursor = connection.execute(statement)
+        columns, result = [column[0] for column in cursor.description], job(spark, data_dir)
+        assert result.columns[: len(columns)] == columns
+        assert_same_rows(result.select(columns), cursor.fetchall())
+
+
 def test_empty_tables_give_empty_results(spark, tmp_path):
     assert set(row_counts(spark, write_corpus(spark, tmp_path)).values()) == {0}
 
