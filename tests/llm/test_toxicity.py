@@ -2,6 +2,7 @@
 
 import math
 import random
+from dataclasses import replace
 
 import numpy as np
 import pytest
@@ -11,6 +12,7 @@ from hypothesis import strategies as st
 from tests.llm.corpus import DOCUMENTS, ODD_TEXTS, by_id, documents, prose, with_clashing_columns, with_insults
 from tests.rows import frame
 from tests.support import assert_same_rows
+from trackloom.llm import toxicity
 from trackloom.llm.kernels.segments import log_p_value, maximal_segments
 from trackloom.llm.toxicity import score_toxicity, train_toxicity_model, without_toxic
 
@@ -69,6 +71,14 @@ def test_every_passage_in_a_long_text_is_found_whatever_its_case_ending_or_punct
     assert rows[0].score > 0.99 and rows[1].score < 0.5 and rows[1].passages == []
 
 
+def test_a_very_toxic_text_that_is_labelled_clean_does_not_spoil_the_calibration(spark, model):
+    pick = random.Random(3)
+    texts = [" ".join(with_insults(pick, prose(pick, 300), 0 if at else 300)) for at in range(200)]
+    misled = replace(model, chance=toxicity._fit_chance(documents(spark, texts), model))
+    assert misled.chance.decay < 1
+    assert without_toxic(documents(spark, made_up_texts(1, 100)), misled, 0.7).count() == 80
+
+
 def test_the_words_of_a_much_copied_text_do_not_become_cues(model):
     assert "lullaby" not in model.cues and "grobnik" in model.cues
 

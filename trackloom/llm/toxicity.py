@@ -31,6 +31,10 @@ from trackloom.llm.texts import measure_texts
 from trackloom.operators.ranking import top_per_group
 from trackloom.sources.scratch import free, materialize
 
+# These steady the fit of the extreme-value distribution on few or wrongly labelled clean texts.
+ASSUMED_SEGMENTS = 10
+MAX_EXCESS = 8.0
+
 PASSAGES = pa.list_(
     pa.struct({"start": pa.int64(), "length": pa.int64(), "log_odds": pa.float64(), "e_value": pa.float64()})
 )
@@ -162,18 +166,20 @@ def _scan(rows: DataFrame, model: ToxicityModel, max_e_value: float) -> DataFram
 def _fit_chance(clean: DataFrame, model: ToxicityModel) -> ExtremeValues:
     """Fit the tail of the segment scores in clean texts by the island method (Altschul et al., 2001).
 
-    The better half of the segments counts. One more is assumed, with the decay of 1 that true log-odds have.
+    The better half of the segments counts, and all that outscore a single cue. A few more are assumed, with the
+    decay of 1 that true log-odds have, and each one's excess is limited, so that a wrong label can't spoil the fit.
     """
     scanned = materialize(_scan(clean.select("text"), model, math.inf).select("n_tokens", "passages.log_odds"))
-    islands = scanned.select(F.explode("log_odds").alias("score"))
-    cutoff = islands.agg(F.percentile_approx("score", 0.5, 10**6)).first()[0] or min(model.cues.values())
+    median = scanned.select(F.explode("log_odds")).agg(F.percentile_approx("col", 0.5, 10**6)).first()[0]
+    cutoff = min(median or min(model.cues.values()), max(model.cues.values()))
     above = F.filter("log_odds", lambda score: score >= cutoff)
-    excess = F.aggregate(above, F.lit(0.0), lambda total, score: total + score - cutoff).cast("decimal(28, 9)")
-    sums = scanned.agg(F.sum("n_tokens"), F.sum(F.size(above)), F.sum(excess)).first()
-    n_tokens, count, excess = (float(value or 0) + 1 for value in sums)
+    excess = F.aggregate(above, F.lit(0.0), lambda total, score: total + F.least(score - cutoff, F.lit(MAX_EXCESS)))
+    # Decimals add up to the same sum in any order.
+    sums = scanned.agg(F.sum("n_tokens"), F.sum(F.size(above)), F.sum(excess.cast("decimal(28, 9)"))).first()
+    n_tokens, count, excess = (float(value or 0) for value in sums)
     free(scanned)
-    decay = min(1.0, count / excess)
-    return ExtremeValues(decay, math.log(count / n_tokens) + decay * cutoff)
+    decay = min(1.0, (count + ASSUMED_SEGMENTS) / (excess + ASSUMED_SEGMENTS))
+    return ExtremeValues(decay, math.log((count + 1) / (n_tokens + 1)) + decay * cutoff)
 
 
 def train_toxicity_model(
