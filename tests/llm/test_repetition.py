@@ -11,7 +11,7 @@ from tests.llm.corpus import DOCUMENTS, ODD_TEXTS, by_id, documents, prose, with
 from tests.rows import frame
 from tests.support import assert_same_rows
 from trackloom.llm.kernels.suffix_arrays import lcp_array, maximal_repeats, suffix_array
-from trackloom.llm.repetition import RepetitionRules, judge_repetition
+from trackloom.llm.repetition import RepetitionRules, apply_repetition_rules
 
 
 def repeats_by_counting(items: list, min_length: int) -> dict[tuple, list[int]]:
@@ -50,7 +50,7 @@ def test_measures_equal_those_from_counting(spark, like_a_cluster):
     pick = random.Random(0)
     lines = [" ".join(prose(pick, pick.randint(0, 9))) for _ in range(12)] + [" ", "a | b\r", "a | b"]
     texts = [*ODD_TEXTS, *["\n".join(pick.choices(lines, k=pick.randint(1, 12))) for _ in range(80)]]
-    rows = by_id(judge_repetition(with_clashing_columns(documents(spark, texts))))
+    rows = by_id(apply_repetition_rules(with_clashing_columns(documents(spark, texts))))
     for doc_id, text in enumerate(texts):
         row, words = rows[doc_id], words_of(text)
         repeats = repeats_by_counting(words, 5)
@@ -71,14 +71,14 @@ def test_each_limit_rejects_by_itself_and_a_value_at_its_limit_passes(spark):
 
     short, wide = [f"r{number:02}" for number in range(9)], [letter * 30 for letter in "abcde"]
     texts = [text(40, short[:5]), text(39, short[:5]), text(90, wide), text(400, short[:8]), text(400, short)]
-    rows = by_id(judge_repetition(documents(spark, texts), RepetitionRules(max_longest_repeat=8)))
+    rows = by_id(apply_repetition_rules(documents(spark, texts), RepetitionRules(max_longest_repeat=8)))
     verdicts = [(rows[at].base_failed, rows[at].kept) for at in range(5)]
     assert verdicts == [(False, True), (True, False), (False, False), (False, True), (False, False)]
 
 
 def test_very_long_texts_are_measured_to_their_ends(spark):
     distinct = " ".join(map(str, range(400_000)))
-    rows = by_id(judge_repetition(documents(spark, ["la " * 300_000, f"a b c d e f {distinct} a b c d e f"])))
+    rows = by_id(apply_repetition_rules(documents(spark, ["la " * 300_000, f"a b c d e f {distinct} a b c d e f"])))
     assert (rows[0].n_repeat_words, rows[0].longest_repeat, rows[0].kept) == (300_000, 299_999, False)
     assert (rows[1].repeat_spans, rows[1].kept) == ([(0, 6), (400_006, 6)], True)
 
@@ -86,5 +86,5 @@ def test_very_long_texts_are_measured_to_their_ends(spark):
 def test_repeated_rows_do_not_repeat_each_other_and_no_rows_give_none(spark):
     text = "one two three four five six seven eight nine ten"
     docs = frame(spark, DOCUMENTS, [(1, text), (1, text), (None, text)]).coalesce(1)
-    assert_same_rows(judge_repetition(docs).select("doc_id", "kept"), [(1, True), (1, True), (None, True)])
-    assert judge_repetition(documents(spark, [])).isEmpty()
+    assert_same_rows(apply_repetition_rules(docs).select("doc_id", "kept"), [(1, True), (1, True), (None, True)])
+    assert apply_repetition_rules(documents(spark, [])).isEmpty()

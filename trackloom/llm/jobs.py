@@ -75,7 +75,7 @@ def _sequences(pieces: DataFrame, *details: str) -> DataFrame:
 
 def repetition_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how much each document repeats itself, and decide whether to keep it."""
-    verdicts = repetition.judge_repetition(_documents(spark, data_dir))
+    verdicts = repetition.apply_repetition_rules(_documents(spark, data_dir))
     leading = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"]
     return verdicts.select(*leading, *verdicts.drop(*leading).columns)
 

@@ -64,7 +64,7 @@ def _measure(texts: pa.Array, min_repeat: int) -> dict[str, np.ndarray | pa.Arra
     }
 
 
-def judge_repetition(docs: DataFrame, rules: RepetitionRules = RepetitionRules()) -> DataFrame:
+def apply_repetition_rules(docs: DataFrame, rules: RepetitionRules = RepetitionRules()) -> DataFrame:
     """One row per row of `docs`: its `doc_id`, the `MEASURES`, `covered_fraction`, `base_failed` and `kept`.
 
     Words are runs of characters between ASCII white space and compare exactly. `repeat_spans` is the union
@@ -74,7 +74,7 @@ def judge_repetition(docs: DataFrame, rules: RepetitionRules = RepetitionRules()
     `base_failed` marks a text with too few words or too many repeated ones. `kept` also demands that the
     covered fraction and the longest repeat stay within their limits; a value at its limit passes.
 
-    A null or empty text has zeros throughout and is not kept. Null ids and repeated rows are judged like
+    A null or empty text has zeros throughout and is not kept. Null ids and repeated rows are treated like
     any other, and columns besides `doc_id` and `text` are ignored.
     """
     measures = measure_texts(docs.select("doc_id", "text"), partial(_measure, min_repeat=rules.min_repeat), MEASURES)
