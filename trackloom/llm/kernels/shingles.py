@@ -12,7 +12,7 @@ HASH_BITS = 57
 TOP_LEVEL = 63
 LEVELS_PER_DOUBLING = 2
 
-_ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
+ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
 def shingle_hashes(words: Pieces, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -31,7 +31,7 @@ def shingle_hashes(words: Pieces, width: int) -> tuple[np.ndarray, np.ndarray]:
     for ahead in range(width):
         hashes ^= hashes >> 29
         hashes += padded[ahead : ahead + len(hashes)]
-        hashes *= _ODD_MULTIPLIER
+        hashes *= ODD_MULTIPLIER
     counts = np.where(n_words > 0, padded_lengths - width + 1, 0)
     return (hashes[ranges(starts[:-1], counts)] >> 64 - HASH_BITS).view(np.int64), counts
 

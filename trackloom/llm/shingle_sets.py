@@ -10,17 +10,20 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from trackloom.llm.kernels.arrays import as_lists, offsets_of, run_starts, runs
-from trackloom.llm.kernels.shingles import shingle_hashes, with_level
+from trackloom.llm.kernels.shingles import ODD_MULTIPLIER, shingle_hashes, with_level
 from trackloom.llm.kernels.words import CHUNK_BYTES, Pieces, chunks
 from trackloom.operators.skew import shuffle_partitions
 
 # A shingle is hot if it would fill this share of a bucket by itself, so at most the inverse per bucket can be.
 HOT_SHARE = 1 / 16
 SAMPLED_DOCUMENTS_PER_BUCKET = 16
+MIN_SAMPLED_USES = 4
+
+_PARCELS = "bucket int, entries array<bigint>, doc_ids array<bigint>"
 
 
 def _distinct_shingles(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -46,51 +49,67 @@ def _hot_shingles(docs: DataFrame, width: int, buckets: int) -> np.ndarray:
     totals = sample.groupBy("hash").agg(F.sum("uses").alias("uses"))
     # The hash -1 counts all shingles of the sample, and so comes first.
     top = totals.orderBy(F.desc("uses"), "hash").take(int(buckets / HOT_SHARE) + 1)
-    return np.array(sorted(row.hash for row in top[1:] if row.uses > max(4, HOT_SHARE * top[0].uses / buckets)), np.int64)
+    hot = [row.hash for row in top[1:] if row.uses > max(MIN_SAMPLED_USES, HOT_SHARE * top[0].uses / buckets)]
+    return np.array(sorted(hot), np.int64)
 
 
 def _is_among(hashes: np.ndarray, hot: np.ndarray) -> np.ndarray:
     return np.append(hot, -1)[hot.searchsorted(hashes)] == hashes
 
 
+def _scattered(doc_ids: np.ndarray) -> np.ndarray:
+    """Non-negative hashes, whatever pattern the ids have."""
+    return (doc_ids.view(np.uint64) * ODD_MULTIPLIER >> 24).view(np.int64)
+
+
+def _parcels(addresses: np.ndarray, buckets: int, entries: np.ndarray, doc_ids: np.ndarray) -> pa.RecordBatch:
+    """The entries and their documents as one row of `_PARCELS` per bucket, which spares each the overhead of a row."""
+    bucket = (addresses % buckets).astype(np.min_scalar_type(buckets))
+    order = np.argsort(bucket, kind="stable")
+    first, counts = runs(bucket[order])
+    lists = {"entries": as_lists(entries[order], counts), "doc_ids": as_lists(doc_ids[order], counts)}
+    return pa.record_batch({"bucket": bucket[order[first]].astype(np.int32), **lists})
+
+
+def _contents(parcels: pa.Table) -> list[np.ndarray]:
+    return [pc.list_flatten(parcels[name]).to_numpy() for name in ("entries", "doc_ids")]
+
+
 def _deal(chunk: pa.RecordBatch, width: int, buckets: int, hot: np.ndarray) -> pa.RecordBatch:
-    """The chunk's shingles, as one row of lists per bucket.
+    """Address all uses of a shingle to one bucket.
 
-    All uses of a shingle meet in one bucket. Hot shingles need no counting, so they are spread by document, and a
-    document's size travels with them as a negative entry.
+    Hot shingles need no counting, so they are spread by document. A document's size goes along as a negative entry.
     """
     hashes, text = _distinct_shingles(chunk["text"], width)
     entries = np.concatenate([~np.bincount(text, minlength=len(chunk)), hashes])
     doc_ids = chunk["doc_id"].to_numpy()[np.concatenate([np.arange(len(chunk)), text])]
     spread = (entries < 0) | _is_among(entries, hot)
-    bucket = ((entries + np.where(spread, doc_ids, 0)) % buckets).astype(np.min_scalar_type(buckets))
-    order = np.argsort(bucket, kind="stable")
-    first, counts = runs(bucket[order])
-    lists = {"entries": as_lists(entries[order], counts), "doc_ids": as_lists(doc_ids[order], counts)}
-    return pa.record_batch({"bucket": bucket[order[first]].astype(np.int32), **lists})
+    return _parcels(np.where(spread, _scattered(doc_ids), entries), buckets, entries, doc_ids)
 
 
-def _count(bucket: pa.Table, hot: np.ndarray) -> pa.Table:
-    """Per document of a bucket: its size if that is here, and its shingles here that others have too."""
-    entries, doc_ids = (pc.list_flatten(bucket[name]).to_numpy() for name in ("entries", "doc_ids"))
+def _count(parcels: pa.Table, buckets: int, hot: np.ndarray) -> pa.Table:
+    """Address the sizes, and the shingles that several documents have, back to their documents."""
+    entries, doc_ids = _contents(parcels)
     order = np.argsort(entries)
     entries = entries[order]
-    first, uses = runs(entries)
-    frequencies = np.where(_is_among(entries[first], hot), np.inf, uses).astype(np.float32).repeat(uses)
-    kept = np.flatnonzero((entries < 0) | (frequencies > 1))
-    kept = kept[np.argsort(doc_ids[order[kept]])]
-    entries, frequencies, doc_ids = entries[kept], frequencies[kept], doc_ids[order[kept]]
-
-    first, _ = runs(doc_ids)
-    is_shingle = entries >= 0
-    shingles = with_level(entries[is_shingle], frequencies[is_shingle])
-    return pa.table(
-        {
-            "doc_id": doc_ids[first],
-            "size": np.maximum.reduceat(~entries, first).clip(min=0),
-            "shingles": as_lists(shingles, np.add.reduceat(is_shingle, first, dtype=np.int64)),
-        }
-    )
+    is_hot, differs = _is_among(entries, hot), run_starts(entries)
+    kept = is_hot | (entries < 0) | ~(differs & np.append(differs[1:], True))
+    entries, doc_ids = entries[kept], doc_ids[order[kept]]
+
+    _, uses = runs(entries)
+    entries = np.where(entries < 0, entries, with_level(entries, np.where(is_hot[kept], np.inf, uses.repeat(uses))))
+    # Runs of equal ids compress to almost nothing.
+    order = np.argsort(doc_ids)
+    return pa.table(_parcels(_scattered(doc_ids[order]), buckets, entries[order], doc_ids[order]))
+
+
+def _assemble(parcels: pa.Table) -> pa.Table:
+    """The size and the shingles of each document of a bucket."""
+    entries, doc_ids = _contents(parcels)
+    order = np.argsort(doc_ids)
+    entries, (first, counts) = entries[order], runs(doc_ids[order])
+    shingles = as_lists(entries[entries >= 0], counts - 1)
+    return pa.table({"doc_id": doc_ids[order[first]], "size": ~entries[entries < 0], "shingles": shingles})
 
 
 def ordered_shingle_sets(docs: DataFrame, width: int) -> DataFrame:
@@ -106,13 +125,9 @@ def ordered_shingle_sets(docs: DataFrame, width: int) -> DataFrame:
     def dealt(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (_deal(chunk, width, buckets, hot) for chunk in chunks(batches, 2 * CHUNK_BYTES))
 
-    return (
-        docs.mapInArrow(dealt, "bucket int, entries array<bigint>, doc_ids array<bigint>")
-        .repartitionById(buckets, "bucket")
-        .groupBy("bucket")
-        .applyInArrow(lambda bucket: _count(bucket, hot), "doc_id bigint, size bigint, shingles array<bigint>")
-        # A bucket has one row per document, so aggregating before the shuffle would gain nothing.
-        .repartition("doc_id")
-        .groupBy("doc_id")
-        .agg(F.expr("max(size) AS size"), F.expr("sort_array(flatten(collect_list(shingles))) AS shingles"))
-    )
+    def delivered(parcels: DataFrame) -> GroupedData:
+        return parcels.repartitionById(buckets, "bucket").groupBy("bucket")
+
+    shared = delivered(docs.mapInArrow(dealt, _PARCELS)).applyInArrow(lambda own: _count(own, buckets, hot), _PARCELS)
+    sets = delivered(shared).applyInArrow(_assemble, "doc_id bigint, size bigint, shingles array<bigint>")
+    return sets.withColumn("shingles", F.sort_array("shingles"))
