@@ -22,6 +22,7 @@ from trackloom.llm.shingle_sets import ordered_shingle_sets
 from trackloom.operators.components import connected_components
 from trackloom.operators.ranking import top_per_group
 from trackloom.operators.skew import shuffle_partitions, spread_join
+from trackloom.session import default_settings
 from trackloom.sources.scratch import free, materialize
 
 # A tile holds two blocks of sets with about this many shingles each.
@@ -29,6 +30,9 @@ SHINGLES_PER_BLOCK = 2**18
 # What a set adds to a block besides its shingles, which bounds the number of short sets in a tile.
 SET_OVERHEAD = 128
 
+# Every step ends in a stored table, so its shuffle files can go at once rather than when they are garbage collected.
+_DROP_USED_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 def one_row_per_id(docs: DataFrame) -> DataFrame:
     """The rows that have a `doc_id`; of those with the same, one with the greatest text.
@@ -133,24 +137,8 @@ def _link_twins(twins: DataFrame, threshold: Fraction, shingles_per_block: int)
     )
 
 
-def jaccard_join(
-    docs: DataFrame, shingle_words: int = 5, min_similarity: float = 0.8, shingles_per_block: int = SHINGLES_PER_BLOCK
-) -> DataFrame:
-    """Per `doc_id`: `n_shingles`, `component_id`, the least id that its links reach, and `n_links`.
-
-    Words are runs of characters between ASCII white space, with A to Z in lower case. A document's set holds its
-    distinct shingles; with fewer words than a shingle has, its whole sequence is the only one. Two documents link
-    if their intersection is at least `min_similarity` of their union, in exact arithmetic. No link is skipped.
-    Shingles are compared by 57-bit hashes, which two sets of 10,000 confuse with a probability below 1e-9.
-
-    A null, empty or blank text has no shingles and no links. Rows without an id are left out, and rows with the same
-    id are one document with the greatest of their texts. Other columns are ignored.
-    """
-    if shingle_words < 1 or not 0 < min_similarity <= 1:
-        raise ValueError("shingle_words is positive, and min_similarity lies above 0 and up to 1")
-    threshold = Fraction(min_similarity).limit_denominator(10**6)
-
-    sets = ordered_shingle_sets(one_row_per_id(docs.select("doc_id", "text")), shingle_words)
+def _join(docs: DataFrame, shingle_words: int, threshold: Fraction, shingles_per_block: int) -> DataFrame:
+    sets = ordered_shingle_sets(docs, shingle_words)
     may_link = f"size > 0 AND size(shingles) >= {_at_least(threshold)}"
     fingerprint = "hex(xxhash64(size, shingles)) || '-' || hex(xxhash64(-size, shingles))"
     sets = materialize(
@@ -179,6 +167,26 @@ def jaccard_join(
     return result
 
 
+def jaccard_join(
+    docs: DataFrame, shingle_words: int = 5, min_similarity: float = 0.8, shingles_per_block: int = SHINGLES_PER_BLOCK
+) -> DataFrame:
+    """Per `doc_id`: `n_shingles`, `component_id`, the least id that its links reach, and `n_links`.
+
+    Words are runs of characters between ASCII white space, with A to Z in lower case. A document's set holds its
+    distinct shingles; with fewer words than a shingle has, its whole sequence is the only one. Two documents link
+    if their intersection is at least `min_similarity` of their union, in exact arithmetic. No link is skipped.
+    Shingles are compared by 57-bit hashes, which two sets of 10,000 confuse with a probability below 1e-9.
+
+    A null, empty or blank text has no shingles and no links. Rows without an id are left out, and rows with the same
+    id are one document with the greatest of their texts. Other columns are ignored.
+    """
+    if shingle_words < 1 or not 0 < min_similarity <= 1:
+        raise ValueError("shingle_words is positive, and min_similarity lies above 0 and up to 1")
+    threshold = Fraction(min_similarity).limit_denominator(10**6)
+    with default_settings(docs.sparkSession, _DROP_USED_SHUFFLES):
+        return _join(one_row_per_id(docs.select("doc_id", "text")), shingle_words, threshold, shingles_per_block)
+
+
 def without_near_duplicates(docs: DataFrame, shingle_words: int = 5, min_similarity: float = 0.8) -> DataFrame:
     """The rows of `docs`, unchanged, that have the least id of their component in `jaccard_join`.
 
