@@ -13,6 +13,7 @@ from hypothesis import strategies as st
 from tests.llm.corpus import DOCUMENTS, ODD_TEXTS, documents, prose, with_clashing_columns, words_of
 from tests.rows import frame
 from tests.support import assert_same_rows
+from trackloom.llm import circles, jaccard, shingle_sets
 from trackloom.llm.jaccard import jaccard_join, without_near_duplicates
 from trackloom.llm.kernels.set_trie import Sets, build_trie, similar_sets
 
@@ -76,13 +77,31 @@ def families(seed: int) -> list[str | None]:
 
 
 @pytest.mark.parametrize("width, threshold", [(4, "0.85"), (5, "0.8"), (1, "0.5")])
-def test_components_and_link_counts_equal_those_from_all_pairs(spark, like_a_cluster, width, threshold):
+def test_components_and_link_counts_equal_those_from_all_pairs(spark, like_a_cluster, monkeypatch, width, threshold):
+    monkeypatch.setattr(shingle_sets, "SHINGLES_PER_BUCKET", 3000)
     texts = families(width)
     docs = with_clashing_columns(documents(spark, texts))
     joined = jaccard_join(docs, width, float(threshold), shingles_per_block=4000)
     assert_same_rows(joined, from_all_pairs(texts, width, Fraction(threshold)))
 
 
+def test_a_mass_of_near_copies_is_linked_without_meeting_in_tiles(spark, monkeypatch):
+    def counted_tiles(*arguments):
+        tiles = circles.into_tiles(*arguments)
+        visits.extend(tiles.groupBy("set_id", "circle").count().collect())
+        return tiles
+
+    pick, visits = random.Random(0), []
+    original = prose(pick, 300)
+    gaps = [set(pick.sample(range(300), 2 if copy % 100 else 6)) for copy in range(400)]
+    texts = [" ".join(word for at, word in enumerate(original) if at not in missing) for missing in gaps]
+    monkeypatch.setattr(jaccard, "into_tiles", counted_tiles)
+    joined = jaccard_join(documents(spark, texts), 4, 0.85, shingles_per_block=4000)
+    assert_same_rows(joined, from_all_pairs(texts, 4, Fraction("0.85")))
+    # Of some forty blocks, a close copy meets only the one with the four looser copies.
+    assert {tiles for set_id, _, tiles in visits if set_id % 100} == {1}
+
+
 def test_the_threshold_itself_links_and_long_texts_count_to_their_ends(spark):
     def numbers(start: int, end: int) -> str:
         return " ".join(map(str, range(start, end)))

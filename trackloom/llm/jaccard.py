@@ -3,10 +3,9 @@
 1. Sets are put in a global order, rare shingles first. Those with too few shared shingles have no link.
 2. Twins, which have the same size and the same shared shingles, go on as one set with a weight. Exact copies are
    twins, and so are the pages of a template that differ only in text of their own.
-3. Similar sets share a shingle in their prefixes. Each such shingle sends its sets to the circle of the least of
-   them, so a set travels to a few circles instead of once per shingle.
-4. Circles are cut into tiles of bounded size, and a prefix tree joins each tile. Tiles emit spanning trees and
-   counts of links, never the pairs.
+3. Prefix filtering gathers the candidates in circles. Near copies that are provably all linked form a clique there,
+   and the rest is cut into tiles of bounded size.
+4. A prefix tree joins each tile. Tiles emit spanning trees and counts of links, never the pairs.
 """
 
 from fractions import Fraction
@@ -17,6 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from trackloom.llm.circles import at_least, find_cliques, into_tiles, overlap_among_equals, with_circles
 from trackloom.llm.kernels.set_trie import Sets, similar_sets
 from trackloom.llm.shingle_sets import ordered_shingle_sets
 from trackloom.operators.components import connected_components
@@ -27,8 +27,6 @@ from trackloom.sources.scratch import free, materialize
 
 # A tile holds two blocks of sets with about this many shingles each.
 SHINGLES_PER_BLOCK = 2**18
-# What a set adds to a block besides its shingles, which bounds the number of short sets in a tile.
-SET_OVERHEAD = 128
 
 # Every step ends in a stored table, so its shuffle files can go at once rather than when they are garbage collected.
 _DROP_USED_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
@@ -46,53 +44,14 @@ def one_row_per_id(docs: DataFrame) -> DataFrame:
     return top_per_group(keyed, ["doc_id"], [F.desc("text"), F.to_json("doc")], 1, "place").select("doc.*")
 
 
-def _at_least(share: Fraction) -> str:
-    """The least number of shingles that is `share` of a set's `size`."""
-    return f"(size * {share.numerator} + {share.denominator - 1}) div {share.denominator}"
-
-
-def _circles(twins: DataFrame, threshold: Fraction) -> DataFrame:
-    """For each `set_id` that has candidates, the sorted `circles` in which it meets them."""
-
-    def prefix_length(overlap: Fraction) -> str:
-        return f"int(size(shingles) - {_at_least(overlap)} + 1)"
-
-    # The smaller set of a pair needs a larger share of itself in the overlap, so its prefix is shorter.
-    prefixes = twins.selectExpr(
-        "set_id",
-        f"{prefix_length(2 * threshold / (1 + threshold))} AS short_prefix",
-        f"posexplode(slice(shingles, 1, {prefix_length(threshold)})) AS (place, shingle)",
-    )
-    meetings = (
-        prefixes.groupBy("shingle")
-        .agg(F.expr("min(set_id) AS circle"), F.expr("count(*) > 1 AND any(place < short_prefix) AS meets"))
-        .where("meets")
-        .drop("meets")
-    )
-    invited = spread_join(prefixes.select("set_id", "shingle"), meetings, ["shingle"])
-    return invited.groupBy("set_id").agg(F.expr("sort_array(collect_set(circle)) AS circles"))
-
-
-def _tiles(members: DataFrame, shingles_per_block: int) -> DataFrame:
-    """Each set once for every tile, a pair of blocks `low` and `high` of a `circle`, that its `block` is in."""
-    visits = members.selectExpr("*", "explode(circles) AS circle")
-    blocks = F.expr(f"ceil(sum(size(shingles) + {SET_OVERHEAD}) / {shingles_per_block})")
-    large = materialize(visits.groupBy("circle").agg(F.least(blocks, F.count("*")).alias("blocks")).where("blocks > 1"))
-    return (
-        spread_join(visits, large, ["circle"], "left")
-        .fillna({"blocks": 1})
-        .selectExpr("*", "pmod(xxhash64(set_id), blocks) AS block", "explode(sequence(0, blocks - 1)) AS other")
-        .selectExpr("* EXCEPT (blocks, other)", "least(block, other) AS low", "greatest(block, other) AS high")
-    )
-
-
 def _join_tile(tile: pa.Table, threshold: Fraction) -> pa.Table:
     """Per set with links in the tile: the documents that they reach, and the least set that it is connected to.
 
-    A pair that meets in several circles counts in the first of them.
+    A pair that meets in several circles counts in the first of them, and a pair within a clique in none.
     """
     tile = tile.sort_by("block").combine_chunks().to_batches()[0]
     set_ids, sizes, weights, blocks = (tile[name].to_numpy() for name in ("set_id", "size", "weight", "block"))
+    cliques = tile["clique"].to_numpy()
     circle, low, high = (tile[name][0].as_py() for name in ("circle", "low", "high"))
     stored, probes = np.flatnonzero(blocks == low), np.flatnonzero(blocks == high)
     links, roots = np.zeros_like(weights), set_ids.copy()
@@ -102,7 +61,7 @@ def _join_tile(tile: pa.Table, threshold: Fraction) -> pa.Table:
         circles, visitors = tile["circles"].flatten().to_numpy(), pc.list_parent_indices(tile["circles"]).to_numpy()
         met = Sets.of(circles[circles < circle], np.bincount(visitors[circles < circle], minlength=len(tile))).bits
         for member, partners in similar_sets(sets, sizes, stored, probes, threshold):
-            partners = partners[~(met[partners] & met[member]).any(axis=1)]
+            partners = partners[(cliques[partners] != cliques[member]) & ~(met[partners] & met[member]).any(axis=1)]
             links[member] += weights[partners].sum()
             links[partners] += weights[member]
             joined = np.append(roots[partners], roots[member])
@@ -113,19 +72,20 @@ def _join_tile(tile: pa.Table, threshold: Fraction) -> pa.Table:
 
 def _link_twins(twins: DataFrame, threshold: Fraction, shingles_per_block: int) -> DataFrame:
     """Per `fingerprint` whose documents have links: how many each of them has, and their component."""
-    members = materialize(twins.drop("fingerprint").join(_circles(twins, threshold), "set_id"))
-    tile = ["circle", "low", "high"]
+    members = materialize(with_circles(twins.drop("fingerprint"), threshold))
+    cliques, tile = find_cliques(members, threshold, shingles_per_block), ["circle", "low", "high"]
     # A tile's work dwarfs its input, by whose size Spark would otherwise merge the tiles into a few tasks.
     linked = materialize(
-        _tiles(members, shingles_per_block)
+        into_tiles(members, cliques, shingles_per_block)
         .repartition(shuffle_partitions(members), *tile)
         .groupBy(*tile)
         .applyInArrow(lambda rows: _join_tile(rows, threshold), "set_id bigint, links bigint, root bigint")
+        .unionByName(cliques.withColumnRenamed("clique", "root"))
     )
     free(members)
 
     components = connected_components(linked, "set_id", "root").selectExpr("node AS set_id", "component")
-    twins_link = f"size(shingles) >= {_at_least(2 * threshold / (1 + threshold))}"
+    twins_link = f"size(shingles) >= {overlap_among_equals(threshold)}"
     return (
         twins.selectExpr("set_id", "fingerprint", f"if({twins_link}, weight - 1, 0) AS links", "set_id AS component")
         .unionByName(linked.drop("root"), allowMissingColumns=True)
@@ -139,7 +99,7 @@ def _link_twins(twins: DataFrame, threshold: Fraction, shingles_per_block: int)
 
 def _join(docs: DataFrame, shingle_words: int, threshold: Fraction, shingles_per_block: int) -> DataFrame:
     sets = ordered_shingle_sets(docs, shingle_words)
-    may_link = f"size > 0 AND size(shingles) >= {_at_least(threshold)}"
+    may_link = f"size > 0 AND size(shingles) >= {at_least(threshold)}"
     fingerprint = "hex(xxhash64(size, shingles)) || '-' || hex(xxhash64(-size, shingles))"
     sets = materialize(
         sets.selectExpr(

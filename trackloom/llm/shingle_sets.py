@@ -4,6 +4,7 @@ A shingle that occurs once in the corpus adds to a set's size but to no overlap,
 Counting takes one shuffle of about nine bytes per shingle; the texts are not needed after that.
 """
 
+import math
 from collections.abc import Iterator
 from itertools import pairwise
 
@@ -17,10 +18,16 @@ from trackloom.llm.kernels.arrays import as_lists, offsets_of, run_starts, runs
 from trackloom.llm.kernels.shingles import ODD_MULTIPLIER, shingle_hashes, with_level
 from trackloom.llm.kernels.words import CHUNK_BYTES, Pieces, chunks
 from trackloom.operators.skew import shuffle_partitions
+from trackloom.sources.scratch import free, materialize_and_measure
 
+# A task counts one bucket at a time, in about 50 bytes of memory per shingle.
+SHINGLES_PER_BUCKET = 3_000_000
 # A shingle is hot if it would fill this share of a bucket by itself, so at most the inverse per bucket can be.
 HOT_SHARE = 1 / 16
-SAMPLED_DOCUMENTS_PER_BUCKET = 16
+
+# The sample that sizes the buckets has some documents per shuffle partition, and at least one in so many.
+SAMPLED_DOCUMENTS_PER_PARTITION = 16
+SAMPLE_ONE_IN = 1_000
 MIN_SAMPLED_USES = 4
 
 _PARCELS = "bucket int, entries array<bigint>, doc_ids array<bigint>"
@@ -36,21 +43,23 @@ def _distinct_shingles(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndar
     return hashes[distinct], text[distinct]
 
 
-def _hot_shingles(docs: DataFrame, width: int, buckets: int) -> np.ndarray:
-    """The sorted hashes of the shingles that a sample shows to be hot. A poor sample only costs time."""
+def _plan_buckets(docs: DataFrame, width: int) -> tuple[int, np.ndarray]:
+    """The number of buckets and the sorted hashes of the hot shingles, from a sample. No result depends on them."""
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches):
             hashes, uses = np.unique(_distinct_shingles(chunk["text"], width)[0], return_counts=True)
-            yield pa.record_batch({"hash": np.append(hashes, -1), "uses": np.append(uses, uses.sum())})
+            yield pa.record_batch({"hash": hashes, "uses": uses})
 
-    one_in = max(1, docs.count() // (SAMPLED_DOCUMENTS_PER_BUCKET * buckets))
+    partitions = shuffle_partitions(docs)
+    one_in = min(max(1, docs.count() // (SAMPLED_DOCUMENTS_PER_PARTITION * partitions)), SAMPLE_ONE_IN)
     sample = docs.where(f"pmod(xxhash64(doc_id), {one_in}) = 0").mapInArrow(counted, "hash bigint, uses bigint")
-    totals = sample.groupBy("hash").agg(F.sum("uses").alias("uses"))
-    # The hash -1 counts all shingles of the sample, and so comes first.
-    top = totals.orderBy(F.desc("uses"), "hash").take(int(buckets / HOT_SHARE) + 1)
-    hot = [row.hash for row in top[1:] if row.uses > max(MIN_SAMPLED_USES, HOT_SHARE * top[0].uses / buckets)]
-    return np.array(sorted(hot), np.int64)
+    totals, sampled = materialize_and_measure(sample.groupBy("hash").agg(F.sum("uses").alias("uses")), "sum(uses)")
+    sampled = sampled or 1
+    buckets = partitions * math.ceil(sampled * one_in / (partitions * SHINGLES_PER_BUCKET))
+    hot = totals.where(F.col("uses") > max(MIN_SAMPLED_USES, HOT_SHARE * sampled / buckets)).toArrow()
+    free(totals)
+    return buckets, np.sort(hot["hash"].to_numpy())
 
 
 def _is_among(hashes: np.ndarray, hot: np.ndarray) -> np.ndarray:
@@ -115,18 +124,16 @@ def _assemble(parcels: pa.Table) -> pa.Table:
 def ordered_shingle_sets(docs: DataFrame, width: int) -> DataFrame:
     """Per document, the `size` of its set and, in order, its `shingles` that other documents have too.
 
-    Ids are unique and not null. A task counts one bucket in memory, and there is one per shuffle partition, so
-    give the session about one partition per 20 MB of text.
+    Ids are unique and not null.
     """
     docs = docs.selectExpr("bigint(doc_id) AS doc_id", "text")
-    buckets = shuffle_partitions(docs)
-    hot = _hot_shingles(docs, width, buckets)
+    buckets, hot = _plan_buckets(docs, width)
 
     def dealt(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (_deal(chunk, width, buckets, hot) for chunk in chunks(batches, 2 * CHUNK_BYTES))
 
     def delivered(parcels: DataFrame) -> GroupedData:
-        return parcels.repartitionById(buckets, "bucket").groupBy("bucket")
+        return parcels.repartitionById(shuffle_partitions(docs), "bucket").groupBy("bucket")
 
     shared = delivered(docs.mapInArrow(dealt, _PARCELS)).applyInArrow(lambda own: _count(own, buckets, hot), _PARCELS)
     sets = delivered(shared).applyInArrow(_assemble, "doc_id bigint, size bigint, shingles array<bigint>")
