@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from trackloom.operators.identical_sets import identical_sets
 from trackloom.operators.skew import spread_join, tiled_join
 from trackloom.records.playlists import current_members
-from trackloom.sources.scratch import materialize
+from trackloom.sources.scratch import free, materialize
 from trackloom.sources.tables import read_table
 
 # Candidates are verified on lists of at most about this many tracks. The bound changes the work, not the result.
@@ -117,6 +117,7 @@ def overlapping_playlists(members: DataFrame, threshold: Fraction = Fraction(1,
     playlists = materialize(identical_sets(members, "playlist_id", "id"))
     tracks = materialize(_shareable_tracks(members, playlists))
     pairs = _verified(materialize(_candidates(tracks, threshold)), tracks, threshold)
+    free(members, tracks)
     return _with_copies(pairs, playlists).selectExpr(
         "first.playlist_id AS playlist_a",
         "second.playlist_id AS playlist_b",

@@ -19,8 +19,8 @@ HOT_KEY_ROWS_SETTING = "spark.trackloom.skew.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 10_000
 SAMPLED_ROWS_PER_PIECE = 20
 
-# On a huge table a key must also hold a sixteenth of a shuffle partition to be hot, or else a hundred-thousandth of
-# all rows. Lighter keys can't unbalance a task, and the number of heavier ones is bounded, so they can be broadcast.
+# Hot keys are broadcast, so their number has a bound: the greater of these two. Keys are taken heaviest first, so one
+# beyond the bound holds less than a sixteenth of a shuffle partition and cannot unbalance a task.
 KEYS_PER_PARTITION = 16
 KEYS_PER_TABLE = 100_000
 
@@ -50,10 +50,11 @@ class HotKeys:
             rows.select(F.xxhash64(*keys).alias("_key_hash"))
             .sample(fraction, seed=0)
             .groupBy("_key_hash")
-            .agg(F.expr(f"least(ceil(count(*) / {piece_rows * fraction}D), {4 * partitions}) AS _pieces"))
+            .agg(F.expr(f"ceil(count(*) / {piece_rows * fraction}D) AS _pieces"))
             .where("_pieces > 1")
             .orderBy(F.desc("_pieces"))
             .limit(max(KEYS_PER_TABLE, KEYS_PER_PARTITION * partitions))
+            .withColumn("_pieces", F.least("_pieces", F.lit(4 * partitions)))
             .toArrow()
         )
         # Both sides of a join must see the same keys, so they are fixed here rather than sampled again.

@@ -1,5 +1,6 @@
 """Publish: expose the results as a table, and serve its first rows."""
 
+import logging
 from datetime import date
 from html import escape
 
@@ -16,6 +17,8 @@ from trackloom.sources.filesystem import create_text, exists, qualified
 from trackloom.sources.tables import read_tables
 from trackloom.workspace import Workspace
 
+log = logging.getLogger(__name__)
+
 GENRE_TABLE = "music_and_genres"
 
 _PAGE = """<!doctype html>
@@ -45,6 +48,8 @@ def _enter_publication(publications: Editions, folder: str, run_date: date | Non
     own_date = run_date.isoformat() if run_date else last_date
     if own_date >= last_date:
         publications.commit(publications.draft(), {"results": folder, "run_date": own_date})
+    else:
+        log.warning("the results of %s are not published, as those of %s already are", own_date, last_date)
     create_text(publications.spark, mark, "")
 
 
