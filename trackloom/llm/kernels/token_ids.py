@@ -5,6 +5,7 @@ from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from trackloom.llm.kernels.arrays import offsets_of, ranges
@@ -14,11 +15,25 @@ ID_TYPE = np.dtype("<u4")
 MAX_REMEMBERED_WORDS = 600_000
 WORDS_PER_CALL = 256
 
-_SPACING_PROBE = " One  two,\nthree\t4 five "
+# Latin letters, perhaps followed by punctuation.
+_PLAIN_WORD = r"\A([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,;:!?]*)\z"
+_PROBE = " One  TWO,\nÉclair\t4 five... SIX?! it's (Seven): Straße; eight: "
+
+# The ids of some texts, one text after another, and how many each has.
+Encoded = tuple[np.ndarray, np.ndarray]
+
+
+def _strung_together(words: Pieces, ids: np.ndarray, counts: np.ndarray) -> Encoded:
+    """The ids of texts from those of their vocabulary."""
+    return ids[ranges(offsets_of(counts)[words.ids], counts[words.ids])], words.per_text(counts[words.ids])
 
 
 class Encoder:
-    """A tokenizer for one task. If white space only parts its words, it encodes each distinct word once."""
+    """A tokenizer for one task.
+
+    Many tokenizers ignore case and part words at white space and punctuation. If a probe shows that this one does,
+    each distinct word is encoded only once, which gives the same ids several times faster.
+    """
 
     def __init__(self, definition: str):
         # Spark already runs a task on every core.
@@ -26,25 +41,27 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        whole, *words = self._encode([_SPACING_PROBE, *_SPACING_PROBE.split()])
-        self._by_words = whole == list(chain(*words))
         self._remembered: dict[str, bytes] = {}
+        probe = pa.array([_PROBE, *[token.content for token in self._tokenizer.get_added_tokens_decoder().values()]])
+        self._by_words = all(map(np.array_equal, self._encode_by_words(probe), self._encode_whole(probe)))
 
-    def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts, one text after another, and how many each has. A null text has none."""
-        if not self._by_words:
-            encoded = self._encode(texts.fill_null("").to_pylist())
-            return np.fromiter(chain(*encoded), ID_TYPE), np.fromiter(map(len, encoded), np.int64)
-        words = Pieces.words(texts)
-        content, sizes = bytes_of(self._ids_of_words(words.vocabulary.to_numpy(zero_copy_only=False).tolist()))
-        counts = sizes // ID_TYPE.itemsize
-        places = ranges(offsets_of(counts)[words.ids], counts[words.ids])
-        return content.view(ID_TYPE)[places], words.per_text(counts[words.ids])
+    def __call__(self, texts: pa.Array) -> Encoded:
+        """Encode the texts without special tokens. A null text has no ids."""
+        return self._encode_by_words(texts) if self._by_words else self._encode_whole(texts)
+
+    def _encode_whole(self, texts: pa.Array) -> Encoded:
+        encodings = self._tokenizer.encode_batch_fast(texts.fill_null("").to_pylist(), add_special_tokens=False)
+        ids = chain.from_iterable(encoding.ids for encoding in encodings)
+        return np.fromiter(ids, ID_TYPE), np.fromiter(map(len, encodings), np.int64)
 
-    def _encode(self, texts: list[str]) -> list[list[int]]:
-        return [encoding.ids for encoding in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+    def _encode_by_words(self, texts: pa.Array) -> Encoded:
+        words = Pieces.words(texts)
+        plain = pc.utf8_lower(pc.replace_substring_regex(words.vocabulary, _PLAIN_WORD, r"\1 \2"))
+        parts = Pieces.words(pc.if_else(pc.match_substring(plain, " "), plain, words.vocabulary))
+        content, sizes = bytes_of(self._look_up(parts.vocabulary.to_numpy(zero_copy_only=False).tolist()))
+        return _strung_together(words, *_strung_together(parts, content.view(ID_TYPE), sizes // ID_TYPE.itemsize))
 
-    def _ids_of_words(self, words: list[str]) -> pa.Array:
+    def _look_up(self, words: list[str]) -> pa.Array:
         if len(self._remembered) > MAX_REMEMBERED_WORDS:
             self._remembered.clear()
         new = [word for word in words if word not in self._remembered]
