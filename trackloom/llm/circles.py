@@ -14,8 +14,13 @@ from trackloom.operators.skew import spread_join
 from trackloom.sources.scratch import materialize, materialize_and_measure
 from trackloom.sources.tables import empty_table
 
-# What a set adds to a block. The constant bounds the number of short sets in one.
-_VOLUME = "size(shingles) + 128"
+# What a set adds to a block besides its shingles, which bounds the number of short sets in one.
+SET_OVERHEAD = 128
+
+
+def _volume(block_volume: int) -> str:
+    """A set is never cut, so even the longest counts as part of one block."""
+    return f"least(size(shingles) + {SET_OVERHEAD}, {max(block_volume // 2, 1)})"
 
 
 def at_least(share: Fraction) -> str:
@@ -53,7 +58,7 @@ def find_cliques(members: DataFrame, threshold: Fraction, block_volume: int) ->
     must overlap, so a mass of near copies costs only linear work. A set is tried in the largest of its circles alone,
     which keeps cliques apart. A clique is named by its least set, and `links` sums the `weight` of the others.
     """
-    visits = members.selectExpr("set_id", f"{_VOLUME} AS volume", "explode(circles) AS circle")
+    visits = members.selectExpr("set_id", f"{_volume(block_volume)} AS volume", "explode(circles) AS circle")
     large = visits.groupBy("circle").agg(F.expr("sum(volume) AS volume")).where(f"volume > {block_volume}")
     large, any_large = materialize_and_measure(large, "count(*)")
     if not any_large:
@@ -86,7 +91,7 @@ def into_tiles(members: DataFrame, cliques: DataFrame, block_volume: int) -> Dat
     )
     layouts = (
         visits.groupBy("circle", "clique")
-        .agg(F.expr(f"sum({_VOLUME}) AS volume"))
+        .agg(F.expr(f"sum({_volume(block_volume)}) AS volume"))
         .groupBy("circle")
         .agg(F.expr("sum(volume) AS volume"), F.expr("max(nvl2(clique, struct(volume, clique), NULL)) AS largest"))
         .where(f"volume > {block_volume}")
