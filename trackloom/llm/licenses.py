@@ -68,7 +68,7 @@ def _scale(stride: int, entries: Sequence[dict], miss_probability: float) -> Sca
 
 
 def _windows(docs: DataFrame, scales: Sequence[Scale], known_shingles: set[str]) -> DataFrame:
-    """The `start` and the `shingles` of windows, with their scale.
+    """The `start` and the distinct `shingles` of windows, with their scale.
 
     A window with fewer shingles of any templates than a match needs cannot pass, so it is spared the hashing.
     """
@@ -85,7 +85,8 @@ def _windows(docs: DataFrame, scales: Sequence[Scale], known_shingles: set[str])
     around_hit = "array(hit - hit % scale.stride, hit - hit % scale.stride - scale.stride)"
     holds_enough = "start >= 0 AND get(hits, nth + scale.min_shared - 1) < start + 2 * scale.stride"
     starts = f"array_distinct(flatten(transform(hits, (hit, nth) -> filter({around_hit}, start -> {holds_enough}))))"
-    content = f"transform(sequence(start, least(start + 2 * scale.stride - 1, {last_place})), place -> {shingle})"
+    places = f"sequence(start, least(start + 2 * scale.stride - 1, {last_place}))"
+    content = f"array_distinct(transform({places}, place -> {shingle}))"
     at_scale = f"transform({starts}, start -> named_struct('scale', scale, 'start', start, 'shingles', {content}))"
     all_scales = ", ".join(
         f"struct({', '.join(f'{value} AS {name}' for name, value in scale._asdict().items())})" for scale in scales
