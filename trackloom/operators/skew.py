@@ -24,6 +24,9 @@ SAMPLED_ROWS_PER_PIECE = 20
 KEYS_PER_PARTITION = 16
 KEYS_PER_TABLE = 100_000
 
+# The names that salting uses, which the joined tables must not have.
+SALTING_COLUMNS = ("_salt", "_key_hash", "_pieces")
+
 # In a join with many rows per key on both sides, a tile has about this many rows of a side that is cut.
 ROWS_PER_TILE = 256
 

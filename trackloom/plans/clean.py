@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from trackloom.functions.dates import day_token
 from trackloom.operators.ranking import latest_by
-from trackloom.operators.skew import spread_join, use_all_cores
+from trackloom.operators.skew import SALTING_COLUMNS, spread_join, use_all_cores
 from trackloom.records.features import latest_records
 from trackloom.records.keyed import all_entries, feature_entries, feature_records
 from trackloom.records.rejects import feature_entry_rejects, file_rejects
@@ -59,7 +59,7 @@ def clean_record_files(
     """
     titles = read_json(spark, f"{folder}/titles", title_schema)
     if infer_schema:
-        records = read_open_json(spark, f"{folder}/features", record_schema, reserved=titles.columns)
+        records = read_open_json(spark, f"{folder}/features", record_schema, [*titles.columns, *SALTING_COLUMNS])
     else:
         records = read_json(spark, f"{folder}/features", record_schema)
     cleaned = clean_records(titles, records, keys, sample_from)
