@@ -19,7 +19,7 @@ from trackloom.sources.scratch import materialize, materialize_and_measure
 _SOURCE_KEY = "coalesce('0' || source, '1') AS source_key"
 
 DRAW_BITS = 60
-CELLS_PER_SOURCE = 4096
+CELLS_PER_SOURCE = 1024
 
 
 def _draw(seed: int | str) -> str:
