@@ -13,11 +13,11 @@ from trackloom.llm.kernels.arrays import offsets_of, run_starts, runs
 CHUNK_BYTES = 2 * 2**20
 
 
-def chunks(batches: Iterable[pa.RecordBatch], chunk_bytes: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
-    """The same rows in slices with about `chunk_bytes` in their column `text`. A text is never cut."""
+def chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in slices with about `CHUNK_BYTES` in their column `text`. A text is never cut."""
     for batch in batches:
         starts = offsets_of(pc.binary_length(batch["text"]).fill_null(0).to_numpy())[:-1]
-        for first, length in zip(*runs(starts // chunk_bytes)):
+        for first, length in zip(*runs(starts // CHUNK_BYTES)):
             yield batch.slice(first, length)
 
 

@@ -16,12 +16,12 @@ from pyspark.sql import functions as F
 
 from trackloom.llm.kernels.arrays import as_lists, offsets_of, run_starts, runs
 from trackloom.llm.kernels.shingles import ODD_MULTIPLIER, shingle_hashes, with_level
-from trackloom.llm.kernels.words import CHUNK_BYTES, Pieces, chunks
+from trackloom.llm.kernels.words import Pieces, chunks
 from trackloom.operators.skew import shuffle_partitions
 from trackloom.sources.scratch import free, materialize_and_measure
 
 # A task counts one bucket at a time, in about 50 bytes of memory per shingle.
-SHINGLES_PER_BUCKET = 3_000_000
+SHINGLES_PER_BUCKET = 1_500_000
 # A shingle is hot if it would fill this share of a bucket by itself, so at most the inverse per bucket can be.
 HOT_SHARE = 1 / 16
 
@@ -130,7 +130,7 @@ def ordered_shingle_sets(docs: DataFrame, width: int) -> DataFrame:
     buckets, hot = _plan_buckets(docs, width)
 
     def dealt(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (_deal(chunk, width, buckets, hot) for chunk in chunks(batches, 2 * CHUNK_BYTES))
+        return (_deal(chunk, width, buckets, hot) for chunk in chunks(batches))
 
     def delivered(parcels: DataFrame) -> GroupedData:
         return parcels.repartitionById(shuffle_partitions(docs), "bucket").groupBy("bucket")
