@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from trackloom.llm.circles import at_least, find_cliques, into_tiles, overlap_among_equals, with_circles
 from trackloom.llm.kernels.set_trie import Sets, similar_sets
-from trackloom.llm.shingle_sets import ordered_shingle_sets
+from trackloom.llm.shingle_sets import count_shingles, ordered_sets
 from trackloom.operators.components import connected_components
 from trackloom.operators.ranking import top_per_group
 from trackloom.operators.skew import shuffle_partitions, spread_join
@@ -98,17 +98,19 @@ def _link_twins(twins: DataFrame, threshold: Fraction, shingles_per_block: int)
 
 
 def _join(docs: DataFrame, shingle_words: int, threshold: Fraction, shingles_per_block: int) -> DataFrame:
-    sets = ordered_shingle_sets(docs, shingle_words)
+    # Storing the counts frees the largest shuffle before the next one begins.
+    counted = materialize(count_shingles(docs, shingle_words))
     may_link = f"size > 0 AND size(shingles) >= {at_least(threshold)}"
     fingerprint = "hex(xxhash64(size, shingles)) || '-' || hex(xxhash64(-size, shingles))"
     sets = materialize(
-        sets.selectExpr(
+        ordered_sets(counted).selectExpr(
             "doc_id",
             "size",
             f"if({may_link}, shingles, NULL) AS shingles",
             f"if({may_link}, {fingerprint}, NULL) AS fingerprint",
         )
     )
+    free(counted)
     hopeful, alone = sets.where("fingerprint IS NOT NULL"), sets.where("fingerprint IS NULL")
     weights = hopeful.groupBy("fingerprint").agg(F.expr("min(doc_id) AS set_id"), F.expr("count(*) AS weight"))
     twins = materialize(hopeful.selectExpr("doc_id AS set_id", "size", "shingles").join(weights, "set_id"))

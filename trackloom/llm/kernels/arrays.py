@@ -33,6 +33,12 @@ def as_lists(values: np.ndarray | pa.Array, lengths: np.ndarray) -> pa.ListArray
     return pa.ListArray.from_arrays(offsets_of(lengths).astype(np.int32), values)
 
 
+def as_binaries(values: np.ndarray, lengths: np.ndarray) -> pa.BinaryArray:
+    """The bytes of each run as one value, which Spark moves far faster than a list."""
+    offsets = pa.array(offsets_of(lengths) * values.itemsize, pa.int32())
+    return pa.Array.from_buffers(pa.binary(), len(lengths), [None, offsets.buffers()[1], pa.py_buffer(values)])
+
+
 def as_structs(**fields: np.ndarray) -> pa.StructArray:
     """One Arrow struct per row of the fields."""
     return pa.StructArray.from_arrays([pa.array(field) for field in fields.values()], list(fields))

@@ -12,8 +12,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from trackloom.llm.kernels.arrays import offsets_of
-from trackloom.llm.kernels.token_ids import ID_TYPE, Encoder
+from trackloom.llm.kernels.arrays import as_binaries, offsets_of
+from trackloom.llm.kernels.token_ids import Encoder
 from trackloom.llm.kernels.words import chunks
 
 PIECES = "doc_id bigint, start bigint, length bigint, doc_tokens bigint, ids binary"
@@ -52,15 +52,13 @@ def decompose(docs: DataFrame, tokenizer_path: str, end_id: int, max_length: int
             ids, counts = encode(chunk["text"])
             ids, doc_tokens = np.insert(ids, np.cumsum(counts), end_id), counts + 1
             doc, lengths = binary_pieces(doc_tokens, max_length)
-            cuts = offsets_of(lengths)
-            buffers = [None, pa.py_buffer((cuts * ID_TYPE.itemsize).astype(np.int32)), pa.py_buffer(ids)]
             yield pa.record_batch(
                 {
                     "doc_id": chunk["doc_id"].take(doc),
-                    "start": cuts[:-1] - offsets_of(doc_tokens)[doc],
+                    "start": offsets_of(lengths)[:-1] - offsets_of(doc_tokens)[doc],
                     "length": lengths,
                     "doc_tokens": doc_tokens[doc],
-                    "ids": pa.Array.from_buffers(pa.binary(), len(lengths), buffers),
+                    "ids": as_binaries(ids, lengths),
                 }
             )
 

@@ -14,9 +14,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from trackloom.llm.kernels.arrays import as_lists, offsets_of, run_starts, runs
+from trackloom.llm.kernels.arrays import as_binaries, as_lists, offsets_of, run_starts, runs
 from trackloom.llm.kernels.shingles import ODD_MULTIPLIER, shingle_hashes, with_level
-from trackloom.llm.kernels.words import Pieces, chunks
+from trackloom.llm.kernels.words import Pieces, bytes_of, chunks
 from trackloom.operators.skew import shuffle_partitions
 from trackloom.sources.scratch import free, materialize_and_measure
 
@@ -30,7 +30,8 @@ SAMPLED_DOCUMENTS_PER_PARTITION = 16
 SAMPLE_ONE_IN = 1_000
 MIN_SAMPLED_USES = 4
 
-_PARCELS = "bucket int, entries array<bigint>, doc_ids array<bigint>"
+# A parcel holds equally many entries and ids of their documents, as longs.
+_PARCELS = "bucket int, entries binary, doc_ids binary"
 
 
 def _distinct_shingles(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -76,12 +77,12 @@ def _parcels(addresses: np.ndarray, buckets: int, entries: np.ndarray, doc_ids:
     bucket = (addresses % buckets).astype(np.min_scalar_type(buckets))
     order = np.argsort(bucket, kind="stable")
     first, counts = runs(bucket[order])
-    lists = {"entries": as_lists(entries[order], counts), "doc_ids": as_lists(doc_ids[order], counts)}
-    return pa.record_batch({"bucket": bucket[order[first]].astype(np.int32), **lists})
+    packed = {"entries": as_binaries(entries[order], counts), "doc_ids": as_binaries(doc_ids[order], counts)}
+    return pa.record_batch({"bucket": bucket[order[first]].astype(np.int32), **packed})
 
 
 def _contents(parcels: pa.Table) -> list[np.ndarray]:
-    return [pc.list_flatten(parcels[name]).to_numpy() for name in ("entries", "doc_ids")]
+    return [bytes_of(parcels[name].combine_chunks())[0].view(np.int64) for name in ("entries", "doc_ids")]
 
 
 def _deal(chunk: pa.RecordBatch, width: int, buckets: int, hot: np.ndarray) -> pa.RecordBatch:
@@ -121,20 +122,22 @@ def _assemble(parcels: pa.Table) -> pa.Table:
     return pa.table({"doc_id": doc_ids[order[first]], "size": ~entries[entries < 0], "shingles": shingles})
 
 
-def ordered_shingle_sets(docs: DataFrame, width: int) -> DataFrame:
-    """Per document, the `size` of its set and, in order, its `shingles` that other documents have too.
+def _delivered(parcels: DataFrame) -> GroupedData:
+    return parcels.repartitionById(shuffle_partitions(parcels), "bucket").groupBy("bucket")
 
-    Ids are unique and not null.
-    """
+
+def count_shingles(docs: DataFrame, width: int) -> DataFrame:
+    """Parcels with the size of each document's set and its shingles that others have too. Ids are unique."""
     docs = docs.selectExpr("bigint(doc_id) AS doc_id", "text")
     buckets, hot = _plan_buckets(docs, width)
 
     def dealt(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (_deal(chunk, width, buckets, hot) for chunk in chunks(batches))
 
-    def delivered(parcels: DataFrame) -> GroupedData:
-        return parcels.repartitionById(shuffle_partitions(docs), "bucket").groupBy("bucket")
+    return _delivered(docs.mapInArrow(dealt, _PARCELS)).applyInArrow(lambda own: _count(own, buckets, hot), _PARCELS)
+
 
-    shared = delivered(docs.mapInArrow(dealt, _PARCELS)).applyInArrow(lambda own: _count(own, buckets, hot), _PARCELS)
-    sets = delivered(shared).applyInArrow(_assemble, "doc_id bigint, size bigint, shingles array<bigint>")
+def ordered_sets(counted: DataFrame) -> DataFrame:
+    """Per `doc_id` in the parcels of `count_shingles`, the `size` of its set and its shared `shingles` in order."""
+    sets = _delivered(counted).applyInArrow(_assemble, "doc_id bigint, size bigint, shingles array<bigint>")
     return sets.withColumn("shingles", F.sort_array("shingles"))
