@@ -41,6 +41,7 @@ def test_pieces_are_the_binary_digits_of_each_document_and_give_back_its_ids(spa
 
 def test_encoding_word_by_word_equals_encoding_whole_texts_even_if_words_are_forgotten(monkeypatch):
     monkeypatch.setattr(token_ids, "MAX_REMEMBERED_WORDS", 50)
+    monkeypatch.setattr(token_ids, "WORDS_PER_CALL", 5)
     pick, tokenizer = random.Random(0), Tokenizer.from_file(tokenizer_path())
     parts = [*"aAeEJsSt'1.,!?<|> \n\t\x00\x1c\x85\u00a0\u0301\u030c\u0338ßİΣ가\u11a8\U0001f3b7", "<|endoftext|>", "'re"]
     encode = token_ids.Encoder(tokenizer.to_str())

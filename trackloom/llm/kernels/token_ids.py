@@ -28,6 +28,14 @@ def _strung_together(words: Pieces, ids: np.ndarray, counts: np.ndarray) -> Enco
     return ids[ranges(offsets_of(counts)[words.ids], counts[words.ids])], words.per_text(counts[words.ids])
 
 
+def _word_end_tokens(tokenizer: Tokenizer) -> np.ndarray:
+    """For each id, whether the vocabulary marks its token as the last of a word."""
+    suffix, vocabulary = getattr(tokenizer.model, "end_of_word_suffix", None), tokenizer.get_vocab()
+    marked = np.zeros(max(vocabulary.values()) + 1, bool)
+    marked[[number for token, number in vocabulary.items() if suffix and token.endswith(suffix)]] = True
+    return marked
+
+
 class Encoder:
     """A tokenizer for one task.
 
@@ -42,6 +50,7 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._remembered: dict[str, bytes] = {}
+        self._word_ends = _word_end_tokens(self._tokenizer)
         probe = pa.array([_PROBE, *[token.content for token in self._tokenizer.get_added_tokens_decoder().values()]])
         self._by_words = all(map(np.array_equal, self._encode_by_words(probe), self._encode_whole(probe)))
 
@@ -64,11 +73,21 @@ class Encoder:
     def _look_up(self, words: list[str]) -> pa.Array:
         if len(self._remembered) > MAX_REMEMBERED_WORDS:
             self._remembered.clear()
-        new = [word for word in words if word not in self._remembered]
+        new = sorted((word for word in words if word not in self._remembered), key=str.isalpha)
         for start in range(0, len(new), WORDS_PER_CALL):
             some = new[start : start + WORDS_PER_CALL]
-            encoding = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            content = np.array(encoding.ids, ID_TYPE).tobytes()
-            cuts = np.searchsorted(encoding.word_ids, np.arange(len(some) + 1)) * ID_TYPE.itemsize
-            self._remembered.update(zip(some, [content[begin:end] for begin, end in pairwise(cuts.tolist())]))
+            ids, ends = self._encode_new(some)
+            content, cuts = ids.tobytes(), [0, *(ends * ID_TYPE.itemsize).tolist()]
+            self._remembered.update(zip(some, [content[begin:end] for begin, end in pairwise(cuts)]))
         return pa.array(list(map(self._remembered.get, words)), pa.binary())
+
+    def _encode_new(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all the words, and where those of each end."""
+        if self._word_ends.any() and all(map(str.isalpha, words)):
+            (encoding,) = self._tokenizer.encode_batch_fast([" ".join(words)], add_special_tokens=False)
+            ids = np.array(encoding.ids, ID_TYPE)
+            # Every such word has a token that ends it. If there are no further ones, they tell the words apart.
+            if len(ends := np.flatnonzero(self._word_ends[ids]) + 1) == len(words):
+                return ids, ends
+        encoding = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
+        return np.array(encoding.ids, ID_TYPE), np.searchsorted(encoding.word_ids, np.arange(len(words)), "right")
