@@ -33,9 +33,9 @@ def build_session(app_name: str = "trackloom", settings: Mapping[str, str] | Non
     return SparkSession.builder.appName(app_name).config(map=chosen).getOrCreate()
 
 
-def adopt_session(spark: SparkSession) -> None:
-    """Give a session that was made elsewhere the needed settings, once. Its own choices are left alone."""
-    for name, value in NEEDED_SETTINGS.items():
+def adopt_session(spark: SparkSession, settings: Mapping[str, str] = NEEDED_SETTINGS) -> None:
+    """Give a session that was made elsewhere the settings that lazy plans need, once. Its own choices stay."""
+    for name, value in settings.items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
 
