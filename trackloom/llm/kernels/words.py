@@ -8,6 +8,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from trackloom.llm.kernels.arrays import offsets_of, run_starts, runs
+from trackloom.llm.kernels.memory import release_memory
 
 # Text that is worked on at once. A kernel needs some twenty times as much memory.
 CHUNK_BYTES = 2 * 2**20
@@ -19,6 +20,7 @@ def chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         starts = offsets_of(pc.binary_length(batch["text"]).fill_null(0).to_numpy())[:-1]
         for first, length in zip(*runs(starts // CHUNK_BYTES)):
             yield batch.slice(first, length)
+    release_memory()
 
 
 def bytes_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

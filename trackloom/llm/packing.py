@@ -13,8 +13,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from trackloom.llm.kernels.arrays import as_binaries, offsets_of
+from trackloom.llm.kernels.memory import release_memory
 from trackloom.llm.kernels.token_ids import Encoder
 from trackloom.llm.kernels.words import chunks
+from trackloom.llm.texts import in_small_batches
 
 PIECES = "doc_id bigint, start bigint, length bigint, doc_tokens bigint, ids binary"
 
@@ -61,8 +63,10 @@ def decompose(docs: DataFrame, tokenizer_path: str, end_id: int, max_length: int
                     "ids": as_binaries(ids, lengths),
                 }
             )
+        del encode
+        release_memory()
 
-    return docs.selectExpr("bigint(doc_id) AS doc_id", "text").mapInArrow(pieces, PIECES)
+    return in_small_batches(docs).selectExpr("bigint(doc_id) AS doc_id", "text").mapInArrow(pieces, PIECES)
 
 
 def into_buckets(pieces: DataFrame, seed: int = 0) -> DataFrame:

@@ -5,18 +5,20 @@ Counting takes one shuffle of about nine bytes per shingle; the texts are not ne
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trackloom.llm.kernels.arrays import as_binaries, as_lists, offsets_of, run_starts, runs
+from trackloom.llm.kernels.memory import release_memory
 from trackloom.llm.kernels.shingles import ODD_MULTIPLIER, shingle_hashes, with_level
 from trackloom.llm.kernels.words import Pieces, bytes_of, chunks
+from trackloom.llm.texts import in_small_batches
 from trackloom.operators.skew import shuffle_partitions
 from trackloom.sources.scratch import free, materialize_and_measure
 
@@ -122,22 +124,27 @@ def _assemble(parcels: pa.Table) -> pa.Table:
     return pa.table({"doc_id": doc_ids[order[first]], "size": ~entries[entries < 0], "shingles": shingles})
 
 
-def _delivered(parcels: DataFrame) -> GroupedData:
-    return parcels.repartitionById(shuffle_partitions(parcels), "bucket").groupBy("bucket")
+def _per_bucket(parcels: DataFrame, work: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
+    def run(bucket: pa.Table) -> pa.Table:
+        result = work(bucket)
+        release_memory()
+        return result
+
+    return parcels.repartitionById(shuffle_partitions(parcels), "bucket").groupBy("bucket").applyInArrow(run, schema)
 
 
 def count_shingles(docs: DataFrame, width: int) -> DataFrame:
     """Parcels with the size of each document's set and its shingles that others have too. Ids are unique."""
-    docs = docs.selectExpr("bigint(doc_id) AS doc_id", "text")
+    docs = in_small_batches(docs).selectExpr("bigint(doc_id) AS doc_id", "text")
     buckets, hot = _plan_buckets(docs, width)
 
     def dealt(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (_deal(chunk, width, buckets, hot) for chunk in chunks(batches))
 
-    return _delivered(docs.mapInArrow(dealt, _PARCELS)).applyInArrow(lambda own: _count(own, buckets, hot), _PARCELS)
+    return _per_bucket(docs.mapInArrow(dealt, _PARCELS), lambda own: _count(own, buckets, hot), _PARCELS)
 
 
 def ordered_sets(counted: DataFrame) -> DataFrame:
     """Per `doc_id` in the parcels of `count_shingles`, the `size` of its set and its shared `shingles` in order."""
-    sets = _delivered(counted).applyInArrow(_assemble, "doc_id bigint, size bigint, shingles array<bigint>")
+    sets = _per_bucket(counted, _assemble, "doc_id bigint, size bigint, shingles array<bigint>")
     return sets.withColumn("shingles", F.sort_array("shingles"))

@@ -7,13 +7,23 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-from trackloom.llm.kernels.words import chunks
+from trackloom.llm.kernels.words import CHUNK_BYTES, chunks
+from trackloom.session import adopt_session
 
 Measure = Callable[[pa.Array], Mapping[str, np.ndarray | pa.Array]]
 
 WORD_COUNT = r"bigint(coalesce(regexp_count(text, r'[^\x20\x09-\x0D]+'), 0))"
 
 
+def in_small_batches(rows: DataFrame) -> DataFrame:
+    """`rows`, with Arrow batches of about one chunk unless their session has chosen a size.
+
+    A batch of Spark's own size is held three times, twice outside the JVM's heap and once in Python.
+    """
+    adopt_session(rows.sparkSession, {"spark.sql.execution.arrow.maxBytesPerBatch": str(CHUNK_BYTES)})
+    return rows
+
+
 def measure_texts(rows: DataFrame, measure: Measure, schema: str) -> DataFrame:
     """Replace the column `text` with the columns of `schema`, which `measure` computes for a chunk of texts."""
     carried = rows.drop("text").schema
@@ -23,7 +33,7 @@ def measure_texts(rows: DataFrame, measure: Measure, schema: str) -> DataFrame:
         for chunk in chunks(batches):
             yield pa.record_batch({**{name: chunk[name] for name in names}, **measure(chunk["text"])})
 
-    return rows.mapInArrow(measured, StructType([*carried, *StructType.fromDDL(schema)]))
+    return in_small_batches(rows).mapInArrow(measured, StructType([*carried, *StructType.fromDDL(schema)]))
 
 
 def let(body: str, /, **values: str) -> str:

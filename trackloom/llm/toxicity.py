@@ -27,7 +27,7 @@ from trackloom.llm.kernels.segments import (
 from trackloom.llm.kernels.shingles import shingle_hashes
 from trackloom.llm.kernels.words import Pieces, chunks
 from trackloom.llm.labels import training_sample
-from trackloom.llm.texts import measure_texts
+from trackloom.llm.texts import in_small_batches, measure_texts
 from trackloom.operators.ranking import top_per_group
 from trackloom.sources.scratch import free, materialize
 
@@ -115,7 +115,7 @@ def _examples(docs: DataFrame, sample: DataFrame) -> DataFrame:
             yield chunk.filter(counts > 0).append_column("family", pa.array(families))
 
     labelled = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id").select("label", "text")
-    related = labelled.mapInArrow(with_families, "label int, text string, family bigint")
+    related = in_small_batches(labelled).mapInArrow(with_families, "label int, text string, family bigint")
     return materialize(top_per_group(related, ["family", "label"], ["text"], 1, "place").drop("place"))
 
 
@@ -223,4 +223,4 @@ def without_toxic(docs: DataFrame, model: ToxicityModel, threshold: float) -> Da
         scans = [model.scan(chunk["text"]) for chunk in chunks([pa.record_batch({"text": texts})])]
         return pa.array(np.concatenate([scan["score"] for scan in scans]))
 
-    return docs.where(score("text") < threshold)
+    return in_small_batches(docs).where(score("text") < threshold)
