@@ -2,6 +2,7 @@
 
 import logging
 from collections.abc import Collection
+from concurrent.futures import Future
 from datetime import date
 from typing import NamedTuple
 
@@ -13,7 +14,7 @@ from trackloom.operators.ranking import latest_by
 from trackloom.plans.ingest import Crawl, land_answers, listed_titles_and_rejects
 from trackloom.plans.title_state import update_title_state
 from trackloom.records.features import RESPONSE_ORDER, answers
-from trackloom.session import run_together
+from trackloom.session import in_background, run_together
 from trackloom.sources.scratch import free, materialize
 from trackloom.sources.tables import listed_values
 from trackloom.workspace import Workspace
@@ -55,35 +56,39 @@ def _parse_arrivals(workspace: Workspace, crawl: Crawl, days: list[date]) -> _Ar
     return _Arrivals(*stored)
 
 
-def _update_answers(workspace: Workspace, responses: DataFrame, arrived: DataFrame, day: date) -> DataFrame:
+def _update_answers(
+    workspace: Workspace, responses: DataFrame, arrived: DataFrame, day: date, after: Future | None
+) -> DataFrame:
     """Bring the answer state up to the end of `day`, and return each asked track's latest answer then."""
     state, known_until = workspace.answer_state, _answers_known_until(workspace)
     if known_until and known_until >= day:
         # A day is run again because rows came late, so this looks at all lookups, for the state too.
-        state.replace(_newest(answers(responses).where(until_end_of(known_until, "fetched_at"))), str(known_until))
+        rebuilt = _newest(answers(responses).where(until_end_of(known_until, "fetched_at")))
+        state.replace(rebuilt, str(known_until), after)
         if known_until > day:
             return _newest(answers(responses).where(until_end_of(day, "fetched_at")))
     else:
-        state.replace(_newest(state.read().unionByName(arrived)), str(day))
+        state.replace(_newest(state.read().unionByName(arrived)), str(day), after)
     return state.read()
 
 
-def _run_day(workspace: Workspace, crawl: Crawl, arrivals: _Arrivals, day: date) -> None:
+def _merge_day(workspace: Workspace, crawl: Crawl, arrivals: _Arrivals, day: date, after: Future | None) -> DataFrame:
+    """Update both states, which counts only `after` the day before has landed, and return what this day lands."""
     log.info("ingesting %s", day)
     titles = arrivals.titles.where(f"titled_on = DATE '{day}'")
     rejects = arrivals.rejects.where(f"crawl_day = DATE '{day}'")
     arrived = arrivals.answers.where(f"run_date = DATE '{day}'").drop("run_date")
     state, latest, _ = run_together(
         workspace.spark,
-        lambda: update_title_state(workspace, titles, crawl.seed_titles),
-        lambda: _update_answers(workspace, crawl.responses, arrived, day),
+        lambda: update_title_state(workspace, titles, crawl.seed_titles, after),
+        lambda: _update_answers(workspace, crawl.responses, arrived, day, after),
         lambda: workspace.ingest_rejects.replace_day(rejects, day),
     )
-    land_answers(workspace, state.join(latest, "id", "left"), day)
+    return state.join(latest, "id", "left")
 
 
 def ingest_days(workspace: Workspace, crawl: Crawl, run_dates: Collection[date]) -> None:
-    """Run the ingest for each of the dates, oldest first. A run ends before the next begins.
+    """Run the ingest for each of the dates, oldest first. No state moves on until the run before has landed.
 
     A run merges its day's pages into the title state and the lookups since the last run into the answer
     state, and then lands the answers known by the end of its day. Any date can be run again; that replaces
@@ -91,9 +96,10 @@ def ingest_days(workspace: Workspace, crawl: Crawl, run_dates: Collection[date])
     """
     days = sorted(set(run_dates))
     if days:
-        arrivals = _parse_arrivals(workspace, crawl, days)
-        for day in days:
-            _run_day(workspace, crawl, arrivals, day)
+        arrivals, landing = _parse_arrivals(workspace, crawl, days), None
+        with in_background(workspace.spark) as start:
+            for day in days:
+                landing = start(land_answers, workspace, _merge_day(workspace, crawl, arrivals, day, landing), day)
         free(*arrivals)
 
 

@@ -1,5 +1,7 @@
 """The title state: one title for every track ever crawled. Titles are overwritten, ids never leave."""
 
+from concurrent.futures import Future
+
 from pyspark.sql import DataFrame, SparkSession
 
 from trackloom.operators.ranking import latest_by
@@ -60,10 +62,12 @@ def upsert_titles(state: DataFrame, batch: DataFrame) -> DataFrame:
     )
 
 
-def update_title_state(workspace: Workspace, batch: DataFrame, seed: DataFrame | None = None) -> DataFrame:
-    """Merge `batch` into the stored state and return the new state, read back from storage."""
+def update_title_state(
+    workspace: Workspace, batch: DataFrame, seed: DataFrame | None = None, after: Future | None = None
+) -> DataFrame:
+    """Merge `batch` into the stored state, once `after` has succeeded, and return the new state from storage."""
     merged = upsert_titles(current_titles(workspace, seed), batch)
-    workspace.title_state.replace(merged.selectExpr(*_STATE_COLUMNS))
+    workspace.title_state.replace(merged.selectExpr(*_STATE_COLUMNS), after=after)
     return workspace.title_state.read()
 
 

@@ -2,6 +2,7 @@
 
 import math
 from collections.abc import Callable, Iterator
+from concurrent.futures import Future
 from dataclasses import dataclass, field
 from itertools import takewhile
 from typing import NamedTuple
@@ -9,7 +10,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from trackloom.sources.filesystem import MARK_FINISHED, OwnFolder, child_names, exists
+from trackloom.sources.filesystem import MARK_FINISHED, OwnFolder, child_names, exists, write_text
 from trackloom.sources.tables import empty_table
 
 # Versions are shelved by number, so that finding the live ones lists a few small folders however many there are.
@@ -31,7 +32,7 @@ class VersionedTable:
     """Rows of `schema` in numbered folders under `root`, for one writer at a time.
 
     Overwriting a folder that the same job reads loses its data. Here every write goes to a new
-    folder, which counts only once Spark has marked it complete, so a stop at any moment leaves the
+    folder, which counts only once it is marked as complete, so a stop at any moment leaves the
     previous content readable.
 
     `combine` reduces rows from several versions to one per key; without it, changes are simply appended.
@@ -59,9 +60,12 @@ class VersionedTable:
         """The current content, which stays readable until the second fold from now. A missing table is empty."""
         return self._read(list(self._live()))
 
-    def replace(self, rows: DataFrame, label: str = "all") -> None:
-        """Make `rows` the whole content. They may be derived from `read()`."""
-        self._write(rows, label, first=1, tier=1)
+    def replace(self, rows: DataFrame, label: str = "all", after: Future | None = None) -> None:
+        """Make `rows` the whole content. They may be derived from `read()`.
+
+        The rows are written at once, but count only when the action `after`, if given, has succeeded.
+        """
+        self._write(rows, label, first=1, tier=1, after=after)
 
     def add(self, changes: DataFrame, once_as: str | None = None) -> None:
         """Merge `changes` in, unless the last ones were added under the same name `once_as`."""
@@ -108,9 +112,14 @@ class VersionedTable:
             return self.combine(rows).select(rows.columns)
         return rows
 
-    def _write(self, rows: DataFrame, label: str, first: int | None = None, tier: int = 0) -> None:
+    def _write(
+        self, rows: DataFrame, label: str, first: int | None = None, tier: int = 0, after: Future | None = None
+    ) -> None:
         number = next((version.number for version in self._live()), 0) + 1
         shelf = f"{self.root}/{number - number % VERSIONS_PER_SHELF:09d}"
         folder = OwnFolder(self.spark, f"{shelf}/{number:09d}_{first or number}_{tier}_{uuid4().hex[:8]}_{label}")
         self._written[folder.path] = folder
-        rows.write.options(**MARK_FINISHED).parquet(folder.path, mode="append")
+        rows.write.options(**dict.fromkeys(MARK_FINISHED, after is None)).parquet(folder.path, mode="append")
+        if after:
+            after.result()
+            write_text(self.spark, f"{folder.path}/_SUCCESS", "")
