@@ -80,6 +80,22 @@ def test_a_whole_format_is_permuted(spark):
     assert sum(new == old for new, old in zip(pseudonyms, addresses[::4])) < 10
 
 
+def test_all_dates_are_permuted(spark):
+    dates = [str(date(1800, 1, 1) + timedelta(days)) for days in range(146_097)]
+    texts = [" ".join(dates[first : first + 500]) for first in range(0, len(dates), 500)]
+    pseudonyms = " ".join(rewritten(spark, texts)).split()
+    assert sorted(pseudonyms) == dates
+    assert sum(new[:4] == old[:4] for new, old in zip(pseudonyms, dates)) < len(dates) / 100
+
+
+def test_day_first_and_month_first_dates_never_get_the_same_pseudonym(spark):
+    days = [date(1999, 12, 1) + timedelta(days) for days in range(800)]
+    texts = sorted({day.strftime(layout) for day in days for layout in ("%d/%m/%Y", "%m/%d/%Y")})
+    pseudonyms = rewritten(spark, texts)
+    assert len(set(pseudonyms)) == len(texts)
+    assert_same_rows(restore(documents(spark, pseudonyms), KEY).select("doc_id", "text"), enumerate(texts))
+
+
 def test_equal_values_stay_linked_across_documents_and_layouts_but_not_keys(spark):
     cards = ["4111111111111111", "4111 1111 1111 1111", "4111-1111-1111-1111"]
     phones = ["+1 (212) 555-0187", "212.555.0187", "+12125550187"]

@@ -141,16 +141,49 @@ IP_ADDRESS = Format(
 _YEAR = r"(?:1[89]|2[01])\d\d"
 _MONTH = "(?:January|February|March|April|May|June|July|August|September|October|November|December)"
 
+# The 400 years from 1800 on have 240 times 240 early days, up to the 12th of a month, and 9 times 9,833 late ones.
+_FIRST_DAY = "DATE '1800-01-01'"
+_MONTHS = 4800
+_EARLY_DAYS = 240, 240
+_LATE_DAYS = 9, 9833
+
+
+def _rank(date: str) -> str:
+    """The place of a date among the early or the late days, whichever it is one of."""
+    months = f"((year({date}) - 1800) * 12 + month({date}) - 1)"
+    early, late = f"12 * {months} + day({date}) - 1", f"datediff({date}, {_FIRST_DAY}) - 12 * ({months} + 1)"
+    return f"if(day({date}) <= 12, {early}, {late})"
+
+
+def _rank_fields(rows: int, columns: int) -> str:
+    return f"array({_field(f'rank div {columns}', 0, rows - 1)}, {_field(f'rank % {columns}', 0, columns - 1)})"
+
+
+_EARLY_DAY = let(
+    f"date_add(add_months({_FIRST_DAY}, int(rank div 12)), rank % 12)",
+    rank=f"numbers[0] * {_EARLY_DAYS[1]} + numbers[1]",
+)
+# The mean length of a month gives a late day's month to within one.
+_LATE_DAY = let(
+    f"filter(nearby, guess -> day(guess) > 12 AND {_rank('guess')} = rank)[0]",
+    rank=f"numbers[0] * {_LATE_DAYS[1]} + numbers[1]",
+    months=f"int(rank * {_MONTHS} div {_LATE_DAYS[0] * _LATE_DAYS[1]})",
+    nearby=f"transform(sequence(months, months + 2), begun -> date_add({_FIRST_DAY}, rank + 12 * begun))",
+)
+
 
 def _date(pattern: str, layout: str) -> Format:
-    """A date of the 400 years from 1800 on, which have exactly 189 times 773 days."""
-    day = f"datediff(try_to_date(value, '{layout}'), DATE '1800-01-01')"
+    """Early and late days are permuted apart, so a day that can't be a month never turns into one that can."""
+    date = f"try_to_date(value, '{layout}')"
+    is_early = f"day({date}) <= 12"
+    fields = f"if({is_early}, {_rank_fields(*_EARLY_DAYS)}, {_rank_fields(*_LATE_DAYS)})"
     return Format(
         "date",
         pattern,
-        valid=f"{day} IS NOT NULL",
-        fields=let(f"array({_field('days div 773', 0, 188)}, {_field('days % 773', 0, 772)})", days=day),
-        written=f"date_format(date_add(DATE '1800-01-01', numbers[0] * 773 + numbers[1]), '{layout}')",
+        valid=f"{date} IS NOT NULL",
+        fixed=f"string({is_early})",
+        fields=let(fields, parsed=date, rank=_rank("parsed")),
+        written=f"date_format(if({is_early}, {_EARLY_DAY}, {_LATE_DAY}), '{layout}')",
     )
 
 

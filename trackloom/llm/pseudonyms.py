@@ -80,8 +80,9 @@ def pseudonymize(docs: DataFrame, key: str, formats: Sequence[Format] = FORMATS)
 
     Cards, IBANs, phone and social security numbers, IPv4 addresses, dates and the mailboxes of e-mail
     addresses are replaced by valid ones with the same separators and new check digits. A card's first digit,
-    a country and a mail domain stay. A value gets the same pseudonym however it is grouped or laid out. What
-    fails validation, such as a wrong check digit or 30 February, stays, as does all other text.
+    a country, a mail domain and whether a day is past the 12th stay. A value gets the same pseudonym however
+    it is grouped or laid out; slashes are read month first where possible. What fails validation, such as a wrong
+    check digit or 30 February, stays, as does all other text.
 
     A null text stays null, with no kinds. Each row is rewritten by itself, so null ids and repeated rows make
     no difference. Other columns pass through; an existing `pii_kinds` is replaced.
@@ -94,7 +95,6 @@ def pseudonymize(docs: DataFrame, key: str, formats: Sequence[Format] = FORMATS)
 def restore(docs: DataFrame, key: str, formats: Sequence[Format] = FORMATS) -> DataFrame:
     """Undo `pseudonymize`, given the same key and formats.
 
-    Two layouts of dates lose information. A date without leading zeros may come back with them. Slashes are
-    read month first where possible, so the pseudonym of a day-first date may be taken for another date.
+    Every value comes back, though a date that was written without leading zeros may then have them.
     """
     return _rewrite(docs, key, formats, backwards=True)
