@@ -71,6 +71,14 @@ def test_every_passage_in_a_long_text_is_found_whatever_its_case_ending_or_punct
     assert rows[0].score > 0.99 and rows[1].score < 0.5 and rows[1].passages == []
 
 
+def test_no_separator_or_invisible_character_hides_an_insult(spark, model):
+    words = ["ba", "grobnik", "snarflet", "wuzzock", "de"]
+    texts = [separator.join(words) for separator in (" ", "—", "\u00a0", "…", "。", "\U0001f3b7", " \u2764\ufe0f ")]
+    texts += [" ".join(invisible.join(word) for word in words) for invisible in ("\u200b", "\u00ad")]
+    rows = by_id(score_toxicity(documents(spark, texts), model))
+    assert rows[0].score > 0.9 and all(row[1:] == rows[0][1:] for row in rows.values())
+
+
 def test_a_very_toxic_text_that_is_labelled_clean_does_not_spoil_the_calibration(spark, model):
     pick = random.Random(3)
     texts = [" ".join(with_insults(pick, prose(pick, 300), 0 if at else 300)) for at in range(200)]

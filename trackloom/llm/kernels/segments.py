@@ -19,14 +19,19 @@ _PLAIN_ASCII = bytes.maketrans(
     (string.ascii_uppercase + string.punctuation).encode(),
     (string.ascii_lowercase + " " * len(string.punctuation)).encode(),
 )
-_OTHER_PUNCTUATION = "¡¿«»‹›“”„‘’‚…–—·\u00a0"
+_OTHER_SEPARATORS = r"[\p{P}\p{S}\p{Z}\x{85}]+"
+# Soft hyphens, zero-width spaces and the like, and the selectors that follow emoji.
+_INVISIBLE = r"[\p{Cf}\x{FE00}-\x{FE0F}]+"
 
 
 def tokens_of(texts: pa.Array) -> Pieces:
-    """The words of the texts in lower case, parted by white space and punctuation."""
+    """The words of the texts in lower case, parted by the white space, punctuation and symbols of any script.
+
+    Invisible characters are left out, so they can't hide a word.
+    """
     words = Pieces.words(translated(texts, _PLAIN_ASCII))
-    plain = pc.utf8_lower(pc.utf8_trim(words.vocabulary, _OTHER_PUNCTUATION)).cast(pa.string()).dictionary_encode()
-    return words._replace(ids=plain.indices.to_numpy()[words.ids], vocabulary=plain.dictionary)
+    visible = pc.replace_substring_regex(pc.utf8_lower(words.vocabulary), _INVISIBLE, "")
+    return words.respelled(pc.replace_substring_regex(visible, _OTHER_SEPARATORS, " ").cast(pa.string()))
 
 
 def cue_scores(tokens: Pieces, cues: Mapping[str, float]) -> np.ndarray:

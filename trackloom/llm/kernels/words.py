@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from trackloom.llm.kernels.arrays import offsets_of, run_starts, runs
+from trackloom.llm.kernels.arrays import offsets_of, ranges, run_starts, runs
 from trackloom.llm.kernels.memory import release_memory
 
 # Text that is worked on at once. A kernel needs some twenty times as much memory.
@@ -62,6 +62,13 @@ class Pieces(NamedTuple):
         filled = (pc.binary_length(pc.ascii_trim_whitespace(encoded.dictionary)).to_numpy() > 0)[ids]
         return cls(text[filled], ids[filled], encoded.dictionary, len(lists))
 
+    def respelled(self, spellings: pa.Array) -> "Pieces":
+        """Each piece replaced by the words, if any, that `spellings` has at its place in the vocabulary."""
+        parts = Pieces.words(spellings)
+        counts = parts.per_text()
+        ids = parts.ids[ranges(offsets_of(counts)[self.ids], counts[self.ids])]
+        return Pieces(self.text.repeat(counts[self.ids]), ids, parts.vocabulary, self.n_texts)
+
     def symbols(self) -> np.ndarray:
         """Numbers that are equal for equal pieces of the same text, and grow from text to text."""
         return self.text * len(self.vocabulary) + self.ids
