@@ -51,6 +51,15 @@ def test_every_one_of_many_hot_keys_is_split(spark, salting):
     assert pieces.where("pieces > 1").count() == 1_500
 
 
+def test_a_table_is_sampled_once_for_the_same_keys_and_settings(spark, salting):
+    rows = spark.range(300).selectExpr("id % 3 AS key", "id")
+    hot = HotKeys.find(rows, ["key"])
+    assert hot.pieces.count() == 3 and HotKeys.find(rows, ["key"]) is hot
+    assert HotKeys.find(rows, ["id"]).pieces is None
+    with settings(spark, {HOT_KEY_ROWS_SETTING: 1_000}):
+        assert HotKeys.find(rows, ["key"]).pieces is None
+
+
 @pytest.mark.parametrize("how", ["inner", "left"])
 def test_a_salted_join_equals_a_plain_one(spark, salting, how):
     keys = ["hot"] * 90 + [None] * 40 + ["hot and unmatched"] * 40 + ["cold", "unmatched"]

@@ -8,6 +8,7 @@ copies, and it doesn't depend on row order, so a retried task sends every row wh
 import re
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -30,6 +31,8 @@ SALTING_COLUMNS = ("_salt", "_key_hash", "_pieces")
 # In a join with many rows per key on both sides, a tile has about this many rows of a side that is cut.
 ROWS_PER_TILE = 256
 
+_known_hot_keys: WeakKeyDictionary[DataFrame, dict[tuple, "HotKeys"]] = WeakKeyDictionary()
+
 
 def shuffle_partitions(rows: DataFrame) -> int:
     """The number of partitions that the session gives a shuffle."""
@@ -45,9 +48,18 @@ class HotKeys:
 
     @classmethod
     def find(cls, rows: DataFrame, keys: Sequence[str]) -> "HotKeys":
-        """Estimate the hot keys from a sample. A poor estimate affects only speed, never the result."""
-        spark, partitions = rows.sparkSession, shuffle_partitions(rows)
-        piece_rows = int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
+        """Estimate the hot keys from a sample. A poor estimate affects only speed, never the result.
+
+        A DataFrame that is joined again on the same keys, as in a loop, is sampled only the first time.
+        """
+        piece_rows = int(rows.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
+        known, asked = _known_hot_keys.setdefault(rows, {}), (tuple(keys), piece_rows, shuffle_partitions(rows))
+        if asked not in known:
+            known[asked] = cls._sample(rows, *asked)
+        return known[asked]
+
+    @classmethod
+    def _sample(cls, rows: DataFrame, keys: Sequence[str], piece_rows: int, partitions: int) -> "HotKeys":
         fraction = min(1.0, SAMPLED_ROWS_PER_PIECE / piece_rows)
         heaviest = (
             rows.select(F.xxhash64(*keys).alias("_key_hash"))
@@ -61,7 +73,7 @@ class HotKeys:
             .toArrow()
         )
         # Both sides of a join must see the same keys, so they are fixed here rather than sampled again.
-        return cls(keys, spark.createDataFrame(heaviest) if len(heaviest) else None)
+        return cls(keys, rows.sparkSession.createDataFrame(heaviest) if len(heaviest) else None)
 
     @property
     def salted_keys(self) -> list[str]:
