@@ -133,6 +133,14 @@ def test_neighbouring_values_and_one_at_the_end_of_a_long_text_are_all_found(spa
     assert row.pii_kinds == ["phone", "card", "ip", "phone", "email"] and shape(row.text) == shape(text)
 
 
+def test_an_iban_is_replaced_alike_whatever_follows_it(spark):
+    accounts = ["BE68 5390 0754 7034", "ES9121000418450200051332", "AO06 0044 0000 6729 5030 1010 2"]
+    endings = ["", " BIC GKCCBEBB", " EUR 5", " 2024"]
+    new = rewritten(spark, [account + ending for ending in endings for account in accounts])
+    assert not set(new) & set(accounts)
+    assert new == [pseudonym + ending for ending in endings for pseudonym in new[: len(accounts)]]
+
+
 def test_other_columns_repeated_rows_and_no_rows_pass_through(spark):
     docs = with_clashing_columns(frame(spark, DOCUMENTS, [(1, "10.2.30.4"), (1, "10.2.30.4"), (None, None)]))
     hidden = pseudonymize(docs, KEY)

@@ -87,9 +87,36 @@ CARD = Format(
     ),
 )
 
+# The countries whose IBANs have each length (ISO 13616).
+IBAN_COUNTRIES = {
+    15: "NO",
+    16: "BE",
+    18: "DK FI FK FO GL NL SD",
+    19: "MK SI",
+    20: "AT BA EE KZ LT LU MN XK",
+    21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA",
+    23: "AE GI IL IQ OM SO TL",
+    24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "LY PT ST",
+    26: "IS TR",
+    27: "BI DJ FR GR IT MC MR SM",
+    28: "AL AZ BY CY DO GT HN HU LB NI PL SV",
+    29: "BR EG PS QA UA",
+    30: "JO KW MU YE",
+    31: "MT SC",
+    32: "LC",
+    33: "RU",
+}
+# Its country's length keeps an account from running on into a word like "BIC", with which it would not validate.
+_ACCOUNT = "|".join(
+    rf"(?<=(?:{'|'.join(countries.split())})\d\d)(?: ?[A-Z\d]){{{length - 4}}}"
+    for length, countries in IBAN_COUNTRIES.items()
+)
+_ACCOUNT_ELSEWHERE = r"(?: ?[A-Z\d]{4}){2,7}(?: ?[A-Z\d]{1,3})?"
 IBAN = Format(
     "iban",
-    r"[A-Z]{2}(?!0[01]|99)\d\d(?: ?[A-Z\d]{4}){2,7}(?: ?[A-Z\d]{1,3})?",
+    rf"[A-Z]{{2}}(?!0[01]|99)\d\d(?:{_ACCOUNT}|{_ACCOUNT_ELSEWHERE})",
     valid=f"{_modulo_97('substr(value, 5) || left(value, 4)')} = 1",
     fixed="left(value, 2)",
     fields=_character_fields("substr(value, 5)"),
