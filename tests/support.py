@@ -11,6 +11,8 @@ import duckdb
 from pyspark.sql import DataFrame, SparkSession
 
 from trackloom.schemas import TABLES
+from trackloom.sources.filesystem import child_names
+from trackloom.sources.scratch import shared_folder
 
 
 def shared_data(name: str) -> str:
@@ -86,6 +88,11 @@ def files_in(folder: str | Path) -> dict[str, int]:
     return {str(path): path.stat().st_mtime_ns for path in Path(folder).rglob("*") if path.is_file()}
 
 
+def scratch_tables(spark: SparkSession) -> set[str]:
+    """The names of the intermediate tables in the shared folder."""
+    return set(child_names(spark, shared_folder(spark), "trackloom-table-*"))
+
+
 def physical_plan(rows: DataFrame) -> str:
     """What `explain` prints."""
     with redirect_stdout(StringIO()) as printed:

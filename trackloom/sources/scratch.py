@@ -1,7 +1,9 @@
 """Intermediate results, kept in the cluster's shared folder so that they outlive any executor."""
 
 import tempfile
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from contextvars import ContextVar
+from functools import wraps
 from typing import Any
 from weakref import WeakKeyDictionary
 
@@ -13,6 +15,7 @@ from trackloom.sources.filesystem import OwnFolder
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _table_folders: WeakKeyDictionary[DataFrame, OwnFolder] = WeakKeyDictionary()
+_step_folders: ContextVar[list[OwnFolder]] = ContextVar("step_folders")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -37,6 +40,7 @@ def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """
     spark = rows.sparkSession
     folder = OwnFolder.temporary(spark, shared_folder(spark), "trackloom-table")
+    _step_folders.get([]).append(folder)
     rows.write.partitionBy(*partition_by).parquet(f"{folder.path}/rows")
     stored = spark.read.schema(rows.schema).parquet(f"{folder.path}/rows")
     _table_folders[stored] = folder
@@ -49,6 +53,30 @@ def free(*tables: DataFrame) -> None:
         _table_folders.pop(table).remove()
 
 
+def freeing_its_steps[**Arguments](operator: Callable[Arguments, DataFrame]) -> Callable[Arguments, DataFrame]:
+    """Make an operator free the tables that its thread has stored when it ends or fails, but for one that it returns.
+
+    The operator's result must be a table from `materialize`, or else read none of its steps.
+    """
+
+    @wraps(operator)
+    def tidy(*arguments: Arguments.args, **named: Arguments.kwargs) -> DataFrame:
+        made, outer = [], _step_folders.get([])
+        entered = _step_folders.set(made)
+        try:
+            result = operator(*arguments, **named)
+            if (kept := _table_folders.get(result)) in made:
+                made.remove(kept)
+                outer.append(kept)
+            return result
+        finally:
+            _step_folders.reset(entered)
+            for folder in made:
+                folder.remove()
+
+    return tidy
+
+
 def materialize_and_measure(rows: DataFrame, aggregate: str) -> tuple[DataFrame, Any]:
     """Like `materialize`, and also return an SQL aggregate that is taken during the same pass."""
     observation = Observation()
