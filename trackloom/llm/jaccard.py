@@ -23,7 +23,7 @@ from trackloom.operators.components import connected_components
 from trackloom.operators.ranking import top_per_group
 from trackloom.operators.skew import shuffle_partitions, spread_join
 from trackloom.session import default_settings
-from trackloom.sources.scratch import free, materialize
+from trackloom.sources.scratch import free, freeing_its_steps, materialize
 
 # A tile holds two blocks of sets with about this many shingles each.
 SHINGLES_PER_BLOCK = 2**18
@@ -70,6 +70,7 @@ def _join_tile(tile: pa.Table, threshold: Fraction) -> pa.Table:
     return pa.table({"set_id": set_ids[links > 0], "links": links[links > 0], "root": roots[links > 0]})
 
 
+@freeing_its_steps
 def _link_twins(twins: DataFrame, threshold: Fraction, shingles_per_block: int) -> DataFrame:
     """Per `fingerprint` whose documents have links: how many each of them has, and their component."""
     members = materialize(with_circles(twins.drop("fingerprint"), threshold))
@@ -86,7 +87,7 @@ def _link_twins(twins: DataFrame, threshold: Fraction, shingles_per_block: int)
 
     components = connected_components(linked, "set_id", "root").selectExpr("node AS set_id", "component")
     twins_link = f"size(shingles) >= {overlap_among_equals(threshold)}"
-    return (
+    return materialize(
         twins.selectExpr("set_id", "fingerprint", f"if({twins_link}, weight - 1, 0) AS links", "set_id AS component")
         .unionByName(linked.drop("root"), allowMissingColumns=True)
         .unionByName(components, allowMissingColumns=True)
@@ -97,6 +98,7 @@ def _link_twins(twins: DataFrame, threshold: Fraction, shingles_per_block: int)
     )
 
 
+@freeing_its_steps
 def _join(docs: DataFrame, shingle_words: int, threshold: Fraction, shingles_per_block: int) -> DataFrame:
     # Storing the counts frees the largest shuffle before the next one begins.
     counted = materialize(count_shingles(docs, shingle_words))
@@ -115,9 +117,9 @@ def _join(docs: DataFrame, shingle_words: int, threshold: Fraction, shingles_per
     weights = hopeful.groupBy("fingerprint").agg(F.expr("min(doc_id) AS set_id"), F.expr("count(*) AS weight"))
     twins = materialize(hopeful.selectExpr("doc_id AS set_id", "size", "shingles").join(weights, "set_id"))
 
-    linked = materialize(_link_twins(twins, threshold, shingles_per_block))
+    linked = _link_twins(twins, threshold, shingles_per_block)
     joined = spread_join(hopeful.drop("shingles"), linked, ["fingerprint"], "left")
-    result = materialize(
+    return materialize(
         joined.unionByName(alone.drop("shingles"), allowMissingColumns=True).selectExpr(
             "doc_id",
             "size AS n_shingles",
@@ -125,8 +127,6 @@ def _join(docs: DataFrame, shingle_words: int, threshold: Fraction, shingles_per
             "coalesce(links, 0) AS n_links",
         )
     )
-    free(sets, twins)
-    return result
 
 
 def jaccard_join(
@@ -157,5 +157,6 @@ def without_near_duplicates(docs: DataFrame, shingle_words: int = 5, min_similar
     identified = one_row_per_id(docs)
     groups = jaccard_join(identified, shingle_words, min_similarity)
     duplicates = materialize(groups.where("doc_id != component_id").select("doc_id"))
+    free(groups)
     kept = identified.join(duplicates, identified["doc_id"] == duplicates["doc_id"], "left_anti")
     return kept.union(docs.where("doc_id IS NULL"))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from trackloom.llm.texts import WORD_COUNT
 from trackloom.operators.running_totals import with_running_totals
 from trackloom.operators.skew import spread_join
-from trackloom.sources.scratch import materialize, materialize_and_measure
+from trackloom.sources.scratch import freeing_its_steps, materialize, materialize_and_measure
 
 # A source as a key that is never null, and that sorts by code point with the null source last.
 _SOURCE_KEY = "coalesce('0' || source, '1') AS source_key"
@@ -82,6 +82,7 @@ def _cutoffs(draws: DataFrame, quotas: DataFrame) -> DataFrame:
     return ranges.selectExpr("source_key", "if(2 * quota >= cell_size, low, low - 1) AS cutoff")
 
 
+@freeing_its_steps
 def plan_mix(
     sizes: DataFrame, weights: DataFrame, budget_share: float = 1.0, max_epochs: float = 4.0, seed: int = 0
 ) -> DataFrame:

@@ -23,7 +23,7 @@ from trackloom.llm.kernels.warc_records import Page
 from trackloom.operators.running_totals import with_running_totals
 from trackloom.operators.skew import spread_join
 from trackloom.sources.filesystem import exists, make_folder, qualified, rename
-from trackloom.sources.scratch import free, materialize, materialize_and_measure
+from trackloom.sources.scratch import freeing_its_steps, materialize, materialize_and_measure
 
 MANIFEST = (
     "file_name string, records bigint, file_bytes bigint, sha256 string, first_page_id bigint, last_page_id bigint"
@@ -100,6 +100,7 @@ def _sorted_shards(pages: DataFrame, revisits: DataFrame, bounds: np.ndarray) ->
     )
 
 
+@freeing_its_steps
 def write_warc(pages: DataFrame, folder: str, layout: ArchiveLayout = ArchiveLayout()) -> DataFrame:
     """Write one record per row of `page_id`, `url` and `html` into `folder`, and return the manifest.
 
@@ -134,7 +135,6 @@ def write_warc(pages: DataFrame, folder: str, layout: ArchiveLayout = ArchiveLay
     draft = f"{folder}/_manifest.{uuid4().hex}.open"
     shards.mapInArrow(written, MANIFEST).repartition(1).sortWithinPartitions("file_name").write.json(draft)
     rename(spark, draft, f"{folder}/manifest")
-    free(index)
     return read_manifest(spark, folder)
 
 
