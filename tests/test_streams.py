@@ -89,6 +89,32 @@ def test_a_stop_between_the_counts_and_the_commit_counts_no_move_twice(spark, tm
     assert_same_rows(job.run(), [("classical", 1), ("metal", 1)])
 
 
+def test_counting_genres_keeps_a_row_per_track_without_calling_python_for_each(spark, tmp_path, stump):
+    records = [record(number, f"t{number % 10}", energy=number / 30) for number in range(30)]
+    data_dir = deliver(tmp_path, audio_features=records)
+    job = genre_counts_job(stream_table(spark, data_dir, "audio_features"), stump, str(tmp_path / "job"))
+    query = job.start()
+    query.awaitTermination()
+    (state,) = query.lastProgress.stateOperators
+    assert (state.operatorName, state.numRowsTotal) == ("stateStoreSave", 10)
+    assert_same_rows(job.result(), [("metal", 10)])
+
+
+def test_a_track_that_moves_again_and_again_leaves_the_genre_that_counted_it(spark, tmp_path, stump):
+    def counts_after(*records: dict):
+        data_dir = deliver(tmp_path, audio_features=list(records))
+        return genre_counts_job(stream_table(spark, data_dir, "audio_features"), stump, str(tmp_path / "job")).run()
+
+    first = counts_after(record(1, "a", energy=0.1), record(2, "a", energy=0.9), record(3, "b", energy=0.1))
+    assert_same_rows(first, [("classical", 1), ("metal", 1)])
+    second = counts_after(record(4, "a", 1, energy=None), record(5, "b", 5, energy=0.2))
+    assert_same_rows(second, [("classical", 1), ("unknown", 1)])
+    third = counts_after(record(6, "a", 2, energy=0.1), record(7, "b", 4, energy=0.9))
+    assert_same_rows(third, [("classical", 2)])
+    fourth = counts_after(record(2, "a", energy=0.9), record(8, "b", 5, energy=None))
+    assert_same_rows(fourth, [("classical", 1), ("unknown", 1)])
+
+
 def test_a_running_stream_picks_up_new_files(spark, tmp_path):
     data_dir = deliver(tmp_path, playlist_pages=[page(1, "p", moment(0), [item("a")])])
     job = crawl_hours_job(stream_table(spark, data_dir, "playlist_pages"), str(tmp_path / "job"))

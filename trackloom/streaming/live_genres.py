@@ -1,17 +1,15 @@
 """Streams that score feature records as they arrive."""
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState
 
 from trackloom.functions.genres import UNKNOWN_GENRE
 from trackloom.models.forest import Forest
 from trackloom.models.importing import current_forest
 from trackloom.models.scoring import with_genres
+from trackloom.operators.ranking import latest_by
 from trackloom.operators.skew import narrowed_to, spread_join
+from trackloom.records.features import RECORD_ORDER
 from trackloom.records.rejects import row_rejects
 from trackloom.schemas import REJECTS, RESULT
 from trackloom.session import run_together
@@ -21,6 +19,7 @@ from trackloom.streaming.job import StreamJob, cached, first_arrivals
 from trackloom.workspace import Workspace
 
 _COUNTS = "genre string, tracks bigint"
+_TRACK_GENRES = "id string, run_date date, record_id bigint, genre string"
 
 
 def scoring_job(records: DataFrame, titles: DataFrame, forest: Forest, folder: str) -> StreamJob:
@@ -50,41 +49,61 @@ def _sum_by_genre(counts: DataFrame) -> DataFrame:
     return counts.groupBy("genre").agg(F.expr("sum(tracks) AS tracks"))
 
 
-def _genre_moves(scored: DataFrame) -> DataFrame:
-    """A row with 1 in `tracks` whenever a track enters a genre, and one with -1 whenever it leaves one.
-
-    The state store holds each track's latest record and genre, so a micro-batch touches only its own tracks.
-    """
+def _latest_genres(tracks: DataFrame) -> DataFrame:
+    return latest_by(tracks, ["id"], [*RECORD_ORDER, "genre"])
 
-    def latest_in_batch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        return (batch.sort_values(["day", "record_id"]).drop_duplicates("id", keep="last") for batch in batches)
 
-    def move(_id: tuple, parts: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        new = max(tuple(record[1:]) for part in parts for record in part.to_numpy().tolist())
-        old = state.getOption
-        if old is None or new > old:
-            state.update(new)
-            steps = [(new[2], 1), *([(old[2], -1)] if old else [])]
-            if old is None or new[2] != old[2]:
-                yield pd.DataFrame(steps, columns=["genre", "tracks"])
+def _new_or_mixed_tracks(scored: DataFrame) -> DataFrame:
+    """The latest record and genre of those tracks of a micro-batch that can change the counts.
 
-    # Thinning out every Arrow batch first keeps the records of a placeholder id from filling one task.
+    Such a track `is_new`, or it `is_mixed`: its records so far are of several genres. Unless it is new, its
+    `earlier_genre` is that of one of its records from an earlier batch. The state store holds one row per track,
+    and the records of a placeholder id collapse in the map tasks. Batches are told apart by their timestamps,
+    which Spark keeps in a replay, and which need not ascend.
+    """
+    earlier = "if(min(batch_time) = current_timestamp(), max_by(genre, batch_time), min_by(genre, batch_time))"
+    # The id is taken from the record, as Spark fails to cache a micro-batch that it knows to be sorted by its key.
     return (
-        scored.mapInPandas(latest_in_batch, scored.schema)
+        scored.selectExpr("*", "current_timestamp() AS batch_time")
         .groupBy("id")
-        .applyInPandasWithState(move, _COUNTS, "day int, record_id bigint, genre string", "update", "NoTimeout")
+        .agg(
+            F.max(F.struct(*RECORD_ORDER, "genre", "id")).alias("latest"),
+            F.expr("min(batch_time) = max(batch_time) AS is_new"),
+            F.expr("min(genre) != max(genre) AS is_mixed"),
+            F.expr(f"{earlier} AS earlier_genre"),
+        )
+        .where("is_new OR is_mixed")
+        .select("latest.*", "is_new", "is_mixed", "earlier_genre")
     )
 
 
+def _genre_moves(tracks: DataFrame, mixed_before: DataFrame) -> DataFrame:
+    """A row with 1 in `tracks` for the genre that each track has now, and one with -1 for the genre that it had.
+
+    A track that is not in `mixed_before` has had only one genre, so any earlier record tells which.
+    """
+    known = tracks.where("NOT is_new").select("id", "earlier_genre")
+    counted = narrowed_to(mixed_before.selectExpr("id", "genre AS counted_as"), known, "id")
+    left = known.join(counted, "id", "left").selectExpr("coalesce(counted_as, earlier_genre) AS genre", "-1 AS tracks")
+    return tracks.selectExpr("genre", "1 AS tracks").unionByName(left)
+
+
 def genre_counts_job(records: DataFrame, forest: Forest, folder: str) -> StreamJob:
     """Count tracks per genre. A newer record takes its track out of the old genre and into the new one."""
     counts = VersionedTable(records.sparkSession, f"{folder}/counts", _COUNTS, _sum_by_genre)
+    mixed = VersionedTable(records.sparkSession, f"{folder}/mixed_tracks", _TRACK_GENRES, _latest_genres)
+
+    def store(tracks: DataFrame, name: str) -> None:
+        # The counts come first: even in a replay they must see the mixed tracks as they were before the batch.
+        counts.add(_sum_by_genre(_genre_moves(tracks, mixed.read())), once_as=name)
+        mixed.add(tracks.where("is_mixed").select("id", *RECORD_ORDER, "genre"), once_as=name)
+
     scored = with_genres(records.where("id IS NOT NULL"), forest).selectExpr(
-        "id", "unix_date(run_date) AS day", "record_id", f"coalesce(genre, '{UNKNOWN_GENRE}') AS genre"
+        "id", *RECORD_ORDER, f"coalesce(genre, '{UNKNOWN_GENRE}') AS genre"
     )
     return StreamJob(
-        updates=_genre_moves(scored),
-        store=lambda moves, name: counts.add(_sum_by_genre(moves), once_as=name),
+        updates=_new_or_mixed_tracks(scored),
+        store=store,
         result=lambda: counts.read().where("tracks > 0"),
         folder=folder,
         keeps_state=True,
