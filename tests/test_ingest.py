@@ -1,6 +1,7 @@
 """The title state and the daily runs: what wins, and what repeats and stops may not change."""
 
 import re
+from dataclasses import replace
 from pathlib import Path
 
 import pytest
@@ -12,7 +13,13 @@ from trackloom.plans import daily_runs
 from trackloom.plans.daily_runs import daily_ingest, ingest_day, open_days
 from trackloom.plans.ingest import Crawl, crawl_track_titles, land_answers
 from trackloom.plans.sql import CRAWLED_TITLE_STATE_SQL, INGEST_RUNS_SQL
-from trackloom.plans.title_state import crawled_titles, export_keyed_titles, title_state_changes, update_title_state
+from trackloom.plans.title_state import (
+    crawled_titles,
+    current_titles,
+    export_keyed_titles,
+    title_state_changes,
+    update_title_state,
+)
 from trackloom.sources.scratch import materialize
 from trackloom.workspace import Workspace
 
@@ -94,6 +101,37 @@ def test_catching_up_equals_running_every_day_by_itself(spark, odd_data, workspa
     assert_matches_sql(scheduled.title_state.read().select("id", "title"), odd_data, CRAWLED_TITLE_STATE_SQL)
 
 
+def test_later_runs_store_only_their_arrivals_and_land_without_a_shuffle(spark, three_days, workspace, monkeypatch):
+    def explained(workspace, answered, run_date):
+        plans.append(physical_plan(answered))
+        land_answers(workspace, answered, run_date)
+
+    def stored_ids(state):
+        return spark.read.parquet(f"{state.root}/*/*").select("id")
+
+    plans = []
+    deliver(Path(three_days), track_titles=[("old", "Old")], feature_responses=[response(5, "old", moment(-1), None)])
+    monkeypatch.setattr(daily_runs, "land_answers", explained)
+    assert_matches_sql(daily_ingest(spark, three_days, workspace.root), three_days, INGEST_RUNS_SQL)
+    assert_same_rows(stored_ids(workspace.title_state), [("old",), ("a",), ("b",)])
+    assert_same_rows(stored_ids(workspace.answer_state), [("old",), ("a",), ("a",), ("b",)])
+    assert len(plans) == 3 and not any("Exchange" in plan for plan in plans)
+
+
+@pytest.mark.parametrize("max_changes", [3, 16])
+def test_added_title_batches_read_as_if_each_had_been_upserted(spark, workspace, tmp_path, max_changes):
+    upserted = Workspace(spark, str(tmp_path / "other"))
+    added = replace(workspace.title_state, max_changes=max_changes)
+    seed = frame(spark, "track_titles", [("a", "A"), ("kept", "K")])
+    added.replace(current_titles(workspace, seed))
+    for day_number, title in [(1, "first"), (2, "z"), (2, None), (0, "stale")]:
+        pages = frame(spark, "playlist_pages", [page(1, "p", moment(day_number), [item("a", title), item("b", title)])])
+        added.add(crawled_titles(pages))
+        assert_same_rows(added.read(), update_title_state(upserted, crawled_titles(pages), seed).collect())
+    expected = [("a", None, None, day(2)), ("b", None, day(0), day(2)), ("kept", "K", None, None)]
+    assert_same_rows(added.read(), expected)
+
+
 def test_a_restart_runs_only_the_days_that_did_not_land(spark, odd_data, workspace, monkeypatch):
     def stop_on_day_two(workspace, answered, run_date):
         if run_date >= day(2):

@@ -6,14 +6,14 @@ from concurrent.futures import Future
 from datetime import date
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from trackloom.functions.dates import day_token, until_end_of
-from trackloom.operators.ranking import latest_by
 from trackloom.plans.ingest import Crawl, land_answers, listed_titles_and_rejects
-from trackloom.plans.title_state import update_title_state
-from trackloom.records.features import RESPONSE_ORDER, answers
+from trackloom.plans.title_state import add_to_title_state, current_titles
+from trackloom.records.features import RESPONSE_ORDER, answers, newest_lookups
+from trackloom.records.titles import upsert_title_batches
 from trackloom.session import in_background, run_together
 from trackloom.sources.scratch import free, materialize
 from trackloom.sources.tables import listed_values
@@ -35,8 +35,10 @@ def _answers_known_until(workspace: Workspace) -> date | None:
     return date.fromisoformat(label) if label else None
 
 
-def _newest(lookups: DataFrame, *per: str) -> DataFrame:
-    return latest_by(lookups, ["id", *per], RESPONSE_ORDER)
+def _newest_per_run(lookups: DataFrame, days: list[date]) -> DataFrame:
+    """Each track's latest lookup for every `run_date`, which is the first of the days to see it."""
+    first_run = F.array_min(F.filter(F.lit(days), lambda day: day >= F.expr("date(fetched_at)")))
+    return newest_lookups(lookups.withColumn("run_date", first_run), "run_date")
 
 
 def _parse_arrivals(workspace: Workspace, crawl: Crawl, days: list[date]) -> _Arrivals:
@@ -46,45 +48,72 @@ def _parse_arrivals(workspace: Workspace, crawl: Crawl, days: list[date]) -> _Ar
     lookups = answers(crawl.responses)
     if known_until:
         lookups = lookups.where(~until_end_of(known_until, "fetched_at"))
-    first_run = F.array_min(F.filter(F.lit(days), lambda day: day >= F.expr("date(fetched_at)")))
     stored = run_together(
         workspace.spark,
         lambda: materialize(titles, ["titled_on"]),
         lambda: materialize(rejects, ["crawl_day"]),
-        lambda: materialize(_newest(lookups.withColumn("run_date", first_run), "run_date"), ["run_date"]),
+        lambda: materialize(_newest_per_run(lookups, days), ["run_date"]),
     )
     return _Arrivals(*stored)
 
 
+def _lookups_to_land(workspace: Workspace, crawl: Crawl, arrivals: _Arrivals, days: list[date]) -> DataFrame:
+    """The stored and the new lookups with their `run_date`, or all lookups if a day is run again for late rows."""
+    known_until = _answers_known_until(workspace)
+    if known_until and known_until >= days[0]:
+        return _newest_per_run(answers(crawl.during(days).responses), days)
+    return workspace.answer_state.read().withColumn("run_date", F.lit(days[0])).unionByName(arrivals.answers)
+
+
+def _entries(workspace: Workspace, crawl: Crawl, arrivals: _Arrivals, days: list[date]) -> DataFrame:
+    """What the runs land: each track's `answer`, or null, with the `first_day` and `last_day` on which it holds.
+
+    The stored states meet the arrivals here once, so no track is shuffled again for every day that lands it.
+    """
+    batches = arrivals.titles.selectExpr("*", "titled_on AS version")
+    tracks = upsert_title_batches(current_titles(workspace, crawl.seed_titles), batches).select("id", "added_on")
+    history = Window.partitionBy("id").orderBy(*RESPONSE_ORDER)
+    lookups = _lookups_to_land(workspace, crawl, arrivals, days).withColumns(
+        {"replaced_on": F.lead("run_date").over(history), "is_first": F.row_number().over(history) == 1}
+    )
+    answered = "struct(answer, run_date, replaced_on)"
+    not_yet_asked = "struct(NULL AS answer, NULL AS run_date, run_date AS replaced_on)"
+    spans = lookups.selectExpr("id", f"inline(if(is_first, array({not_yet_asked}, {answered}), array({answered})))")
+    entries = tracks.join(spans, "id", "left").selectExpr(
+        "id",
+        "added_on",
+        "answer",
+        f"greatest(run_date, added_on, DATE '{days[0]}') AS first_day",
+        f"coalesce(date_sub(replaced_on, 1), DATE '{days[-1]}') AS last_day",
+    )
+    return entries.where("first_day <= last_day")
+
+
 def _update_answers(
     workspace: Workspace, responses: DataFrame, arrived: DataFrame, day: date, after: Future | None
-) -> DataFrame:
-    """Bring the answer state up to the end of `day`, and return each asked track's latest answer then."""
+) -> None:
+    """Bring the answer state up to the end of `day`."""
     state, known_until = workspace.answer_state, _answers_known_until(workspace)
     if known_until and known_until >= day:
-        # A day is run again because rows came late, so this looks at all lookups, for the state too.
-        rebuilt = _newest(answers(responses).where(until_end_of(known_until, "fetched_at")))
+        # A day is run again because rows came late, so this looks at all lookups.
+        rebuilt = newest_lookups(answers(responses).where(until_end_of(known_until, "fetched_at")))
         state.replace(rebuilt, str(known_until), after)
-        if known_until > day:
-            return _newest(answers(responses).where(until_end_of(day, "fetched_at")))
     else:
-        state.replace(_newest(state.read().unionByName(arrived)), str(day), after)
-    return state.read()
+        state.add(arrived, str(day), after)
 
 
-def _merge_day(workspace: Workspace, crawl: Crawl, arrivals: _Arrivals, day: date, after: Future | None) -> DataFrame:
-    """Update both states, which counts only `after` the day before has landed, and return what this day lands."""
+def _merge_day(workspace: Workspace, crawl: Crawl, arrivals: _Arrivals, day: date, after: Future | None) -> None:
+    """Add the day's arrivals to both states, which counts only `after` the day before has landed."""
     log.info("ingesting %s", day)
     titles = arrivals.titles.where(f"titled_on = DATE '{day}'")
     rejects = arrivals.rejects.where(f"crawl_day = DATE '{day}'")
     arrived = arrivals.answers.where(f"run_date = DATE '{day}'").drop("run_date")
-    state, latest, _ = run_together(
+    run_together(
         workspace.spark,
-        lambda: update_title_state(workspace, titles, crawl.seed_titles, after),
+        lambda: add_to_title_state(workspace, titles, crawl.seed_titles, after),
         lambda: _update_answers(workspace, crawl.responses, arrived, day, after),
         lambda: workspace.ingest_rejects.replace_day(rejects, day),
     )
-    return state.join(latest, "id", "left")
 
 
 def ingest_days(workspace: Workspace, crawl: Crawl, run_dates: Collection[date]) -> None:
@@ -95,12 +124,20 @@ def ingest_days(workspace: Workspace, crawl: Crawl, run_dates: Collection[date])
     its own folder and no other, and takes in every lookup that came too late for an earlier run.
     """
     days = sorted(set(run_dates))
-    if days:
-        arrivals, landing = _parse_arrivals(workspace, crawl, days), None
-        with in_background(workspace.spark) as start:
-            for day in days:
-                landing = start(land_answers, workspace, _merge_day(workspace, crawl, arrivals, day, landing), day)
-        free(*arrivals)
+    if not days:
+        return
+    arrivals, landing = _parse_arrivals(workspace, crawl, days), None
+    entries, steps = _entries(workspace, crawl, arrivals, days), [*arrivals]
+    if len(days) > 1:
+        # The order lets a day's scan skip the Parquet pages that hold only other days' entries.
+        entries = materialize(entries.sortWithinPartitions("first_day", "last_day"))
+        steps.append(entries)
+    with in_background(workspace.spark) as start:
+        for day in days:
+            _merge_day(workspace, crawl, arrivals, day, landing)
+            due = entries.where(f"first_day <= DATE '{day}' AND last_day >= DATE '{day}'")
+            landing = start(land_answers, workspace, due, day)
+    free(*steps)
 
 
 def ingest_day(workspace: Workspace, crawl: Crawl, run_date: date) -> DataFrame:

@@ -8,6 +8,7 @@ from trackloom.operators.ranking import latest_by
 from trackloom.records.keyed import title_records
 from trackloom.records.playlists import ITEM_ORDER, sightings
 from trackloom.records.rejects import file_rejects
+from trackloom.records.titles import upsert_titles
 from trackloom.session import run_together
 from trackloom.sources.keyed_files import read_keyed_files, write_keyed_files
 from trackloom.sources.tables import read_table
@@ -37,31 +38,6 @@ def crawled_titles(pages: DataFrame, playlist_order: str | None = None, per_day:
     return latest_by(dated, ["id"], ["titled_on", *order], added_on="min(titled_on)").selectExpr(*_STATE_COLUMNS)
 
 
-def upsert_titles(state: DataFrame, batch: DataFrame) -> DataFrame:
-    """The state with `batch` merged in, plus each track's `old_title` and `outcome`.
-
-    A null title overwrites like any other, but a batch never overwrites a title from a later day,
-    so batches can be repeated or merged out of order.
-    """
-    overwrites = "in_batch AND coalesce(batch.titled_on >= state.titled_on, true)"
-    outcome = f"""
-        CASE
-            WHEN in_state IS NULL THEN 'insert'
-            WHEN {overwrites} THEN if(state.title <=> batch.title, 'same', 'update')
-            ELSE 'keep'
-        END AS outcome"""
-    state = state.selectExpr("*", "true AS in_state").alias("state")
-    batch = batch.selectExpr("*", "true AS in_batch").alias("batch")
-    return state.join(batch, "id", "full_outer").selectExpr(
-        "id",
-        f"if({overwrites}, batch.title, state.title) AS title",
-        "if(in_state IS NULL OR batch.added_on < state.added_on, batch.added_on, state.added_on) AS added_on",
-        "greatest(batch.titled_on, state.titled_on) AS titled_on",
-        "state.title AS old_title",
-        outcome,
-    )
-
-
 def update_title_state(
     workspace: Workspace, batch: DataFrame, seed: DataFrame | None = None, after: Future | None = None
 ) -> DataFrame:
@@ -71,6 +47,16 @@ def update_title_state(
     return workspace.title_state.read()
 
 
+def add_to_title_state(
+    workspace: Workspace, batch: DataFrame, seed: DataFrame | None = None, after: Future | None = None
+) -> None:
+    """Like `update_title_state`, but once there is a state only the batch is written, and readers merge it in."""
+    if workspace.title_state.exists():
+        workspace.title_state.add(batch.selectExpr(*_STATE_COLUMNS), after=after)
+    else:
+        update_title_state(workspace, batch, seed, after)
+
+
 def archived_titles(title_files: DataFrame) -> DataFrame:
     """Each track's last title in an archive of keyed title files, and the runs and files that hold it."""
     titles = latest_by(

@@ -41,6 +41,11 @@ def answers(responses: DataFrame) -> DataFrame:
     return responses.selectExpr("track_id AS id", *RESPONSE_ORDER, "get(results, 0) AS answer")
 
 
+def newest_lookups(lookups: DataFrame, *per: str) -> DataFrame:
+    """Of rows like those of `answers`, the latest for each id and each value of `per`."""
+    return latest_by(lookups, ["id", *per], RESPONSE_ORDER)
+
+
 def latest_answers(responses: DataFrame) -> DataFrame:
     """The `answer` of each asked track's latest lookup; null if that one failed or found nothing."""
     return latest_by(answers(responses), ["id"], RESPONSE_ORDER).select("id", "answer")

@@ -4,6 +4,7 @@ import math
 from collections.abc import Callable, Iterator
 from concurrent.futures import Future
 from dataclasses import dataclass, field
+from functools import reduce
 from itertools import takewhile
 from typing import NamedTuple
 from uuid import uuid4
@@ -36,9 +37,11 @@ class VersionedTable:
     previous content readable.
 
     `combine` reduces rows from several versions to one per key; without it, changes are simply appended.
+    Where their order matters, `merge` takes its place. It is given the content before the changes, and the
+    changes with the number of their `version`, and returns the content after them.
     Once there are `max_changes` sets of changes, they are folded into one folder: together with the rest
-    of the table if it combines rows, and otherwise into a higher tier, which is folded in its turn. So few
-    folders are live, and most updates cost only their own size.
+    of the table if it combines or merges rows, and otherwise into a higher tier, which is folded in its turn.
+    So few folders are live, and most updates cost only their own size.
     """
 
     spark: SparkSession
@@ -46,6 +49,7 @@ class VersionedTable:
     schema: str
     combine: Callable[[DataFrame], DataFrame] | None = None
     max_changes: int = 16
+    merge: Callable[[DataFrame, DataFrame], DataFrame] | None = None
     _written: dict[str, OwnFolder] = field(default_factory=dict, init=False, repr=False, compare=False)
 
     def exists(self) -> bool:
@@ -67,11 +71,14 @@ class VersionedTable:
         """
         self._write(rows, label, first=1, tier=1, after=after)
 
-    def add(self, changes: DataFrame, once_as: str | None = None) -> None:
-        """Merge `changes` in, unless the last ones were added under the same name `once_as`."""
+    def add(self, changes: DataFrame, once_as: str | None = None, after: Future | None = None) -> None:
+        """Merge `changes` in, unless the last ones were added under the same name `once_as`.
+
+        As in `replace`, they count only when the action `after`, if given, has succeeded.
+        """
         if once_as and once_as == self.last_label():
             return
-        self._write(changes, once_as or "unnamed")
+        self._write(changes, once_as or "unnamed", after=after)
         live = list(self._live())
         if self._due(live):
             self._expire(live)
@@ -84,7 +91,7 @@ class VersionedTable:
         peers = list(takewhile(lambda version: version.tier == live[0].tier, live))
         if len(peers) < self.max_changes:
             return []
-        return live if self.combine else peers
+        return live if self.combine or self.merge else peers
 
     def _expire(self, live: list[_Version]) -> None:
         """Remove what an earlier fold has superseded, as far as this object wrote it."""
@@ -107,11 +114,19 @@ class VersionedTable:
     def _read(self, versions: list[_Version]) -> DataFrame:
         if not versions:
             return empty_table(self.spark, self.schema)
-        rows = self.spark.read.schema(self.schema).parquet(*[version.folder for version in versions])
+        if self.merge and versions[0].tier == 0:
+            added = [version for version in versions if version.tier == 0]
+            changes = [self._scan([version]).selectExpr("*", f"{version.number} AS version") for version in added]
+            before = self._read(versions[len(added) :])
+            return self.merge(before, reduce(DataFrame.unionByName, changes)).select(before.columns)
+        rows = self._scan(versions)
         if self.combine and versions[0].tier == 0:
             return self.combine(rows).select(rows.columns)
         return rows
 
+    def _scan(self, versions: list[_Version]) -> DataFrame:
+        return self.spark.read.schema(self.schema).parquet(*[version.folder for version in versions])
+
     def _write(
         self, rows: DataFrame, label: str, first: int | None = None, tier: int = 0, after: Future | None = None
     ) -> None:

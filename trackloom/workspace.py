@@ -4,6 +4,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from trackloom.records.features import newest_lookups
+from trackloom.records.titles import upsert_title_batches
 from trackloom.schemas import ANSWER, CLEANED_RECORDS, FEATURE_RECORDS, REJECTS, TITLES
 from trackloom.sources.dated_folders import DatedFolders
 from trackloom.sources.editions import Editions
@@ -35,13 +37,14 @@ class Workspace:
     @property
     def title_state(self) -> VersionedTable:
         """Each known track's title, with the crawl days that added the track and that set the title."""
-        return VersionedTable(self.spark, self.path("state/titles"), f"{TITLES}, added_on date, titled_on date")
+        schema = f"{TITLES}, added_on date, titled_on date"
+        return VersionedTable(self.spark, self.path("state/titles"), schema, merge=upsert_title_batches)
 
     @property
     def answer_state(self) -> VersionedTable:
         """Each asked track's latest lookup up to the end of the day that is the table's label."""
         schema = f"id string, fetched_at timestamp_ntz, response_id bigint, answer struct<{ANSWER}>"
-        return VersionedTable(self.spark, self.path("state/answers"), schema)
+        return VersionedTable(self.spark, self.path("state/answers"), schema, newest_lookups)
 
     @property
     def results(self) -> Editions:
