@@ -12,7 +12,7 @@ from pyspark.ml.feature import VectorAssembler
 from tests.rows import energy_stump, features, frame, leaf
 from tests.support import Stopped, assert_same_rows, failing_midway
 from trackloom.models import forest as forest_module
-from trackloom.models import promotion, training
+from trackloom.models import promotion, training, validation
 from trackloom.models.forest import Forest, has_model, read_model_nodes, save_model
 from trackloom.models.importing import import_sklearn_forest, import_spark_model, list_leaves
 from trackloom.models.scoring import with_genres
@@ -89,6 +89,34 @@ def test_training_does_not_depend_on_the_number_of_cores(samples, monkeypatch):
     assert_same_rows(fit_genre_forest(samples, small), on_all_cores)
 
 
+def test_many_samples_make_the_training_tasks_larger_rather_than_more(spark, samples, monkeypatch):
+    def look(_estimator, training_set):
+        layouts.append((training_set.rdd.getNumPartitions(), training_set.count()))
+        raise Stopped
+
+    layouts, one = [], samples.where("sample_id = 0").drop("sample_id")
+    monkeypatch.setattr(RandomForestClassifier, "fit", look)
+    for rows in (20_000, 200_000, 600_000):
+        with pytest.raises(Stopped):
+            fit_genre_forest(spark.range(rows).toDF("sample_id").crossJoin(one))
+    assert layouts == [(5, 20_000), (48, 200_000), (48, 600_000)]
+
+
+def test_large_forests_are_fitted_in_turn_with_the_same_outcome(samples, workspace, monkeypatch):
+    def watched(training_rows, settings):
+        events.append("start")
+        nodes = fit_genre_forest(training_rows, settings)
+        events.append("end")
+        return nodes
+
+    events, sizes = [], [(2, 2), (3, 3)]
+    together = tune(samples, workspace.model_path, sizes).collect()
+    monkeypatch.setattr(training, "MAX_ROWS_FITTED_TOGETHER", 500)
+    monkeypatch.setattr(validation, "fit_genre_forest", watched)
+    assert_same_rows(tune(samples, workspace.model_path, sizes), together)
+    assert events == ["start", "end"] * 2
+
+
 def test_a_single_sample_is_enough_to_train_on(samples):
     one = samples.where("sample_id = 0")
     code, label = one.select(Forest(fit_genre_forest(one)).code(), "genre_code").first()

@@ -1,25 +1,34 @@
 """Fit forests with MLlib and hand them on as node tables."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from itertools import batched
+from typing import Any
 
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import RandomForestRegressor
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trackloom.functions.features import as_doubles
 from trackloom.functions.genres import GENRES
 from trackloom.models.inputs import GENRE_INPUTS
 from trackloom.models.node_tables import nodes_of_spark_model
+from trackloom.session import run_together
 
-# Every training task ships a histogram for each open node, so tasks should not be too small.
+# Every training task ships a histogram for each open node, however few rows it has. In a deep forest that costs
+# more than the rows of a small task do, so beyond a few small tasks, more rows first make the tasks larger.
 MIN_ROWS_PER_TASK = 4_000
+MAX_SMALL_TASKS = 48
+PREFERRED_ROWS_PER_TASK = 200_000
 MAX_ROWS_PER_TASK = 2_000_000
 # From this many tasks on, more rows make the tasks larger until they are full.
 PREFERRED_TASKS = 256
 
+# A fit caches its rows with a count and a node for every tree, which is about 800 bytes a row for 50 trees.
+MAX_ROWS_FITTED_TOGETHER = 8_000_000
+
 
 @dataclass(frozen=True)
 class ForestSettings:
@@ -42,6 +51,11 @@ class ForestSettings:
         }
 
 
+def _task_count(rows: int) -> int:
+    small = min(MAX_SMALL_TASKS, rows // MIN_ROWS_PER_TASK)
+    return max(1, small, min(PREFERRED_TASKS, rows // PREFERRED_ROWS_PER_TASK), rows // MAX_ROWS_PER_TASK)
+
+
 def _training_set(samples: DataFrame, inputs: Sequence[str], label: Column) -> DataFrame:
     """Lay the samples out by `sample_id` and by their number alone.
 
@@ -50,8 +64,7 @@ def _training_set(samples: DataFrame, inputs: Sequence[str], label: Column) -> D
     rows = samples.count()
     if rows == 0:
         raise ValueError("there are no usable rows to train on")
-    tasks = max(1, min(PREFERRED_TASKS, rows // MIN_ROWS_PER_TASK), rows // MAX_ROWS_PER_TASK)
-    laid_out = samples.repartition(tasks, "sample_id").sortWithinPartitions("sample_id")
+    laid_out = samples.repartition(_task_count(rows), "sample_id").sortWithinPartitions("sample_id")
     return laid_out.select(array_to_vector(as_doubles(inputs)).alias("features"), label)
 
 
@@ -71,3 +84,9 @@ def fit_regression_forest(
     label = F.expr(f"double({target}) AS label")
     model = RandomForestRegressor(**settings.as_params()).fit(_training_set(samples, inputs, label))
     return nodes_of_spark_model(samples.sparkSession, model, inputs)
+
+
+def run_fits(spark: SparkSession, rows: int, fits: Sequence[Callable[[], Any]]) -> list[Any]:
+    """The results of fits on up to `rows` rows each. Small ones run together; large ones take turns with the cache."""
+    waves = batched(fits, max(1, MAX_ROWS_FITTED_TOGETHER // rows))
+    return [result for wave in waves for result in run_together(spark, *wave)]

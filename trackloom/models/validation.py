@@ -12,10 +12,9 @@ from pyspark.sql import functions as F
 from trackloom.functions.genres import GENRES, leading_code
 from trackloom.models.forest import Forest, save_model
 from trackloom.models.inputs import usable_samples
-from trackloom.models.training import ForestSettings, fit_genre_forest
+from trackloom.models.training import ForestSettings, fit_genre_forest, run_fits
 from trackloom.operators.running_totals import with_running_totals
 from trackloom.operators.skew import spread_join
-from trackloom.session import run_together
 from trackloom.sources.scratch import materialize_and_measure
 from trackloom.sources.tables import read_table
 from trackloom.workspace import Workspace
@@ -67,7 +66,7 @@ def cross_validate(samples: DataFrame, folds: int = 5, settings: ForestSettings
         probability = F.expr(f"array_max(votes) / {forest.tree_count} AS probability")
         return voted.select(*kept, leading_code("votes").alias("predicted_code"), probability)
 
-    predictions = run_together(samples.sparkSession, *[partial(predict, fold) for fold in filled_folds])
+    predictions = run_fits(samples.sparkSession, dealt.count(), [partial(predict, fold) for fold in filled_folds])
     return reduce(DataFrame.unionByName, predictions)
 
 
@@ -84,7 +83,7 @@ def tune(samples: DataFrame, model_path: str, sizes: Sequence[tuple[int, int]] =
         nodes = fit_genre_forest(dealt.where("NOT held_out"), ForestSettings(*size))
         return nodes, Forest(nodes)
 
-    fitted = run_together(spark, *[partial(fit, size) for size in sizes]) if training_rows else []
+    fitted = run_fits(spark, training_rows, [partial(fit, size) for size in sizes]) if training_rows else []
     hits = {f"hit_{place}": forest.code() == F.col("genre_code") for place, (_, forest) in enumerate(fitted)}
     tested = dealt.where("held_out").select("*", *[hit.alias(name) for name, hit in hits.items()])
     held_out_rows, *counts = tested.agg(F.count("*"), *map(F.count_if, hits)).first()
