@@ -26,8 +26,9 @@ _JOB_OPTIONS = {
 
 
 def _parameters(job: Callable) -> list[inspect.Parameter]:
-    """A job's parameters after the session."""
-    return list(inspect.signature(job).parameters.values())[1:]
+    """A job's parameters after the session. Keyword-only ones are for callers in Python."""
+    _, *parameters = inspect.signature(job).parameters.values()
+    return [parameter for parameter in parameters if parameter.kind is not parameter.KEYWORD_ONLY]
 
 
 def _overview(topics: Topics) -> str:

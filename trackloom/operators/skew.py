publish_from_keyed_files: open each keyed file only once

Symptom: Every title and feature file was opened and shuffled twice, and the parsed entries and feature records were each scanned once more than needed.
Evidence: On ten times sf0.1 the four costliest stages were text scans of 2,532 tasks each. use_all_cores ran the feature files' shuffle just to count partitions, and the title rejects read the folder again.
Fix: use_all_cores no longer runs a shuffled plan, the numbered title files are stored for records and rejects, bad files pass in the same scan as the winning entries, and both title joins share one sample of hot ids.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1180 -> 813 s, shuffle 0.98 -> 0.73 GB, spill 0.00 -> 0.00 GB, read 3.80 -> 2.81 GB, longest task 13 -> 11 s, peak JVM execution memory of a task 105 -> 101 MB; at 6 GB of input CPU 4469 -> 2996 s, shuffle 5.85 -> 4.37 GB, spill 0.00 -> 0.00 GB, read 22.81 -> 16.85 GB, longest task 31 -> 30 s, peak JVM execution memory of a task 252 -> 252 MB; with hot keys, at 1 GB of input CPU 1039 -> 840 s, shuffle 0.98 -> 0.73 GB, spill 0.00 -> 0.00 GB, read 3.80 -> 2.81 GB, longest task 11 -> 13 s, peak JVM execution memory of a task 105 -> 101 MB.

@@ -168,6 +168,10 @@ def use_all_cores(scan: DataFrame) -> DataFrame:
     """Spread a scan with no more splits than the cluster has cores, ahead of heavy work per row.
 
     Even as many splits as cores may leave all rows to one task, as a Parquet row group is never divided.
+    Rows that a join or an aggregation has shuffled are spread again only if shuffles have fewer partitions than that.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
+    if "Exchange hashpartitioning" in scan._jdf.queryExecution().executedPlan().toString():
+        # To tell the partitions of such a plan, adaptive execution would run its shuffles and then discard them.
+        return scan.repartition(cores) if shuffle_partitions(scan) < cores else scan
     return scan.repartition(cores) if scan.rdd.getNumPartitions() <= cores else scan

@@ -87,20 +87,22 @@ def write_keyed_as_records(
     with in_background(workspace.spark) as start:
         titles = latest_by(all_entries(title_files), keys, ["file_id", "position"])
         start(write_json, titles.selectExpr(*per, "entry_key AS id", "value AS title"), f"{folder}/titles")
+        entries = feature_entries(use_all_cores(feature_files), keep_unknown_fields)
+        # The row of a bad or empty file has no key. With a number of its own it passes as a winner in the same scan.
+        entries = entries.withColumn("keyless_row", F.when(F.isnull("entry_key"), F.monotonically_increasing_id()))
         # Parsing is the costly part, so it is done once for the records and the rejects.
-        entries = materialize(feature_entries(use_all_cores(feature_files), keep_unknown_fields))
-        winners = latest_by(entries.where("entry_key IS NOT NULL"), keys, ["file_id"])
+        entries = materialize(entries)
+        winners = latest_by(entries, [*keys, "keyless_row"], ["file_id"]).drop("keyless_row")
         if per:
             records = feature_records(winners).drop("file_id", "entry_key")
         else:
             records = feature_records(winners).withColumn("record_id", F.xxhash64("entry_key"))
-            entries = winners.unionByName(entries.where("entry_key IS NULL"))
         if keep_unknown_fields:
             start(write_open_json, records, "unknown_fields", f"{folder}/features")
         else:
             start(write_json, records, f"{folder}/features")
-        rejects = feature_entry_rejects(entries).unionByName(file_rejects(title_files, "title_files"))
-        workspace.quarantine(rejects, "clean")
+        rejects = feature_entry_rejects(entries if per else winners)
+        workspace.quarantine(rejects.unionByName(file_rejects(title_files, "title_files")), "clean")
 
 
 def _clean_keyed_tables(workspace: Workspace, data_dir: str, keep_unknown_fields: bool) -> DataFrame:

@@ -18,6 +18,7 @@ from trackloom.session import run_together
 from trackloom.sources.files import read_json
 from trackloom.sources.filesystem import write_text
 from trackloom.sources.keyed_files import read_numbered_files
+from trackloom.sources.scratch import free, materialize
 from trackloom.workspace import Workspace
 
 # Records that come from keyed files remember the file and the key that they were found under.
@@ -34,17 +35,28 @@ def convert_keyed_folders(
     """
     workspace = Workspace(spark, out_dir)
     title_files, feature_files = run_together(
-        spark, lambda: read_numbered_files(spark, titles_dir), lambda: read_numbered_files(spark, features_dir)
+        spark,
+        # The records and the rejects both need the title files, which are costly to open and number one by one.
+        lambda: materialize(read_numbered_files(spark, titles_dir)),
+        lambda: read_numbered_files(spark, features_dir),
     )
     feature_files = feature_files.withColumn("run_date", F.lit(run_date or date.today()))
     write_keyed_as_records(workspace, title_files, feature_files, workspace.path("records"), keep_unknown_fields=True)
+    free(title_files)
     return read_json(spark, workspace.path("records/features"), FEATURE_RECORDS)
 
 
-def clean_landed_records(spark: SparkSession, out_dir: str, infer_schema: bool = False) -> DataFrame:
-    """Clean the workspace's title and feature records. Inferring their schema also keeps unknown fields."""
+def clean_landed_records(
+    spark: SparkSession, out_dir: str, infer_schema: bool = False, *, sample_from: DataFrame | None = None
+) -> DataFrame:
+    """Clean the workspace's title and feature records. Inferring their schema also keeps unknown fields.
+
+    A caller that has already joined the feature records passes them as `sample_from`, so their hot ids are reused.
+    """
     folder = Workspace(spark, out_dir).path("records")
-    return clean_record_files(spark, folder, record_schema=KEYED_RECORDS, infer_schema=infer_schema)
+    return clean_record_files(
+        spark, folder, record_schema=KEYED_RECORDS, infer_schema=infer_schema, sample_from=sample_from
+    )
 
 
 def score_cleaned_records(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -71,10 +83,11 @@ def publish_keyed_folders(
     workspace = Workspace(spark, out_dir)
     forest = Forest.load(spark, workspace.model_path)
     convert_keyed_folders(spark, titles_dir, features_dir, out_dir)
-    untitled = untitled_records(*read_record_files(workspace, "features", KEYED_RECORDS))
+    titles, records = read_record_files(workspace, "features", KEYED_RECORDS)
+    untitled = untitled_records(titles, records)
     run_together(
         spark,
-        lambda: score_tracks(workspace, clean_landed_records(spark, out_dir), forest),
+        lambda: score_tracks(workspace, clean_landed_records(spark, out_dir, sample_from=records), forest),
         lambda: workspace.quarantine(row_rejects(untitled, "feature_files", "not_in_state", "file_id"), "titles"),
     )
     return publish_results(workspace, workspace.results.current().folder, table)
