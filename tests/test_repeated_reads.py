@@ -6,12 +6,15 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from tests.rows import energy_stump, features, frame
+from tests.rows import day, deliver, energy_stump, features, frame, item, moment, page, response
 from tests.support import assert_same_rows, failing_midway, physical_plan, settings
 from trackloom.models.forest import save_model
 from trackloom.operators.skew import HOT_KEY_ROWS_SETTING, HotKeys, use_all_cores
-from trackloom.plans import steps
+from trackloom.plans import daily_runs, steps
+from trackloom.plans.daily_runs import daily_ingest, summarize_runs
+from trackloom.plans.ingest import land_answers
 from trackloom.plans.steps import convert_keyed_folders, publish_keyed_folders
+from trackloom.sources.dated_folders import DatedFolders
 from trackloom.sources.keyed_files import read_numbered_files
 from trackloom.workspace import Workspace
 
@@ -30,6 +33,26 @@ def samples(spark, monkeypatch):
         yield drawn
 
 
+@pytest.fixture
+def odd_crawl(spark, tmp_path) -> str:
+    """A first day without tracks, and then null and empty values, copied rows and relinked answers."""
+    copied = page(2, "p", moment(1), [item("a", "A"), item("a", None), item("", "E"), None, item(None, "no id")])
+    relinked = response(2, "", moment(1), [features(energy=0.9) | {"id": "a"}])
+    return deliver(
+        tmp_path / "data",
+        crawl_lists=[(1, '{"p": "Playlist"}')],
+        playlist_pages=[page(1, "p", moment(0), None), copied, copied, page(3, "p", moment(2), [item("b"), item("c")])],
+        feature_responses=[
+            response(1, "a", moment(2), [features()]),
+            relinked,
+            relinked,
+            response(3, "b", moment(0), [features() | {"id": "elsewhere"}]),
+            response(4, "c", moment(2), [None]),
+        ],
+        forest_nodes=energy_stump(),
+    )
+
+
 def keyed_folder(folder: Path, *bodies: str) -> str:
     folder.mkdir()
     for number, body in enumerate(bodies, 1):
@@ -96,3 +119,53 @@ def test_empty_keyed_folders_give_an_empty_table(spark, workspace, tmp_path):
     folders = keyed_folder(tmp_path / "titles"), keyed_folder(tmp_path / "features")
     assert publish_keyed_folders(spark, *folders, workspace.root, "from_no_files").isEmpty()
     assert workspace.rejects("clean").isEmpty()
+
+
+def test_days_are_counted_as_they_land_and_only_earlier_ones_are_read_back(spark, workspace, odd_crawl):
+    expected = [("20240308", 0, 0, 0, 0), ("20240309", 2, 2, 1, 1), ("20240310", 4, 2, 3, 1)]
+    assert_same_rows(daily_ingest(spark, odd_crawl, workspace.root), expected)
+    assert_same_rows(summarize_runs(workspace), expected)
+
+    summary = daily_ingest(spark, odd_crawl, workspace.root, day(2))
+    for path in Path(workspace.landed_answers.root, "ds=20240310").glob("*.parquet"):
+        # This damage is made up for the test, so that reading the file would fail.
+        path.write_text("not Parquet")
+    assert_same_rows(summary, expected)
+
+
+def test_the_rejects_of_all_days_are_written_in_one_pass(spark, workspace, odd_crawl, tmp_path, monkeypatch):
+    def noted(folders, rows, run_date):
+        written_alone.append((folders.root, run_date))
+        replace_day(folders, rows, run_date)
+
+    rejects, written_alone, replace_day = workspace.ingest_rejects, [], DatedFolders.replace_day
+    monkeypatch.setattr(DatedFolders, "replace_day", noted)
+    daily_ingest(spark, odd_crawl, workspace.root)
+    reasons = [("20240308", "failed_call"), ("20240309", "null_track"), ("20240309", "null_id")]
+    assert_same_rows(rejects.read().select("ds", "reason"), reasons)
+    assert rejects.finished_days() == {day(0), day(1), day(2)}
+    assert [run_date for root, run_date in written_alone if root == rejects.root] == [day(2)]
+
+    corrected = {"crawl_lists": [(1, '{"p": ""}')], "playlist_pages": [page(2, "p", moment(1), [item("a")])]}
+    daily_ingest(spark, deliver(tmp_path / "corrected", **corrected, feature_responses=[]), workspace.root, day(1))
+    assert_same_rows(rejects.read().select("ds", "reason"), reasons[:1])
+
+
+def test_a_landing_skips_the_entries_of_other_days(spark, workspace, tmp_path, monkeypatch):
+    def measured(workspace, answered, run_date):
+        execution = answered._jdf.queryExecution()
+        execution.toRdd().count()
+        scanned.append(execution.executedPlan().collectLeaves().head().longMetric("numOutputRows").value())
+        return land_answers(workspace, answered, run_date)
+
+    scanned, tracks = [], 3_000
+    data_dir = deliver(
+        tmp_path / "data",
+        crawl_lists=[],
+        track_titles=[(f"t{number}", None) for number in range(tracks)],
+        playlist_pages=[page(number, "p", moment(number), []) for number in range(3)],
+        feature_responses=[response(at, f"t{at % tracks}", moment(at // tracks), None) for at in range(3 * tracks)],
+    )
+    monkeypatch.setattr(daily_runs, "land_answers", measured)
+    assert [row.tracks for row in daily_ingest(spark, data_dir, workspace.root).collect()] == [tracks] * 3
+    assert all(tracks <= rows < 2 * tracks for rows in scanned)

@@ -1,32 +1,35 @@
 """The daily ingest: one run per day updates the title state and lands every known track's features."""
 
 import logging
-from collections.abc import Collection
+from collections.abc import Collection, Mapping
 from concurrent.futures import Future
 from datetime import date
 from typing import NamedTuple
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from trackloom.functions.dates import day_token, until_end_of
-from trackloom.plans.ingest import Crawl, land_answers, listed_titles_and_rejects
+from trackloom.plans.ingest import Crawl, land_answers, landing_counts, listed_titles_and_rejects
 from trackloom.plans.title_state import add_to_title_state, current_titles
 from trackloom.records.features import RESPONSE_ORDER, answers, newest_lookups
 from trackloom.records.titles import upsert_title_batches
-from trackloom.session import in_background, run_together
+from trackloom.session import default_settings, in_background, run_together
 from trackloom.sources.scratch import free, materialize
 from trackloom.sources.tables import listed_values
 from trackloom.workspace import Workspace
 
 log = logging.getLogger(__name__)
 
+# A scan skips only whole Parquet pages. With the usual 20,000 rows, most pages would hold entries of many days.
+_SHORT_PAGES = {"parquet.page.row.count.limit": "1000"}
+
 
 class _Arrivals(NamedTuple):
-    """What the due runs merge in, each table stored by day: titles, their rejects, and new answers."""
+    """What the due runs merge in, each table stored by day: titles and new answers."""
 
     titles: DataFrame
-    rejects: DataFrame
     answers: DataFrame
 
 
@@ -42,17 +45,20 @@ def _newest_per_run(lookups: DataFrame, days: list[date]) -> DataFrame:
 
 
 def _parse_arrivals(workspace: Workspace, crawl: Crawl, days: list[date]) -> _Arrivals:
-    """Read the days' pages once, and of the lookups only those that the stored state hasn't seen."""
+    """Read the days' pages once, and of the lookups only those that the stored state hasn't seen.
+
+    The pages' rejects depend on no state, so they go straight to their days' folders.
+    """
     crawl, known_until = crawl.during(days), _answers_known_until(workspace)
     titles, rejects = listed_titles_and_rejects(crawl.pages, crawl.crawl_lists, per_day=True)
     lookups = answers(crawl.responses)
     if known_until:
         lookups = lookups.where(~until_end_of(known_until, "fetched_at"))
-    stored = run_together(
+    *stored, _ = run_together(
         workspace.spark,
         lambda: materialize(titles, ["titled_on"]),
-        lambda: materialize(rejects, ["crawl_day"]),
         lambda: materialize(_newest_per_run(lookups, days), ["run_date"]),
+        lambda: workspace.ingest_rejects.replace_each_day(rejects, "crawl_day", days),
     )
     return _Arrivals(*stored)
 
@@ -106,38 +112,40 @@ def _merge_day(workspace: Workspace, crawl: Crawl, arrivals: _Arrivals, day: dat
     """Add the day's arrivals to both states, which counts only `after` the day before has landed."""
     log.info("ingesting %s", day)
     titles = arrivals.titles.where(f"titled_on = DATE '{day}'")
-    rejects = arrivals.rejects.where(f"crawl_day = DATE '{day}'")
     arrived = arrivals.answers.where(f"run_date = DATE '{day}'").drop("run_date")
     run_together(
         workspace.spark,
         lambda: add_to_title_state(workspace, titles, crawl.seed_titles, after),
         lambda: _update_answers(workspace, crawl.responses, arrived, day, after),
-        lambda: workspace.ingest_rejects.replace_day(rejects, day),
     )
 
 
-def ingest_days(workspace: Workspace, crawl: Crawl, run_dates: Collection[date]) -> None:
+def ingest_days(workspace: Workspace, crawl: Crawl, run_dates: Collection[date]) -> dict[date, dict[str, int]]:
     """Run the ingest for each of the dates, oldest first. No state moves on until the run before has landed.
 
     A run merges its day's pages into the title state and the lookups since the last run into the answer
     state, and then lands the answers known by the end of its day. Any date can be run again; that replaces
     its own folder and no other, and takes in every lookup that came too late for an earlier run.
+
+    Returns the `landing_counts` of each date.
     """
     days = sorted(set(run_dates))
     if not days:
-        return
-    arrivals, landing = _parse_arrivals(workspace, crawl, days), None
+        return {}
+    arrivals, landing, landings = _parse_arrivals(workspace, crawl, days), None, {}
     entries, steps = _entries(workspace, crawl, arrivals, days), [*arrivals]
     if len(days) > 1:
         # The order lets a day's scan skip the Parquet pages that hold only other days' entries.
-        entries = materialize(entries.sortWithinPartitions("first_day", "last_day"))
+        with default_settings(workspace.spark, _SHORT_PAGES):
+            entries = materialize(entries.sortWithinPartitions("first_day", "last_day"))
         steps.append(entries)
     with in_background(workspace.spark) as start:
         for day in days:
             _merge_day(workspace, crawl, arrivals, day, landing)
             due = entries.where(f"first_day <= DATE '{day}' AND last_day >= DATE '{day}'")
-            landing = start(land_answers, workspace, due, day)
+            landing = landings[day] = start(land_answers, workspace, due, day)
     free(*steps)
+    return {day: landed.result() for day, landed in landings.items()}
 
 
 def ingest_day(workspace: Workspace, crawl: Crawl, run_date: date) -> DataFrame:
@@ -151,19 +159,18 @@ def open_days(workspace: Workspace, crawl: Crawl) -> list[date]:
     return sorted(set(crawl.days()) - workspace.landed_answers.finished_days())
 
 
-def summarize_runs(workspace: Workspace) -> DataFrame:
-    """Per finished run, how many tracks it landed, how many were new and how many have features."""
+def summarize_runs(workspace: Workspace, just_landed: Mapping[date, dict[str, int]] | None = None) -> DataFrame:
+    """Per finished run, how many tracks it landed, how many were new and how many have features.
+
+    The folders of days that have counts in `just_landed`, the result of `ingest_days`, are not read back.
+    """
     landing = workspace.landed_answers
-    counts = (
-        landing.read()
-        .groupBy("ds")
-        .agg(
-            F.expr("count(*) AS tracks"),
-            F.count_if(day_token("added_on") == F.col("ds")).alias("new_tracks"),
-            F.expr("count_if(found) AS with_features"),
-            F.expr("count_if(NOT found) AS null_entries"),
-        )
-    )
+    counted = [{"day": day, **counts} for day, counts in (just_landed or {}).items() if counts]
+    uncounted = landing.read().where(~F.col("ds").isin([day_token(F.lit(run["day"])) for run in counted]))
+    counts = uncounted.groupBy("ds").agg(*landing_counts(day_token("added_on") == F.col("ds")))
+    if counted:
+        known = workspace.spark.createDataFrame(pa.Table.from_pylist(counted))
+        counts = counts.unionByName(known.withColumn("ds", day_token("day")).drop("day"))
     runs = listed_values(workspace.spark, sorted(landing.finished_days()), "day", "date")
     return runs.select(day_token("day").alias("ds")).join(counts, "ds", "left").fillna(0)
 
@@ -173,5 +180,5 @@ def daily_ingest(
 ) -> DataFrame:
     """Run the ingest for one date, or else for every crawled day that is still open, and count what was landed."""
     workspace, crawl = Workspace.at(spark, out_dir), Crawl.read(spark, data_dir)
-    ingest_days(workspace, crawl, [run_date] if run_date else open_days(workspace, crawl))
-    return summarize_runs(workspace)
+    landed = ingest_days(workspace, crawl, [run_date] if run_date else open_days(workspace, crawl))
+    return summarize_runs(workspace, landed)

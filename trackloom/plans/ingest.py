@@ -4,7 +4,7 @@ from collections.abc import Collection
 from dataclasses import dataclass, replace
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from trackloom.functions.dates import crawl_day, since_start_of, until_end_of
@@ -86,11 +86,26 @@ def merge_pages(
     return state
 
 
-def land_answers(workspace: Workspace, answered: DataFrame, run_date: date) -> None:
-    """Replace the run's folder with the `answer`, or null, of every track that was `added_on` by that date."""
+def landing_counts(is_new: Column) -> list[Column]:
+    """The aggregates that sum up a run's landed entries. `is_new` holds for the tracks that this run added."""
+    return [
+        F.expr("count(*) AS tracks"),
+        F.count_if(is_new).alias("new_tracks"),
+        F.expr("count_if(found) AS with_features"),
+        F.expr("count_if(NOT found) AS null_entries"),
+    ]
+
+
+def land_answers(workspace: Workspace, answered: DataFrame, run_date: date) -> dict[str, int]:
+    """Replace the run's folder with the `answer`, or null, of every track that was `added_on` by that date.
+
+    Returns the `landing_counts`, which are taken as the entries are written.
+    """
     known = answered.where(f"added_on IS NULL OR added_on <= DATE '{run_date}'")
     entries = known.selectExpr("id", "added_on", "answer IS NOT NULL AS found", "answer")
-    workspace.landed_answers.replace_day(entries, run_date)
+    landed, counts = Observation(), landing_counts(F.expr(f"added_on = DATE '{run_date}'"))
+    workspace.landed_answers.replace_day(entries.observe(landed, *counts), run_date)
+    return landed.get
 
 
 def crawl_track_titles(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -1,14 +1,15 @@
 """A table of Parquet files or JSON lines with one folder per day, named `ds=yyyyMMdd`."""
 
+from collections.abc import Collection
 from dataclasses import dataclass
 from datetime import date, datetime
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from trackloom.functions.dates import day_token
 from trackloom.sources.files import JSON_WRITE_OPTIONS
-from trackloom.sources.filesystem import MARK_FINISHED, child_names, exists, finished_folders
+from trackloom.sources.filesystem import MARK_FINISHED, child_names, exists, finished_folders, write_text
 from trackloom.sources.tables import empty_table
 
 
@@ -40,6 +41,17 @@ class DatedFolders:
                 self.replace_day(rows.limit(0), day)
         self._replace_partitions(rows, ds=day_token(day_column))
 
+    def replace_each_day(self, rows: DataFrame, day_column: str, days: Collection[date]) -> None:
+        """Like `replace_day` for each of `days`, but in one pass over `rows`, which must all be of these days."""
+        written = Observation()
+        self.replace_days(rows.observe(written, F.expr(f"collect_set(string({day_column})) AS days")), day_column)
+        filled = set(written.get["days"])
+        for day in days:
+            if day.isoformat() in filled:
+                write_text(self.spark, f"{self._folder(day)}/_SUCCESS", "")
+            else:
+                self.replace_day(rows.limit(0), day)
+
     def add_batch(self, rows: DataFrame, day_column: str, name: str) -> None:
         """Add `rows` to their days, in a subfolder `name` that a repeat of the same batch replaces."""
         self._replace_partitions(rows, ds=day_token(day_column), batch=F.lit(name))
