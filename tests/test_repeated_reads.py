@@ -11,8 +11,10 @@ from tests.support import assert_same_rows, failing_midway, physical_plan, setti
 from trackloom.models.forest import save_model
 from trackloom.operators.skew import HOT_KEY_ROWS_SETTING, HotKeys, use_all_cores
 from trackloom.plans import daily_runs, steps
+from trackloom.plans.catalog_run import genre_catalog_end_to_end
 from trackloom.plans.daily_runs import daily_ingest, summarize_runs
 from trackloom.plans.ingest import land_answers
+from trackloom.plans.stages import Stage, read_ledger, run_stages
 from trackloom.plans.steps import convert_keyed_folders, publish_keyed_folders
 from trackloom.sources.dated_folders import DatedFolders
 from trackloom.sources.keyed_files import read_numbered_files
@@ -169,3 +171,31 @@ def test_a_landing_skips_the_entries_of_other_days(spark, workspace, tmp_path, m
     monkeypatch.setattr(daily_runs, "land_answers", measured)
     assert [row.tracks for row in daily_ingest(spark, data_dir, workspace.root).collect()] == [tracks] * 3
     assert all(tracks <= rows < 2 * tracks for rows in scanned)
+
+
+def ledger(workspace: Workspace, run_id: str):
+    return read_ledger(workspace.spark, workspace.path(f"runs/{run_id}")).select("stage", "rows_in", "rows_out")
+
+
+def test_the_whole_flow_samples_once_and_counts_as_it_writes(spark, workspace, odd_crawl, samples, monkeypatch):
+    with monkeypatch.context() as patch:
+        patch.setattr(type(spark.range(0)), "count", lambda _: pytest.fail("rows were read just to count them"))
+        table = genre_catalog_end_to_end(spark, odd_crawl, workspace.root, run_id="all")
+    assert [hot.keys for hot in samples] == [("playlist_id",), ("id",)]
+    assert_same_rows(table, [("a", None, "classical"), ("a", None, "metal")])
+    rejects = workspace.rejects("clean").select("entry_key", "reason")
+    assert_same_rows(rejects, [("b", "not_in_state"), ("c", "no_answer")])
+    assert_same_rows(ledger(workspace, "all"), [("ingest", 4, 4), ("clean", 4, 2), ("score", 2, 2), ("publish", 2, 2)])
+
+
+def test_the_ledger_also_counts_single_days_and_empty_runs(spark, workspace, odd_crawl, empty_data):
+    genre_catalog_end_to_end(spark, empty_data, workspace.root, run_id="none")
+    assert_same_rows(ledger(workspace, "none"), [(name, 0, 0) for name in ("ingest", "clean", "score", "publish")])
+    genre_catalog_end_to_end(spark, odd_crawl, workspace.root, day(1), "one")
+    assert_same_rows(ledger(workspace, "one"), [("ingest", 2, 2), ("clean", 2, 1), ("score", 1, 1), ("publish", 1, 1)])
+
+
+def test_a_stage_that_reports_no_count_has_its_output_counted(spark, workspace):
+    even = Stage("even", lambda rows, folder: rows.where("id % 2 = 0").write.parquet(folder), spark.read.parquet)
+    run_stages(spark.range(5), [even], workspace.path("runs/plain"))
+    assert_same_rows(ledger(workspace, "plain"), [("even", 5, 3)])

@@ -15,7 +15,7 @@ from trackloom.plans.daily_runs import ingest_days
 from trackloom.plans.ingest import Crawl, land_answers, merge_pages
 from trackloom.plans.publish import GENRE_TABLE, publish_results
 from trackloom.plans.score import unscorable, write_results
-from trackloom.plans.stages import Stage, read_ledger, run_stages
+from trackloom.plans.stages import Stage, read_ledger, run_stages, write_and_count
 from trackloom.records.features import answer_records, latest_answers
 from trackloom.records.rejects import row_rejects
 from trackloom.schemas import FEATURE_COLUMNS, RESULT, TITLES
@@ -27,43 +27,51 @@ from trackloom.workspace import Workspace
 _CLEANED_TRACKS = f"{TITLES}, entry_key string, {FEATURE_COLUMNS}"
 
 
+def _write_parquet(rows: DataFrame, folder: str) -> None:
+    rows.write.parquet(folder)
+
+
 def _ingest_stage(workspace: Workspace, crawl: Crawl, run_date: date, one_day: bool) -> Stage:
-    def write(pages: DataFrame, _folder: str) -> None:
+    def write(pages: DataFrame, _folder: str) -> int:
         if one_day:
-            ingest_days(workspace, crawl, [run_date])
+            landed = ingest_days(workspace, crawl, [run_date])[run_date]
         else:
             state = merge_pages(workspace, pages, crawl.crawl_lists, crawl.seed_titles)
-            land_answers(workspace, state.join(latest_answers(crawl.responses), "id", "left"), run_date)
+            landed = land_answers(workspace, state.join(latest_answers(crawl.responses), "id", "left"), run_date)
+        return landed["tracks"]
 
     return Stage("ingest", write, lambda _folder: workspace.landed_answers.read_day(run_date))
 
 
-def _clean_stage(workspace: Workspace, write: Callable[[DataFrame, str], None]) -> Stage:
+def _clean_stage(workspace: Workspace, write: Callable[[DataFrame, str], int]) -> Stage:
     return Stage("clean", write, lambda folder: workspace.spark.read.schema(_CLEANED_TRACKS).parquet(folder))
 
 
-def _clean_answers(workspace: Workspace, answers: DataFrame, folder: str) -> None:
-    """Write a cleaned record for each landed answer, or quarantine its track with the reason why there is none."""
+def _clean_answers(workspace: Workspace, answers: DataFrame, folder: str) -> int:
+    """Write and count a cleaned record per landed answer, or quarantine its track with the reason why there is none."""
     titles, records = workspace.title_state.read().select("id", "title"), answer_records(answers)
     unanswered = row_rejects(answers.where("NOT found").select("id", "added_on"), "feature_responses", "no_answer")
     # Only tracks of the state were asked for, so only a relinked answer can lead out of it.
     relinked = records.where("id != entry_key")
-    strays = row_rejects(untitled_records(titles, relinked), "feature_responses", "not_in_state")
-    run_together(
+    # Likewise only relinks can make an id hot, so one sample of the records serves both joins.
+    strays = row_rejects(untitled_records(titles, relinked, sample_from=records), "feature_responses", "not_in_state")
+    cleaned, _ = run_together(
         workspace.spark,
-        lambda: clean_records(titles, records).write.parquet(folder),
+        lambda: write_and_count(_write_parquet, clean_records(titles, records, sample_from=records), folder),
         lambda: workspace.quarantine(unanswered.unionByName(strays), "clean"),
     )
+    return cleaned
 
 
 def _score_stage(workspace: Workspace, forest: Forest) -> Stage:
-    def write(tracks: DataFrame, folder: str) -> None:
+    def write(tracks: DataFrame, folder: str) -> int:
         results = with_genres(tracks.where(all_present()), forest).select("id", "title", "genre")
-        run_together(
+        scored, _ = run_together(
             workspace.spark,
-            lambda: results.write.parquet(folder),
+            lambda: write_and_count(_write_parquet, results, folder),
             lambda: workspace.quarantine(unscorable(tracks), "score"),
         )
+        return scored
 
     return Stage("score", write, lambda folder: workspace.spark.read.schema(RESULT).parquet(folder))
 
@@ -74,16 +82,16 @@ def _publish_stage(workspace: Workspace, table: str, run_date: date | None = Non
         publish_results(workspace, folder, table, run_date)
         return read_csv(workspace.spark, f"{folder}/csv", RESULT)
 
-    return Stage("publish", write_results, read)
+    return Stage("publish", partial(write_and_count, write_results), read)
 
 
 def refresh_stages(workspace: Workspace, titles: DataFrame, forest: Forest, table: str = GENRE_TABLE) -> list[Stage]:
     """The stages from feature records to a table with the genre of each track's latest record."""
-    return [
-        _clean_stage(workspace, lambda records, folder: clean_latest_records(titles, records).write.parquet(folder)),
-        _score_stage(workspace, forest),
-        _publish_stage(workspace, table),
-    ]
+
+    def clean(records: DataFrame, folder: str) -> int:
+        return write_and_count(_write_parquet, clean_latest_records(titles, records), folder)
+
+    return [_clean_stage(workspace, clean), _score_stage(workspace, forest), _publish_stage(workspace, table)]
 
 
 def run_catalog(
@@ -108,7 +116,8 @@ def run_catalog(
         _publish_stage(workspace, table, run_date),
     ]
     pages = crawl.during([run_date]).pages if one_day else crawl.pages
-    run_stages(pages, stages, workspace.path(f"runs/{run_id or run_date}"))
+    page_count = None if one_day else sum(crawl.pages_per_day.values())
+    run_stages(pages, stages, workspace.path(f"runs/{run_id or run_date}"), page_count)
     return workspace.spark.table(table)
 
 

@@ -33,9 +33,9 @@ def clean_records(
     return joined.select(*titles.columns, *own_columns)
 
 
-def untitled_records(titles: DataFrame, records: DataFrame) -> DataFrame:
-    """The `records` that `clean_records` leaves out, as their id is not in `titles`."""
-    joined = spread_join(records, titles.selectExpr("id", "true AS titled"), ["id"], "left")
+def untitled_records(titles: DataFrame, records: DataFrame, sample_from: DataFrame | None = None) -> DataFrame:
+    """The `records` that `clean_records` leaves out, as their id is not in `titles`. `sample_from` is as there."""
+    joined = spread_join(records, titles.selectExpr("id", "true AS titled"), ["id"], "left", sample_from)
     return joined.where("titled IS NULL").drop("titled")
 
 

@@ -3,6 +3,7 @@
 from collections.abc import Collection
 from dataclasses import dataclass, replace
 from datetime import date
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -38,9 +39,14 @@ class Crawl:
         tables = read_tables(spark, data_dir, "crawl_lists", "playlist_pages", "feature_responses")
         return cls(*tables, read_table(spark, data_dir, "track_titles", missing_ok=True))
 
+    @cached_property
+    def pages_per_day(self) -> dict[date, int]:
+        """The number of landed pages of every crawled day, copies included."""
+        return dict(self.pages.groupBy(crawl_day()).count().collect())
+
     def days(self) -> list[date]:
         """The days on which any playlist was crawled, oldest first."""
-        return sorted(row.crawl_day for row in self.pages.select(crawl_day()).distinct().collect())
+        return sorted(self.pages_per_day)
 
     def during(self, days: Collection[date]) -> "Crawl":
         """The pages of one or more days, and all lookups up to the end of the last."""

@@ -6,7 +6,8 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from itertools import count
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from trackloom.sources.files import read_json
 from trackloom.sources.filesystem import create_text, exists, read_text
@@ -16,38 +17,49 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class Stage:
-    """`write` turns the rows of the stage before into output in a folder; `read` gives that output."""
+    """`write` turns the rows of the stage before into output in a folder; `read` gives that output.
+
+    If `write` returns the number of rows that it wrote, the output is not read just to count it for the ledger.
+    """
 
     name: str
     write: Callable[[DataFrame, str], object]
     read: Callable[[str], DataFrame]
 
 
-def run_stages(rows: DataFrame, stages: Sequence[Stage], run_folder: str) -> DataFrame:
+def write_and_count(write: Callable[[DataFrame, str], object], rows: DataFrame, folder: str) -> int:
+    """Have `write` put all of `rows` in `folder`, and return their number, which is taken during the same pass."""
+    written = Observation()
+    write(rows.observe(written, F.expr("count(*) AS rows")), folder)
+    return written.get["rows"]
+
+
+def run_stages(rows: DataFrame, stages: Sequence[Stage], run_folder: str, row_count: int | None = None) -> DataFrame:
     """Make one attempt at passing `rows` through the stages, and return the last one's output.
 
     Every attempt writes to folders of its own. A stage enters the run's ledger only when it has
     finished, and output is found only through the ledger. An error in a stage ends the attempt.
+    A caller that has counted `rows` already gives their `row_count`.
     """
     spark = rows.sparkSession
     attempt = next(number for number in count(1) if not exists(spark, f"{run_folder}/attempt-{number}"))
     create_text(spark, f"{run_folder}/attempt-{attempt}/_STARTED", spark.sparkContext.applicationId)
 
-    previous = None
     for stage in stages:
         ledger_file = f"{run_folder}/ledger/{stage.name}.json"
         if exists(spark, ledger_file):
             entry = json.loads(read_text(spark, ledger_file))
             rows = stage.read(f"{run_folder}/attempt-{entry['attempt']}/{stage.name}")
         else:
-            rows_in = previous["rows_out"] if previous else rows.count()
+            rows_in = rows.count() if row_count is None else row_count
             folder = f"{run_folder}/attempt-{attempt}/{stage.name}"
-            stage.write(rows, folder)
+            written = stage.write(rows, folder)
             rows = stage.read(folder)
-            entry = {"stage": stage.name, "attempt": attempt, "rows_in": rows_in, "rows_out": rows.count()}
+            rows_out = written if isinstance(written, int) else rows.count()
+            entry = {"stage": stage.name, "attempt": attempt, "rows_in": rows_in, "rows_out": rows_out}
             create_text(spark, ledger_file, json.dumps(entry))
         log.info("stage %(stage)s, finished by attempt %(attempt)d: %(rows_in)d rows in, %(rows_out)d out", entry)
-        previous = entry
+        row_count = entry["rows_out"]
     return rows
 
 
